@@ -45,6 +45,7 @@ ELEMENT_TYPE = T.StructType(
         T.StructField("parent", T.IntegerType()),  # pos of the parent; -1 for the root
         T.StructField("last", T.IntegerType()),  # pos of the last descendant (itself when a leaf)
         T.StructField("depth", T.IntegerType()),  # 0 for the root
+        T.StructField("nth", T.IntegerType()),  # 1-based among siblings with the same local name
         T.StructField("name", T.StringType()),  # local name
         T.StructField("path", T.StringType()),
         T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),  # names as written
@@ -103,6 +104,7 @@ def parse_tree(text: str | None, with_content: bool = False) -> dict | None:
     runs: list[str] = []  # every text run in document order, for element content
     run_span: list[list[int]] = []  # per element: runs seen at its start and at its end
     root = {"nodes": 0, "elements": 0, "in_cdata": False, "text_open": False}
+    sibling_counts: list[dict[str, int]] = [{}]  # per open element: children seen, by name
 
     def flush():
         if run:
@@ -129,13 +131,17 @@ def parse_tree(text: str | None, with_content: bool = False) -> dict | None:
         parent = stack[-1] if stack else -1
         path = local if parent < 0 else elements[parent][5] + "/" + local
         pos = len(elements)
-        elements.append([pos, parent, pos, len(stack), local, path, attrs, [], None])
+        seen = sibling_counts[-1]
+        seen[local] = nth = seen.get(local, 0) + 1
+        elements.append([pos, parent, pos, len(stack), local, path, attrs, [], None, nth])
         run_span.append([len(runs), len(runs)])
         stack.append(pos)
+        sibling_counts.append({})
 
     def end(_name):
         flush()
         pos = stack.pop()
+        sibling_counts.pop()
         elements[pos][2] = len(elements) - 1
         run_span[pos][1] = len(runs)
 
@@ -187,6 +193,7 @@ def parse_tree(text: str | None, with_content: bool = False) -> dict | None:
                 "parent": e[1],
                 "last": e[2],
                 "depth": e[3],
+                "nth": e[9],
                 "name": e[4],
                 "path": e[5],
                 "attrs": list(e[6].items()),
@@ -295,6 +302,44 @@ def root_name(text: str | None) -> str | None:
     return names[0] if names else None
 
 
+def child_fragments(text: str | None, name: str) -> list[str] | None:
+    """Source text of each child element of the root with local name ``name``, in order.
+
+    The fragments are cut from the document as written, so parsing one gives the
+    same names, attributes, texts and order. None for a bad document.
+    """
+    if not text:
+        return None
+    data = text.encode("utf-8")
+    parser = _new_parser()
+    depth = [0]
+    starts: list[int] = []
+    spans: list[tuple[int, int]] = []
+
+    def start(tag, _attrs):
+        depth[0] += 1
+        if depth[0] == 2 and tag.rpartition(":")[2] == name:
+            starts.append(parser.CurrentByteIndex)
+
+    def end(tag):
+        if depth[0] == 2 and tag.rpartition(":")[2] == name:
+            begin = starts.pop()
+            at = parser.CurrentByteIndex
+            # At an end tag the index is its '<'; after an empty-element tag it is
+            # already the first byte past that tag.
+            finish = data.index(b">", at) + 1 if data.startswith(b"</", at) else at
+            spans.append((begin, finish))
+        depth[0] -= 1
+
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    try:
+        parser.Parse(data, True)
+    except (expat.ExpatError, _Doctype):
+        return None
+    return [data[a:b].decode("utf-8") for a, b in spans]
+
+
 def _arrow(fn, spark_type: T.DataType):
     arrow_type = _to_arrow_type(spark_type)
 
@@ -364,6 +409,11 @@ def xml_path_texts(text: Column) -> Column:
     return _path_texts_udf(text)
 
 
+def xml_child_fragments(text: Column, name: str) -> Column:
+    """array<string>: source text of the root's children named ``name``; NULL for bad documents."""
+    return _arrow(lambda t: child_fragments(t, name), T.ArrayType(T.StringType()))(text)
+
+
 def xml_root_name(text: Column) -> Column:
     """Local name of the root element; NULL for text that isn't a well-formed document."""
     return _root_name_udf(text)
