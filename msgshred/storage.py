@@ -21,6 +21,12 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The fully qualified form of ``path`` (scheme and authority included)."""
+    fs, jpath = _fs_and_path(spark, path)
+    return str(fs.makeQualified(jpath).toString())
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     fs, jpath = _fs_and_path(spark, path)
     return bool(fs.exists(jpath))
