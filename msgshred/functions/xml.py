@@ -459,7 +459,7 @@ def texts_at(tree: Column, path: str) -> Column:
 
 def first_text_at(tree: Column, path: str) -> Column:
     """Text of the first element at ``path`` (its direct text nodes joined); NULL if none."""
-    first = F.element_at(elements_at(tree, path), 1)
+    first = F.try_element_at(elements_at(tree, path), F.lit(1))
     return F.when(first.isNotNull(), F.array_join(first["texts"], ""))
 
 
@@ -474,7 +474,7 @@ def first_child(tree: Column, element: Column, name: str) -> Column:
         descendants(tree, element),
         lambda c: (c["parent"] == element["pos"]) & (c["name"] == F.lit(name)),
     )
-    return F.element_at(kids, 1)
+    return F.try_element_at(kids, F.lit(1))
 
 
 def children(tree: Column, element: Column, name: str) -> Column:

@@ -57,8 +57,8 @@ def entity_fields(docs: DataFrame, keys: list[str], text: str = "text") -> DataF
     parsed = docs.select(*keys, X.xml_tree(F.col(text)).alias("_tree"))
     tree = F.col("_tree")
     elements = tree["elements"]
-    roots = parsed.where(F.element_at(elements, 1)["name"] == F.lit(ROOT))
-    unique = F.element_at(F.filter(elements, lambda e: e["path"] == F.lit(UNIQUE_ID)), 1)
+    roots = parsed.where(F.try_element_at(elements, F.lit(1))["name"] == F.lit(ROOT))
+    unique = F.try_element_at(F.filter(elements, lambda e: e["path"] == F.lit(UNIQUE_ID)), F.lit(1))
     entities = roots.select(
         *keys,
         "_tree",
@@ -187,7 +187,7 @@ def tag_lookup(docs: DataFrame, name_part: str, tags: dict[str, str], keys: list
     child = F.col("_child")
 
     def first_content(tag: str) -> F.Column:
-        found = F.element_at(F.filter(X.descendants(tree, child), lambda d: d["name"] == F.lit(tag)), 1)
+        found = F.try_element_at(F.filter(X.descendants(tree, child), lambda d: d["name"] == F.lit(tag)), F.lit(1))
         return F.coalesce(found["content"], F.lit(""))
 
     return exploded.select(
