@@ -63,11 +63,12 @@ def read_table_stream(
     schema: T.StructType,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Stream the table ``name`` of ``folder``: its file, and files added under that name later.
+    """Stream the table ``name`` of ``folder``: ``<name>.parquet`` and files added later as
+    ``<name>-<anything>.parquet``, each read once, in arrival order.
 
     ``max_files_per_trigger`` bounds each micro-batch.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(folder)
