@@ -56,7 +56,9 @@ def xml_line_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def xml_rowtag_scan(spark: SparkSession, folder: str) -> DataFrame:
     """One typed row per complete ``Hit`` element in the files under ``folder``."""
-    rows = read_row_tags(spark, folder, "Hit", HIT_ROW_SCHEMA, {"ignoreSurroundingSpaces": "false"})
+    rows = read_row_tags(
+        spark, folder, "Hit", HIT_ROW_SCHEMA, {"ignoreSurroundingSpaces": "false", "mode": "DROPMALFORMED"}
+    )
     return rows.select(
         "file_path",
         whole_number(F.col("_id")).alias("hit_id"),

@@ -22,7 +22,12 @@ def _quote(text: str) -> str:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """One row per file under ``folder``: ``file_path`` (relative) and the whole ``text``."""
     raw = spark.read.option("recursiveFileLookup", "true").text(folder, wholetext=True)
-    return raw.select(_relative(spark, folder).alias("file_path"), F.col("value").alias("text"))
+    docs = raw.select(_relative(spark, folder).alias("file_path"), F.col("value").alias("text"))
+    # Spark's scans skip zero-length files; they are documents too, with empty text.
+    empty = storage.empty_files(spark, folder)
+    if empty:
+        docs = docs.unionByName(spark.createDataFrame([(p, "") for p in empty], "file_path string, text string"))
+    return docs
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,6 +40,29 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in fs.listStatus(jpath))
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """Paths, relative to ``folder``, of the zero-length files in its tree.
+
+    Spark's file scans skip zero-length files; callers that report every file
+    add these back. Names starting with '_' or '.' are hidden, as in Spark.
+    """
+    fs, jpath = _fs_and_path(spark, folder)
+    if not fs.exists(jpath):
+        return []
+    base = str(fs.makeQualified(jpath).toUri().getPath()).rstrip("/") + "/"
+    found = []
+    files = fs.listFiles(jpath, True)
+    while files.hasNext():
+        status = files.next()
+        if status.getLen() != 0:
+            continue
+        path = str(status.getPath().toUri().getPath())
+        relative = path[len(base):] if path.startswith(base) else path
+        if not any(part.startswith(("_", ".")) for part in relative.split("/")):
+            found.append(relative)
+    return sorted(found)
+
+
 def rename(spark: SparkSession, source: str, target: str) -> bool:
     """Move ``source`` to ``target``; the parent of ``target`` is created first."""
     fs, src = _fs_and_path(spark, source)
