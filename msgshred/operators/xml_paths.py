@@ -47,14 +47,21 @@ def shred_by_paths(docs: DataFrame, paths: list[str], keys: list[str], text: str
     document order, [] when there are none, and NULL for a payload that isn't a
     well-formed document.
     """
-    texts = X.xml_path_texts(F.col(text))
     paths_col = F.array(*[F.lit(p) for p in paths]) if paths else F.array().cast("array<string>")
-    exploded = docs.select(*keys, texts.alias("_texts"), F.explode(paths_col).alias("path"))
-    matches = F.when(
-        F.col("_texts").isNotNull(),
-        F.coalesce(F.try_element_at(F.col("_texts"), F.col("path")), F.array().cast("array<string>")),
+    # Parse first, in its own projection, so each document is parsed once and
+    # not once per output row; then build the (path, matches) pairs inside the
+    # row, so the generated rows carry only their own texts.
+    parsed = docs.select(*keys, X.xml_path_texts(F.col(text)).alias("_texts"))
+    texts = F.col("_texts")
+    empty = F.array().cast("array<string>")
+    pairs = F.transform(
+        paths_col,
+        lambda p: F.struct(
+            p.alias("path"),
+            F.when(texts.isNotNull(), F.coalesce(F.try_element_at(texts, p), empty)).alias("matches"),
+        ),
     )
-    return exploded.select(*keys, "path", matches.alias("matches"))
+    return parsed.select(*keys, F.inline(pairs))
 
 
 def extract_path(docs: DataFrame, path: str, keys: list[str], text: str = "text") -> DataFrame:
