@@ -459,8 +459,7 @@ def texts_at(tree: Column, path: str) -> Column:
 
 def first_text_at(tree: Column, path: str) -> Column:
     """Text of the first element at ``path`` (its direct text nodes joined); NULL if none."""
-    first = F.try_element_at(elements_at(tree, path), F.lit(1))
-    return F.when(first.isNotNull(), F.array_join(first["texts"], ""))
+    return element_text(F.try_element_at(elements_at(tree, path), F.lit(1)))
 
 
 def descendants(tree: Column, element: Column) -> Column:
@@ -486,5 +485,8 @@ def children(tree: Column, element: Column, name: str) -> Column:
 
 
 def element_text(element: Column) -> Column:
-    """An element's direct text nodes joined; '' for an empty element, NULL for no element."""
-    return F.when(element.isNotNull(), F.array_join(element["texts"], ""))
+    """An element's direct text nodes joined; '' for an empty element, NULL for no element.
+
+    A field of a NULL struct is NULL, so the element expression is evaluated once.
+    """
+    return F.array_join(element["texts"], "")
