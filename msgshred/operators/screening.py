@@ -52,43 +52,54 @@ def payment_fields(docs: DataFrame, keys: list[str], text: str = "text") -> Data
     )
 
 
+def _attr(element, name: str):
+    return F.try_element_at(element["attrs"], F.lit(name))
+
+
 def entity_fields(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
-    """One row per matched entity field, with its entity, positions and the request id."""
+    """One row per matched entity field, with its entity, positions and the request id.
+
+    The field records are built inside each row (array functions over the
+    element records) and only then turned into rows, so no row carries more
+    than its own field.
+    """
     parsed = docs.select(*keys, X.xml_tree(F.col(text)).alias("_tree"))
     tree = F.col("_tree")
     elements = tree["elements"]
     roots = parsed.where(F.try_element_at(elements, F.lit(1))["name"] == F.lit(ROOT))
-    unique = F.try_element_at(F.filter(elements, lambda e: e["path"] == F.lit(UNIQUE_ID)), F.lit(1))
-    entities = roots.select(
-        *keys,
-        "_tree",
-        X.element_text(unique).alias("unique_id"),
-        F.posexplode(F.filter(elements, lambda e: e["path"] == F.lit(ENTITY))).alias("_epos", "_entity"),
-    )
-    entity = F.col("_entity")
-    fields = entities.select(
-        *keys,
-        "unique_id",
-        (F.col("_epos") + 1).alias("entity_pos"),
-        "_entity",
-        F.posexplode(X.children(tree, entity, "Field")).alias("_fpos", "_field"),
+    unique = X.first_text_at(tree, UNIQUE_ID)
+    entities = F.filter(elements, lambda e: e["path"] == F.lit(ENTITY))
+
+    def field_record(entity, entity_index, field, field_index):
+        return F.struct(
+            (entity_index + 1).cast("int").alias("entity_pos"),
+            (field_index + 1).cast("int").alias("field_pos"),
+            whole_number(_attr(entity, "id")).alias("entity_id"),
+            _attr(entity, "extraction").alias("extraction"),
+            whole_number(_attr(field, "id")).alias("field_id"),
+            _attr(field, "path").alias("field_path"),
+            whole_number(_attr(field, "type")).alias("field_type"),
+            X.element_text(field).alias("text"),
+        )
+
+    per_entity = F.transform(
+        entities,
+        lambda e, i: F.transform(X.children(tree, e, "Field"), lambda f, j: field_record(e, i, f, j)),
     )
-    field = F.col("_field")
+    with_fields = roots.select(*keys, unique.alias("unique_id"), F.flatten(per_entity).alias("_fields"))
+    return with_fields.select(*keys, "unique_id", F.inline("_fields"))
 
-    def attr(element, name):
-        return F.try_element_at(element["attrs"], F.lit(name))
 
-    return fields.select(
-        *keys,
-        "unique_id",
-        F.col("entity_pos").cast("int"),
-        (F.col("_fpos") + 1).cast("int").alias("field_pos"),
-        whole_number(attr(entity, "id")).alias("entity_id"),
-        attr(entity, "extraction").alias("extraction"),
-        whole_number(attr(field, "id")).alias("field_id"),
-        attr(field, "path").alias("field_path"),
-        whole_number(attr(field, "type")).alias("field_type"),
-        X.element_text(field).alias("text"),
+def hit_records(tree, fields: dict[str, str]):
+    """array<struct>: per ``Hit`` child of the root, its 1-based position and, per output
+    name in ``fields``, the text of its first child with that local name."""
+    root_hits = F.filter(tree["elements"], lambda e: (e["parent"] == 0) & (e["name"] == F.lit("Hit")))
+    return F.transform(
+        root_hits,
+        lambda h, i: F.struct(
+            (i + 1).cast("int").alias("position"),
+            *[X.element_text(X.first_child(tree, h, child)).alias(name) for name, child in fields.items()],
+        ),
     )
 
 
@@ -96,17 +107,9 @@ def hits(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """One row per ``Hit`` child of a document's root, with the texts of its first
     ``ListId``, ``CheckName`` and ``Score`` children (NULL when missing)."""
     parsed = docs.select(*keys, X.xml_tree(F.col(text)).alias("_tree"))
-    tree = F.col("_tree")
-    root_hits = F.filter(tree["elements"], lambda e: (e["parent"] == 0) & (e["name"] == F.lit("Hit")))
-    exploded = parsed.select(*keys, "_tree", F.posexplode(root_hits).alias("_hpos", "_hit"))
-    hit = F.col("_hit")
-    return exploded.select(
-        *keys,
-        (F.col("_hpos") + 1).cast("int").alias("position"),
-        X.element_text(X.first_child(tree, hit, "ListId")).alias("list_id"),
-        X.element_text(X.first_child(tree, hit, "CheckName")).alias("check_name"),
-        X.element_text(X.first_child(tree, hit, "Score")).alias("score_text"),
-    )
+    fields = {"list_id": "ListId", "check_name": "CheckName", "score_text": "Score"}
+    records = parsed.select(*keys, hit_records(F.col("_tree"), fields).alias("_hits"))
+    return records.select(*keys, F.inline("_hits"))
 
 
 def hit_counts_by_list_day(messages: DataFrame) -> DataFrame:
@@ -183,18 +186,19 @@ def tag_lookup(docs: DataFrame, name_part: str, tags: dict[str, str], keys: list
     parsed = docs.select(*keys, X.xml_tree(F.col(text), with_content=True).alias("_tree"))
     tree = F.col("_tree")
     kids = F.filter(tree["elements"], lambda e: (e["parent"] == 0) & F.contains(e["name"], F.lit(name_part)))
-    exploded = parsed.select(*keys, "_tree", F.posexplode(kids).alias("_pos", "_child"))
-    child = F.col("_child")
 
-    def first_content(tag: str) -> F.Column:
+    def first_content(child, tag: str) -> F.Column:
         found = F.try_element_at(F.filter(X.descendants(tree, child), lambda d: d["name"] == F.lit(tag)), F.lit(1))
         return F.coalesce(found["content"], F.lit(""))
 
-    return exploded.select(
-        *keys,
-        (F.col("_pos") + 1).cast("int").alias("position"),
-        *[first_content(tag).alias(column) for column, tag in tags.items()],
+    records = F.transform(
+        kids,
+        lambda c, i: F.struct(
+            (i + 1).cast("int").alias("position"),
+            *[first_content(c, tag).alias(column) for column, tag in tags.items()],
+        ),
     )
+    return parsed.select(*keys, records.alias("_rows")).select(*keys, F.inline("_rows"))
 
 
 def child_counts(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:

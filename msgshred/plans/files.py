@@ -76,24 +76,27 @@ def hits_of_files(docs: DataFrame) -> DataFrame:
     parsed = docs.select("file_path", X.xml_tree(F.col("text")).alias("_tree"))
     tree = F.col("_tree")
     all_hits = F.filter(tree["elements"], lambda e: e["name"] == F.lit("Hit"))
-    exploded = parsed.select("file_path", "_tree", F.posexplode(all_hits).alias("_pos", "_hit"))
-    hit = F.col("_hit")
 
-    def attr(name):
-        return F.try_element_at(hit["attrs"], F.lit(name))
-
-    state = X.first_child(tree, hit, "State")
-    return exploded.select(
-        "file_path",
-        (F.col("_pos") + 1).cast("int").alias("position"),
-        whole_number(attr("id")).alias("hit_id"),
-        whole_number(attr("entityId")).alias("entity_id"),
-        X.element_text(X.first_child(tree, hit, "ListId")).alias("list_id"),
-        X.element_text(X.first_child(tree, hit, "CheckName")).alias("check_name"),
-        number(X.element_text(X.first_child(tree, hit, "Score"))).alias("score"),
-        number(X.element_text(X.first_child(tree, hit, "Threshold"))).alias("threshold"),
-        F.try_element_at(state["attrs"], F.lit("state")).alias("state"),
+    def attr(element, name):
+        return F.try_element_at(element["attrs"], F.lit(name))
+
+    def child_text(hit, name):
+        return X.element_text(X.first_child(tree, hit, name))
+
+    records = F.transform(
+        all_hits,
+        lambda h, i: F.struct(
+            (i + 1).cast("int").alias("position"),
+            whole_number(attr(h, "id")).alias("hit_id"),
+            whole_number(attr(h, "entityId")).alias("entity_id"),
+            child_text(h, "ListId").alias("list_id"),
+            child_text(h, "CheckName").alias("check_name"),
+            number(child_text(h, "Score")).alias("score"),
+            number(child_text(h, "Threshold")).alias("threshold"),
+            attr(X.first_child(tree, h, "State"), "state").alias("state"),
+        ),
     )
+    return parsed.select("file_path", records.alias("_hits")).select("file_path", F.inline("_hits"))
 
 
 def load_export_hits(spark: SparkSession, folder: str, table: str, quarantine: str) -> DataFrame:
