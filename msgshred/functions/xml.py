@@ -24,6 +24,7 @@ Conventions shared by every helper:
 from __future__ import annotations
 
 import sys
+import xml.etree.ElementTree as ET
 import xml.parsers.expat as expat
 
 import pyarrow as pa
@@ -89,8 +90,8 @@ def well_formed(text: str | None) -> bool:
     return True
 
 
-def parse_tree(text: str | None, with_content: bool = False) -> dict | None:
-    """Parse one document into element records; None when it isn't well-formed.
+def _exact_tree(text: str | None, with_content: bool = False) -> dict | None:
+    """Parse one document into element records with expat's events; None when it isn't well-formed.
 
     Also counts the root's child nodes: child elements, comments, processing
     instructions, CDATA sections and maximal runs of other character data.
@@ -196,7 +197,7 @@ def parse_tree(text: str | None, with_content: bool = False) -> dict | None:
                 "nth": e[9],
                 "name": e[4],
                 "path": e[5],
-                "attrs": list(e[6].items()),
+                "attrs": [(k, v) for k, v in e[6].items() if k != "xmlns" and not k.startswith("xmlns:")],
                 "texts": e[7],
                 "content": e[8],
             }
@@ -205,8 +206,7 @@ def parse_tree(text: str | None, with_content: bool = False) -> dict | None:
     }
 
 
-def text_paths(text: str | None) -> list[str] | None:
-    """Sorted distinct paths of elements holding a direct text node that isn't blank."""
+def _exact_text_paths(text: str | None) -> list[str] | None:
     if not text:
         return None
     parser = _new_parser()
@@ -234,9 +234,8 @@ def text_paths(text: str | None) -> list[str] | None:
     return sorted(found)
 
 
-def path_texts(text: str | None) -> list[tuple[str, list[str]]] | None:
-    """For every path with at least one direct text node: its texts in document order."""
-    tree = parse_tree(text)
+def _exact_path_texts(text: str | None) -> list[tuple[str, list[str]]] | None:
+    tree = _exact_tree(text)
     if tree is None:
         return None
     grouped: dict[str, list[str]] = {}
@@ -246,8 +245,7 @@ def path_texts(text: str | None) -> list[tuple[str, list[str]]] | None:
     return list(grouped.items())
 
 
-def first_texts(text: str | None) -> list[tuple[str, str]] | None:
-    """For every path: the text of the first element there (its direct text nodes joined)."""
+def _exact_first_texts(text: str | None) -> list[tuple[str, str]] | None:
     if not text:
         return None
     parser = _new_parser()
@@ -283,6 +281,197 @@ def first_texts(text: str | None) -> list[tuple[str, str]] | None:
     return [(path, "".join(pieces)) for path, pieces in first.items()]
 
 
+# --- fast path ---------------------------------------------------------------
+# The element tree is built in C by ElementTree (with comments and processing
+# instructions kept, so they still split text runs) and walked once in Python.
+# ElementTree resolves namespaces, so a document it cannot read that way, one
+# with a DOCTYPE, a CDATA section (when root child nodes are counted) or a
+# prefixed attribute goes through the exact expat walk above instead; both
+# give the same answer wherever both apply.
+
+_COMMENT = ET.Comment
+_PI = ET.ProcessingInstruction
+
+
+def _et_root(text: str):
+    if "<!DOCTYPE" in text:
+        return None
+    parser = ET.XMLParser(target=ET.TreeBuilder(insert_comments=True, insert_pis=True))
+    try:
+        parser.feed(text)
+        return parser.close()
+    except ET.ParseError:
+        return None
+
+
+def _local(tag: str) -> str:
+    return tag.rpartition("}")[2]
+
+
+def _direct_texts(element) -> list[str]:
+    texts = [element.text] if element.text else []
+    for child in element:
+        if child.tail:
+            texts.append(child.tail)
+    return texts
+
+
+def _content(element):
+    """All descendant text in document order; comments and processing instructions add none."""
+    if element.text and element.tag is not _COMMENT and element.tag is not _PI:
+        yield element.text
+    for child in element:
+        if child.tag is not _COMMENT and child.tag is not _PI:
+            yield from _content(child)
+        if child.tail:
+            yield child.tail
+
+
+def _fast_walk(root):
+    """Yield (element, parent pos, depth, path, nth) in document order; skips comments and PIs."""
+    stack = [(root, -1, 0, _local(root.tag), 1)]
+    pos = 0
+    while stack:
+        element, parent, depth, path, nth = stack.pop()
+        yield element, parent, depth, path, nth, pos
+        me = pos
+        pos += 1
+        seen: dict[str, int] = {}
+        kids = []
+        for child in element:
+            tag = child.tag
+            if tag is _COMMENT or tag is _PI:
+                continue
+            local = _local(tag)
+            seen[local] = seen.get(local, 0) + 1
+            kids.append((child, me, depth + 1, path + "/" + local, seen[local]))
+        stack.extend(reversed(kids))
+
+
+def _fast_tree(text: str, with_content: bool):
+    """(root_nodes, root_elements, element rows) with rows as lists in ELEMENT_TYPE order."""
+    if "<![CDATA[" in text:
+        return None
+    root = _et_root(text)
+    if root is None:
+        return None
+    rows = []
+    open_rows: list[list] = []
+    for element, parent, depth, path, nth, pos in _fast_walk(root):
+        attrs = element.attrib
+        if attrs and "{" in "".join(attrs):
+            return None
+        # Preorder: every open element at this depth or deeper ended just before this one.
+        while open_rows and open_rows[-1][3] >= depth:
+            open_rows.pop()[2] = pos - 1
+        row = [
+            pos,
+            parent,
+            pos,
+            depth,
+            nth,
+            _local(element.tag),
+            path,
+            list(attrs.items()),
+            _direct_texts(element),
+            "".join(_content(element)) if with_content else None,
+        ]
+        rows.append(row)
+        open_rows.append(row)
+    last = len(rows) - 1
+    for row in open_rows:
+        row[2] = last
+    nodes = 1 if root.text else 0
+    elements = 0
+    for child in root:
+        nodes += 1 + (1 if child.tail else 0)
+        if child.tag is not _COMMENT and child.tag is not _PI:
+            elements += 1
+    return nodes, elements, [tuple(row) for row in rows]
+
+
+_ELEMENT_FIELDS = [f.name for f in ELEMENT_TYPE.fields]
+
+
+def _tree_tuple(text: str | None, with_content: bool = False):
+    """The tree as Arrow-ready tuples: (root_nodes, root_elements, [element rows])."""
+    if not text:
+        return None
+    fast = _fast_tree(text, with_content)
+    if fast is not None:
+        return fast
+    exact = _exact_tree(text, with_content)
+    if exact is None:
+        return None
+    return (
+        exact["root_nodes"],
+        exact["root_elements"],
+        [tuple(e[name] for name in _ELEMENT_FIELDS) for e in exact["elements"]],
+    )
+
+
+def parse_tree(text: str | None, with_content: bool = False) -> dict | None:
+    """Parse one document into element records; None when it isn't well-formed.
+
+    Also counts the root's child nodes: child elements, comments, processing
+    instructions, CDATA sections and maximal runs of other character data.
+    Attributes are listed under their names as written; namespace declarations
+    are not attributes.
+    """
+    tree = _tree_tuple(text, with_content)
+    if tree is None:
+        return None
+    nodes, elements, rows = tree
+    return {
+        "root_nodes": nodes,
+        "root_elements": elements,
+        "elements": [dict(zip(_ELEMENT_FIELDS, row)) for row in rows],
+    }
+
+
+def text_paths(text: str | None) -> list[str] | None:
+    """Sorted distinct paths of elements holding a direct text node that isn't blank."""
+    if not text:
+        return None
+    root = _et_root(text)
+    if root is None:
+        return _exact_text_paths(text)
+    found = set()
+    for element, _parent, _depth, path, _nth, _pos in _fast_walk(root):
+        if path not in found and any(t.strip(XML_SPACE) for t in _direct_texts(element)):
+            found.add(path)
+    return sorted(found)
+
+
+def path_texts(text: str | None) -> list[tuple[str, list[str]]] | None:
+    """For every path with at least one direct text node: its texts in document order."""
+    if not text:
+        return None
+    root = _et_root(text)
+    if root is None:
+        return _exact_path_texts(text)
+    grouped: dict[str, list[str]] = {}
+    for element, _parent, _depth, path, _nth, _pos in _fast_walk(root):
+        texts = _direct_texts(element)
+        if texts:
+            grouped.setdefault(path, []).extend(texts)
+    return list(grouped.items())
+
+
+def first_texts(text: str | None) -> list[tuple[str, str]] | None:
+    """For every path: the text of the first element there (its direct text nodes joined)."""
+    if not text:
+        return None
+    root = _et_root(text)
+    if root is None:
+        return _exact_first_texts(text)
+    first: dict[str, str] = {}
+    for element, _parent, _depth, path, _nth, _pos in _fast_walk(root):
+        if path not in first:
+            first[path] = "".join(_direct_texts(element))
+    return list(first.items())
+
+
 def root_name(text: str | None) -> str | None:
     """Local name of the root element of a well-formed document; None otherwise."""
     if not text:
@@ -371,8 +560,8 @@ def _to_arrow_type(dt: T.DataType) -> pa.DataType:
 
 
 _well_formed_udf = _arrow(well_formed, T.BooleanType())
-_tree_udf = _arrow(parse_tree, TREE_TYPE)
-_tree_content_udf = _arrow(lambda t: parse_tree(t, with_content=True), TREE_TYPE)
+_tree_udf = _arrow(_tree_tuple, TREE_TYPE)
+_tree_content_udf = _arrow(lambda t: _tree_tuple(t, with_content=True), TREE_TYPE)
 _text_paths_udf = _arrow(text_paths, T.ArrayType(T.StringType()))
 _path_texts_udf = _arrow(path_texts, T.MapType(T.StringType(), T.ArrayType(T.StringType())))
 _root_name_udf = _arrow(root_name, T.StringType())

@@ -120,8 +120,14 @@ def row_to_text(spark: SparkSession, folder: str) -> DataFrame:
     return messages.select(TX.row_text(*[F.col(c) for c in messages.columns]).alias("text"))
 
 
-def queue_batch_scan(spark: SparkSession, folder: str, queue: str | None = "SCREENING.HITS") -> DataFrame:
-    """All messages stored for one named queue."""
+def queue_batch_scan(
+    spark: SparkSession, folder: str, queue: str | None = "SCREENING.HITS", schema=None
+) -> DataFrame:
+    """All messages stored for one named queue.
+
+    ``schema`` is accepted and ignored: a queue table always has the five
+    string columns of the queue envelope.
+    """
     return queues.queue_scan(queue_messages(spark, folder), queue)
 
 

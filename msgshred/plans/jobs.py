@@ -213,12 +213,25 @@ def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def topic_xml_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Valid and quarantined topic messages written as two tables in one pass, reported together."""
+    """Valid and quarantined topic messages written as two tables in one pass, reported together.
+
+    One write partitioned by the flag computes every row's reason once; the two
+    partition folders are then moved to ``valid`` and ``quarantine``.
+    """
+    from msgshred import storage
+
     run = run_folder(spark, "topic_xml_quarantine")
     flagged = B.topic_xml_quarantine_flags(spark, folder)
     flagged.write.partitionBy("valid").mode("overwrite").parquet(f"{run}/split")
-    written = spark.read.parquet(f"{run}/split")
-    return written.select(*ENVELOPE_KEYS, F.col("valid").cast("boolean").alias("valid"), "reason")
+    schema = "id int, topic string, payload binary, timestamp timestamp, reason string"
+    tables = {}
+    for flag, name in (("true", "valid"), ("false", "quarantine")):
+        part = f"{run}/split/valid={flag}"
+        if storage.exists(spark, part):
+            storage.rename(spark, part, f"{run}/{name}")
+        tables[name] = store.read_store(spark, f"{run}/{name}", schema).withColumn("valid", F.lit(name == "valid"))
+    both = tables["valid"].unionByName(tables["quarantine"])
+    return both.select(*ENVELOPE_KEYS, "valid", "reason")
 
 
 def topic_dedup_redelivered(spark: SparkSession, folder: str) -> DataFrame:

@@ -98,3 +98,26 @@ def test_paths_and_texts_match_a_dom_walk(body):
     got = dict(X.path_texts(doc))
     for path in {p for p, _ in brute.walk(brute.parse(doc).documentElement)}:
         assert got.get(path, []) == brute.texts_at(doc, path), path
+
+
+@st.composite
+def attributed(draw, depth=0):
+    name = draw(names)
+    attrs = draw(st.sampled_from(["", ' k="1"', ' k="" j="&lt;"', ' xmlns="urn:d"']))
+    parts = []
+    for _ in range(draw(st.integers(0, 3 if depth < 3 else 0))):
+        parts.append(draw(texts))
+        parts.append(draw(attributed(depth=depth + 1)))
+    parts.append(draw(texts))
+    return f"<{name}{attrs}>{''.join(parts)}</{name}>"
+
+
+@settings(max_examples=200, deadline=None)
+@given(attributed())
+def test_fast_and_exact_walks_agree(body):
+    doc = f'<root xmlns:p="urn:p">{body}</root>'
+    exact = X._exact_tree(doc, with_content=True)
+    assert X.parse_tree(doc, with_content=True) == exact
+    assert X.text_paths(doc) == X._exact_text_paths(doc)
+    assert X.path_texts(doc) == X._exact_path_texts(doc)
+    assert X.first_texts(doc) == X._exact_first_texts(doc)
