@@ -31,4 +31,25 @@ def topic_filter(topic: Column, pattern: str) -> Column:
     for i, level in enumerate(fixed):
         if level != "+":
             cond = cond & (F.try_element_at(parts, F.lit(i + 1)) == F.lit(level))
-    return topic.isNotNull() & cond
+    return topic.isNotNull() & _scan_predicate(topic, levels) & cond
+
+
+def _scan_predicate(topic: Column, levels: list[str]) -> Column:
+    """A predicate implied by the filter that Parquet can evaluate: equality or a literal prefix.
+
+    It adds nothing to the result; it lets the scan skip row groups whose topics
+    cannot match.
+    """
+    if "+" not in levels and "#" not in levels:
+        return topic == F.lit("/".join(levels))
+    literal = []
+    for level in levels:
+        if level in ("+", "#"):
+            break
+        literal.append(level)
+    if not literal:
+        return F.lit(True)
+    prefix = "/".join(literal)
+    if levels[len(literal)] == "#":
+        return (topic == F.lit(prefix)) | topic.startswith(prefix + "/")
+    return topic.startswith(prefix + "/")
