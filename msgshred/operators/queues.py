@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from msgshred.functions.xml import is_blank
 from msgshred.sources.messages import QUEUE_COLUMNS, on_queue, queue_destination
+from msgshred.session import checkpoint_root
 
 
 def queue_scan(messages: DataFrame, queue: str | None) -> DataFrame:
@@ -94,6 +95,7 @@ def reply_chain_roots(messages: DataFrame, queue: str = "REPLIES.REVIEW") -> Dat
     Each round is checkpointed to the session's checkpoint folder to keep the
     plan short.
     """
+    checkpoint_root(messages.sparkSession)
     nodes = messages.select("messageId", "correlationId", "queue").dropDuplicates(["messageId"])
     ids = nodes.select(F.col("messageId").alias("correlationId"))
     edges = nodes.where(F.col("correlationId").isNotNull()).join(ids, "correlationId", "left_semi")
