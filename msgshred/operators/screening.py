@@ -112,26 +112,48 @@ def hits(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     return records.select(*keys, F.inline("_hits"))
 
 
-def hit_counts_by_list_day(messages: DataFrame) -> DataFrame:
-    """Hits per watch list and UTC day, and the messages carrying them.
+def _hits_by_day(messages: DataFrame, value_of_hit, column: str) -> DataFrame:
+    """Hits per (value, UTC day) and the messages carrying them, for a per-Hit value.
 
-    Each message's hits are grouped by list inside the row first, so the only
-    shuffle is the final (list, day) aggregation, partial on the map side.
+    Each message's hits are grouped by value inside the row first, so the only
+    shuffle is the final (value, day) aggregation, partial on the map side.
     """
     parsed = messages.select(utc_date(F.col("timestamp")).alias("day"), X.xml_tree(F.col("text")).alias("_tree"))
     tree = F.col("_tree")
     root_hits = F.filter(tree["elements"], lambda e: (e["parent"] == 0) & (e["name"] == F.lit("Hit")))
-    lists = F.transform(root_hits, lambda h: X.element_text(X.first_child(tree, h, "ListId")))
-    with_lists = parsed.select("day", lists.alias("_lists"))
-    per_list = with_lists.select("day", "_lists", F.explode(F.array_distinct("_lists")).alias("list_id"))
-    counted = per_list.select(
-        "list_id", "day", F.size(F.filter("_lists", lambda x: x.eqNullSafe(F.col("list_id")))).alias("_hits")
+    values = F.transform(root_hits, lambda h: value_of_hit(tree, h))
+    with_values = parsed.select("day", values.alias("_values"))
+    per_value = with_values.select("day", "_values", F.explode(F.array_distinct("_values")).alias(column))
+    counted = per_value.select(
+        column, "day", F.size(F.filter("_values", lambda x: x.eqNullSafe(F.col(column)))).alias("_hits")
     )
-    return counted.groupBy("list_id", "day").agg(
+    return counted.groupBy(column, "day").agg(
         F.sum("_hits").cast("bigint").alias("hits"), F.count(F.lit(1)).alias("messages")
     )
 
 
+def hit_counts_by_list_day(messages: DataFrame) -> DataFrame:
+    """Hits per watch list (text of the Hit's first ListId) and UTC day, and the messages carrying them."""
+    return _hits_by_day(messages, lambda tree, h: X.element_text(X.first_child(tree, h, "ListId")), "list_id")
+
+
+def hit_states_by_day(messages: DataFrame) -> DataFrame:
+    """Hits per review state (attribute state of the Hit's first State child) and UTC day."""
+    return _hits_by_day(messages, lambda tree, h: _attr(X.first_child(tree, h, "State"), "state"), "state")
+
+
+def payment_volume_by_currency_day(docs: DataFrame) -> DataFrame:
+    """Screened payments per instructed currency and UTC day: count, amounts that are
+    numbers, their sum, and the largest amount."""
+    fields = payment_fields(docs.withColumn("day", utc_date(F.col("timestamp"))), ["day"])
+    return fields.groupBy("currency", "day").agg(
+        F.count(F.lit(1)).alias("payments"),
+        F.count("amount").alias("priced"),
+        F.sum("amount").alias("total_amount"),
+        F.max("amount").alias("max_amount"),
+    )
+
+
 def hit_score_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Hits and scored hits per check, with approximate median and 90th-percentile scores.
 

@@ -247,6 +247,18 @@ def hit_counts_by_list_day(spark: SparkSession, folder: str) -> DataFrame:
     return screening.hit_counts_by_list_day(topic_texts(spark, folder, F.col("topic").startswith("screening/")))
 
 
+def hit_states_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Screening hits per review state and UTC day."""
+    return screening.hit_states_by_day(topic_texts(spark, folder, F.col("topic").startswith("screening/")))
+
+
+def payment_volume_by_currency_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Screened payment counts and amounts per instructed currency and UTC day."""
+    return screening.payment_volume_by_currency_day(
+        topic_texts(spark, folder, F.col("topic").startswith("screening/"))
+    )
+
+
 # --- queues ------------------------------------------------------------------
 
 

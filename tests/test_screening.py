@@ -95,3 +95,10 @@ def test_quarantine_reasons_in_order(spark):
     assert (rate["rows"], rate["valid"], rate["malformed"]) == (7, 1, 2)
     flags = {r["id"]: r["valid"] for r in quality.validate(topic_frame(spark, rows), ["id"]).collect()}
     assert flags == {1: False, 2: False, 3: True, 4: False, 5: False, 6: True, 7: False}
+
+
+def test_hit_states_and_payment_volume(spark):
+    states = {(r["state"], str(r["day"])): (r["hits"], r["messages"]) for r in screening.hit_states_by_day(frame(spark)).collect()}
+    assert states == {(None, "2026-03-02"): (3, 1), (None, "2026-03-03"): (3, 1)}
+    volume = {(r["currency"], str(r["day"])): (r["payments"], r["priced"], r["total_amount"]) for r in screening.payment_volume_by_currency_day(frame(spark)).collect()}
+    assert volume == {("EUR", "2026-03-02"): (1, 1, 12.5), ("EUR", "2026-03-03"): (1, 1, 12.5)}
