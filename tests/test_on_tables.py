@@ -1,6 +1,7 @@
 """XML jobs over the sf0.01 topic table against a DOM walk of every payload."""
 
 import collections
+import datetime
 import xml.dom.minidom
 
 import pyarrow.parquet as pq
@@ -73,3 +74,145 @@ def test_hit_counts(spark, sf001, payloads):
     for r in batch.hit_counts_by_list_day(spark, sf001).collect():
         got[r["list_id"]] += r["hits"]
     assert got == expected
+
+
+def reason_of(payload):
+    if payload is None:
+        return "null_payload"
+    if not payload.strip(b" \t\r\n"):
+        return "empty_payload"
+    try:
+        text = payload.decode("utf-8")
+    except UnicodeDecodeError:
+        return "invalid_utf8"
+    return None if brute.parse(text) is not None else "malformed"
+
+
+def test_quarantine_reasons(spark, sf001):
+    table = pq.read_table(f"{sf001}/topic_messages.parquet").to_pylist()
+    expected = collections.Counter((r["topic"], r["id"], reason_of(r["payload"])) for r in table)
+    got = collections.Counter((r["topic"], r["id"], r["reason"]) for r in batch.topic_xml_quarantine_flags(spark, sf001).collect())
+    assert got == expected
+
+
+def first_at(doc, path):
+    for p, e in brute.walk(doc.documentElement):
+        if p == path:
+            return "".join(brute.direct_texts(e))
+    return None
+
+
+def test_payment_fields(spark, sf001, payloads):
+    base = "ScreeningResult/InputData/FilterRequest/Payment/"
+    expected = collections.Counter()
+    for topic, i, text in payloads:
+        doc = brute.parse(text)
+        if doc is None or brute.local(doc.documentElement) != "ScreeningResult":
+            continue
+        expected[(topic, i, first_at(doc, "ScreeningResult/InputData/FilterRequest/FraudRequestSegment/UniqueId"),
+                  first_at(doc, base + "InstructedAmount/Currency"), first_at(doc, base + "ValueDate"),
+                  first_at(doc, base + "SenderBank/BankId"), first_at(doc, base + "ReceiverBank/BankId"))] += 1
+    got = collections.Counter((r["topic"], r["id"], r["unique_id"], r["currency"], r["value_date"], r["sender_bic"], r["receiver_bic"])
+                              for r in batch.payment_fields_extract(spark, sf001).collect())
+    assert got == expected
+
+
+def test_estimates_stay_within_their_bounds(spark, sf001):
+    exact = collections.defaultdict(set)
+    for r in pq.read_table(f"{sf001}/topic_messages.parquet").to_pylist():
+        text = None if r["payload"] is None else r["payload"].decode("utf-8", "replace")
+        doc = brute.parse(text)
+        if doc is None or brute.local(doc.documentElement) != "ScreeningResult":
+            continue
+        key = (r["topic"], r["timestamp"].astimezone(datetime.timezone.utc).date())
+        uid = first_at(doc, "ScreeningResult/InputData/FilterRequest/FraudRequestSegment/UniqueId")
+        exact.setdefault(key, set())
+        if uid is not None:
+            exact[key].add(uid)
+    rows = batch.approx_distinct_unique_ids(spark, sf001).collect()
+    assert {(r["topic"], r["day"]) for r in rows} == set(exact)
+    for r in rows:
+        n = len(exact[(r["topic"], r["day"])])
+        assert abs(r["unique_ids_est"] - n) <= 0.05 * n
+    sizes = collections.defaultdict(list)
+    for r in pq.read_table(f"{sf001}/topic_messages.parquet").to_pylist():
+        if r["payload"] is not None:
+            sizes[r["topic"]].append(len(r["payload"]))
+    for r in batch.payload_size_profile(spark, sf001).collect():
+        values = sorted(sizes[r["topic"]])
+        for q, est in ((0.5, r["p50_bytes"]), (0.99, r["p99_bytes"])):
+            if not values:
+                assert est is None
+                continue
+            assert est in values
+            frac = sum(v <= est for v in values) / len(values)
+            smallest = next(v for v in values if sum(x <= v for x in values) / len(values) >= q)
+            assert abs(frac - q) <= 0.01 or est == smallest
+
+
+def root_hits(doc):
+    return [c for c in doc.documentElement.childNodes if c.nodeType == Node.ELEMENT_NODE and brute.local(c) == "Hit"]
+
+
+def child_text(element, name):
+    kids = [c for c in element.childNodes if c.nodeType == Node.ELEMENT_NODE and brute.local(c) == name]
+    return None if not kids else "".join(brute.direct_texts(kids[0]))
+
+
+def test_hit_score_quantiles_within_one_percent(spark, sf001, payloads):
+    scores = collections.defaultdict(list)
+    hits = collections.Counter()
+    for topic, _, text in payloads:
+        doc = brute.parse(text) if topic.startswith("screening/") else None
+        if doc is None:
+            continue
+        for hit in root_hits(doc):
+            name = child_text(hit, "CheckName")
+            hits[name] += 1
+            try:
+                scores[name].append(float(child_text(hit, "Score").strip(" \t\r\n")))
+            except (AttributeError, ValueError):
+                pass
+    for r in batch.hit_score_quantiles(spark, sf001).collect():
+        values = sorted(scores[r["check_name"]])
+        assert (r["hits"], r["scored"]) == (hits[r["check_name"]], len(values))
+        for q, est in ((0.5, r["score_p50"]), (0.9, r["score_p90"])):
+            exact = next(v for v in values if sum(x <= v for x in values) / len(values) >= q)
+            assert abs(est - exact) <= 0.01 * abs(exact)
+
+
+def content(node):
+    if node.nodeType in (Node.TEXT_NODE, Node.CDATA_SECTION_NODE):
+        return node.data
+    if node.nodeType != Node.ELEMENT_NODE:
+        return ""
+    return "".join(content(c) for c in node.childNodes)
+
+
+def first_descendant(element, name):
+    for child in element.childNodes:
+        if child.nodeType == Node.ELEMENT_NODE:
+            if brute.local(child) == name:
+                return child
+            found = first_descendant(child, name)
+            if found is not None:
+                return found
+    return None
+
+
+def test_tag_lookup(spark, sf001, payloads):
+    expected = collections.Counter()
+    for topic, i, text in payloads:
+        doc = brute.parse(text)
+        if doc is None:
+            continue
+        kids = [c for c in doc.documentElement.childNodes if c.nodeType == Node.ELEMENT_NODE and "Hit" in brute.local(c)]
+        for pos, kid in enumerate(kids, 1):
+            vals = []
+            for tag in ("ListId", "CheckName", "Score"):
+                found = first_descendant(kid, tag)
+                vals.append("" if found is None else content(found))
+            expected[(topic, i, pos, *vals)] += 1
+    got = collections.Counter((r["topic"], r["id"], r["position"], r["list_id"], r["check_name"], r["score"])
+                              for r in batch.xml_tag_lookup(spark, sf001).collect())
+    assert got == expected
