@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgshred.functions.text import utc_date
-from msgshred.operators import quality, queues, records, xml_paths
+from msgshred.functions import xml as X
+from msgshred.operators import queues, xml_paths
+from msgshred.operators.drift import field_types_by_day
 from msgshred.plans import batch as B
 from msgshred.session import run_folder
 from msgshred.sinks import merges, store
@@ -281,8 +283,6 @@ def path_catalog_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 def merge_day(spark: SparkSession, catalogue: str, day_docs: DataFrame, days: list) -> int:
     """Merge the path contribution of some days' messages into the catalogue."""
-    from msgshred.functions import xml as X
-
     pairs = day_docs.select("day", "timestamp", F.explode(X.xml_text_paths(F.col("text"))).alias("path"))
     contribution = pairs.groupBy("day", "path").agg(
         F.min("timestamp").alias("first_seen"),
@@ -292,13 +292,7 @@ def merge_day(spark: SparkSession, catalogue: str, day_docs: DataFrame, days: li
     return merges.merge_path_day(spark, catalogue, contribution, days)
 
 
-def xml_infer_schema_paths(spark: SparkSession, folder: str) -> DataFrame:
-    return B.xml_infer_schema(spark, folder)
-
-
 def schema_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per UTC day: the leaf paths and inferred types of that day's screening payloads."""
-    from msgshred.operators.drift import field_types_by_day
-
     docs = B.topic_texts(spark, folder, F.col("topic").startswith("screening/"))
     return field_types_by_day(docs.withColumn("day", utc_date(F.col("timestamp"))))
