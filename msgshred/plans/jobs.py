@@ -265,31 +265,34 @@ def ack_ledger_merge(spark: SparkSession, folder: str, batches: int = 4) -> Data
 def path_catalog_merge(spark: SparkSession, folder: str) -> DataFrame:
     """The path catalogue built by merging topic traffic one UTC day at a time, one day twice.
 
-    Each day is selected with a timestamp range, which reaches the Parquet scan
-    as a pushed filter, so a day's merge reads only row groups of that day.
+    The topic table is parsed once into per-(day, path) contributions, written
+    to the run folder; each day's contribution is then merged on its own, in
+    day order, and the first day is merged again to show a re-merge replaces
+    rather than adds.
     """
-    import datetime as dt
-
     run = run_folder(spark, "path_catalog_merge")
-    messages = B.topics(spark, folder)
-    days = sorted(r["day"] for r in messages.select(utc_date(F.col("timestamp")).alias("day")).distinct().collect())
+    docs = B.topic_texts(spark, folder).withColumn("day", utc_date(F.col("timestamp")))
+    day_contributions(docs).write.mode("overwrite").parquet(f"{run}/contributions")
+    contributions = spark.read.schema(merges.CATALOGUE_STATE).parquet(f"{run}/contributions")
+    days = sorted(r["day"] for r in contributions.select("day").distinct().collect())
     for day in [*days, *days[:1]]:
-        start = dt.datetime.combine(day, dt.time(), tzinfo=dt.timezone.utc)
-        in_day = (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(start + dt.timedelta(days=1)))
-        docs = B.topic_texts(spark, folder, in_day).withColumn("day", utc_date(F.col("timestamp")))
-        merge_day(spark, f"{run}/catalogue", docs, [day])
+        merges.merge_path_day(spark, f"{run}/catalogue", contributions.where(F.col("day") == F.lit(day)), [day])
     return merges.catalogue_view(spark, f"{run}/catalogue")
 
 
-def merge_day(spark: SparkSession, catalogue: str, day_docs: DataFrame, days: list) -> int:
-    """Merge the path contribution of some days' messages into the catalogue."""
-    pairs = day_docs.select("day", "timestamp", F.explode(X.xml_text_paths(F.col("text"))).alias("path"))
-    contribution = pairs.groupBy("day", "path").agg(
+def day_contributions(docs: DataFrame) -> DataFrame:
+    """Per (day, path): first and last time seen and the documents containing it."""
+    pairs = docs.select("day", "timestamp", F.explode(X.xml_text_paths(F.col("text"))).alias("path"))
+    return pairs.groupBy("day", "path").agg(
         F.min("timestamp").alias("first_seen"),
         F.max("timestamp").alias("last_seen"),
         F.count(F.lit(1)).alias("documents"),
     )
-    return merges.merge_path_day(spark, catalogue, contribution, days)
+
+
+def merge_day(spark: SparkSession, catalogue: str, day_docs: DataFrame, days: list) -> int:
+    """Merge the path contribution of some days' messages (with a ``day`` column) into the catalogue."""
+    return merges.merge_path_day(spark, catalogue, day_contributions(day_docs), days)
 
 
 def schema_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:
