@@ -82,3 +82,27 @@ def test_durable_subscription_refuses_a_schema(spark, sf001, scratch):
         S.durable_subscription(
             spark, sf001, "c", "Q", batch.queue_acks(spark, sf001), scratch, scratch, scratch, schema=QUEUE_ENVELOPE
         )
+
+
+def test_hits_to_queue_publishes_each_hit_as_its_source_text(spark, sf001, scratch):
+    import xml.dom.minidom as minidom
+
+    S.hits_to_queue(spark, sf001, os.path.join(scratch, "q"), os.path.join(scratch, "ck"))
+    published = store.read_store(spark, os.path.join(scratch, "q"), QUEUE_ENVELOPE).collect()
+    expected = 0
+    for row in pq.read_table(os.path.join(sf001, "topic_messages.parquet")).to_pylist():
+        if not row["topic"].startswith("screening/") or row["payload"] is None:
+            continue
+        text = row["payload"].decode("utf-8", "replace")
+        if "<!DOCTYPE" in text:
+            continue
+        try:
+            root = minidom.parseString(text.encode("utf-8")).documentElement
+        except Exception:
+            continue
+        expected += sum(1 for c in root.childNodes if c.nodeType == c.ELEMENT_NODE and c.localName == "Hit")
+    assert len(published) == expected
+    assert len({r["messageId"] for r in published}) == expected
+    for r in published[:200]:
+        assert minidom.parseString(r["content"].encode("utf-8")).documentElement.tagName.endswith("Hit")
+        assert (r["jmsType"], r["queue"]) == ("Hit", "queue://SCREENING.HITS")
