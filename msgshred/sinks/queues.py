@@ -12,6 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from msgshred import storage
 from msgshred.functions import xml as X
 from msgshred.functions.text import row_text
 from msgshred.operators.queues import pending_messages
@@ -98,14 +99,21 @@ def replay_dead_letters(
 ) -> DataFrame:
     """Replay intact dead letters to ``target_queue`` once each; quarantine broken ones.
 
-    Replayed message ids are recorded in ``replayed_store``, so a rerun skips
-    them. Returns the messages published by this run.
+    Each run first writes its replay log (new message, source id) under the
+    queue store's hidden ``_replay_log``; the log is the record of what was
+    replayed, so a rerun skips those letters, and a run that stopped between
+    logging and publishing is finished by the next one. Replayed ids are also
+    listed in ``replayed_store`` and broken letters in ``quarantine_store``,
+    which a rerun skips too. Returns the messages published by this run.
     """
-    replayed = store.read_store(spark, replayed_store, _REPLAYED).select("messageId")
+    log_root = f"{queue_store.rstrip('/')}/_replay_log"
+    _finish_logged_replays(spark, log_root, queue_store, replayed_store)
+    logged = store.read_store(spark, log_root, _REPLAY_LOG).select(F.col("_source_id").alias("messageId"))
+    quarantined = store.read_store(spark, quarantine_store, _REPLAYED).select("messageId")
     letters = (
         messages.where(on_queue(dead_letter_queue))
         .dropDuplicates(["messageId"])
-        .join(replayed, "messageId", "left_anti")
+        .join(logged.unionByName(quarantined), "messageId", "left_anti")
         .withColumn("_intact", intact_hit(F.col("content")))
     )
     run = f"replay-{uuid.uuid4().hex[:12]}"
@@ -120,14 +128,24 @@ def replay_dead_letters(
         F.lit(queue_destination(target_queue)).alias("queue"),
         F.col("messageId").alias("_source_id"),
     )
-    store.publish(out, f"{queue_store.rstrip('/')}/_replay_log", run, 0)
-    published = spark.read.parquet(store.batch_folder(f"{queue_store.rstrip('/')}/_replay_log", run, 0))
-    store.publish(published.select(*QUEUE_COLUMNS), queue_store, run, 0)
-    store.publish(published.select(F.col("_source_id").alias("messageId")), replayed_store, run, 0)
+    store.publish(out, log_root, run, 0)
+    _finish_logged_replays(spark, log_root, queue_store, replayed_store)
     store.publish(
         flagged.where(~F.col("_intact")).select("messageId", "content", "queue"), quarantine_store, run, 0
     )
     return spark.read.schema(QUEUE_ENVELOPE).parquet(store.batch_folder(queue_store, run, 0))
 
 
+def _finish_logged_replays(spark: SparkSession, log_root: str, queue_store: str, replayed_store: str) -> None:
+    """Publish every logged replay batch that is not yet on the queue (same folder name)."""
+    for name in storage.list_names(spark, log_root):
+        if name.startswith(("_", ".")):
+            continue
+        publisher, _, label = name.rpartition("-")
+        logged = spark.read.schema(_REPLAY_LOG).parquet(f"{log_root}/{name}")
+        store.publish(logged.select(*QUEUE_COLUMNS), queue_store, publisher, label)
+        store.publish(logged.select(F.col("_source_id").alias("messageId")), replayed_store, publisher, label)
+
+
+_REPLAY_LOG = "content string, correlationId string, jmsType string, messageId string, queue string, _source_id string"
 _REPLAYED = "messageId string"

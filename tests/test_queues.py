@@ -78,3 +78,66 @@ def test_pending_and_scan_need_names(spark):
         queues.queue_scan(df, None)
     with pytest.raises(ValueError):
         queues.pending_messages(df, df.select("messageId").withColumn("client_id", df.messageId), None, "Q")
+
+
+def test_consume_with_and_without_acknowledgement(spark, sf001, scratch):
+    import os
+
+    from msgshred.sinks import queues as sinks
+
+    messages, acks = batch.queue_messages(spark, sf001), batch.queue_acks(spark, sf001)
+    args = (spark, messages, acks, "archiver-01", "SCREENING.HITS")
+    stores = (os.path.join(scratch, "acks"), os.path.join(scratch, "out"))
+    first = sinks.consume(*args, False, *stores).count()
+    assert sinks.consume(*args, False, *stores).count() == first > 0
+    taken = sinks.consume(*args, True, *stores)
+    assert taken.count() == first == taken.select("messageId").distinct().count()
+    assert sinks.consume(*args, True, *stores).count() == 0
+    assert sinks.consume(*args, False, *stores).count() == 0
+    with pytest.raises(ValueError):
+        sinks.consume(spark, messages, acks, None, "SCREENING.HITS", False, *stores)
+
+
+def test_publish_refuses_overwrite_and_a_missing_queue(spark, scratch):
+    from msgshred.sinks import queues as sinks
+
+    rows = spark.createDataFrame([("a", None, "x,y")], "p string, q string, r string")
+    with pytest.raises(ValueError):
+        sinks.publish_rows(rows, "Q", scratch, mode="overwrite")
+    with pytest.raises(ValueError):
+        sinks.publish_rows(rows, None, scratch)
+    folder = sinks.publish_rows(rows.union(rows), "Q", scratch)
+    published = spark.read.parquet(folder).collect()
+    assert [r["content"] for r in published] == ["[a,null,x,y]", "[a,null,x,y]"]
+    assert len({r["messageId"] for r in published}) == 2 and published[0]["queue"] == "queue://Q"
+
+
+def test_replay_dead_letters_once(spark, scratch):
+    import os
+
+    from msgshred.sinks import queues as sinks
+    from msgshred.sinks import store
+    from msgshred.sources.messages import QUEUE_ENVELOPE
+
+    # Made-up dead letters for the test: intact, padded, cut off, another root, empty, NULL, a copy.
+    rows = [
+        ("<Hit id='1'/>", "c1", "Hit", "d1", "queue://DLQ.SCREENING"),
+        ("\\n  <Hit id='2'><Score>1</Score></Hit>\\r\\n", None, None, "d2", "queue://DLQ.SCREENING"),
+        ("<Hit id='3'><Score>", "c3", "Hit", "d3", "queue://DLQ.SCREENING"),
+        ("<Other/>", None, "Hit", "d4", "queue://DLQ.SCREENING"),
+        ("", None, None, "d5", "queue://DLQ.SCREENING"),
+        (None, None, None, "d6", "queue://DLQ.SCREENING"),
+        ("<Hit id='1'/>", "c1", "Hit", "d1", "queue://DLQ.SCREENING"),
+        ("<Hit id='9'/>", None, None, "h9", "queue://SCREENING.HITS"),
+    ]
+    rows = [(c.replace("\\n", "\n").replace("\\r", "\r") if c else c, *rest) for c, *rest in rows]
+    messages = queue_frame(spark, rows)
+    paths = [os.path.join(scratch, n) for n in ("queues", "replayed", "quarantine")]
+    first = sinks.replay_dead_letters(spark, messages, "DLQ.SCREENING", "SCREENING.HITS", *paths).collect()
+    assert sorted(r["correlationId"] or "" for r in first) == ["", "c1"]
+    assert {r["queue"] for r in first} == {"queue://SCREENING.HITS"}
+    again = sinks.replay_dead_letters(spark, messages, "DLQ.SCREENING", "SCREENING.HITS", *paths).collect()
+    assert again == []
+    assert store.read_store(spark, paths[0], QUEUE_ENVELOPE).count() == 2
+    quarantined = store.read_store(spark, paths[2], "messageId string").collect()
+    assert sorted(r[0] for r in quarantined) == ["d3", "d4", "d5", "d6"]
