@@ -206,7 +206,8 @@ def _exact_tree(text: str | None, with_content: bool = False) -> dict | None:
     }
 
 
-def _exact_text_paths(text: str | None) -> list[str] | None:
+def text_paths(text: str | None) -> list[str] | None:
+    """Sorted distinct paths of elements holding a direct text node that isn't blank."""
     if not text:
         return None
     parser = _new_parser()
@@ -234,18 +235,8 @@ def _exact_text_paths(text: str | None) -> list[str] | None:
     return sorted(found)
 
 
-def _exact_path_texts(text: str | None) -> list[tuple[str, list[str]]] | None:
-    tree = _exact_tree(text)
-    if tree is None:
-        return None
-    grouped: dict[str, list[str]] = {}
-    for e in tree["elements"]:
-        if e["texts"]:
-            grouped.setdefault(e["path"], []).extend(e["texts"])
-    return list(grouped.items())
-
-
-def _exact_first_texts(text: str | None) -> list[tuple[str, str]] | None:
+def first_texts(text: str | None) -> list[tuple[str, str]] | None:
+    """For every path: the text of the first element there (its direct text nodes joined)."""
     if not text:
         return None
     parser = _new_parser()
@@ -281,13 +272,15 @@ def _exact_first_texts(text: str | None) -> list[tuple[str, str]] | None:
     return [(path, "".join(pieces)) for path, pieces in first.items()]
 
 
-# --- fast path ---------------------------------------------------------------
-# The element tree is built in C by ElementTree (with comments and processing
-# instructions kept, so they still split text runs) and walked once in Python.
+# --- element records through ElementTree --------------------------------------
+# For full element records the tree is built in C by ElementTree (comments and
+# processing instructions kept, so they still split text runs) and walked once
+# in Python, which is cheaper than one Python callback per parser event.
 # ElementTree resolves namespaces, so a document it cannot read that way, one
-# with a DOCTYPE, a CDATA section (when root child nodes are counted) or a
-# prefixed attribute goes through the exact expat walk above instead; both
-# give the same answer wherever both apply.
+# with a DOCTYPE or a CDATA section (root child nodes count CDATA on its own),
+# or one with a prefixed attribute goes through the expat walk above instead;
+# both give the same answer wherever both apply. The lighter helpers (paths,
+# texts per path, first texts) stay on expat events, which is faster for them.
 
 _COMMENT = ET.Comment
 _PI = ET.ProcessingInstruction
@@ -429,47 +422,49 @@ def parse_tree(text: str | None, with_content: bool = False) -> dict | None:
     }
 
 
-def text_paths(text: str | None) -> list[str] | None:
-    """Sorted distinct paths of elements holding a direct text node that isn't blank."""
-    if not text:
-        return None
-    root = _et_root(text)
-    if root is None:
-        return _exact_text_paths(text)
-    found = set()
-    for element, _parent, _depth, path, _nth, _pos in _fast_walk(root):
-        if path not in found and any(t.strip(XML_SPACE) for t in _direct_texts(element)):
-            found.add(path)
-    return sorted(found)
-
-
 def path_texts(text: str | None) -> list[tuple[str, list[str]]] | None:
     """For every path with at least one direct text node: its texts in document order."""
     if not text:
         return None
-    root = _et_root(text)
-    if root is None:
-        return _exact_path_texts(text)
+    parser = _new_parser()
+    paths: list[str] = []
     grouped: dict[str, list[str]] = {}
-    for element, _parent, _depth, path, _nth, _pos in _fast_walk(root):
-        texts = _direct_texts(element)
-        if texts:
-            grouped.setdefault(path, []).extend(texts)
-    return list(grouped.items())
+    run: list[str] = []
+
+    def flush():
+        if run:
+            grouped[paths[-1]].append("".join(run))
+            run.clear()
 
+    def start(name, _attrs):
+        if paths:
+            flush()
+        local = name.rpartition(":")[2]
+        paths.append(paths[-1] + "/" + local if paths else local)
+        grouped.setdefault(paths[-1], [])  # keeps paths in order of first appearance
 
-def first_texts(text: str | None) -> list[tuple[str, str]] | None:
-    """For every path: the text of the first element there (its direct text nodes joined)."""
-    if not text:
+    def end(_name):
+        flush()
+        paths.pop()
+
+    def chars(data):
+        if paths:
+            run.append(data)
+
+    def marker(*_args):
+        if paths:
+            flush()
+
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    parser.CharacterDataHandler = chars
+    parser.CommentHandler = marker
+    parser.ProcessingInstructionHandler = marker
+    try:
+        parser.Parse(text, True)
+    except (expat.ExpatError, _Doctype):
         return None
-    root = _et_root(text)
-    if root is None:
-        return _exact_first_texts(text)
-    first: dict[str, str] = {}
-    for element, _parent, _depth, path, _nth, _pos in _fast_walk(root):
-        if path not in first:
-            first[path] = "".join(_direct_texts(element))
-    return list(first.items())
+    return [(path, texts) for path, texts in grouped.items() if texts]
 
 
 def root_name(text: str | None) -> str | None:

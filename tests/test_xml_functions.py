@@ -118,6 +118,11 @@ def test_fast_and_exact_walks_agree(body):
     doc = f'<root xmlns:p="urn:p">{body}</root>'
     exact = X._exact_tree(doc, with_content=True)
     assert X.parse_tree(doc, with_content=True) == exact
-    assert X.text_paths(doc) == X._exact_text_paths(doc)
-    assert X.path_texts(doc) == X._exact_path_texts(doc)
-    assert X.first_texts(doc) == X._exact_first_texts(doc)
+    assert X.text_paths(doc) == sorted({e["path"] for e in exact["elements"] if any(t.strip(X.XML_SPACE) for t in e["texts"])})
+    grouped = {}
+    first = {}
+    for e in exact["elements"]:
+        grouped.setdefault(e["path"], []).extend(e["texts"])
+        first.setdefault(e["path"], "".join(e["texts"]))
+    assert X.path_texts(doc) == [(p, t) for p, t in grouped.items() if t]
+    assert X.first_texts(doc) == list(first.items())
