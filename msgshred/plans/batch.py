@@ -339,6 +339,11 @@ def xml_parse(spark: SparkSession, folder: str) -> DataFrame:
     return hit_records(spark, folder)
 
 
+def flatten_structs(spark: SparkSession, folder: str) -> DataFrame:
+    """The parsed Hit records with every nested field lifted to a column named ``parsed||a||b``."""
+    return records.flatten_structs(hit_records(spark, folder))
+
+
 def struct_expand(spark: SparkSession, folder: str) -> DataFrame:
     """The parsed Hit record's top-level fields as columns."""
     return records.struct_expand(hit_records(spark, folder))
