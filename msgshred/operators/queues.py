@@ -92,8 +92,8 @@ def reply_chain_roots(messages: DataFrame, queue: str = "REPLIES.REVIEW") -> Dat
     resolves in about log2(L) rounds of one join each, however long it is.
     Rounds end when no pointer can move; if a round resolves nothing while
     some pointers still move, those messages lead into a loop and get NULL.
-    Each round is checkpointed to the session's checkpoint folder to keep the
-    plan short.
+    Each round's join is checkpointed to the session's checkpoint folder, so
+    the plan stays short and the round is computed once.
     """
     checkpoint_root(messages.sparkSession)
     nodes = messages.select("messageId", "correlationId", "queue").dropDuplicates(["messageId"])
@@ -108,7 +108,8 @@ def reply_chain_roots(messages: DataFrame, queue: str = "REPLIES.REVIEW") -> Dat
         nxt = state.alias("t").select(
             F.col("id").alias("anc"), F.col("anc").alias("anc2"), F.col("depth").alias("depth2")
         )
-        joined = state.join(nxt, "anc", "left")
+        # Materialised once: the count below and the next state both read it.
+        joined = state.join(nxt, "anc", "left").checkpoint()
         moving = joined.where(F.col("anc2").isNotNull()).count()
         if moving == 0:
             break
@@ -120,7 +121,7 @@ def reply_chain_roots(messages: DataFrame, queue: str = "REPLIES.REVIEW") -> Dat
             "id",
             F.coalesce("anc2", "anc").alias("anc"),
             (F.col("depth") + F.coalesce("depth2", F.lit(0))).alias("depth"),
-        ).checkpoint()
+        )
     if looping is not None:
         state = state.join(looping.withColumn("_loop", F.lit(True)), "id", "left").select(
             "id",
