@@ -106,3 +106,38 @@ def test_hits_to_queue_publishes_each_hit_as_its_source_text(spark, sf001, scrat
     for r in published[:200]:
         assert minidom.parseString(r["content"].encode("utf-8")).documentElement.tagName.endswith("Hit")
         assert (r["jmsType"], r["queue"]) == ("Hit", "queue://SCREENING.HITS")
+
+
+def test_path_counts_survive_a_restart(spark, sf001, scratch):
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    table = pq.read_table(os.path.join(sf001, "topic_messages.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(live, "topic_messages.parquet"))
+    published, ck = os.path.join(scratch, "paths"), os.path.join(scratch, "ck")
+    S.path_discovery(spark, live, published, ck)
+    pq.write_table(table.slice(half), os.path.join(live, "topic_messages-0002.parquet"))
+    S.path_discovery(spark, live, published, ck)
+    versions = store.read_store(spark, published, "path string, documents bigint, version bigint")
+    latest = versions.agg(F.max("version")).first()[0]
+    got = {r["path"]: r["documents"] for r in versions.where(F.col("version") == latest).collect()}
+    whole = {r["path"]: r["documents"] for r in batch.xml_leaf_paths(spark, sf001).collect()}
+    assert got == whole
+
+
+def test_quarantine_stream_writes_every_row_once_across_restarts(spark, sf001, scratch):
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    table = pq.read_table(os.path.join(sf001, "topic_messages.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), os.path.join(live, "topic_messages.parquet"))
+    valid, bad, ck = (os.path.join(scratch, n) for n in ("valid", "bad", "ck"))
+    S.xml_quarantine(spark, live, valid, bad, ck)
+    pq.write_table(table.slice(half), os.path.join(live, "topic_messages-0002.parquet"))
+    S.xml_quarantine(spark, live, valid, bad, ck)
+    S.xml_quarantine(spark, live, valid, bad, ck)
+    schema = "id int, topic string, payload binary, timestamp timestamp, reason string, valid boolean"
+    good = store.read_store(spark, valid, schema)
+    broken = store.read_store(spark, bad, schema)
+    assert good.count() + broken.count() == table.num_rows
+    assert good.where("reason is not null").count() == 0 and broken.where("reason is null").count() == 0
