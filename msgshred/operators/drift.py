@@ -15,14 +15,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from msgshred.functions import xml as X
+from msgshred.functions.numbers import DECIMAL, INTEGER
 
 def value_class(value) -> F.Column:
     """Type class of one text value; NULL for a blank value (it says nothing about the type)."""
     v = F.trim(value, F.lit(" \t\r\n"))
     return (
         F.when(v == "", F.lit(None).cast("string"))
-        .when(v.rlike("^[+-]?[0-9]{1,18}$"), F.lit("bigint"))
-        .when(v.rlike("^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"), F.lit("double"))
+        .when(v.rlike(INTEGER) & v.try_cast("bigint").isNotNull(), F.lit("bigint"))
+        .when(v.rlike(DECIMAL), F.lit("double"))
         .when(v.isin("true", "false"), F.lit("boolean"))
         .when(v.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & v.try_cast("date").isNotNull(), F.lit("date"))
         .otherwise(F.lit("string"))

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from msgshred.functions import xml as X
+from msgshred.functions.numbers import to_type
 
 # Parsed form of a queue Hit document: the fields a Hit's consumers read.
 HIT_SCHEMA = T.StructType(
@@ -79,7 +80,7 @@ def cast_like(col: Column, dt: T.DataType) -> Column:
         return F.transform(col, lambda e: cast_like(e, dt.elementType))
     if isinstance(dt, T.StringType):
         return col
-    return F.trim(col, F.lit(" \t\r\n")).try_cast(dt)
+    return to_type(col, dt.simpleString())
 
 
 def parse_records(text: Column, schema: T.StructType, root: str | None = None) -> Column:

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgshred.functions import xml as X
+from msgshred.functions.numbers import to_double, to_long
 from msgshred.functions.text import utc_date
 
 ROOT = "ScreeningResult"
@@ -25,12 +26,12 @@ ENTITY = "ScreeningResult/FilterData/Entity"
 
 def number(text) -> F.Column:
     """A text as a double, ignoring surrounding XML white space; NULL when not a number."""
-    return F.trim(text, F.lit(" \t\r\n")).try_cast("double")
+    return to_double(text)
 
 
 def whole_number(text) -> F.Column:
     """A text as a bigint, ignoring surrounding XML white space; NULL when not an integer."""
-    return F.trim(text, F.lit(" \t\r\n")).try_cast("bigint")
+    return to_long(text)
 
 
 def payment_fields(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:

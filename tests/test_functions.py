@@ -66,3 +66,13 @@ def test_first_n_columns_takes_exactly_one_table(spark):
         first_n_columns(df, df)
     with pytest.raises(ValueError):
         first_n_columns()
+
+
+def test_numbers_accept_only_plain_decimal_text(spark):
+    from msgshred.functions.numbers import to_double, to_long
+
+    texts = [" 0012.50 ", "1e3", ".5", "-7", "n/a", "1.5d", "0x10", "NaN", "Infinity", "", None, "\t42\n", "99999999999999999999"]
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    rows = df.select(to_double(F.col("t")).alias("d"), to_long(F.col("t")).alias("l")).collect()
+    assert [r["d"] for r in rows] == [12.5, 1000.0, 0.5, -7.0, None, None, None, None, None, None, None, 42.0, 1e20]
+    assert [r["l"] for r in rows] == [None, None, None, -7, None, None, None, None, None, None, None, 42, None]
