@@ -36,6 +36,7 @@ from msgshred.sources.messages import (
     on_queue,
     queue_destination,
     read_table_stream,
+    spread,
 )
 
 ENVELOPE_KEYS = ["topic", "id", "timestamp"]
@@ -152,7 +153,7 @@ def infer_flatten(
     stream = decoded(topic_stream(spark, folder, topic))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.where(X.xml_root_name(F.col("text")).isNotNull()).persist()
+        docs = spread(batch).where(X.xml_root_name(F.col("text")).isNotNull()).persist()
         try:
             if docs.isEmpty():
                 return
@@ -184,7 +185,7 @@ def json_snapshot(
     stream = decoded(topic_stream(spark, folder, topic))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.where(X.xml_root_name(F.col("text")).isNotNull()).persist()
+        docs = spread(batch).where(X.xml_root_name(F.col("text")).isNotNull()).persist()
         try:
             if docs.isEmpty():
                 return
@@ -208,7 +209,7 @@ def xml_quarantine(
     stream = topic_stream(spark, folder)
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        flagged = quality.with_reason(batch).persist()
+        flagged = quality.with_reason(spread(batch)).persist()
         try:
             store.publish(flagged.where(F.col("valid")), valid_store, "valid", batch_id)
             store.publish(flagged.where(~F.col("valid")), quarantine_store, "quarantine", batch_id)
@@ -321,7 +322,7 @@ def hits_to_queue(spark: SparkSession, folder: str, queue_store: str, checkpoint
     publisher = "hits"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = batch.select(
+        parsed = spread(batch).select(
             X.xml_child_fragments(F.col("text"), "Hit").alias("_hits"),
             X.xml_first_texts(F.col("text")).alias("_first"),
         )
