@@ -17,6 +17,7 @@ has consumed everything available and stops.
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,6 +52,24 @@ def drain(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
     return query
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, partitions: int | None):
+    """Start a stateful stream with ``partitions`` state partitions (default: the cluster's cores).
+
+    A stateful query fixes its number of state partitions from
+    ``spark.sql.shuffle.partitions`` when it first starts and keeps it in its
+    checkpoint; later restarts reuse that number. The setting is changed only
+    while the query starts.
+    """
+    wanted = partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(wanted))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
 def topic_stream(spark: SparkSession, folder: str, topic: str | None = None, max_files: int | None = None) -> DataFrame:
     """The topic table as a stream; ``topic`` keeps one topic (exact, case-sensitive)."""
     stream = read_table_stream(spark, folder, "topic_messages", TOPIC_ENVELOPE, max_files)
@@ -220,7 +239,9 @@ def xml_quarantine(
     return drain(writer)
 
 
-def path_discovery(spark: SparkSession, folder: str, published: str, checkpoint: str) -> StreamingQuery:
+def path_discovery(
+    spark: SparkSession, folder: str, published: str, checkpoint: str, partitions: int | None = None
+) -> StreamingQuery:
     """Running documents-per-path counts in checkpointed aggregation state.
 
     After each micro-batch the whole updated path set (one row per path) is
@@ -237,7 +258,8 @@ def path_discovery(spark: SparkSession, folder: str, published: str, checkpoint:
         .foreachBatch(publish_set)
         .option("checkpointLocation", checkpoint)
     )
-    return drain(writer)
+    with state_partitions(spark, partitions):
+        return drain(writer)
 
 
 def message_key() -> list:
@@ -255,7 +277,9 @@ def message_key() -> list:
     ]
 
 
-def dedup_redelivered(spark: SparkSession, folder: str, output: str, checkpoint: str) -> StreamingQuery:
+def dedup_redelivered(
+    spark: SparkSession, folder: str, output: str, checkpoint: str, partitions: int | None = None
+) -> StreamingQuery:
     """Pass each distinct (topic, id, payload) once, however late or far apart its copies arrive.
 
     The key set is kept in the checkpointed state store (RocksDB when the
@@ -264,7 +288,8 @@ def dedup_redelivered(spark: SparkSession, folder: str, output: str, checkpoint:
     stream = topic_stream(spark, folder)
     keyed = stream.select("*", *message_key())
     deduped = keyed.dropDuplicates(["topic", "id", "_digest", "_size"]).select(*[f.name for f in TOPIC_ENVELOPE.fields])
-    return append_to_files(deduped, output, checkpoint)
+    with state_partitions(spark, partitions):
+        return append_to_files(deduped, output, checkpoint)
 
 
 # --- publishing ---------------------------------------------------------------------
