@@ -177,7 +177,10 @@ def infer_flatten(
             if docs.isEmpty():
                 return
             schema = records.infer_schema(spark, docs)
-            parsed = docs.select(*ENVELOPE_KEYS, F.from_xml(F.col("text"), schema, records.XML_OPTIONS).alias("parsed"))
+            # Parsed once and kept: the snapshot and the flattened rows both read it.
+            parsed = docs.select(
+                *ENVELOPE_KEYS, F.from_xml(F.col("text"), schema, records.XML_OPTIONS).alias("parsed")
+            ).persist()
             parsed.select("parsed").write.mode("overwrite").json(snapshot)
             flat = records.flatten_structs(parsed)
             value_columns = [c for c in flat.columns if c not in ENVELOPE_KEYS]
@@ -190,6 +193,7 @@ def infer_flatten(
             )
             long = as_text.unpivot(ENVELOPE_KEYS, value_columns, "column", "value").where(F.col("value").isNotNull())
             store.publish(long.withColumn("batch_id", F.lit(batch_id).cast("bigint")), flat_store, "flat", batch_id)
+            parsed.unpersist()
         finally:
             docs.unpersist()
 
