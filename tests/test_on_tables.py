@@ -216,3 +216,47 @@ def test_tag_lookup(spark, sf001, payloads):
     got = collections.Counter((r["topic"], r["id"], r["position"], r["list_id"], r["check_name"], r["score"])
                               for r in batch.xml_tag_lookup(spark, sf001).collect())
     assert got == expected
+
+
+def number_or_none(text, kind):
+    try:
+        return kind(text.strip(" \t\r\n")) if text is not None and text.strip(" \t\r\n").lstrip("+-").isdigit() else None
+    except ValueError:
+        return None
+
+
+def test_entity_fields(spark, sf001, payloads):
+    expected = collections.Counter()
+    for topic, i, text in payloads:
+        doc = brute.parse(text)
+        if doc is None or brute.local(doc.documentElement) != "ScreeningResult":
+            continue
+        uid = first_at(doc, "ScreeningResult/InputData/FilterRequest/FraudRequestSegment/UniqueId")
+        entities = [e for p, e in brute.walk(doc.documentElement) if p == "ScreeningResult/FilterData/Entity"]
+        for epos, entity in enumerate(entities, 1):
+            fields = [c for c in entity.childNodes if c.nodeType == Node.ELEMENT_NODE and brute.local(c) == "Field"]
+            for fpos, field in enumerate(fields, 1):
+                def attr(el, name):
+                    return el.getAttribute(name) if el.hasAttribute(name) else None
+                expected[(topic, i, uid, epos, fpos, number_or_none(attr(entity, "id"), int), attr(entity, "extraction"),
+                          number_or_none(attr(field, "id"), int), attr(field, "path"), number_or_none(attr(field, "type"), int),
+                          "".join(brute.direct_texts(field)))] += 1
+    got = collections.Counter(tuple(r) for r in batch.entity_fields_flat(spark, sf001).drop("timestamp").collect())
+    assert got == expected
+
+
+def test_dotted_path_select(spark, sf001, payloads):
+    expected = collections.Counter()
+    for topic, i, text in payloads:
+        doc = brute.parse(text)
+        if doc is None:
+            expected[(topic, i, None)] += 1
+            continue
+        found = []
+        for p, e in brute.walk(doc.documentElement):
+            if p == "ScreeningResult/FilterData/Entity/Field" and e.getAttribute("id") == "4" and e.hasAttribute("id"):
+                found.extend(brute.direct_texts(e))
+        expected[(topic, i, tuple(found))] += 1
+    got = collections.Counter((r["topic"], r["id"], None if r["matches"] is None else tuple(r["matches"]))
+                              for r in batch.dotted_path_select(spark, sf001).collect())
+    assert got == expected
