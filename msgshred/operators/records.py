@@ -83,12 +83,23 @@ def cast_like(col: Column, dt: T.DataType) -> Column:
     return to_type(col, dt.simpleString())
 
 
-def parse_records(text: Column, schema: T.StructType, root: str | None = None) -> Column:
-    """Typed record of an XML document; NULL when it isn't well-formed (or has another root)."""
-    raw = F.from_xml(text, as_text_schema(schema), XML_OPTIONS)
-    gate = X.xml_root_name(text)
-    ok = gate.isNotNull() if root is None else gate == F.lit(root)
-    return F.when(ok, cast_like(raw, schema))
+def parse_records(
+    df: DataFrame, text: str, schema: T.StructType, keys: list[str], root: str | None = None, name: str = "parsed"
+) -> DataFrame:
+    """``keys`` and the typed record ``name`` of the XML in column ``text``.
+
+    The record is NULL when the text isn't a well-formed document (or has a
+    root other than ``root``). The text is parsed once into an all-text record
+    in its own projection; the typed fields are then cast from that record, so
+    the parse is not repeated for every field.
+    """
+    staged = df.select(
+        *keys,
+        F.from_xml(F.col(text), as_text_schema(schema), XML_OPTIONS).alias("_raw"),
+        X.xml_root_name(F.col(text)).alias("_root"),
+    )
+    ok = F.col("_root").isNotNull() if root is None else F.col("_root") == F.lit(root)
+    return staged.select(*keys, F.when(ok, cast_like(F.col("_raw"), schema)).alias(name))
 
 
 def infer_schema(spark: SparkSession, docs: DataFrame, text: str = "text", keep_text: bool = True) -> T.StructType:

@@ -329,9 +329,7 @@ def hit_records(spark: SparkSession, folder: str) -> DataFrame:
     messages = queue_messages(spark, folder).where(
         F.col("queue").isin([f"queue://{q}" for q in HIT_QUEUES])
     )
-    return spread(messages).select(
-        "messageId", records.parse_records(F.col("content"), records.HIT_SCHEMA, root="Hit").alias("parsed")
-    )
+    return records.parse_records(spread(messages), "content", records.HIT_SCHEMA, ["messageId"], root="Hit")
 
 
 def xml_parse(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ HITS = [
 
 def parsed(spark):
     df = spark.createDataFrame([(i, h) for i, h in enumerate(HITS)], "i int, content string")
-    return df.select("i", records.parse_records(F.col("content"), records.HIT_SCHEMA, root="Hit").alias("parsed"))
+    return records.parse_records(df, "content", records.HIT_SCHEMA, ["i"], root="Hit")
 
 
 def test_parse_keeps_text_and_nulls_only_bad_fields(spark):
@@ -45,7 +45,8 @@ def test_json_leaves_out_nulls_and_empty_objects(spark):
 def test_pretty_xml_parses_back_to_the_same_record(spark):
     df = parsed(spark).where("parsed is not null")
     xml = df.select("i", "parsed", records.to_pretty_xml(F.col("parsed"), "Hit").alias("xml"))
-    back = xml.select("i", "parsed", "xml", records.parse_records(F.col("xml"), records.HIT_SCHEMA, root="Hit").alias("again"))
+    again = records.parse_records(xml, "xml", records.HIT_SCHEMA, ["i"], root="Hit", name="again")
+    back = xml.join(again, "i")
     for row in back.collect():
         assert row["xml"].startswith('<?xml version="1.0" encoding="UTF-8"?>\n<Hit')
         assert "\n    <" in row["xml"]
