@@ -84,14 +84,21 @@ def cast_like(col: Column, dt: T.DataType) -> Column:
 
 
 def parse_records(
-    df: DataFrame, text: str, schema: T.StructType, keys: list[str], root: str | None = None, name: str = "parsed"
+    df: DataFrame,
+    text: str,
+    schema: T.StructType,
+    keys: list[str],
+    root: str | None = None,
+    name: str = "parsed",
+    only_parsed: bool = False,
 ) -> DataFrame:
     """``keys`` and the typed record ``name`` of the XML in column ``text``.
 
     The record is NULL when the text isn't a well-formed document (or has a
-    root other than ``root``). The text is parsed once into an all-text record
-    in its own projection; the typed fields are then cast from that record, so
-    the parse is not repeated for every field.
+    root other than ``root``); ``only_parsed`` drops those rows instead, by the
+    document check alone. The text is parsed once into an all-text record in
+    its own projection; the typed fields are then cast from that record, so the
+    parse is not repeated for every field.
     """
     staged = df.select(
         *keys,
@@ -99,6 +106,8 @@ def parse_records(
         X.xml_root_name(F.col(text)).alias("_root"),
     )
     ok = F.col("_root").isNotNull() if root is None else F.col("_root") == F.lit(root)
+    if only_parsed:
+        return staged.where(ok).select(*keys, cast_like(F.col("_raw"), schema).alias(name))
     return staged.select(*keys, F.when(ok, cast_like(F.col("_raw"), schema)).alias(name))
 
 

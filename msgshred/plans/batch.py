@@ -324,12 +324,17 @@ def json_leaf_paths(spark: SparkSession, folder: str, topic: str = "payments/met
 # --- typed records ----------------------------------------------------------
 
 
-def hit_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Queue Hit messages with their parsed record (NULL when not a well-formed Hit)."""
+def hit_records(spark: SparkSession, folder: str, only_parsed: bool = False) -> DataFrame:
+    """Queue Hit messages with their parsed record (NULL when not a well-formed Hit).
+
+    ``only_parsed`` keeps just the messages that parse.
+    """
     messages = queue_messages(spark, folder).where(
         F.col("queue").isin([f"queue://{q}" for q in HIT_QUEUES])
     )
-    return records.parse_records(spread(messages), "content", records.HIT_SCHEMA, ["messageId"], root="Hit")
+    return records.parse_records(
+        spread(messages), "content", records.HIT_SCHEMA, ["messageId"], root="Hit", only_parsed=only_parsed
+    )
 
 
 def xml_parse(spark: SparkSession, folder: str) -> DataFrame:
@@ -355,7 +360,7 @@ def xml_to_json(spark: SparkSession, folder: str) -> DataFrame:
 
 def xml_pretty_export_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed Hit records as indented XML documents with a declaration."""
-    parsed = hit_records(spark, folder).where(F.col("parsed").isNotNull())
+    parsed = hit_records(spark, folder, only_parsed=True)
     return parsed.select("messageId", records.to_pretty_xml(F.col("parsed"), "Hit").alias("xml"))
 
 
