@@ -63,7 +63,8 @@ def xml_rowtag_scan(spark: SparkSession, folder: str) -> DataFrame:
         "file_path",
         whole_number(F.col("_id")).alias("hit_id"),
         whole_number(F.col("_entityId")).alias("entity_id"),
-        F.col("ListId._VALUE").alias("list_id"),
+        # A present but empty ListId has a record without text: it reads as ''.
+        F.when(F.col("ListId").isNotNull(), F.coalesce(F.col("ListId._VALUE"), F.lit(""))).alias("list_id"),
         F.col("CheckName").alias("check_name"),
         number(F.col("Threshold")).alias("threshold"),
         number(F.col("Score")).alias("score"),

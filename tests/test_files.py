@@ -14,6 +14,7 @@ FILES = {
     "exports/eu/2026-03-02/b.xml": "﻿<HitExport>\r" + HIT.format(e=2, i=20) + "\n" + HIT.format(e=3, i="030") + "</HitExport>",
     "exports/us/2026-03-03/c.xml": "<HitExport>\n" + HIT.format(e=4, i=40) + "\n" + HIT.format(e=5, i=50) + "\n" + HIT.format(e=6, i=60)[:60],
     "exports/us/2026-03-03/empty.xml": "",
+    "exports/us/2026-03-04/d.xml": '<HitExport><Hit id="70"><ListId type="t"></ListId><CheckName/></Hit><Hit id="80"/></HitExport>',
 }
 
 
@@ -48,7 +49,9 @@ def test_lines_split_at_any_line_end(spark, scratch):
 def test_rowtag_scan_counts_complete_hits(spark, scratch):
     rows = FJ.xml_rowtag_scan(spark, write_folder(scratch)).collect()
     ids = sorted(r["hit_id"] for r in rows)
-    assert ids == [10, 20, 30, 40, 50]
+    assert ids == [10, 20, 30, 40, 50, 70, 80]
+    empty = {x["hit_id"]: (x["list_id"], x["check_name"]) for x in rows if x["hit_id"] in (70, 80)}
+    assert empty == {70: ("", ""), 80: (None, None)}
     r = [x for x in rows if x["hit_id"] == 10][0]
     assert (r["entity_id"], r["list_id"], r["check_name"], r["threshold"], r["score"], r["state"]) == (1, "L10", "C & D", 0.8, None, "OPEN")
 
@@ -60,6 +63,8 @@ def test_export_load_quarantines_broken_files_and_replaces_on_reload(spark, scra
     again = FJ.load_export_hits(spark, folder, table, quarantine).collect()
     assert sorted(tuple(r) for r in first) == sorted(tuple(r) for r in again)
     assert sorted((r["file_path"][-5:], r["position"], r["hit_id"]) for r in again) == [
-        ("a.xml", 1, 10), ("b.xml", 1, 20), ("b.xml", 2, 30)]
+        ("a.xml", 1, 10), ("b.xml", 1, 20), ("b.xml", 2, 30), ("d.xml", 1, 70), ("d.xml", 2, 80)]
+    loaded = {r["hit_id"]: (r["list_id"], r["check_name"]) for r in again if r["hit_id"] in (70, 80)}
+    assert loaded == {70: ("", ""), 80: (None, None)}
     broken = store.read_store(spark, quarantine, "file_path string").distinct().collect()
     assert sorted(r[0] for r in broken) == ["exports/us/2026-03-03/c.xml", "exports/us/2026-03-03/empty.xml"]
