@@ -15,6 +15,7 @@ from msgshred.operators.screening import number, whole_number
 from msgshred.session import run_folder
 from msgshred.sinks import merges, store
 from msgshred.sources.files import read_documents, read_lines, read_row_tags
+from msgshred.sources.messages import spread
 
 # The Hit fields read by row tag, all as text; numbers are converted afterwards.
 HIT_ROW_SCHEMA = T.StructType(
@@ -105,19 +106,22 @@ def load_export_hits(spark: SparkSession, folder: str, table: str, quarantine: s
 
     A file is loaded only when its whole text is well-formed XML. The table is
     versioned: the new version keeps the rows of files not in this load and
-    replaces the rows of files that are, so loading a folder again adds no copies.
+    replaces the rows of files that are, so loading a folder again adds no
+    copies. The folder is read twice (a validity pass that writes only file
+    paths and flags, then the Hit pass) rather than copied.
     """
-    docs = read_documents(spark, folder).withColumn("_valid", X.xml_well_formed(F.col("text")))
     run = run_folder(spark, "export_hits_load_stage")
-    docs.select("file_path", "text", "_valid").write.mode("overwrite").parquet(f"{run}/files")
-    files = spark.read.parquet(f"{run}/files")
+    flags = read_documents(spark, folder).select("file_path", X.xml_well_formed(F.col("text")).alias("valid"))
+    flags.write.mode("overwrite").parquet(f"{run}/files")
+    files = spark.read.schema("file_path string, valid boolean").parquet(f"{run}/files")
     store.publish(
-        files.where(~F.col("_valid")).select("file_path", F.current_timestamp().alias("quarantined_at")),
+        files.where(~F.col("valid")).select("file_path", F.current_timestamp().alias("quarantined_at")),
         quarantine,
         "load",
         run.rsplit("/", 1)[-1],
     )
-    loaded = hits_of_files(files.where(F.col("_valid")).select("file_path", "text"))
+    # A file that isn't well-formed has no element records, so it yields no Hit rows.
+    loaded = hits_of_files(spread(read_documents(spark, folder)))
     previous = merges.read_current(spark, table, LOADED_HITS)
     kept = previous.join(files.select("file_path"), "file_path", "left_anti")
     merges.commit(kept.unionByName(loaded), table)
