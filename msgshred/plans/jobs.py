@@ -97,7 +97,7 @@ def json_snapshot_sink(spark: SparkSession, folder: str, topic: str | None = Non
     """The JSON snapshot left by the last non-empty micro-batch, one line per record."""
     run = run_folder(spark, "json_snapshot_sink")
     S.json_snapshot(spark, folder, topic, f"{run}/snapshot", f"{run}/checkpoint")
-    return spark.read.text(f"{run}/snapshot").withColumnRenamed("value", "json")
+    return spark.read.text(S.snapshot_folder(f"{run}/snapshot")).withColumnRenamed("value", "json")
 
 
 def stream_xml_quarantine(spark: SparkSession, folder: str) -> DataFrame:

@@ -164,8 +164,8 @@ def infer_flatten(
 ) -> StreamingQuery:
     """Per micro-batch: infer a schema, parse, overwrite the JSON snapshot and flatten.
 
-    Each batch may have its own schema. The snapshot folder holds only the last
-    non-empty batch (rows ``{"parsed": ...}``, NULL fields left out). The
+    Each batch may have its own schema. The snapshot (``snapshot_folder``) holds
+    only the last non-empty batch (rows ``{"parsed": ...}``, NULL fields left out). The
     flattened table of each batch is stored in long form (batch, message keys,
     column, value) so batches with different schemas share one table.
     """
@@ -181,7 +181,7 @@ def infer_flatten(
             parsed = docs.select(
                 *ENVELOPE_KEYS, F.from_xml(F.col("text"), schema, records.XML_OPTIONS).alias("parsed")
             ).persist()
-            parsed.select("parsed").write.mode("overwrite").json(snapshot)
+            parsed.select("parsed").write.mode("overwrite").json(snapshot_folder(snapshot))
             flat = records.flatten_structs(parsed)
             value_columns = [c for c in flat.columns if c not in ENVELOPE_KEYS]
             as_text = flat.select(
@@ -201,10 +201,17 @@ def infer_flatten(
     return drain(writer)
 
 
+def snapshot_folder(snapshot: str) -> str:
+    """Where the latest snapshot lives: a folder of its own that only these jobs write, so
+    replacing it never touches anything else under ``snapshot``."""
+    return f"{snapshot.rstrip('/')}/latest"
+
+
 def json_snapshot(
     spark: SparkSession, folder: str, topic: str | None, snapshot: str, checkpoint: str
 ) -> StreamingQuery:
-    """Overwrite ``snapshot`` with each non-empty micro-batch's parsed records as JSON lines."""
+    """Replace the snapshot under ``snapshot`` with each non-empty micro-batch's parsed
+    records as JSON lines; an empty batch leaves the last snapshot in place."""
     stream = decoded(topic_stream(spark, folder, topic))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
@@ -214,7 +221,7 @@ def json_snapshot(
                 return
             schema = records.infer_schema(spark, docs)
             parsed = docs.select(F.from_xml(F.col("text"), schema, records.XML_OPTIONS).alias("parsed"))
-            parsed.write.mode("overwrite").json(snapshot)
+            parsed.write.mode("overwrite").json(snapshot_folder(snapshot))
         finally:
             docs.unpersist()
 

@@ -141,3 +141,22 @@ def test_quarantine_stream_writes_every_row_once_across_restarts(spark, sf001, s
     broken = store.read_store(spark, bad, schema)
     assert good.count() + broken.count() == table.num_rows
     assert good.where("reason is not null").count() == 0 and broken.where("reason is null").count() == 0
+
+
+def test_json_snapshot_keeps_only_the_last_non_empty_batch(spark, sf001, scratch):
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    table = pq.read_table(os.path.join(sf001, "topic_messages.parquet"))
+    first = table.filter([t == "alerts/eu" for t in table.column("topic").to_pylist()])
+    second = table.filter([t == "heartbeat/mq-node-1" for t in table.column("topic").to_pylist()])
+    snapshot, ck = os.path.join(scratch, "snap"), os.path.join(scratch, "ck")
+    pq.write_table(first, os.path.join(live, "topic_messages.parquet"))
+    S.json_snapshot(spark, live, None, snapshot, ck)
+    assert spark.read.text(S.snapshot_folder(snapshot)).count() == first.num_rows
+    pq.write_table(second, os.path.join(live, "topic_messages-0002.parquet"))
+    S.json_snapshot(spark, live, None, snapshot, ck)
+    after_second = sorted(r[0] for r in spark.read.text(S.snapshot_folder(snapshot)).collect())
+    assert len(after_second) <= second.num_rows and all("_node" in line or line == '{"parsed":{}}' for line in after_second)
+    pq.write_table(second.slice(0, 0), os.path.join(live, "topic_messages-0003.parquet"))
+    S.json_snapshot(spark, live, None, snapshot, ck)
+    assert sorted(r[0] for r in spark.read.text(S.snapshot_folder(snapshot)).collect()) == after_second
