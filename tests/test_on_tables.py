@@ -260,3 +260,20 @@ def test_dotted_path_select(spark, sf001, payloads):
     got = collections.Counter((r["topic"], r["id"], None if r["matches"] is None else tuple(r["matches"]))
                               for r in batch.dotted_path_select(spark, sf001).collect())
     assert got == expected
+
+
+def test_hit_states(spark, sf001, payloads):
+    expected = collections.Counter()
+    for topic, _, text in payloads:
+        if not topic.startswith("screening/"):
+            continue
+        doc = brute.parse(text)
+        if doc is None:
+            continue
+        for hit in root_hits(doc):
+            states = [c for c in hit.childNodes if c.nodeType == Node.ELEMENT_NODE and brute.local(c) == "State"]
+            expected[states[0].getAttribute("state") if states and states[0].hasAttribute("state") else None] += 1
+    got = collections.Counter()
+    for r in batch.hit_states_by_day(spark, sf001).collect():
+        got[r["state"]] += r["hits"]
+    assert got == expected
