@@ -636,11 +636,6 @@ def elements_at(tree: Column, path: str) -> Column:
     return F.filter(tree["elements"], lambda e: e["path"] == F.lit(path))
 
 
-def texts_at(tree: Column, path: str) -> Column:
-    """All direct text nodes of the elements at ``path``; NULL when the tree is NULL."""
-    return F.flatten(F.transform(elements_at(tree, path), lambda e: e["texts"]))
-
-
 def first_text_at(tree: Column, path: str) -> Column:
     """Text of the first element at ``path`` (its direct text nodes joined); NULL if none."""
     return element_text(F.try_element_at(elements_at(tree, path), F.lit(1)))

@@ -91,7 +91,7 @@ def entity_fields(docs: DataFrame, keys: list[str], text: str = "text") -> DataF
     return with_fields.select(*keys, "unique_id", F.inline("_fields"))
 
 
-def hit_records(tree, fields: dict[str, str]):
+def hit_fields(tree, fields: dict[str, str]):
     """array<struct>: per ``Hit`` child of the root, its 1-based position and, per output
     name in ``fields``, the text of its first child with that local name."""
     root_hits = F.filter(tree["elements"], lambda e: (e["parent"] == 0) & (e["name"] == F.lit("Hit")))
@@ -109,7 +109,7 @@ def hits(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     ``ListId``, ``CheckName`` and ``Score`` children (NULL when missing)."""
     parsed = docs.select(*keys, X.xml_tree(F.col(text)).alias("_tree"))
     fields = {"list_id": "ListId", "check_name": "CheckName", "score_text": "Score"}
-    records = parsed.select(*keys, hit_records(F.col("_tree"), fields).alias("_hits"))
+    records = parsed.select(*keys, hit_fields(F.col("_tree"), fields).alias("_hits"))
     return records.select(*keys, F.inline("_hits"))
 
 

@@ -37,3 +37,18 @@ def test_path_catalogue_equals_leaf_paths(spark, sf001):
     catalogue = {r["path"]: r["documents"] for r in jobs.path_catalog_merge(spark, sf001).collect()}
     whole = {r["path"]: r["documents"] for r in batch.xml_leaf_paths(spark, sf001).collect()}
     assert catalogue == whole
+
+
+def test_merging_a_day_again_replaces_it(spark, sf001, scratch):
+    from msgshred.functions.text import utc_date
+
+    docs = batch.topic_texts(spark, sf001).withColumn("day", utc_date(F.col("timestamp")))
+    days = sorted(r[0] for r in docs.select("day").distinct().collect())[:2]
+    catalogue = os.path.join(scratch, "catalogue")
+    for day in [days[0], days[1], days[0]]:
+        jobs.merge_day(spark, catalogue, docs.where(F.col("day") == F.lit(day)), [day])
+    got = {r["path"]: r["documents"] for r in merges.catalogue_view(spark, catalogue).collect()}
+    two_days = docs.where(F.col("day").isin(days))
+    from msgshred.operators.xml_paths import leaf_paths
+
+    assert got == {r["path"]: r["documents"] for r in leaf_paths(two_days).collect()}
