@@ -320,60 +320,51 @@ def _content(element):
             yield child.tail
 
 
-def _fast_walk(root):
-    """Yield (element, parent pos, depth, path, nth) in document order; skips comments and PIs."""
-    stack = [(root, -1, 0, _local(root.tag), 1)]
-    pos = 0
-    while stack:
-        element, parent, depth, path, nth = stack.pop()
-        yield element, parent, depth, path, nth, pos
-        me = pos
-        pos += 1
-        seen: dict[str, int] = {}
-        kids = []
-        for child in element:
-            tag = child.tag
-            if tag is _COMMENT or tag is _PI:
-                continue
-            local = _local(tag)
-            seen[local] = seen.get(local, 0) + 1
-            kids.append((child, me, depth + 1, path + "/" + local, seen[local]))
-        stack.extend(reversed(kids))
+class _NotForElementTree(Exception):
+    pass
 
 
 def _fast_tree(text: str, with_content: bool):
-    """(root_nodes, root_elements, element rows) with rows as lists in ELEMENT_TYPE order."""
+    """(root_nodes, root_elements, element rows) with rows in ELEMENT_TYPE order."""
     if "<![CDATA[" in text:
         return None
     root = _et_root(text)
     if root is None:
         return None
-    rows = []
-    open_rows: list[list] = []
-    for element, parent, depth, path, nth, pos in _fast_walk(root):
+    rows: list[list] = []
+    append = rows.append
+
+    def visit(element, parent, depth, path, nth, local):
+        pos = len(rows)
         attrs = element.attrib
-        if attrs and "{" in "".join(attrs):
-            return None
-        # Preorder: every open element at this depth or deeper ended just before this one.
-        while open_rows and open_rows[-1][3] >= depth:
-            open_rows.pop()[2] = pos - 1
-        row = [
-            pos,
-            parent,
-            pos,
-            depth,
-            nth,
-            _local(element.tag),
-            path,
-            list(attrs.items()),
-            _direct_texts(element),
-            "".join(_content(element)) if with_content else None,
-        ]
-        rows.append(row)
-        open_rows.append(row)
-    last = len(rows) - 1
-    for row in open_rows:
-        row[2] = last
+        if attrs:
+            if any(name[0] == "{" for name in attrs):
+                raise _NotForElementTree()
+            attr_items = list(attrs.items())
+        else:
+            attr_items = []
+        texts = [element.text] if element.text else []
+        row = [pos, parent, pos, depth, nth, local, path, attr_items, texts, None]
+        append(row)
+        seen: dict[str, int] = {}
+        for child in element:
+            tag = child.tag
+            if tag is not _COMMENT and tag is not _PI:
+                name = tag.rpartition("}")[2]
+                count = seen.get(name, 0) + 1
+                seen[name] = count
+                visit(child, pos, depth + 1, path + "/" + name, count, name)
+            if child.tail:
+                texts.append(child.tail)
+        row[2] = len(rows) - 1
+        if with_content:
+            row[9] = "".join(_content(element))
+
+    local = _local(root.tag)
+    try:
+        visit(root, -1, 0, local, 1, local)
+    except (_NotForElementTree, RecursionError):
+        return None
     nodes = 1 if root.text else 0
     elements = 0
     for child in root:
