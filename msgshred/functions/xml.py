@@ -458,6 +458,58 @@ def path_texts(text: str | None) -> list[tuple[str, list[str]]] | None:
     return [(path, texts) for path, texts in grouped.items() if texts]
 
 
+def root_child_counts(text: str | None) -> tuple[int, int] | None:
+    """(child nodes, child elements) of the root, counted as in ``parse_tree``; None when
+    the document isn't well-formed."""
+    if not text:
+        return None
+    parser = _new_parser()
+    state = {"depth": 0, "nodes": 0, "elements": 0, "in_cdata": False, "text_open": False}
+
+    def start(_name, _attrs):
+        if state["depth"] == 1:
+            state["nodes"] += 1
+            state["elements"] += 1
+            state["text_open"] = False
+        state["depth"] += 1
+
+    def end(_name):
+        state["depth"] -= 1
+
+    def chars(_data):
+        if state["depth"] == 1 and not state["in_cdata"] and not state["text_open"]:
+            state["nodes"] += 1
+            state["text_open"] = True
+
+    def marker(*_args):
+        if state["depth"] == 1:
+            state["nodes"] += 1
+            state["text_open"] = False
+
+    def cdata_start():
+        if state["depth"] == 1:
+            state["nodes"] += 1
+            state["in_cdata"] = True
+            state["text_open"] = False
+
+    def cdata_end():
+        if state["depth"] == 1:
+            state["in_cdata"] = False
+
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    parser.CharacterDataHandler = chars
+    parser.CommentHandler = marker
+    parser.ProcessingInstructionHandler = marker
+    parser.StartCdataSectionHandler = cdata_start
+    parser.EndCdataSectionHandler = cdata_end
+    try:
+        parser.Parse(text, True)
+    except (expat.ExpatError, _Doctype):
+        return None
+    return state["nodes"], state["elements"]
+
+
 def root_name(text: str | None) -> str | None:
     """Local name of the root element of a well-formed document; None otherwise."""
     if not text:
@@ -551,6 +603,10 @@ _tree_content_udf = _arrow(lambda t: _tree_tuple(t, with_content=True), TREE_TYP
 _text_paths_udf = _arrow(text_paths, T.ArrayType(T.StringType()))
 _path_texts_udf = _arrow(path_texts, T.MapType(T.StringType(), T.ArrayType(T.StringType())))
 _root_name_udf = _arrow(root_name, T.StringType())
+_root_counts_udf = _arrow(
+    root_child_counts,
+    T.StructType([T.StructField("nodes", T.IntegerType()), T.StructField("elements", T.IntegerType())]),
+)
 _first_texts_udf = _arrow(first_texts, T.MapType(T.StringType(), T.StringType()))
 
 
@@ -589,6 +645,11 @@ def xml_child_fragments(text: Column, name: str) -> Column:
     return _arrow(lambda t: child_fragments(t, name), T.ArrayType(T.StringType()))(text)
 
 
+def xml_root_counts(text: Column) -> Column:
+    """struct<nodes, elements>: the root's child nodes and child elements; NULL for bad documents."""
+    return _root_counts_udf(text)
+
+
 def xml_root_name(text: Column) -> Column:
     """Local name of the root element; NULL for text that isn't a well-formed document."""
     return _root_name_udf(text)

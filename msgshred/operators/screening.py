@@ -226,9 +226,5 @@ def tag_lookup(docs: DataFrame, name_part: str, tags: dict[str, str], keys: list
 
 def child_counts(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """Child nodes and child elements of each document's root; NULL for bad documents."""
-    parsed = docs.select(*keys, X.xml_tree(F.col(text)).alias("_tree"))
-    return parsed.select(
-        *keys,
-        F.col("_tree.root_nodes").alias("nodes"),
-        F.col("_tree.root_elements").alias("elements"),
-    )
+    parsed = docs.select(*keys, X.xml_root_counts(F.col(text)).alias("_counts"))
+    return parsed.select(*keys, F.col("_counts.nodes").alias("nodes"), F.col("_counts.elements").alias("elements"))

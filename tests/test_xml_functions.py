@@ -126,3 +126,11 @@ def test_fast_and_exact_walks_agree(body):
         first.setdefault(e["path"], "".join(e["texts"]))
     assert X.path_texts(doc) == [(p, t) for p, t in grouped.items() if t]
     assert X.first_texts(doc) == list(first.items())
+
+
+@settings(max_examples=150, deadline=None)
+@given(attributed())
+def test_root_counts_match_the_tree(body):
+    doc = f'<root xmlns:p="urn:p">{body}<![CDATA[x]]>t<!--c--></root>'
+    tree = X._exact_tree(doc)
+    assert X.root_child_counts(doc) == (tree["root_nodes"], tree["root_elements"])
