@@ -3,7 +3,9 @@
 Leaf paths are listed per document by a small helper inside an Arrow-batched
 UDF and counted with a ``groupBy`` (partial aggregation, so the shuffle holds
 one row per distinct path per task). Parsing into a record uses Spark's
-``from_json``, gated so that text which isn't one JSON object gives NULL.
+``from_json``, gated by a strict check (trailing text, bare values and
+non-standard constants fail it) so that text which isn't one JSON object
+gives NULL.
 """
 
 from __future__ import annotations
@@ -71,17 +73,63 @@ def _leaf_paths_udf(texts: pa.Array) -> pa.Array:
 json_leaf_path_set = _leaf_paths_udf.asNondeterministic()
 
 
+def is_json(text: str | None) -> bool:
+    """True when the text is exactly one JSON value (white space around it allowed)."""
+    if not text:
+        return False
+    try:
+        json.loads(text, parse_constant=_reject_constant)
+    except ValueError:
+        return False
+    return True
+
+
+@arrow_udf(T.BooleanType())
+def _is_json_udf(texts: pa.Array) -> pa.Array:
+    return pa.array([is_json(t) for t in texts.to_pylist()], type=pa.bool_())
+
+
+json_is_valid = _is_json_udf.asNondeterministic()
+
+
+def is_object(text: str | None) -> bool:
+    """True when the text is exactly one JSON object (white space around it allowed)."""
+    if not text:
+        return False
+    try:
+        return isinstance(json.loads(text, parse_constant=_reject_constant), dict)
+    except ValueError:
+        return False
+
+
+@arrow_udf(T.BooleanType())
+def _is_object_udf(texts: pa.Array) -> pa.Array:
+    return pa.array([is_object(t) for t in texts.to_pylist()], type=pa.bool_())
+
+
+json_is_object = _is_object_udf.asNondeterministic()
+
+
 def json_leaf_paths(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row per leaf path with the number of documents containing it."""
     pairs = docs.select(F.explode(json_leaf_path_set(F.col(text))).alias("path"))
     return pairs.groupBy("path").agg(F.count(F.lit(1)).alias("documents"))
 
 
+def extract_paths(df: DataFrame, content: str, paths: dict[str, str], keys: list[str]) -> DataFrame:
+    """``keys`` and one column per JSON path (``get_json_object``); all NULL unless the
+    content is exactly one valid JSON value. The check runs in its own projection."""
+    checked = df.select(*keys, content, json_is_valid(F.col(content)).alias("_valid"))
+    return checked.select(
+        *keys,
+        *[F.when(F.col("_valid"), F.get_json_object(F.col(content), path)).alias(name) for name, path in paths.items()],
+    )
+
+
 def parse_json_record(content: Column, schema: T.StructType) -> Column:
     """``from_json`` into ``schema``; NULL unless the text is exactly one JSON object.
 
     Keys match case-sensitively and unknown keys are ignored; a string field
     given a number or boolean holds its JSON text.
     """
-    is_object = F.try_parse_json(content).isNotNull() & F.json_object_keys(content).isNotNull()
-    return F.when(is_object, F.from_json(content, schema))
+    return F.when(json_is_object(content), F.from_json(content, schema))

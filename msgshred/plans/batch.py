@@ -17,7 +17,7 @@ from msgshred.functions import xml as X
 from msgshred.functions.topics import topic_filter
 from msgshred.operators import quality, queues, records, screening, xml_paths
 from msgshred.operators.json_paths import json_leaf_paths as _json_leaf_paths
-from msgshred.operators.json_paths import PAYMENT_METHOD_SCHEMA
+from msgshred.operators.json_paths import PAYMENT_METHOD_SCHEMA, extract_paths, parse_json_record
 from msgshred.operators.reshape import first_n_columns as _first_n_columns
 from msgshred.session import checkpoint_root
 from msgshred.sources.messages import (
@@ -298,19 +298,12 @@ def payment_method_messages(spark: SparkSession, folder: str) -> DataFrame:
 
 def json_path_extract(spark: SparkSession, folder: str) -> DataFrame:
     """Payment-method fields of JSON queue messages by JSON path."""
-    content = F.col("content")
-    return payment_method_messages(spark, folder).select(
-        "messageId",
-        F.get_json_object(content, "$.PmtMethod.Mop").alias("mop"),
-        F.get_json_object(content, "$.PmtMethod.MsgType").alias("msg_type"),
-        F.get_json_object(content, "$.PmtMethod.ProdCode").alias("prod_code"),
-    )
+    paths = {"mop": "$.PmtMethod.Mop", "msg_type": "$.PmtMethod.MsgType", "prod_code": "$.PmtMethod.ProdCode"}
+    return extract_paths(payment_method_messages(spark, folder), "content", paths, ["messageId"])
 
 
 def json_parse(spark: SparkSession, folder: str) -> DataFrame:
     """JSON queue messages parsed into the payment-method record."""
-    from msgshred.operators.json_paths import parse_json_record
-
     return payment_method_messages(spark, folder).select(
         "messageId", parse_json_record(F.col("content"), PAYMENT_METHOD_SCHEMA).alias("parsed")
     )

@@ -49,3 +49,10 @@ def test_parse_json_record(spark):
     assert got[0]["PmtMethod"]["MsgType"] == "8" and got[0]["PmtMethod"]["ProdCode"] is None
     assert got[1]["PmtMethod"] is None
     assert got[2:] == [None, None, None, None]
+
+
+def test_parse_rejects_trailing_text(spark):
+    rows = [('{"PmtMethod": {"Mop": "A"}} x',), ('  {"PmtMethod": {"Mop": "A"}}\n',), ("null",)]
+    df = spark.createDataFrame(rows, "c string")
+    got = [r["p"] for r in df.select(json_paths.parse_json_record(F.col("c"), json_paths.PAYMENT_METHOD_SCHEMA).alias("p")).collect()]
+    assert got[0] is None and got[1]["PmtMethod"]["Mop"] == "A" and got[2] is None
