@@ -7,8 +7,8 @@ current version untouched.
 
 The merge functions are chosen so that merging is idempotent and order-free:
 
-* the ledger keeps, per (client, message), the set of distinct ack times, so
-  re-merging a batch adds nothing and ``acks`` is the size of that set;
+* the ledger keeps the distinct acknowledgement rows and derives its keyed
+  table from them, so re-merging a batch adds nothing;
 * the catalogue keeps one contribution per (day, path) and a re-merged day
   replaces its earlier contribution.
 """
@@ -46,60 +46,64 @@ def commit(df: DataFrame, table: str) -> int:
     return version
 
 
-LEDGER_STATE = T.StructType(
+ACK_ROWS = T.StructType(
     [
         T.StructField("client_id", T.StringType()),
         T.StructField("messageId", T.StringType()),
-        T.StructField("latest", T.StructType([T.StructField("acked_at", T.TimestampType()), T.StructField("queue", T.StringType())])),
-        T.StructField("ack_times", T.ArrayType(T.TimestampType())),
+        T.StructField("queue", T.StringType()),
+        T.StructField("acked_at", T.TimestampType()),
     ]
 )
 
-
-def _ledger_rows(log: DataFrame) -> DataFrame:
-    return log.groupBy("client_id", "messageId").agg(
-        F.max(F.struct("acked_at", "queue")).alias("latest"),
-        F.array_sort(F.collect_set("acked_at")).alias("ack_times"),
-    )
+LEDGER = T.StructType(
+    [
+        T.StructField("client_id", T.StringType()),
+        T.StructField("messageId", T.StringType()),
+        T.StructField("queue", T.StringType()),
+        T.StructField("first_acked_at", T.TimestampType()),
+        T.StructField("last_acked_at", T.TimestampType()),
+        T.StructField("acks", T.LongType()),
+    ]
+)
 
 
 def merge_acks(spark: SparkSession, ledger: str, batch: DataFrame) -> int:
     """Upsert an acknowledgement log batch into the ledger keyed by (client_id, messageId).
 
-    The latest (acked_at, queue) pair is a max, and the ack times a set union,
-    so merging the same rows again, or in any order, changes nothing.
+    Under ``ledger`` two versioned tables are kept: ``acks``, the distinct log
+    rows merged so far, and ``ledger``, one row per (client_id, messageId)
+    computed from them. Adding a row that is already there changes nothing, so
+    merging the same rows again, or in any order, leaves both tables as they
+    were. Every aggregate is a plain grouped aggregation over rows, so a
+    message acknowledged very many times is spread over tasks like any other.
     """
-    old = read_current(spark, ledger, LEDGER_STATE)
-    new = _ledger_rows(batch.select("client_id", "messageId", "queue", "acked_at"))
-    merged = (
-        old.alias("o")
-        .join(new.alias("n"), ["client_id", "messageId"], "full")
-        .select(
-            "client_id",
-            "messageId",
-            F.greatest(F.col("o.latest"), F.col("n.latest")).alias("latest"),
-            F.array_sort(
-                F.array_union(
-                    F.coalesce(F.col("o.ack_times"), F.array().cast("array<timestamp>")),
-                    F.coalesce(F.col("n.ack_times"), F.array().cast("array<timestamp>")),
-                )
-            ).alias("ack_times"),
+    root = ledger.rstrip("/")
+    keys = ["client_id", "messageId"]
+    known = read_current(spark, f"{root}/acks", ACK_ROWS)
+    rows = batch.select(*[f.name for f in ACK_ROWS.fields])
+    version = commit(known.unionByName(rows).distinct(), f"{root}/acks")
+    current = read_current(spark, f"{root}/acks", ACK_ROWS)
+    # Only the keys in this batch change: recompute them from their rows, keep the rest.
+    touched = rows.select(*keys).distinct()
+    recomputed = (
+        current.join(touched, keys, "left_semi")
+        .groupBy(*keys)
+        .agg(
+            F.max(F.struct("acked_at", "queue")).alias("_latest"),
+            F.min("acked_at").alias("first_acked_at"),
+            F.max("acked_at").alias("last_acked_at"),
+            F.count_distinct("acked_at").alias("acks"),
         )
+        .select(*keys, F.col("_latest.queue").alias("queue"), "first_acked_at", "last_acked_at", "acks")
     )
-    return commit(merged, ledger)
+    previous = read_current(spark, f"{root}/ledger", LEDGER)
+    commit(previous.join(touched, keys, "left_anti").unionByName(recomputed), f"{root}/ledger")
+    return version
 
 
 def ledger_view(spark: SparkSession, ledger: str) -> DataFrame:
-    """The ledger as reported: queue of the latest ack, first and last ack time and ack count."""
-    state = read_current(spark, ledger, LEDGER_STATE)
-    return state.select(
-        "client_id",
-        "messageId",
-        F.col("latest.queue").alias("queue"),
-        F.array_min("ack_times").alias("first_acked_at"),
-        F.array_max("ack_times").alias("last_acked_at"),
-        F.size("ack_times").cast("bigint").alias("acks"),
-    )
+    """The ledger: queue of the latest ack, first and last ack time and the number of distinct ack times."""
+    return read_current(spark, f"{ledger.rstrip('/')}/ledger", LEDGER)
 
 
 CATALOGUE_STATE = T.StructType(
