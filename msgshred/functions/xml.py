@@ -72,8 +72,8 @@ def _reject_doctype(*_args):
     raise _Doctype()
 
 
-def _new_parser():
-    parser = expat.ParserCreate()
+def _new_parser(encoding: str | None = None):
+    parser = expat.ParserCreate(encoding)
     parser.buffer_text = True
     parser.StartDoctypeDeclHandler = _reject_doctype
     return parser
@@ -529,42 +529,72 @@ def root_name(text: str | None) -> str | None:
     return names[0] if names else None
 
 
-def child_fragments(text: str | None, name: str) -> list[str] | None:
+def child_fragments(text: str | None, name: str, key_path: str | None = None):
     """Source text of each child element of the root with local name ``name``, in order.
 
     The fragments are cut from the document as written, so parsing one gives the
-    same names, attributes, texts and order. None for a bad document.
+    same names, attributes, texts and order. None for a bad document. With
+    ``key_path`` the result is (fragments, text of the first element at that
+    path or None), from the same parse.
     """
     if not text:
         return None
     data = text.encode("utf-8")
-    parser = _new_parser()
-    depth = [0]
+    parser = _new_parser("UTF-8")
+    paths: list[str] = []
     starts: list[int] = []
     spans: list[tuple[int, int]] = []
+    key: dict[str, list[str]] = {}
+    nothing_since_start = [False]
 
     def start(tag, _attrs):
-        depth[0] += 1
-        if depth[0] == 2 and tag.rpartition(":")[2] == name:
+        nothing_since_start[0] = True
+        local = tag.rpartition(":")[2]
+        paths.append(paths[-1] + "/" + local if paths else local)
+        if len(paths) == 2 and local == name:
             starts.append(parser.CurrentByteIndex)
+        if key_path is not None and paths[-1] == key_path and "open" not in key and "text" not in key:
+            key["open"] = []
 
     def end(tag):
-        if depth[0] == 2 and tag.rpartition(":")[2] == name:
+        if len(paths) == 2 and tag.rpartition(":")[2] == name:
             begin = starts.pop()
             at = parser.CurrentByteIndex
-            # At an end tag the index is its '<'; after an empty-element tag it is
-            # already the first byte past that tag.
-            finish = data.index(b">", at) + 1 if data.startswith(b"</", at) else at
+            if nothing_since_start[0] and data[at - 2 : at] == b"/>":
+                # An empty-element tag: the index is already the first byte past it.
+                finish = at
+            else:
+                # An end tag: the index is its '<'.
+                finish = data.index(b">", at) + 1
             spans.append((begin, finish))
-        depth[0] -= 1
+        nothing_since_start[0] = False
+        if "open" in key and paths[-1] == key_path and "text" not in key:
+            key["text"] = key.pop("open")
+        paths.pop()
+
+    def chars(chunk):
+        nothing_since_start[0] = False
+        # Only the first element at the key path collects, and only its direct text.
+        if "open" in key and paths[-1] == key_path:
+            key["open"].append(chunk)
+
+    def other(*_args):
+        nothing_since_start[0] = False
 
     parser.StartElementHandler = start
     parser.EndElementHandler = end
+    parser.CharacterDataHandler = chars
+    parser.CommentHandler = other
+    parser.ProcessingInstructionHandler = other
     try:
         parser.Parse(data, True)
     except (expat.ExpatError, _Doctype):
         return None
-    return [data[a:b].decode("utf-8") for a, b in spans]
+    fragments = [data[a:b].decode("utf-8") for a, b in spans]
+    if key_path is None:
+        return fragments
+    found = key.get("text")
+    return fragments, None if found is None else "".join(found)
 
 
 def _arrow(fn, spark_type: T.DataType):
@@ -645,6 +675,15 @@ def xml_child_fragments(text: Column, name: str) -> Column:
     return _arrow(lambda t: child_fragments(t, name), T.ArrayType(T.StringType()))(text)
 
 
+def xml_child_fragments_with_key(text: Column, name: str, key_path: str) -> Column:
+    """struct<fragments, key>: the root's children named ``name`` as source text, and the text
+    of the first element at ``key_path``, from one parse; NULL for bad documents."""
+    result = T.StructType(
+        [T.StructField("fragments", T.ArrayType(T.StringType())), T.StructField("key", T.StringType())]
+    )
+    return _arrow(lambda t: child_fragments(t, name, key_path), result)(text)
+
+
 def xml_root_counts(text: Column) -> Column:
     """struct<nodes, elements>: the root's child nodes and child elements; NULL for bad documents."""
     return _root_counts_udf(text)

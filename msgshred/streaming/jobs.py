@@ -358,13 +358,10 @@ def hits_to_queue(spark: SparkSession, folder: str, queue_store: str, checkpoint
     publisher = "hits"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        parsed = spread(batch).select(
-            X.xml_child_fragments(F.col("text"), "Hit").alias("_hits"),
-            X.xml_first_texts(F.col("text")).alias("_first"),
-        )
+        parsed = spread(batch).select(X.xml_child_fragments_with_key(F.col("text"), "Hit", UNIQUE_ID).alias("_doc"))
         hits = parsed.select(
-            F.explode("_hits").alias("content"),
-            F.try_element_at("_first", F.lit(UNIQUE_ID)).alias("correlationId"),
+            F.explode("_doc.fragments").alias("content"),
+            F.col("_doc.key").alias("correlationId"),
         )
         out = hits.select(
             "content",

@@ -1,5 +1,6 @@
 """Streaming jobs: restarts lose and repeat nothing, replayed batches publish nothing."""
 
+import collections
 import os
 
 import pyarrow.parquet as pq
@@ -90,6 +91,7 @@ def test_hits_to_queue_publishes_each_hit_as_its_source_text(spark, sf001, scrat
     S.hits_to_queue(spark, sf001, os.path.join(scratch, "q"), os.path.join(scratch, "ck"))
     published = store.read_store(spark, os.path.join(scratch, "q"), QUEUE_ENVELOPE).collect()
     expected = 0
+    ids = collections.Counter()
     for row in pq.read_table(os.path.join(sf001, "topic_messages.parquet")).to_pylist():
         if not row["topic"].startswith("screening/") or row["payload"] is None:
             continue
@@ -100,8 +102,15 @@ def test_hits_to_queue_publishes_each_hit_as_its_source_text(spark, sf001, scrat
             root = minidom.parseString(text.encode("utf-8")).documentElement
         except Exception:
             continue
-        expected += sum(1 for c in root.childNodes if c.nodeType == c.ELEMENT_NODE and c.localName == "Hit")
+        hits = sum(1 for c in root.childNodes if c.nodeType == c.ELEMENT_NODE and c.localName == "Hit")
+        expected += hits
+        uid = None
+        for segment in root.getElementsByTagNameNS("*", "UniqueId"):
+            uid = "".join(n.data for n in segment.childNodes if n.nodeType in (n.TEXT_NODE, n.CDATA_SECTION_NODE))
+            break
+        ids[uid] += hits
     assert len(published) == expected
+    assert collections.Counter(r["correlationId"] for r in published) == ids
     assert len({r["messageId"] for r in published}) == expected
     for r in published[:200]:
         assert minidom.parseString(r["content"].encode("utf-8")).documentElement.tagName.endswith("Hit")

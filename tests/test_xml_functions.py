@@ -68,6 +68,10 @@ def test_child_fragments_cut_from_the_source():
     doc = '<r><Hit a="&gt;">x<y/></Hit><Hit/><o><Hit>deep</Hit></o><n:Hit xmlns:n="u">z</n:Hit></r>'
     assert X.child_fragments(doc, "Hit") == ['<Hit a="&gt;">x<y/></Hit>', "<Hit/>", '<n:Hit xmlns:n="u">z</n:Hit>']
     assert X.child_fragments("<r><Hit></r>", "Hit") is None
+    # An empty-element tag right before the parent's end tag, and an empty pair.
+    assert X.child_fragments('<r><Hit a="/"></Hit><Hit><x/></Hit><Hit/></r>', "Hit") == [
+        '<Hit a="/"></Hit>', "<Hit><x/></Hit>", "<Hit/>"]
+    assert X.child_fragments("<r><k>A<z/>B</k><k>C</k><Hit/></r>", "Hit", "r/k") == (["<Hit/>"], "AB")
 
 
 def test_root_name():
