@@ -153,3 +153,32 @@ def dedup_topic_messages(messages: DataFrame) -> DataFrame:
     return messages.groupBy("topic", "id", "payload").agg(
         F.min("timestamp").alias("timestamp"), F.count(F.lit(1)).alias("copies")
     )
+
+
+def redelivery_delays(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per topic: messages delivered more than once, their extra copies, and approximate
+    median and 99th-percentile seconds between a message's first and last receipt.
+
+    Copies are grouped by (topic, id, payload) with partial aggregation, so a
+    message redelivered very many times collapses on the map side.
+    """
+    per_message = messages.groupBy("topic", "id", "payload").agg(
+        F.count(F.lit(1)).alias("_copies"),
+        ((F.unix_micros(F.max("timestamp")) - F.unix_micros(F.min("timestamp"))) / F.lit(1_000_000)).alias("_delay"),
+    )
+    return (
+        per_message.where(F.col("_copies") > 1)
+        .groupBy("topic")
+        .agg(
+            F.count(F.lit(1)).alias("redelivered"),
+            F.sum(F.col("_copies") - 1).cast("bigint").alias("extra_copies"),
+            F.percentile_approx("_delay", F.array(F.lit(0.5), F.lit(0.99)), accuracy).alias("_q"),
+        )
+        .select(
+            "topic",
+            "redelivered",
+            "extra_copies",
+            F.col("_q")[0].alias("delay_p50_seconds"),
+            F.col("_q")[1].alias("delay_p99_seconds"),
+        )
+    )

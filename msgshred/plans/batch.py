@@ -289,6 +289,11 @@ def topic_dedup_redelivered_table(spark: SparkSession, folder: str) -> DataFrame
     return queues.dedup_topic_messages(topics(spark, folder))
 
 
+def redelivery_delay_by_topic(spark: SparkSession, folder: str) -> DataFrame:
+    """Redelivered topic messages per topic with the spread between first and last receipt."""
+    return queues.redelivery_delays(topics(spark, folder))
+
+
 # --- JSON ---------------------------------------------------------------------
 
 

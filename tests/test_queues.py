@@ -141,3 +141,22 @@ def test_replay_dead_letters_once(spark, scratch):
     assert store.read_store(spark, paths[0], QUEUE_ENVELOPE).count() == 2
     quarantined = store.read_store(spark, paths[2], "messageId string").collect()
     assert sorted(r[0] for r in quarantined) == ["d3", "d4", "d5", "d6"]
+
+
+def test_redelivery_delays(spark):
+    import datetime as dt
+
+    from helpers import topic_frame
+
+    t = dt.datetime(2026, 3, 2, 0, 0, 0)
+    rows = [
+        (1, "a", b"x", t), (1, "a", b"x", t + dt.timedelta(seconds=30)), (1, "a", b"x", t + dt.timedelta(seconds=90)),
+        (2, "a", b"y", t), (2, "a", b"z", t + dt.timedelta(seconds=5)),
+        (3, "a", None, t), (3, "a", None, t + dt.timedelta(seconds=10)),
+        (4, "b", b"w", t),
+    ]
+    got = {r["topic"]: r for r in queues.redelivery_delays(topic_frame(spark, rows)).collect()}
+    assert set(got) == {"a"}
+    a = got["a"]
+    assert (a["redelivered"], a["extra_copies"]) == (2, 3)
+    assert a["delay_p50_seconds"] == 10.0 and a["delay_p99_seconds"] == 90.0
