@@ -388,7 +388,7 @@ def durable_subscription(
     ack_store: str,
     output_store: str,
     checkpoint: str,
-    max_files: int | None = 1,
+    max_files: int | None = 64,
     schema=None,
 ) -> StreamingQuery:
     """Deliver ``client_id``'s unacknowledged messages on ``queue`` once each, then acknowledge.
