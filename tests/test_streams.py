@@ -169,3 +169,26 @@ def test_json_snapshot_keeps_only_the_last_non_empty_batch(spark, sf001, scratch
     pq.write_table(second.slice(0, 0), os.path.join(live, "topic_messages-0003.parquet"))
     S.json_snapshot(spark, live, None, snapshot, ck)
     assert sorted(r[0] for r in spark.read.text(S.snapshot_folder(snapshot)).collect()) == after_second
+
+
+def test_durable_subscription_across_batches_with_copies(spark, sf001, scratch):
+    # The queue table arrives as three files, the last repeating rows of the first.
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    table = pq.read_table(os.path.join(sf001, "queue_messages.parquet"))
+    third = table.num_rows // 3
+    pq.write_table(table.slice(0, third), os.path.join(live, "queue_messages.parquet"))
+    pq.write_table(table.slice(third), os.path.join(live, "queue_messages-0002.parquet"))
+    pq.write_table(table.slice(0, third), os.path.join(live, "queue_messages-0003.parquet"))
+    acks = batch.queue_acks(spark, sf001)
+    args = dict(acks=acks, ack_store=os.path.join(scratch, "acks"), output_store=os.path.join(scratch, "out"))
+    S.durable_subscription(spark, live, "archiver-01", "SCREENING.HITS", checkpoint=os.path.join(scratch, "ck"), max_files=1, **args)
+    delivered = store.read_store(spark, args["output_store"], QUEUE_ENVELOPE)
+    expected = (
+        batch.queue_messages(spark, sf001)
+        .where(F.col("queue") == "queue://SCREENING.HITS")
+        .dropDuplicates(["messageId"])
+        .join(acks.where(F.col("client_id") == "archiver-01"), "messageId", "left_anti")
+    )
+    assert delivered.count() == expected.count() == delivered.select("messageId").distinct().count()
+    assert len([n for n in os.listdir(args["output_store"]) if not n.startswith("_")]) == 3
