@@ -458,6 +458,73 @@ def path_texts(text: str | None) -> list[tuple[str, list[str]]] | None:
     return [(path, texts) for path, texts in grouped.items() if texts]
 
 
+CHILD_RECORDS_TYPE = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField("position", T.IntegerType()),  # 1-based among the matching children
+            # For each requested grandchild name: the direct text of the first such element.
+            T.StructField("texts", T.MapType(T.StringType(), T.StringType())),
+            # For each requested grandchild name: the attributes of the first such element.
+            T.StructField("attrs", T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType()))),
+        ]
+    )
+)
+
+
+def child_records(text: str | None, name: str, fields: tuple[str, ...]) -> list | None:
+    """One record per child of the root with local name ``name``, in document order.
+
+    A record holds, for each local name in ``fields``, the direct text and the
+    attributes of the first child element with that name (absent when there is
+    none). A lighter walk than ``parse_tree`` when only these values are needed.
+    None for a bad document.
+    """
+    if not text:
+        return None
+    parser = _new_parser()
+    wanted = set(fields)
+    state = {"depth": 0, "record": None, "capture": None}
+    records: list[tuple] = []
+
+    def start(tag, attrs):
+        state["depth"] += 1
+        depth = state["depth"]
+        local = tag.rpartition(":")[2]
+        if depth == 2:
+            if local == name:
+                state["record"] = ({}, {})
+                records.append((len(records) + 1, state["record"]))
+            else:
+                state["record"] = None
+        elif depth == 3 and state["record"] is not None and local in wanted and local not in state["record"][0]:
+            texts, found = state["record"]
+            texts[local] = []
+            found[local] = [(k, v) for k, v in attrs.items() if k != "xmlns" and not k.startswith("xmlns:")]
+            state["capture"] = local
+
+    def end(_tag):
+        if state["depth"] == 3 and state["capture"] is not None:
+            texts = state["record"][0]
+            texts[state["capture"]] = "".join(texts[state["capture"]])
+            state["capture"] = None
+        elif state["depth"] == 2:
+            state["record"] = None
+        state["depth"] -= 1
+
+    def chars(data):
+        if state["capture"] is not None and state["depth"] == 3:
+            state["record"][0][state["capture"]].append(data)
+
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    parser.CharacterDataHandler = chars
+    try:
+        parser.Parse(text, True)
+    except (expat.ExpatError, _Doctype):
+        return None
+    return [(position, list(texts.items()), list(found.items())) for position, (texts, found) in records]
+
+
 def root_child_counts(text: str | None) -> tuple[int, int] | None:
     """(child nodes, child elements) of the root, counted as in ``parse_tree``; None when
     the document isn't well-formed."""
@@ -689,6 +756,13 @@ def xml_root_counts(text: Column) -> Column:
     return _root_counts_udf(text)
 
 
+def xml_child_records(text: Column, name: str, fields: list[str]) -> Column:
+    """array of (position, texts, attrs) for the root's children named ``name``; see
+    ``child_records``. NULL for bad documents."""
+    wanted = tuple(fields)
+    return _arrow(lambda t: child_records(t, name, wanted), CHILD_RECORDS_TYPE)(text)
+
+
 def xml_root_name(text: Column) -> Column:
     """Local name of the root element; NULL for text that isn't a well-formed document."""
     return _root_name_udf(text)

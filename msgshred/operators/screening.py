@@ -91,26 +91,35 @@ def entity_fields(docs: DataFrame, keys: list[str], text: str = "text") -> DataF
     return with_fields.select(*keys, "unique_id", F.inline("_fields"))
 
 
-def hit_fields(tree, fields: dict[str, str]):
-    """array<struct>: per ``Hit`` child of the root, its 1-based position and, per output
-    name in ``fields``, the text of its first child with that local name."""
-    root_hits = F.filter(tree["elements"], lambda e: (e["parent"] == 0) & (e["name"] == F.lit("Hit")))
-    return F.transform(
-        root_hits,
-        lambda h, i: F.struct(
-            (i + 1).cast("int").alias("position"),
-            *[X.element_text(X.first_child(tree, h, child)).alias(name) for name, child in fields.items()],
-        ),
-    )
+def hit_records(text) -> F.Column:
+    """Records of the root's ``Hit`` children: position, and the texts and attributes of
+    their first ListId, CheckName, Score and State children."""
+    return X.xml_child_records(text, "Hit", ["ListId", "CheckName", "Score", "State"])
+
+
+def child_text(record, name: str) -> F.Column:
+    """Direct text of a Hit record's first child ``name``; '' when empty, NULL when missing."""
+    return F.try_element_at(record["texts"], F.lit(name))
+
+
+def child_attr(record, name: str, attribute: str) -> F.Column:
+    """An attribute of a Hit record's first child ``name``; NULL when either is missing."""
+    return F.try_element_at(F.try_element_at(record["attrs"], F.lit(name)), F.lit(attribute))
 
 
 def hits(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """One row per ``Hit`` child of a document's root, with the texts of its first
     ``ListId``, ``CheckName`` and ``Score`` children (NULL when missing)."""
-    parsed = docs.select(*keys, X.xml_tree(F.col(text)).alias("_tree"))
-    fields = {"list_id": "ListId", "check_name": "CheckName", "score_text": "Score"}
-    records = parsed.select(*keys, hit_fields(F.col("_tree"), fields).alias("_hits"))
-    return records.select(*keys, F.inline("_hits"))
+    parsed = docs.select(*keys, hit_records(F.col(text)).alias("_hits"))
+    exploded = parsed.select(*keys, F.inline("_hits"))
+    record = F.struct("texts", "attrs")
+    return exploded.select(
+        *keys,
+        "position",
+        child_text(record, "ListId").alias("list_id"),
+        child_text(record, "CheckName").alias("check_name"),
+        child_text(record, "Score").alias("score_text"),
+    )
 
 
 def _hits_by_day(messages: DataFrame, value_of_hit, column: str) -> DataFrame:
@@ -119,10 +128,8 @@ def _hits_by_day(messages: DataFrame, value_of_hit, column: str) -> DataFrame:
     Each message's hits are grouped by value inside the row first, so the only
     shuffle is the final (value, day) aggregation, partial on the map side.
     """
-    parsed = messages.select(utc_date(F.col("timestamp")).alias("day"), X.xml_tree(F.col("text")).alias("_tree"))
-    tree = F.col("_tree")
-    root_hits = F.filter(tree["elements"], lambda e: (e["parent"] == 0) & (e["name"] == F.lit("Hit")))
-    values = F.transform(root_hits, lambda h: value_of_hit(tree, h))
+    parsed = messages.select(utc_date(F.col("timestamp")).alias("day"), hit_records(F.col("text")).alias("_hits"))
+    values = F.transform(F.col("_hits"), value_of_hit)
     with_values = parsed.select("day", values.alias("_values"))
     per_value = with_values.select("day", "_values", F.explode(F.array_distinct("_values")).alias(column))
     counted = per_value.select(
@@ -135,12 +142,12 @@ def _hits_by_day(messages: DataFrame, value_of_hit, column: str) -> DataFrame:
 
 def hit_counts_by_list_day(messages: DataFrame) -> DataFrame:
     """Hits per watch list (text of the Hit's first ListId) and UTC day, and the messages carrying them."""
-    return _hits_by_day(messages, lambda tree, h: X.element_text(X.first_child(tree, h, "ListId")), "list_id")
+    return _hits_by_day(messages, lambda h: child_text(h, "ListId"), "list_id")
 
 
 def hit_states_by_day(messages: DataFrame) -> DataFrame:
     """Hits per review state (attribute state of the Hit's first State child) and UTC day."""
-    return _hits_by_day(messages, lambda tree, h: _attr(X.first_child(tree, h, "State"), "state"), "state")
+    return _hits_by_day(messages, lambda h: child_attr(h, "State", "state"), "state")
 
 
 def payment_volume_by_currency_day(docs: DataFrame) -> DataFrame:

@@ -138,3 +138,21 @@ def test_root_counts_match_the_tree(body):
     doc = f'<root xmlns:p="urn:p">{body}<![CDATA[x]]>t<!--c--></root>'
     tree = X._exact_tree(doc)
     assert X.root_child_counts(doc) == (tree["root_nodes"], tree["root_elements"])
+
+
+@settings(max_examples=150, deadline=None)
+@given(attributed())
+def test_child_records_match_the_tree(body):
+    doc = f'<root xmlns:p="urn:p">{body}</root>'
+    tree = X._exact_tree(doc)
+    elements = tree["elements"]
+    expected = []
+    for kid in [e for e in elements if e["parent"] == 0 and e["name"] == "a"]:
+        texts, attrs = {}, {}
+        for grand in [e for e in elements if e["parent"] == kid["pos"] and e["name"] in ("b", "Hit")]:
+            if grand["name"] not in texts:
+                texts[grand["name"]] = "".join(grand["texts"])
+                attrs[grand["name"]] = grand["attrs"]
+        expected.append((len(expected) + 1, list(texts.items()), list(attrs.items())))
+    got = [(p, sorted(t), sorted(a)) for p, t, a in X.child_records(doc, "a", ("b", "Hit"))]
+    assert got == [(p, sorted(t), sorted(a)) for p, t, a in expected]
