@@ -525,6 +525,98 @@ def child_records(text: str | None, name: str, fields: tuple[str, ...]) -> list
     return [(position, list(texts.items()), list(found.items())) for position, (texts, found) in records]
 
 
+RECORDS_AT_TYPE = T.StructType(
+    [
+        T.StructField("key", T.StringType()),  # direct text of the first element at the key path
+        T.StructField(
+            "records",
+            T.ArrayType(
+                T.StructType(
+                    [
+                        T.StructField("position", T.IntegerType()),  # 1-based among elements at the path
+                        T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
+                        T.StructField(
+                            "children",  # every child with the requested name, in order
+                            T.ArrayType(
+                                T.StructType(
+                                    [
+                                        T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
+                                        T.StructField("text", T.StringType()),
+                                    ]
+                                )
+                            ),
+                        ),
+                    ]
+                )
+            ),
+        ),
+    ]
+)
+
+
+def _declared(attrs: dict) -> list[tuple[str, str]]:
+    return [(k, v) for k, v in attrs.items() if k != "xmlns" and not k.startswith("xmlns:")]
+
+
+def records_at(text: str | None, path: str, child: str, key_path: str | None = None):
+    """Elements at ``path`` with their attributes and their ``child`` children (attributes
+    and direct text), plus the direct text of the first element at ``key_path``.
+
+    A lighter walk than ``parse_tree`` for record-and-field shapes. None for a
+    bad document.
+    """
+    if not text:
+        return None
+    parser = _new_parser()
+    paths: list[str] = []
+    records: list[tuple] = []
+    state = {"record": None, "depth": 0, "field": None, "key": None, "key_depth": 0, "key_done": False}
+
+    def start(tag, attrs):
+        local = tag.rpartition(":")[2]
+        paths.append(paths[-1] + "/" + local if paths else local)
+        depth = len(paths)
+        if paths[-1] == path and state["record"] is None:
+            state["record"] = []
+            state["depth"] = depth
+            records.append((len(records) + 1, _declared(attrs), state["record"]))
+        elif state["record"] is not None and depth == state["depth"] + 1 and local == child:
+            state["field"] = [_declared(attrs), []]
+            state["record"].append(state["field"])
+        if key_path is not None and not state["key_done"] and state["key"] is None and paths[-1] == key_path:
+            state["key"] = []
+            state["key_depth"] = depth
+
+    def end(_tag):
+        depth = len(paths)
+        if state["field"] is not None and depth == state["depth"] + 1:
+            state["field"][1] = "".join(state["field"][1])
+            state["field"] = None
+        if state["record"] is not None and depth == state["depth"]:
+            state["record"] = None
+        if state["key"] is not None and depth == state["key_depth"]:
+            state["key"] = "".join(state["key"])
+            state["key_done"] = True
+        paths.pop()
+
+    def chars(data):
+        depth = len(paths)
+        if state["field"] is not None and depth == state["depth"] + 1:
+            state["field"][1].append(data)
+        if state["key"] is not None and not state["key_done"] and depth == state["key_depth"]:
+            state["key"].append(data)
+
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    parser.CharacterDataHandler = chars
+    try:
+        parser.Parse(text, True)
+    except (expat.ExpatError, _Doctype):
+        return None
+    key = state["key"] if state["key_done"] else None
+    return key, [(pos, attrs, [tuple(f) for f in fields]) for pos, attrs, fields in records]
+
+
 def root_child_counts(text: str | None) -> tuple[int, int] | None:
     """(child nodes, child elements) of the root, counted as in ``parse_tree``; None when
     the document isn't well-formed."""
@@ -763,6 +855,12 @@ def xml_child_records(text: Column, name: str, fields: list[str]) -> Column:
     return _arrow(lambda t: child_records(t, name, wanted), CHILD_RECORDS_TYPE)(text)
 
 
+def xml_records_at(text: Column, path: str, child: str, key_path: str | None = None) -> Column:
+    """struct<key, records>: elements at ``path`` with their ``child`` children; see
+    ``records_at``. NULL for bad documents."""
+    return _arrow(lambda t: records_at(t, path, child, key_path), RECORDS_AT_TYPE)(text)
+
+
 def xml_root_name(text: Column) -> Column:
     """Local name of the root element; NULL for text that isn't a well-formed document."""
     return _root_name_udf(text)

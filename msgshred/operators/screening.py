@@ -53,41 +53,35 @@ def payment_fields(docs: DataFrame, keys: list[str], text: str = "text") -> Data
     )
 
 
-def _attr(element, name: str):
-    return F.try_element_at(element["attrs"], F.lit(name))
-
-
 def entity_fields(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """One row per matched entity field, with its entity, positions and the request id.
 
-    The field records are built inside each row (array functions over the
-    element records) and only then turned into rows, so no row carries more
-    than its own field.
+    One walk per document returns the entities with their Field children and
+    the request id; the field rows are built inside each row with array
+    functions and only then turned into rows, so no row carries more than its
+    own field.
     """
-    parsed = docs.select(*keys, X.xml_tree(F.col(text)).alias("_tree"))
-    tree = F.col("_tree")
-    elements = tree["elements"]
-    roots = parsed.where(F.try_element_at(elements, F.lit(1))["name"] == F.lit(ROOT))
-    unique = X.first_text_at(tree, UNIQUE_ID)
-    entities = F.filter(elements, lambda e: e["path"] == F.lit(ENTITY))
+    parsed = docs.select(*keys, X.xml_records_at(F.col(text), ENTITY, "Field", UNIQUE_ID).alias("_doc"))
+
+    def attr(attrs, name):
+        return F.try_element_at(attrs, F.lit(name))
 
-    def field_record(entity, entity_index, field, field_index):
+    def field_record(entity, field, field_index):
         return F.struct(
-            (entity_index + 1).cast("int").alias("entity_pos"),
+            entity["position"].alias("entity_pos"),
             (field_index + 1).cast("int").alias("field_pos"),
-            whole_number(_attr(entity, "id")).alias("entity_id"),
-            _attr(entity, "extraction").alias("extraction"),
-            whole_number(_attr(field, "id")).alias("field_id"),
-            _attr(field, "path").alias("field_path"),
-            whole_number(_attr(field, "type")).alias("field_type"),
-            X.element_text(field).alias("text"),
+            whole_number(attr(entity["attrs"], "id")).alias("entity_id"),
+            attr(entity["attrs"], "extraction").alias("extraction"),
+            whole_number(attr(field["attrs"], "id")).alias("field_id"),
+            attr(field["attrs"], "path").alias("field_path"),
+            whole_number(attr(field["attrs"], "type")).alias("field_type"),
+            field["text"].alias("text"),
         )
 
     per_entity = F.transform(
-        entities,
-        lambda e, i: F.transform(X.children(tree, e, "Field"), lambda f, j: field_record(e, i, f, j)),
+        F.col("_doc.records"), lambda e: F.transform(e["children"], lambda f, j: field_record(e, f, j))
     )
-    with_fields = roots.select(*keys, unique.alias("unique_id"), F.flatten(per_entity).alias("_fields"))
+    with_fields = parsed.select(*keys, F.col("_doc.key").alias("unique_id"), F.flatten(per_entity).alias("_fields"))
     return with_fields.select(*keys, "unique_id", F.inline("_fields"))
 
 

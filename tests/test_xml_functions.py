@@ -156,3 +156,14 @@ def test_child_records_match_the_tree(body):
         expected.append((len(expected) + 1, list(texts.items()), list(attrs.items())))
     got = [(p, sorted(t), sorted(a)) for p, t, a in X.child_records(doc, "a", ("b", "Hit"))]
     assert got == [(p, sorted(t), sorted(a)) for p, t, a in expected]
+
+
+def test_records_at_collect_fields_and_key():
+    doc = (
+        '<S><I><F><U>u1<b>x</b>2</U></F></I><D><E id="1" xmlns="z"><F id="7">a<!--c-->b</F><G/><F/>'
+        "<E><F>inner</F></E></E><E/></D><I><F><U>u2</U></F></I></S>"
+    )
+    key, records = X.records_at(doc, "S/D/E", "F", "S/I/F/U")
+    assert key == "u12"
+    assert records == [(1, [("id", "1")], [([("id", "7")], "ab"), ([], "")]), (2, [], [])]
+    assert X.records_at("<S><D>", "S/D/E", "F") is None
