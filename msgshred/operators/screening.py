@@ -2,11 +2,12 @@
 
 A screening result is an XML document with root ``ScreeningResult``: the
 filter request (payment, fraud-request segment), matched entities under
-``FilterData`` and zero or more ``Hit`` children. Each document is parsed once
-into element records; records are selected with Spark's array functions, which
-work inside the row, so pulling a Hit's children needs no join or shuffle.
-Counting and quantiles are ordinary aggregations with partial (map-side)
-aggregation.
+``FilterData`` and zero or more ``Hit`` children. Each document is parsed once,
+into the narrowest shape the job needs: first texts per path, Hit records,
+entity records with their fields, or full element records. Records are then
+picked apart with Spark's array functions, which work inside the row, so
+pulling a Hit's children needs no join or shuffle. Counting and quantiles are
+ordinary aggregations with partial (map-side) aggregation.
 """
 
 from __future__ import annotations
