@@ -1,9 +1,10 @@
 """XML columns: well-formedness, element trees and text paths.
 
 A message payload is one XML document. The helpers here parse each document
-once with the standard library's expat parser inside Arrow-batched UDFs and
-hand Spark plain columns: a flag, a set of paths, a map of texts or an array of
-element records. Everything after that (filtering by path, joining records to
+once with the standard library's expat parser (or ElementTree, for full
+element records) inside Arrow-batched UDFs and hand Spark plain columns: a
+flag, a set of paths, a map of texts, root child counts, records of chosen
+elements, source fragments, or an array of element records. Everything after that (filtering by path, joining records to
 their children, counting, grouping) is ordinary Spark work on those columns.
 
 Conventions shared by every helper:
