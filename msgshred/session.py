@@ -2,14 +2,12 @@
 
 Jobs that stream, publish or merge need durable folders: checkpoints, message
 stores, ledgers. They live under the cluster's checkpoint folder
-(``spark.checkpoint.dir``), which on a cluster is shared storage every executor
-can reach. Only a local-mode session without that setting gets a folder of its
-own, made here once per session.
+(``spark.checkpoint.dir``), which is shared storage that every executor can
+reach. Without that setting they live in the session's warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,24 +42,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job state.
 
     Uses ``spark.checkpoint.dir`` when the session names one, else a checkpoint
-    folder set on the context. When neither is set, a local-mode session gets a
-    fresh folder of its own (a test or a laptop run); any other master must
-    name one, since executors on other machines cannot see this machine's
-    temporary folders.
+    folder set on the context, else a folder in the session's warehouse, which
+    all executors can reach as well.
     """
     sc = spark.sparkContext
-    named = sc.getConf().get("spark.checkpoint.dir", None)
-    if named:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(named)
-        return named.rstrip("/")
-    current = sc.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    if not sc.master.startswith("local"):
-        raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="msgshred-"))
-    return sc.getCheckpointDir().rstrip("/")
+    named = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not named:
+        named = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(named)
+    return named.rstrip("/")
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
