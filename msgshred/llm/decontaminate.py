@@ -30,6 +30,8 @@ from pyspark.sql import functions as F
 from msgshred.llm.tables import stored
 from msgshred.llm.words import ALNUM, find_words, slices, window_keys
 
+#: Bytes of training text in a block, unless one text has more.
+BLOCK_BYTES = 4 << 20
 #: Bytes of benchmark text that go to the tasks at once.
 CHUNK_BYTES = 16 << 20
 #: Possible beginnings that a task follows at once.
@@ -45,7 +47,7 @@ def build_index(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=BLOCK_BYTES):
                 words = find_words(part.column("text"), ALNUM, lower=True)
                 places = np.argsort(words.key, kind="stable")
                 terms, starts = np.unique(words.key[places], return_index=True)

@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgshred.llm import decontaminate, mixing, ngram_join, quality, token_files
+from msgshred.llm import decontaminate, mixing, ngram_join, quality, token_files, url_rules, warc
 from msgshred.llm.tables import read_table
 from msgshred.session import run_folder
 
@@ -50,3 +50,28 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of line-first cleaning for every document."""
     return quality.quality_report(read_table(spark, folder, "documents"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's capture, written to web archives and assembled from them again."""
+    target = run_folder(spark, "archives")
+    pages = read_table(spark, folder, "pages")
+    captures = pages.select(F.col("page_id").alias("capture_id"), "url", F.col("html").cast("binary").alias("payload"))
+    manifest = warc.write_archives(captures, target)
+    rows = warc.assemble_transactions(warc.read_records(manifest, target, keep_payload=False))
+    return rows.select(
+        F.col("metadata.fields")["captureId"].cast("long").alias("page_id"),
+        "response.payload_bytes", "response.payload_digest", "response.record_type",
+        F.col("metadata.fields")["refersToCapture"].cast("long").alias("refers_to"),
+    )
+
+
+#: Host, beginning of the path, verdict.
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's URL judged by the rules, or by its aliases where no rule fits."""
+    pages = read_table(spark, folder, "pages")
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_rules.judge_urls(pages, rules, url_rules.page_links(pages))

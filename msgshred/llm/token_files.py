@@ -37,7 +37,7 @@ from msgshred.llm.tables import stored
 from msgshred.llm.words import running_hash, slices, span_keys, text_buffer
 
 #: Distinct pieces of text whose ids a task remembers.
-REMEMBERED = 2_000_000
+REMEMBERED = 1_200_000
 
 
 def open_folder(folder: str) -> tuple[pafs.FileSystem, str]:
