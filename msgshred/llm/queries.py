@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgshred.llm import decontaminate, mixing, ngram_join, quality, token_files, url_rules, warc
+from msgshred.llm import decontaminate, mixing, ngram_join, quality, suffix_dedup, token_files, url_rules, warc
 from msgshred.llm.tables import read_table
 from msgshred.session import run_folder
 
@@ -75,3 +75,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     pages = read_table(spark, folder, "pages")
     rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
     return url_rules.judge_urls(pages, rules, url_rules.page_links(pages))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing repeated 100-byte strings leaves of every document."""
+    cut = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
