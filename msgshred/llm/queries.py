@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgshred.llm import decontaminate, mixing, ngram_join, quality, suffix_dedup, token_files, url_rules, warc
+from msgshred.llm import decontaminate, mixing, ngram_join, pitman_yor, quality, suffix_dedup, token_files, url_rules, warc
 from msgshred.llm.tables import read_table
 from msgshred.session import run_folder
 
@@ -81,3 +81,9 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What removing repeated 100-byte strings leaves of every document."""
     cut = suffix_dedup.remove_repeats(read_table(spark, folder, "documents"))
     return cut.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log probability under a model of six sevenths of all documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return pitman_yor.score_texts(read_table(spark, folder, "documents"), held_out)
