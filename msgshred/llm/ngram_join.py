@@ -8,7 +8,7 @@ class is a connected component of the links, found without listing its pairs.
 2. All n-grams get one global order: those that many texts share come last. Two
    similar sets must share one of their first ``n - ceil(t * n) + 1`` n-grams, so
    sets that share none there are never compared.
-3. Sets that are connected by such n-grams are joined together. Their n-grams are
+3. Sets of like size that are connected by such n-grams are joined together. Their n-grams are
    stored in a prefix tree; walking down, all other sets' overlaps with the path
    so far are kept as one vector that the branches share, and a subtree is left
    as soon as the remaining lengths can't lift any overlap to the threshold.
@@ -40,10 +40,14 @@ from msgshred.llm.words import SPACED, find_words, mix, slices, window_keys
 
 #: Sets that one task joins at once.
 GROUP = 4000
+#: Sizes that differ by less than this factor are in one band.
+BAND = 0.93
 #: The most shared n-grams whose frequency steers the order.
-RANKED = 400_000
-#: N-grams that a task counts before it passes the counts on.
-COUNTED = 6_000_000
+RANKED = 2_000_000
+#: N-grams below this key are counted: the smallest three tenths of all keys.
+COUNTED_KEYS = np.uint64(3 * (1 << 64) // 10)
+#: N-grams that a task holds before it passes them on.
+HELD = 3_000_000
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -70,32 +74,59 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _describe(texts: DataFrame, n: int) -> DataFrame:
-    """A row per text with its set's size and key, and rows that count n-grams which several texts of a task share."""
+    """A row per text with its set's size and key."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
+        for batch in batches:
+            for part in slices(batch):
+                _, first, sets = ngram_sets(part.column("text"), n)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first)), pa.array(sets)], names=["doc_id", "size", "set_key"])
 
-        def shared() -> pa.RecordBatch:
-            grams, times = np.unique(np.concatenate(held), return_counts=True)
-            grams, times = grams[times > 2], times[times > 2]
-            none = pa.nulls(len(grams), pa.int64())
-            return pa.RecordBatch.from_arrays([none, none, none, pa.array(grams.view(np.int64)), pa.array(times)], names=names)
+    return stored(texts.mapInArrow(describe, "doc_id long, size long, set_key long"), "ngram-sets")
+
+
+def _shared_ngrams(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most shared n-grams, ascending, and a level for each that grows with the number of its texts.
+
+    Only n-grams with small keys are counted, as the others are not among a set's first ones.
+    """
+    buckets = bucket_count(texts.sparkSession)
 
-        names = ["doc_id", "size", "set_key", "gram", "times"]
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for part in slices(batch):
-                keys, first, sets = ngram_sets(part.column("text"), n)
-                none = pa.nulls(len(sets), pa.int64())
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first)), pa.array(sets), none, none], names=names)
-                held.append(keys)
-                size += len(keys)
-                if size > COUNTED:
-                    yield shared()
+                keys = ngram_sets(part.column("text"), n)[0]
+                held.append(keys[keys < COUNTED_KEYS])
+                size += len(held[-1])
+                if size > HELD:
+                    grams, times = np.unique(np.concatenate(held), return_counts=True)
+                    yield from pack(grams, buckets, grams=grams, times=times.astype("<u4"))
                     held, size = [], 0
-        if held:
-            yield shared()
-
-    return stored(texts.mapInArrow(describe, "doc_id long, size long, set_key long, gram long, times long"), "ngram-sets")
+        if size:
+            grams, times = np.unique(np.concatenate(held), return_counts=True)
+            yield from pack(grams, buckets, grams=grams, times=times.astype("<u4"))
+
+    def add(rows: pa.Table) -> pa.Table:
+        grams, which = np.unique(unpack(rows.column("grams"), "<u8"), return_inverse=True)
+        times = np.bincount(which, weights=unpack(rows.column("times"), "<u4")).astype(np.int64)
+        return pa.table({"gram": grams[times > 1].view(np.int64), "times": times[times > 1]})
+
+    sent = texts.mapInArrow(count, "bucket int, grams binary, times binary")
+    counts = stored(sent.groupBy("bucket").applyInArrow(add, "gram long, times long"), "shared-ngrams")
+    sizes = counts.groupBy(F.floor(F.log2("times") * 4).alias("level")).agg(F.count("*").alias("grams")).orderBy(F.desc("level")).collect()
+    least, listed = None, 0
+    for level, grams in sizes:
+        listed += grams
+        if listed > RANKED:
+            break
+        least = level
+    if least is None:
+        return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint8)
+    listed = counts.where(F.floor(F.log2("times") * 4) >= least).toPandas()
+    grams = listed["gram"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(grams)
+    return grams[order], np.minimum(np.log2(listed["times"].to_numpy(np.float64)[order]) + 1, 63).astype(np.uint8)
 
 
 def _candidate_links(texts: DataFrame, ranked: tuple[np.ndarray, np.ndarray], n: int, percent: int) -> DataFrame:
@@ -103,29 +134,30 @@ def _candidate_links(texts: DataFrame, ranked: tuple[np.ndarray, np.ndarray], n:
     spark = texts.sparkSession
     buckets, order = bucket_count(spark), spark.sparkContext.broadcast(ranked)
 
-    def stars(grams: np.ndarray, sets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The smallest set of each n-gram, and links from the others to it."""
-        by = np.lexsort((sets, grams))
-        grams, sets = grams[by], sets[by]
-        first = np.flatnonzero(np.append(True, grams[1:] != grams[:-1])[: len(grams)])
-        least = np.repeat(sets[first], np.diff(np.append(first, len(grams))))
-        return first, np.stack([sets, least], axis=1)[sets != least], by
+    def near_in_size(grams: np.ndarray, sets: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One set for each n-gram and narrow band of sizes, and links from the band's other sets to it."""
+        band = (np.log(sizes) / -np.log(BAND)).astype(np.int64)
+        by = np.lexsort((sets, band, grams))
+        new = np.append(True, (grams[by][1:] != grams[by][:-1]) | (band[by][1:] != band[by][:-1]))[: len(by)]
+        first = np.flatnonzero(new)
+        least = np.repeat(sets[by][first], np.diff(np.append(first, len(by))))
+        return by[first], np.stack([sets[by], least], axis=1)[~new]
 
     def links_row(links: np.ndarray) -> pa.RecordBatch:
         links = np.unique(links, axis=0)
-        return pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), *(pa.array([links[:, i].tobytes()], pa.binary()) for i in (0, 1))], names=["bucket", "grams", "sets"])
+        columns = [pa.array([links[:, i].tobytes()], pa.binary()) for i in (0, 1)]
+        return pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), *columns, pa.array([b""], pa.binary())], names=["bucket", "grams", "sets", "sizes"])
 
     def prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         frequent, level = order.value
-        grams, sets, size = [], [], 0
+        held, size = [], 0
 
         def out() -> Iterator[pa.RecordBatch]:
-            g, s = np.concatenate(grams), np.concatenate(sets)
-            first, links, by = stars(g, s)
-            g, s = g[by][first], s[by][first]
+            grams, sets, sizes = (np.concatenate([h[i] for h in held]) for i in range(3))
+            chosen, links = near_in_size(grams, sets, sizes)
             if len(links):
                 yield links_row(links)
-            yield from pack(g, buckets, grams=g, sets=s)
+            yield from pack(grams[chosen], buckets, grams=grams[chosen], sets=sets[chosen], sizes=sizes[chosen].astype("<u4"))
 
         for batch in batches:
             for part in slices(batch):
@@ -140,22 +172,28 @@ def _candidate_links(texts: DataFrame, ranked: tuple[np.ndarray, np.ndarray], n:
                 by = np.argsort(text.astype(np.uint32) * np.uint32(64) + rank.astype(np.uint32), kind="stable") if rank.any() else np.arange(len(keys))
                 place = np.arange(len(keys)) - np.repeat(first[:-1], counts)
                 leading = place < np.repeat(counts - (percent * counts + 99) // 100 + 1, counts)
-                grams.append(keys[by][leading])
-                sets.append(own[text[leading]])
-                size += len(grams[-1])
-                if size > COUNTED // 2:
+                held.append((keys[by][leading], own[text[leading]], counts[text[leading]]))
+                size += len(held[-1][0])
+                if size > HELD:
                     yield from out()
-                    grams, sets, size = [], [], 0
+                    held, size = [], 0
         if size:
             yield from out()
 
     def meet(rows: pa.Table) -> pa.Table:
         grams, sets = unpack(rows.column("grams"), "<u8"), unpack(rows.column("sets"), "<i8")
-        links = np.stack([grams.view(np.int64), sets], axis=1) if rows.column("bucket")[0].as_py() < 0 else stars(grams, sets)[1]
+        if rows.column("bucket")[0].as_py() < 0:
+            links = np.stack([grams.view(np.int64), sets], axis=1)
+        else:  # sets that share an n-gram, next to each other by size
+            sizes = unpack(rows.column("sizes"), "<u4")
+            by = np.lexsort((sets, sizes, grams))
+            grams, sets, sizes = grams[by], sets[by], sizes[by]
+            near = (grams[1:] == grams[:-1]) & (sizes[:-1] >= sizes[1:] * (BAND * percent / 100))
+            links = np.stack([sets[1:], sets[:-1]], axis=1)[near]
         links = np.unique(links, axis=0)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})
 
-    sent = texts.mapInArrow(prefixes, "bucket int, grams binary, sets binary")
+    sent = texts.mapInArrow(prefixes, "bucket int, grams binary, sets binary, sizes binary")
     # links found inside a task only need to be unpacked, so they are spread out and not gathered
     sent = sent.withColumn("spread", F.when(F.col("bucket") < 0, F.xxhash64("sets")).otherwise(0))
     return sent.groupBy("bucket", "spread").applyInArrow(lambda rows: meet(rows), "a long, b long")
@@ -166,6 +204,30 @@ def similar(overlap: np.ndarray, size: np.ndarray | int, other: np.ndarray | int
     return (100 + percent) * overlap >= percent * (size + other)
 
 
+def link_groups(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
+    """Positions of the sets that can be similar to each other at all, by groups: those that share one of their rarest n-grams."""
+    sizes = np.fromiter(map(len, sets), dtype=np.int64, count=len(sets))
+    owner = np.repeat(np.arange(len(sets)), sizes)
+    _, which, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    by = np.lexsort((which, times[which], owner))
+    place = np.arange(len(by)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    by = by[place < np.repeat(sizes - (percent * sizes + 99) // 100 + 1, sizes)]
+    by = by[times[which[by]] > 1]
+    by = by[np.argsort(which[by], kind="stable")]
+    same = which[by][1:] == which[by][:-1]
+    a, b = owner[by][1:][same], owner[by][:-1][same]
+    label = np.arange(len(sets))
+    while (label[a] != label[b]).any():
+        least = np.minimum(label[a], label[b])
+        np.minimum.at(label, label[a], least)
+        np.minimum.at(label, label[b], least)
+        while (label != label[label]).any():
+            label = label[label]
+    order = np.argsort(label, kind="stable")
+    groups = np.split(order, np.flatnonzero(np.diff(label[order])) + 1)
+    return [g for g in groups if len(g) > 1]
+
+
 def tree_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Links that connect all similar sets (arrays of distinct n-grams), as pairs of positions; never more than needed."""
     m = len(sets)
@@ -250,9 +312,11 @@ def _exact_links(texts: DataFrame, chosen: DataFrame, n: int, percent: int) -> D
         a, b = [], []
         for members in groups.values():
             own, at = list(members), list(members.values())
-            for x, y in tree_links([np.frombuffer(packed[i].as_buffer(), dtype="<u8") for i in at], percent) if len(own) > 1 else []:
-                a.append(own[x])
-                b.append(own[y])
+            sets = [np.frombuffer(packed[i].as_buffer(), dtype="<u8") for i in at]
+            for near in link_groups(sets, percent):
+                for x, y in tree_links([sets[i] for i in near], percent):
+                    a.append(own[near[x]])
+                    b.append(own[near[y]])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     columns = ["bundle", "component", "low", "high", "set_key", "grams"]
@@ -262,12 +326,8 @@ def _exact_links(texts: DataFrame, chosen: DataFrame, n: int, percent: int) -> D
 def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every text: its class at ``percent`` similarity of word ``n``-grams."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    described = _describe(texts, n)
-    counts = described.where("gram is not null").groupBy("gram").agg(F.sum("times").alias("times"))
-    ranked = counts.orderBy(F.desc("times"), "gram").limit(RANKED).toPandas().sort_values("gram", key=lambda c: c.to_numpy(np.int64).view(np.uint64))
-    order = ranked["gram"].to_numpy(np.int64).view(np.uint64), np.log2(ranked["times"].to_numpy(np.float64) + 1).astype(np.uint8)
-    candidates = connected_components(_candidate_links(texts, order, n, percent))
-    rows = described.where("gram is null").select("doc_id", "size", "set_key")
+    rows = _describe(texts, n)
+    candidates = connected_components(_candidate_links(texts, _shared_ngrams(texts, n), n, percent))
     one_each = rows.where("size > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     chosen = stored(one_each.join(candidates.withColumnRenamed("node", "set_key"), "set_key"), "candidate-sets")
     linked = connected_components(_exact_links(texts, chosen, n, percent)).withColumnRenamed("node", "set_key")
