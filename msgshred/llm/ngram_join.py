@@ -123,10 +123,10 @@ def _shared_ngrams(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
         least = level
     if least is None:
         return np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.uint8)
-    listed = counts.where(F.floor(F.log2("times") * 4) >= least).toPandas()
-    grams = listed["gram"].to_numpy(np.int64).view(np.uint64)
+    listed = counts.where(F.floor(F.log2("times") * 4) >= least).toArrow()
+    grams = listed.column("gram").to_numpy().view(np.uint64)
     order = np.argsort(grams)
-    return grams[order], np.minimum(np.log2(listed["times"].to_numpy(np.float64)[order]) + 1, 63).astype(np.uint8)
+    return grams[order], np.minimum(np.log2(listed.column("times").to_numpy()[order]) + 1, 63).astype(np.uint8)
 
 
 def _candidate_links(texts: DataFrame, ranked: tuple[np.ndarray, np.ndarray], n: int, percent: int) -> DataFrame:
