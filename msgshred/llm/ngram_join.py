@@ -40,6 +40,8 @@ from msgshred.llm.words import SPACED, find_words, mix, slices, window_keys
 
 #: Sets that one task joins at once.
 GROUP = 4000
+#: Bits that mark the texts to fetch again, by id; texts marked by chance are dropped by the join that follows.
+MARKS = 1 << 24
 #: Sizes that differ by less than this factor are in one band.
 BAND = 0.93
 #: The most shared n-grams whose frequency steers the order.
@@ -284,20 +286,25 @@ def _exact_links(texts: DataFrame, chosen: DataFrame, n: int, percent: int) -> D
     """Links ``a, b`` between similar sets; ``chosen`` has ``doc_id, set_key, component`` of a text for each set."""
     buckets = bucket_count(texts.sparkSession)
     counted = chosen.groupBy("component").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
-    chosen = chosen.join(counted, "component").withColumnRenamed("doc_id", "own_id")
-    wanted = texts.join(chosen, texts["doc_id"].eqNullSafe(chosen["own_id"])).drop("doc_id", "own_id")
+    chosen = chosen.join(counted, "component").withColumn("doc_id", F.coalesce("doc_id", F.lit(-1)))
+    places = chosen.select(F.pmod("doc_id", F.lit(MARKS)).cast("int").alias("place")).distinct().toArrow()
+    marks = np.zeros(MARKS, dtype=bool)
+    marks[places.column("place").to_numpy()] = True
+    marked = texts.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        wanted = np.unpackbits(marked.value).astype(bool)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch.filter(pa.array(wanted[batch.column("doc_id").to_numpy() % MARKS]))):
                 keys, first, own = ngram_sets(part.column("text"), n)
-                part = part.drop_columns("text").append_column("grams", pa.array([keys[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary()))
-                yield part.filter(pa.array(own == part.column("set_key").to_numpy()))  # ids may repeat
+                grams = [keys[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(own), pa.array(grams, pa.binary())], names=["doc_id", "set_key", "grams"])
 
     part = F.pmod("set_key", "parts").cast("int")
     turn = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     dealt = (
-        wanted.mapInArrow(sets, "component long, set_key long, parts int, grams binary")
+        texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1))).mapInArrow(sets, "doc_id long, set_key long, grams binary")
+        .join(chosen, ["doc_id", "set_key"])
         .withColumn("own", part).withColumn("turn", turn)
         .withColumn("low", F.least("own", "turn")).withColumn("high", F.greatest("own", "turn"))
         .withColumn("bundle", F.when(F.col("parts") == 1, F.pmod(F.xxhash64("component"), F.lit(buckets))).otherwise(F.xxhash64("component", "low", "high")))
