@@ -1,13 +1,29 @@
-"""Helpers shared by the operators: tables kept between steps, and tokens of a row's identity."""
+"""Helpers shared by the operators: reading tables, and keeping them between steps."""
 
 from __future__ import annotations
 
+import shutil
+import tempfile
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from msgshred.session import run_folder
 
 
+_shipped: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Send this package to the executors, once per application, so that they need no install of it."""
+    sc, package = spark.sparkContext, Path(__file__).parents[1]
+    if sc.applicationId not in _shipped:
+        sc.addPyFile(shutil.make_archive(f"{tempfile.mkdtemp()}/{package.name}", "zip", package.parent, package.name))
+        _shipped.add(sc.applicationId)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    ship_package(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
