@@ -807,7 +807,7 @@ def decode_utf8(payload: Column) -> Column:
 
 def is_blank(text: Column) -> Column:
     """True for '' and for text made only of space, tab, CR and LF."""
-    return F.regexp_like(text, F.lit("^[ \\t\\r\\n]*$"))
+    return F.trim(text, F.lit(" \t\r\n")) == ""
 
 
 def xml_well_formed(text: Column) -> Column:

@@ -11,6 +11,7 @@ gives NULL.
 from __future__ import annotations
 
 import json
+import re
 import sys
 
 import pyarrow as pa
@@ -41,6 +42,22 @@ def _reject_constant(name: str):
     raise ValueError(f"{name} is not JSON")
 
 
+_STRING_OR_NUMBER = re.compile(r'"(?:[^"\\]|\\.)*"|-?\d[\d.eE+-]*', re.DOTALL)
+
+
+def parsed(text: str):
+    """The JSON value of ``text``; ValueError if it isn't one, or is nested too deeply to be read."""
+    try:
+        return json.loads(text, parse_constant=_reject_constant, parse_int=str)
+    except RecursionError:
+        raise ValueError("nested too deeply") from None
+
+
+def quoted_numbers(text: str) -> str:
+    """The JSON text with every number as a string, so that its digits stay as they are written."""
+    return _STRING_OR_NUMBER.sub(lambda m: m[0] if m[0][0] == '"' else f'"{m[0]}"', text)
+
+
 def leaf_paths(text: str | None) -> list[str] | None:
     """Distinct ``$.a[0].b`` paths of a JSON value's leaves; None when the text isn't one JSON value.
 
@@ -49,7 +66,7 @@ def leaf_paths(text: str | None) -> list[str] | None:
     if not text:
         return None
     try:
-        value = json.loads(text, parse_constant=_reject_constant)
+        value = parsed(text)
     except ValueError:
         return None
     found: set[str] = set()
@@ -61,7 +78,7 @@ def leaf_paths(text: str | None) -> list[str] | None:
         elif isinstance(node, list) and node:
             stack.extend((f"{path}[{i}]", child) for i, child in enumerate(node))
         else:
-            found.add(path)
+            found.add(path.encode("utf-8", "replace").decode())  # a key may hold half a surrogate pair
     return sorted(found)
 
 
@@ -78,7 +95,7 @@ def is_json(text: str | None) -> bool:
     if not text:
         return False
     try:
-        json.loads(text, parse_constant=_reject_constant)
+        parsed(text)
     except ValueError:
         return False
     return True
@@ -97,7 +114,7 @@ def is_object(text: str | None) -> bool:
     if not text:
         return False
     try:
-        return isinstance(json.loads(text, parse_constant=_reject_constant), dict)
+        return isinstance(parsed(text), dict)
     except ValueError:
         return False
 
@@ -110,6 +127,14 @@ def _is_object_udf(texts: pa.Array) -> pa.Array:
 json_is_object = _is_object_udf.asNondeterministic()
 
 
+@arrow_udf(T.StringType())
+def _quoted_numbers_udf(texts: pa.Array) -> pa.Array:
+    return pa.array([quoted_numbers(t) if is_json(t) else None for t in texts.to_pylist()], type=pa.string())
+
+
+json_with_quoted_numbers = _quoted_numbers_udf.asNondeterministic()
+
+
 def json_leaf_paths(docs: DataFrame, text: str = "text") -> DataFrame:
     """One row per leaf path with the number of documents containing it."""
     pairs = docs.select(F.explode(json_leaf_path_set(F.col(text))).alias("path"))
@@ -119,11 +144,21 @@ def json_leaf_paths(docs: DataFrame, text: str = "text") -> DataFrame:
 def extract_paths(df: DataFrame, content: str, paths: dict[str, str], keys: list[str]) -> DataFrame:
     """``keys`` and one column per JSON path (``get_json_object``); all NULL unless the
     content is exactly one valid JSON value. The check runs in its own projection."""
-    checked = df.select(*keys, content, json_is_valid(F.col(content)).alias("_valid"))
-    return checked.select(
-        *keys,
-        *[F.when(F.col("_valid"), F.get_json_object(F.col(content), path)).alias(name) for name, path in paths.items()],
-    )
+    checked = df.select(*keys, content, json_with_quoted_numbers(F.col(content)).alias("_quoted"))
+
+    def value(path: str) -> Column:
+        leaf = F.get_json_object("_quoted", path)
+        whole = F.when(F.col("_quoted").isNotNull(), F.get_json_object(F.col(content), path))
+        return F.when(F.substring(leaf, 1, 1).isin("{", "["), whole).otherwise(leaf)  # only a leaf number needs its source text
+
+    return checked.select(*keys, *[value(path).alias(name) for name, path in paths.items()])
+
+
+def only_text(kind: T.DataType) -> bool:
+    """Whether every leaf of a type is a string."""
+    if isinstance(kind, T.StructType):
+        return all(only_text(f.dataType) for f in kind.fields)
+    return only_text(kind.elementType) if isinstance(kind, T.ArrayType) else isinstance(kind, T.StringType)
 
 
 def parse_json_record(content: Column, schema: T.StructType) -> Column:
@@ -132,4 +167,5 @@ def parse_json_record(content: Column, schema: T.StructType) -> Column:
     Keys match case-sensitively and unknown keys are ignored; a string field
     given a number or boolean holds its JSON text.
     """
-    return F.when(json_is_object(content), F.from_json(content, schema))
+    text = json_with_quoted_numbers(content) if only_text(schema) else content
+    return F.when(json_is_object(content), F.from_json(text, schema))

@@ -47,13 +47,13 @@ def pending_depth(messages: DataFrame, acks: DataFrame, subscribers: DataFrame)
     """Per subscriber: distinct messages on its queue, how many it acknowledged, how many are pending."""
     subs = subscribers.select("client_id", "queue", F.concat(F.lit("queue://"), "queue").alias("_dest"))
     on_queue_ids = messages.select(F.col("queue").alias("_dest"), "messageId").distinct()
-    acked = acks.select("client_id", "messageId").distinct().withColumn("_acked", F.lit(1))
-    per_message = subs.join(on_queue_ids, "_dest").join(acked, ["client_id", "messageId"], "left")
-    counts = per_message.groupBy("client_id").agg(
-        F.count(F.lit(1)).alias("messages"), F.count("_acked").alias("acknowledged")
-    )
+    acked = acks.select("client_id", "messageId").distinct()
+    # messages are counted once per queue, and only acknowledged ones are matched per subscriber
+    totals = on_queue_ids.groupBy("_dest").agg(F.count(F.lit(1)).alias("messages"))
+    matched = acked.join(subs, "client_id").join(on_queue_ids, ["_dest", "messageId"], "left_semi")
+    counts = matched.groupBy("client_id").agg(F.count(F.lit(1)).alias("acknowledged"))
     return (
-        subs.join(counts, "client_id", "left")
+        subs.join(totals, "_dest", "left").join(counts, "client_id", "left")
         .select(
             "client_id",
             "queue",

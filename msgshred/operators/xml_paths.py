@@ -75,23 +75,16 @@ def extract_path(docs: DataFrame, path: str, keys: list[str], text: str = "text"
     return parsed.select(*keys, matches.alias("matches"))
 
 
-# Largest discovered path set that is broadcast into the shred's semi-join.
-BROADCAST_PATHS = 200_000
-
-
 def shred_by_discovered_paths(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """Shred by every path that holds non-blank text somewhere in ``docs``.
 
     One row per input row and path with at least one text node there. The path
     set comes from ``leaf_paths`` over the same rows, checkpointed once (it is
-    one row per distinct path). It is broadcast into the semi-join when its
-    measured size allows; beyond that the join shuffles, and adaptive execution
+    one row per distinct path). Spark picks the semi-join by the set's bytes and
     splits a path that a large share of documents contain.
     """
     checkpoint_root(docs.sparkSession)
     found = leaf_paths(docs, text).select("path").checkpoint()
-    if found.count() <= BROADCAST_PATHS:
-        found = F.broadcast(found)
     pairs = docs.select(*keys, F.explode(X.xml_path_texts(F.col(text))).alias("path", "matches"))
     return pairs.join(found, "path", "left_semi").select(*keys, "path", "matches")
 

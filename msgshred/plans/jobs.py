@@ -52,7 +52,7 @@ def console_sink(spark: SparkSession, folder: str, truncate: bool = True) -> Dat
 def sql_over_stream(
     spark: SparkSession,
     folder: str,
-    statement: str = "SELECT topic, id, timestamp FROM {view} WHERE topic LIKE 'alerts/%'",
+    statement: str = "SELECT topic, id, timestamp FROM messages WHERE topic LIKE 'alerts/%'",
 ) -> DataFrame:
     """A SQL statement over the decoded topic stream, registered under a unique view name."""
     run = run_folder(spark, "sql_over_stream")
@@ -152,20 +152,24 @@ def stream_hits_to_queue(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_store(spark, f"{run}/queues", QUEUE_ENVELOPE)
 
 
-def durable_subscription_scan(spark: SparkSession, folder: str, client_id: str = "review-desk-1") -> DataFrame:
-    """A durable subscriber's unacknowledged messages, delivered once and then acknowledged."""
+def durable_subscription_scan(spark: SparkSession, folder: str, client_id: str = "review-desk-1", state: str | None = None) -> DataFrame:
+    """A durable subscriber's unacknowledged messages, delivered once and then acknowledged.
+
+    With ``state``, a folder kept between calls, a later call delivers only what is new since.
+    """
     subscribers = read_table(spark, folder, "subscribers")
     queue = queues.client_queue(subscribers, client_id)
     run = run_folder(spark, "durable_subscription_scan")
+    kept = state or run
     S.durable_subscription(
         spark,
         folder,
         client_id,
         queue,
         B.queue_acks(spark, folder),
-        f"{run}/acks",
+        f"{kept}/acks",
         f"{run}/delivered",
-        f"{run}/checkpoint",
+        f"{kept}/checkpoint",
     )
     return store.read_store(spark, f"{run}/delivered", QUEUE_ENVELOPE)
 
@@ -174,12 +178,13 @@ def durable_subscription_scan(spark: SparkSession, folder: str, client_id: str =
 
 
 def queue_consume_ack(
-    spark: SparkSession, folder: str, client_id: str = "archiver-01", acknowledge: bool = False
+    spark: SparkSession, folder: str, client_id: str = "archiver-01", acknowledge: bool = False, state: str | None = None
 ) -> DataFrame:
-    """A subscriber's pending messages, optionally consumed with acknowledgements."""
+    """A subscriber's pending messages, optionally consumed with acknowledgements kept in ``state``."""
     subscribers = read_table(spark, folder, "subscribers")
     queue = queues.client_queue(subscribers, client_id)
     run = run_folder(spark, "queue_consume_ack")
+    kept = state or run
     return queue_sinks.consume(
         spark,
         B.queue_messages(spark, folder),
@@ -187,7 +192,7 @@ def queue_consume_ack(
         client_id,
         queue,
         acknowledge,
-        f"{run}/acks",
+        f"{kept}/acks",
         f"{run}/delivered",
     )
 
@@ -200,9 +205,9 @@ def queue_batch_sink(spark: SparkSession, folder: str, queue: str = "EXPORT.ROWS
     return _parquet(spark, published, QUEUE_ENVELOPE)
 
 
-def replay_dead_letters(spark: SparkSession, folder: str) -> DataFrame:
-    """Intact dead letters replayed to the hits queue once each."""
-    run = run_folder(spark, "replay_dead_letters")
+def replay_dead_letters(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Intact dead letters replayed to the hits queue once each; once in all calls that share ``state``."""
+    run = state or run_folder(spark, "replay_dead_letters")
     return queue_sinks.replay_dead_letters(
         spark,
         B.queue_messages(spark, folder),

@@ -1,9 +1,9 @@
 """Keyed tables that merge batches idempotently: the acknowledgement ledger and the path catalogue.
 
 Both are versioned Parquet folders: a merge reads the current version, combines
-it with the batch and writes the next version, then records it as current.
-Readers never see a half-written version, and a failed merge leaves the
-current version untouched.
+it with the batch and stages the next version, which a rename puts in place.
+The highest version is the current one. Readers never see a half-written
+version, and a failed merge leaves the current version untouched.
 
 The merge functions are chosen so that merging is idempotent and order-free:
 
@@ -15,18 +15,22 @@ The merge functions are chosen so that merging is idempotent and order-free:
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from msgshred import storage
 
-CURRENT = "_current"
+VERSION = re.compile(r"v(\d{8,})")
 
 
 def current_version(spark: SparkSession, table: str) -> int | None:
-    text = storage.read_marker(spark, f"{table.rstrip('/')}/{CURRENT}")
-    return int(text) if text else None
+    """The highest version in place; None before the first merge."""
+    versions = [int(m[1]) for n in storage.list_names(spark, table) if (m := VERSION.fullmatch(n))]
+    return max(versions, default=None)
 
 
 def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
@@ -38,11 +42,13 @@ def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataF
 
 
 def commit(df: DataFrame, table: str) -> int:
-    """Write ``df`` as the next version and make it current."""
+    """Write ``df`` to a staging folder and rename it into place as the next, now current, version."""
     spark = df.sparkSession
     version = (current_version(spark, table) or 0) + 1
-    df.write.mode("overwrite").parquet(f"{table.rstrip('/')}/v{version:08d}")
-    storage.write_marker(spark, f"{table.rstrip('/')}/{CURRENT}", str(version))
+    staged = f"{table.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    df.write.parquet(staged)
+    if not storage.rename(spark, staged, f"{table.rstrip('/')}/v{version:08d}"):
+        raise RuntimeError(f"version {version} of {table} could not be put in place")
     return version
 
 

@@ -58,4 +58,5 @@ def _relative(spark: SparkSession, folder: str) -> Column:
     base = storage.qualified(spark, folder).rstrip("/")
     without_scheme = base.split(":", 1)[1].lstrip("/") if ":" in base else base.lstrip("/")
     pattern = "^[A-Za-z][A-Za-z0-9+.-]*:/*" + _quote(without_scheme) + "/"
-    return F.regexp_replace(F.col("_metadata.file_path"), pattern, "")
+    decoded = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return F.regexp_replace(decoded, pattern, "")

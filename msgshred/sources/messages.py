@@ -91,17 +91,15 @@ def decoded(messages: DataFrame, name: str = "text") -> DataFrame:
     return messages.withColumn(name, decode_utf8(F.col("payload")))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin ``df`` over more tasks when its scan yields fewer than the cluster runs at once.
+PARSE_PARTITIONS = "spark.msgshred.parsePartitions"
 
-    Parsing documents is CPU work per row; a table stored as a few large row
-    groups would otherwise parse on a few cores. Big inputs already have many
-    more splits than cores, so they pass through without a shuffle.
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal ``df`` out to as many tasks as the session setting ``spark.msgshred.parsePartitions`` names.
+
+    Parsing documents is CPU work per row, and a table stored as a few large row
+    groups parses on a few cores. Dealing rows out costs a shuffle of their text,
+    so it happens only where the setting asks for it, whatever the table's size.
     """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.isStreaming:
-        return df
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    wanted = df.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return df.repartition(int(wanted)) if wanted and not df.isStreaming else df

@@ -69,31 +69,3 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     _, dst = _fs_and_path(spark, target)
     fs.mkdirs(dst.getParent())
     return bool(fs.rename(src, dst))
-
-
-def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a small file holding ``text`` (overwriting one left by a failed attempt)."""
-    fs, jpath = _fs_and_path(spark, path)
-    stream = fs.create(jpath, True)
-    try:
-        stream.write(bytearray(text.encode("utf-8")))
-    finally:
-        stream.close()
-
-
-def read_marker(spark: SparkSession, path: str) -> str | None:
-    fs, jpath = _fs_and_path(spark, path)
-    if not fs.exists(jpath):
-        return None
-    jvm = spark.sparkContext._jvm
-    stream = fs.open(jpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()

@@ -16,10 +16,11 @@ has consumed everything available and stops.
 
 from __future__ import annotations
 
-import uuid
+from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -92,21 +93,26 @@ def topic_scan(spark: SparkSession, folder: str, topic: str, output: str, checkp
     return append_to_files(topic_stream(spark, folder, topic), output, checkpoint)
 
 
+def print_rows(rows: Iterator[Row], width: int | None = None) -> None:
+    """Print rows as ``a|b`` lines, each value cut to ``width`` characters if given."""
+    for row in rows:
+        print("|".join("NULL" if v is None else str(v)[:width] for v in row))
+
+
 def console(
     spark: SparkSession,
     folder: str,
     preview: str,
     checkpoint: str,
     truncate: bool = True,
-    num_rows: int = 20,
 ) -> StreamingQuery:
-    """Print each micro-batch's decoded rows (cut to 20 characters when ``truncate``) and
-    append them to a Parquet preview that can be queried afterwards."""
+    """Print every decoded row of each micro-batch (values cut to 20 characters when
+    ``truncate``) from the tasks, and append the rows to a Parquet preview that can be queried."""
     stream = decoded(topic_stream(spark, folder)).select("topic", "text")
     publisher = "console"
 
     def show_and_keep(batch: DataFrame, batch_id: int) -> None:
-        batch.show(num_rows, truncate=truncate)
+        batch.foreachPartition(partial(print_rows, width=20 if truncate else None))
         store.publish(batch, preview, publisher, batch_id)
 
     writer = stream.writeStream.foreachBatch(show_and_keep).option("checkpointLocation", checkpoint)
@@ -122,18 +128,13 @@ def sql_over_stream(
 ) -> StreamingQuery:
     """Run ``statement`` over the decoded topic stream, appending its rows to ``output``.
 
-    The stream is registered as a temporary view under a name unique to this
-    query; ``statement`` names it as ``{view}``, so two queries running at once
-    never read each other's view.
+    The statement reads the stream as ``messages``. Each query registers that view
+    in a session of its own, so two queries running at once never share it.
     """
-    stream = decoded(topic_stream(spark, folder)).select(*ENVELOPE_KEYS, F.col("text").alias("payload"))
-    view = f"messages_{uuid.uuid4().hex}"
-    stream.createOrReplaceTempView(view)
-    try:
-        result = spark.sql(statement.format(view=view))
-        return append_to_files(result, output, checkpoint)
-    finally:
-        spark.catalog.dropTempView(view)
+    own = spark.newSession()
+    stream = decoded(topic_stream(own, folder)).select(*ENVELOPE_KEYS, F.col("text").alias("payload"))
+    stream.createOrReplaceTempView("messages")
+    return append_to_files(own.sql(statement), output, checkpoint)
 
 
 # --- XML shredding ------------------------------------------------------------
