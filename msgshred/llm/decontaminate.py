@@ -24,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgshred.llm.tables import stored
@@ -151,7 +151,9 @@ def find_phrases(index: DataFrame, items: DataFrame, size: int = 10, slop: int =
     every = found[0]
     for more in found[1:]:
         every = every.union(more)
-    merged = lambda c: F.array_distinct(F.flatten(F.collect_list(c))).alias(c)
+    def merged(c: str) -> Column:
+        return F.array_distinct(F.flatten(F.collect_list(c))).alias(c)
+
     return every.groupBy("block", "number").agg(merged("words"), merged("items"))
 
 

@@ -51,13 +51,16 @@ def _address(url: str | None) -> str | None:
     return None if url is None else quote(url, safe="%/:=&?~#+!$,;'@()*[]")
 
 
+def _new_id() -> str:
+    return f"<urn:uuid:{uuid.uuid4()}>"
+
+
 def _capture(row: dict, date: str) -> Iterator[bytes]:
     payload, url = row["payload"] or b"", _address(row["url"])
-    new_id = lambda: f"<urn:uuid:{uuid.uuid4()}>"
-    main, digest = new_id(), "sha1:" + base32_digest(bytes.fromhex(row["digest"]))
+    main, digest = _new_id(), "sha1:" + base32_digest(bytes.fromhex(row["digest"]))
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     host, _, path = (url or "").partition("://")[2].partition("/")
-    yield _record("request", new_id(), date, "application/http;msgtype=request", f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode(), Concurrent_To=main, Target_URI=url)
+    yield _record("request", _new_id(), date, "application/http;msgtype=request", f"GET /{path} HTTP/1.1\r\nHost: {host}\r\n\r\n".encode(), Concurrent_To=main, Target_URI=url)
     http_type = "application/http;msgtype=response"
     about = [f"captureId: {row['capture_id']}"] if row["capture_id"] is not None else []
     if row["refers_to"] is None:
@@ -65,7 +68,7 @@ def _capture(row: dict, date: str) -> Iterator[bytes]:
     else:
         yield _record("revisit", main, date, http_type, http, Target_URI=url, Payload_Digest=digest, Profile=SAME_PAYLOAD, Refers_To_Target_URI=_address(row["refers_url"]))
         about.append(f"refersToCapture: {row['refers_to']}")
-    yield _record("metadata", new_id(), date, "application/warc-fields", "".join(f"{a}\r\n" for a in about).encode(), Concurrent_To=main, Target_URI=url)
+    yield _record("metadata", _new_id(), date, "application/warc-fields", "".join(f"{a}\r\n" for a in about).encode(), Concurrent_To=main, Target_URI=url)
 
 
 def write_archives(captures: DataFrame, folder: str, revisit_bytes: int = 0) -> DataFrame:

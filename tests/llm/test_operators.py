@@ -80,7 +80,10 @@ def test_token_files_round_trip(spark, docs, texts, empty, tmp_path_factory):
 def test_contamination_matches_every_window(spark, docs, texts, empty):
     items = [(1, texts[4]), (2, "a b"), (3, None), (4, " ".join((texts[65] or "").split()[5:30])), (5, "")]
     bench = spark.createDataFrame(items, "item_id long, text string")
-    words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+
+    def words(t):
+        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
+
     windows = {}
     for i, t in items:
         w = words(t)
@@ -191,7 +194,10 @@ def test_aliases_inherit_verdicts_and_allowing_wins(spark):
     pages = [(1, "http://bad.net/a"), (2, "http://x.org/a"), (3, "http://ok.org/fr/a"), (4, "http://y.org/b"), (5, None), (6, "nowhere"), (7, "http://Z.COM?q"), (8, "http://w.org/c")]
     rules = spark.createDataFrame([("net", "/", "block"), ("org", "/fr/", "allow")], "host string, path string, verdict string")
     links = spark.createDataFrame([(pages[0][1], pages[1][1]), (pages[7][1], pages[0][1]), (pages[2][1], pages[3][1])], "a string, b string")
-    judge = lambda links: {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_rules.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), rules, links).collect()}
+
+    def judge(links):
+        return {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_rules.judge_urls(spark.createDataFrame(pages, "page_id long, url string"), rules, links).collect()}
+
     got = judge(links)
     assert got[1] == ("bad.net", "/a", "net/", "block") and got[3][2:] == ("org/fr/", "allow")
     assert [got[i][3] for i in (2, 4, 5, 6, 7, 8)] == ["block", "allow", "allow", "allow", "allow", "block"]
