@@ -293,7 +293,7 @@ def _exact_links(texts: DataFrame, chosen: DataFrame, n: int, percent: int) -> D
     marked = texts.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(marked.value).astype(bool)
+        wanted = np.unpackbits(marked.value).view(bool)
         for batch in batches:
             for part in slices(batch.filter(pa.array(wanted[batch.column("doc_id").to_numpy() % MARKS]))):
                 keys, first, own = ngram_sets(part.column("text"), n)

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Text bytes handled at a time; one longer text is still handled whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 19
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
