@@ -472,49 +472,47 @@ CHILD_RECORDS_TYPE = T.ArrayType(
 )
 
 
-def child_records(text: str | None, name: str, fields: tuple[str, ...]) -> list | None:
+def child_records(text: str | None, name: str, fields: tuple[str, ...], anywhere: bool = False, cut: bool = False) -> list | None:
     """One record per child of the root with local name ``name``, in document order.
 
     A record holds, for each local name in ``fields``, the direct text and the
     attributes of the first child element with that name (absent when there is
-    none). A lighter walk than ``parse_tree`` when only these values are needed.
-    None for a bad document.
+    none), and its own attributes under ``.``. With ``anywhere``, elements of that
+    name count at any depth, inside each other too. None for a bad document; with
+    ``cut``, the records that end before the document breaks off.
     """
     if not text:
-        return None
+        return [] if cut else None
     parser = _new_parser()
+    if cut:
+        parser.StartDoctypeDeclHandler = None
     wanted = set(fields)
-    state = {"depth": 0, "record": None, "capture": None}
+    opened: list[tuple | None] = []  # for each open element, its record
+    captures: list[list[str] | None] = []  # and the text it collects
     records: list[tuple] = []
 
     def start(tag, attrs):
-        state["depth"] += 1
-        depth = state["depth"]
         local = tag.rpartition(":")[2]
-        if depth == 2:
-            if local == name:
-                state["record"] = ({}, {})
-                records.append((len(records) + 1, state["record"]))
-            else:
-                state["record"] = None
-        elif depth == 3 and state["record"] is not None and local in wanted and local not in state["record"][0]:
-            texts, found = state["record"]
-            texts[local] = []
-            found[local] = [(k, v) for k, v in attrs.items() if k != "xmlns" and not k.startswith("xmlns:")]
-            state["capture"] = local
+        parent = opened[-1] if opened else None
+        capture = record = None
+        if parent is not None and local in wanted and local not in parent[0]:
+            capture = parent[0][local] = []
+            parent[1][local] = _declared(attrs)
+        if local == name and (anywhere or len(opened) == 1):
+            record = ({}, {".": _declared(attrs)}, [])
+            records.append(record)
+        opened.append(record)
+        captures.append(capture)
 
     def end(_tag):
-        if state["depth"] == 3 and state["capture"] is not None:
-            texts = state["record"][0]
-            texts[state["capture"]] = "".join(texts[state["capture"]])
-            state["capture"] = None
-        elif state["depth"] == 2:
-            state["record"] = None
-        state["depth"] -= 1
+        captures.pop()
+        record = opened.pop()
+        if record is not None:
+            record[2].append(True)
 
     def chars(data):
-        if state["capture"] is not None and state["depth"] == 3:
-            state["record"][0][state["capture"]].append(data)
+        if captures and captures[-1] is not None:
+            captures[-1].append(data)
 
     parser.StartElementHandler = start
     parser.EndElementHandler = end
@@ -522,8 +520,12 @@ def child_records(text: str | None, name: str, fields: tuple[str, ...]) -> list
     try:
         parser.Parse(text, True)
     except (expat.ExpatError, _Doctype):
-        return None
-    return [(position, list(texts.items()), list(found.items())) for position, (texts, found) in records]
+        if not cut:
+            return None
+    complete = [(texts, attrs) for texts, attrs, ended in records if ended]
+    return [
+        (i + 1, [(k, "".join(v)) for k, v in texts.items()], list(attrs.items())) for i, (texts, attrs) in enumerate(complete)
+    ]
 
 
 RECORDS_AT_TYPE = T.StructType(
@@ -849,11 +851,11 @@ def xml_root_counts(text: Column) -> Column:
     return _root_counts_udf(text)
 
 
-def xml_child_records(text: Column, name: str, fields: list[str]) -> Column:
-    """array of (position, texts, attrs) for the root's children named ``name``; see
-    ``child_records``. NULL for bad documents."""
+def xml_child_records(text: Column, name: str, fields: list[str], anywhere: bool = False, cut: bool = False) -> Column:
+    """array of (position, texts, attrs) for the root's children named ``name``, or all elements
+    of that name; see ``child_records``. NULL for bad documents, unless ``cut``."""
     wanted = tuple(fields)
-    return _arrow(lambda t: child_records(t, name, wanted), CHILD_RECORDS_TYPE)(text)
+    return _arrow(lambda t: child_records(t, name, wanted, anywhere, cut), CHILD_RECORDS_TYPE)(text)
 
 
 def xml_records_at(text: Column, path: str, child: str, key_path: str | None = None) -> Column:

@@ -6,7 +6,7 @@ under the session's checkpoint root: a reloaded file replaces its earlier rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -14,22 +14,9 @@ from msgshred.functions import xml as X
 from msgshred.operators.screening import number, whole_number
 from msgshred.session import run_folder
 from msgshred.sinks import merges, store
-from msgshred.sources.files import read_documents, read_lines, read_row_tags
+from msgshred.sources.files import read_documents, read_lines
 from msgshred.sources.messages import spread
 
-# The Hit fields read by row tag, all as text; numbers are converted afterwards.
-HIT_ROW_SCHEMA = T.StructType(
-    [
-        T.StructField("_id", T.StringType()),
-        T.StructField("_entityId", T.StringType()),
-        T.StructField("ListId", T.StructType([T.StructField("_VALUE", T.StringType())])),
-        T.StructField("CheckName", T.StringType()),
-        T.StructField("Threshold", T.StringType()),
-        T.StructField("Score", T.StringType()),
-        T.StructField("State", T.StructType([T.StructField("_state", T.StringType())])),
-    ]
-)
-
 LOADED_HITS = T.StructType(
     [
         T.StructField("file_path", T.StringType()),
@@ -55,50 +42,41 @@ def xml_line_scan(spark: SparkSession, folder: str) -> DataFrame:
     return read_lines(spark, folder)
 
 
-def xml_rowtag_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """One typed row per complete ``Hit`` element in the files under ``folder``."""
-    rows = read_row_tags(
-        spark, folder, "Hit", HIT_ROW_SCHEMA, {"ignoreSurroundingSpaces": "false", "mode": "DROPMALFORMED"}
-    )
-    return rows.select(
-        "file_path",
-        whole_number(F.col("_id")).alias("hit_id"),
-        whole_number(F.col("_entityId")).alias("entity_id"),
-        # A present but empty ListId has a record without text: it reads as ''.
-        F.when(F.col("ListId").isNotNull(), F.coalesce(F.col("ListId._VALUE"), F.lit(""))).alias("list_id"),
-        F.col("CheckName").alias("check_name"),
-        number(F.col("Threshold")).alias("threshold"),
-        number(F.col("Score")).alias("score"),
-        F.col("State._state").alias("state"),
+def hit_fields(text: Column, cut: bool = False) -> Column:
+    """The fields of every ``Hit`` element at any depth, in document order; NULL for a text that
+    isn't well-formed, or with ``cut`` the Hits that are complete before it breaks off."""
+    hits = X.xml_child_records(text, "Hit", ["ListId", "CheckName", "Threshold", "Score", "State"], anywhere=True, cut=cut)
+
+    def attribute(hit: Column, element: str, name: str) -> Column:
+        return F.try_element_at(F.try_element_at(hit["attrs"], F.lit(element)), F.lit(name))
+
+    def content(hit: Column, element: str) -> Column:
+        return F.try_element_at(hit["texts"], F.lit(element))
+
+    return F.transform(
+        hits,
+        lambda h: F.struct(
+            h["position"].alias("position"),
+            whole_number(attribute(h, ".", "id")).alias("hit_id"),
+            whole_number(attribute(h, ".", "entityId")).alias("entity_id"),
+            content(h, "ListId").alias("list_id"),
+            content(h, "CheckName").alias("check_name"),
+            number(content(h, "Score")).alias("score"),
+            number(content(h, "Threshold")).alias("threshold"),
+            attribute(h, "State", "state").alias("state"),
+        ),
     )
 
 
-def hits_of_files(docs: DataFrame) -> DataFrame:
-    """One row per ``Hit`` element of each well-formed file, in document order."""
-    parsed = docs.select("file_path", X.xml_tree(F.col("text")).alias("_tree"))
-    tree = F.col("_tree")
-    all_hits = F.filter(tree["elements"], lambda e: e["name"] == F.lit("Hit"))
-
-    def attr(element, name):
-        return F.try_element_at(element["attrs"], F.lit(name))
-
-    def child_text(hit, name):
-        return X.element_text(X.first_child(tree, hit, name))
-
-    records = F.transform(
-        all_hits,
-        lambda h, i: F.struct(
-            (i + 1).cast("int").alias("position"),
-            whole_number(attr(h, "id")).alias("hit_id"),
-            whole_number(attr(h, "entityId")).alias("entity_id"),
-            child_text(h, "ListId").alias("list_id"),
-            child_text(h, "CheckName").alias("check_name"),
-            number(child_text(h, "Score")).alias("score"),
-            number(child_text(h, "Threshold")).alias("threshold"),
-            attr(X.first_child(tree, h, "State"), "state").alias("state"),
-        ),
-    )
-    return parsed.select("file_path", records.alias("_hits")).select("file_path", F.inline("_hits"))
+def xml_rowtag_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """One typed row per complete ``Hit`` element in the files under ``folder``.
+
+    Names are case-sensitive and texts stay as written. In a file that is cut
+    off, the Hits before the cut count.
+    """
+    files = read_documents(spark, folder).select("file_path", hit_fields(F.col("text"), cut=True).alias("_hits"))
+    rows = files.select("file_path", F.inline("_hits"))
+    return rows.select("file_path", "hit_id", "entity_id", "list_id", "check_name", "threshold", "score", "state")
 
 
 def load_export_hits(spark: SparkSession, folder: str, table: str, quarantine: str) -> DataFrame:
@@ -107,24 +85,21 @@ def load_export_hits(spark: SparkSession, folder: str, table: str, quarantine: s
     A file is loaded only when its whole text is well-formed XML. The table is
     versioned: the new version keeps the rows of files not in this load and
     replaces the rows of files that are, so loading a folder again adds no
-    copies. The folder is read twice (a validity pass that writes only file
-    paths and flags, then the Hit pass) rather than copied.
+    copies, nor does a file that is still broken enter the quarantine again.
+    Every file is read and parsed once, into a staged table of its Hits.
     """
     run = run_folder(spark, "export_hits_load_stage")
-    flags = read_documents(spark, folder).select("file_path", X.xml_well_formed(F.col("text")).alias("valid"))
-    flags.write.mode("overwrite").parquet(f"{run}/files")
-    files = spark.read.schema("file_path string, valid boolean").parquet(f"{run}/files")
+    staged = spread(read_documents(spark, folder)).select("file_path", hit_fields(F.col("text")).alias("hits"))
+    staged.write.parquet(f"{run}/files")
+    files = spark.read.schema(staged.schema).parquet(f"{run}/files")
+    known = store.read_store(spark, quarantine, "file_path string")
+    broken = files.where("hits is null").join(known, "file_path", "left_anti")
     store.publish(
-        files.where(~F.col("valid")).select("file_path", F.current_timestamp().alias("quarantined_at")),
-        quarantine,
-        "load",
-        run.rsplit("/", 1)[-1],
+        broken.select("file_path", F.current_timestamp().alias("quarantined_at")), quarantine, "load", run.rsplit("/", 1)[-1]
     )
-    # A file that isn't well-formed has no element records, so it yields no Hit rows.
-    loaded = hits_of_files(spread(read_documents(spark, folder)))
     previous = merges.read_current(spark, table, LOADED_HITS)
     kept = previous.join(files.select("file_path"), "file_path", "left_anti")
-    merges.commit(kept.unionByName(loaded), table)
+    merges.commit(kept.unionByName(files.select("file_path", F.inline("hits"))), table)
     return merges.read_current(spark, table, LOADED_HITS)
 
 

@@ -1,16 +1,14 @@
-"""XML files in a folder tree: whole documents, lines and row-tag records.
+"""XML files in a folder tree: whole documents and lines.
 
-All three read with Spark's file sources, recursively, and report each row's
-file by its path relative to the folder. A file is never split: a whole
-document is one row, its lines are numbered within the file, and the XML
-reader keeps a record within one file.
+Both read with Spark's text source, recursively, and report each row's file by
+its path relative to the folder. A file is never split: a whole document is one
+row, and its lines are numbered within the file.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from msgshred import storage
 
@@ -44,15 +42,6 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return exploded.select("file_path", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
 
 
-def read_row_tags(spark: SparkSession, folder: str, row_tag: str, schema: T.StructType, options: dict | None = None) -> DataFrame:
-    """Spark's XML reader: one row per ``row_tag`` element in any file under ``folder``, plus ``file_path``."""
-    reader = spark.read.option("rowTag", row_tag).option("recursiveFileLookup", "true").schema(schema)
-    for key, value in (options or {}).items():
-        reader = reader.option(key, value)
-    raw = reader.xml(folder)
-    return raw.select(_relative(spark, folder).alias("file_path"), *[F.col(f"`{c}`") for c in raw.columns])
-
-
 def _relative(spark: SparkSession, folder: str) -> Column:
     """Strip the folder's location from the scan's file URI, whatever slashes follow the scheme."""
     base = storage.qualified(spark, folder).rstrip("/")

@@ -56,6 +56,20 @@ def test_rowtag_scan_counts_complete_hits(spark, scratch):
     assert (r["entity_id"], r["list_id"], r["check_name"], r["threshold"], r["score"], r["state"]) == (1, "L10", "C & D", 0.8, None, "OPEN")
 
 
+def test_rowtag_scan_reads_names_and_texts_exactly(spark, scratch):
+    # Made up: names in other case, text around a comment, blank text, a Hit inside a Hit, a cut after it, odd file names.
+    text = (
+        '<x:HitExport xmlns:x="u"><Hit ID="9" id="1"><checkname>no</checkname><ListId>L<!--c-->M</ListId>'
+        '<Hit id="2"><ListId>  </ListId><CheckName><![CDATA[<a>]]></CheckName></Hit><CheckName>yes</CheckName></Hit><Hit id="3"><Li'
+    )
+    os.makedirs(os.path.join(scratch, "sub dir"))
+    with open(os.path.join(scratch, "sub dir", "b%20+c.xml"), "w", encoding="utf-8") as out:
+        out.write(text)
+    rows = FJ.xml_rowtag_scan(spark, scratch).orderBy("hit_id").collect()
+    assert [(r["hit_id"], r["list_id"], r["check_name"]) for r in rows] == [(1, "LM", "yes"), (2, "  ", "<a>")]
+    assert {r["file_path"] for r in rows} == {"sub dir/b%20+c.xml"}
+
+
 def test_export_load_quarantines_broken_files_and_replaces_on_reload(spark, scratch):
     folder = write_folder(os.path.join(scratch, "in"))
     table, quarantine = os.path.join(scratch, "hits"), os.path.join(scratch, "quarantine")
@@ -66,5 +80,5 @@ def test_export_load_quarantines_broken_files_and_replaces_on_reload(spark, scra
         ("a.xml", 1, 10), ("b.xml", 1, 20), ("b.xml", 2, 30), ("d.xml", 1, 70), ("d.xml", 2, 80)]
     loaded = {r["hit_id"]: (r["list_id"], r["check_name"]) for r in again if r["hit_id"] in (70, 80)}
     assert loaded == {70: ("", ""), 80: (None, None)}
-    broken = store.read_store(spark, quarantine, "file_path string").distinct().collect()
+    broken = store.read_store(spark, quarantine, "file_path string").collect()
     assert sorted(r[0] for r in broken) == ["exports/us/2026-03-03/c.xml", "exports/us/2026-03-03/empty.xml"]

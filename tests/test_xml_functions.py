@@ -148,7 +148,7 @@ def test_child_records_match_the_tree(body):
     elements = tree["elements"]
     expected = []
     for kid in [e for e in elements if e["parent"] == 0 and e["name"] == "a"]:
-        texts, attrs = {}, {}
+        texts, attrs = {}, {".": kid["attrs"]}
         for grand in [e for e in elements if e["parent"] == kid["pos"] and e["name"] in ("b", "Hit")]:
             if grand["name"] not in texts:
                 texts[grand["name"]] = "".join(grand["texts"])
