@@ -83,6 +83,11 @@ def cast_like(col: Column, dt: T.DataType) -> Column:
     return to_type(col, dt.simpleString())
 
 
+def without_comments(text: Column) -> Column:
+    """XML text without its comments, so that those inside an element don't split its value; CDATA stays."""
+    return F.regexp_replace(text, r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->", "$1")
+
+
 def parse_records(
     df: DataFrame,
     text: str,
@@ -102,7 +107,7 @@ def parse_records(
     """
     staged = df.select(
         *keys,
-        F.from_xml(F.col(text), as_text_schema(schema), XML_OPTIONS).alias("_raw"),
+        F.from_xml(without_comments(F.col(text)), as_text_schema(schema), XML_OPTIONS).alias("_raw"),
         X.xml_root_name(F.col(text)).alias("_root"),
     )
     ok = F.col("_root").isNotNull() if root is None else F.col("_root") == F.lit(root)

@@ -162,15 +162,17 @@ def infer_flatten(
     snapshot: str,
     flat_store: str,
     checkpoint: str,
+    max_files: int | None = 64,
 ) -> StreamingQuery:
     """Per micro-batch: infer a schema, parse, overwrite the JSON snapshot and flatten.
 
     Each batch may have its own schema. The snapshot (``snapshot_folder``) holds
     only the last non-empty batch (rows ``{"parsed": ...}``, NULL fields left out). The
     flattened table of each batch is stored in long form (batch, message keys,
-    column, value) so batches with different schemas share one table.
+    column, value) so batches with different schemas share one table. ``max_files``
+    bounds each micro-batch, the first one over a backlog too.
     """
-    stream = decoded(topic_stream(spark, folder, topic))
+    stream = decoded(topic_stream(spark, folder, topic, max_files))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         docs = spread(batch).where(X.xml_root_name(F.col("text")).isNotNull()).persist()
@@ -209,11 +211,12 @@ def snapshot_folder(snapshot: str) -> str:
 
 
 def json_snapshot(
-    spark: SparkSession, folder: str, topic: str | None, snapshot: str, checkpoint: str
+    spark: SparkSession, folder: str, topic: str | None, snapshot: str, checkpoint: str, max_files: int | None = 64
 ) -> StreamingQuery:
     """Replace the snapshot under ``snapshot`` with each non-empty micro-batch's parsed
-    records as JSON lines; an empty batch leaves the last snapshot in place."""
-    stream = decoded(topic_stream(spark, folder, topic))
+    records as JSON lines; an empty batch leaves the last snapshot in place.
+    ``max_files`` bounds each micro-batch."""
+    stream = decoded(topic_stream(spark, folder, topic, max_files))
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         docs = spread(batch).where(X.xml_root_name(F.col("text")).isNotNull()).persist()

@@ -56,3 +56,11 @@ def test_parse_rejects_trailing_text(spark):
     df = spark.createDataFrame(rows, "c string")
     got = [r["p"] for r in df.select(json_paths.parse_json_record(F.col("c"), json_paths.PAYMENT_METHOD_SCHEMA).alias("p")).collect()]
     assert got[0] is None and got[1]["PmtMethod"]["Mop"] == "A" and got[2] is None
+
+
+def test_odd_json_neither_fails_nor_vanishes():
+    assert json_paths.leaf_paths('{"a": ' + "7" * 5000 + "}") == ["$.a"]
+    assert json_paths.is_json("[" * 100_000 + "]" * 100_000) in (True, False)
+    for path in json_paths.leaf_paths('{"\\ud800": 1}'):
+        path.encode("utf-8")
+    assert json.loads(json_paths.quoted_numbers('{"a": 1.50, "b": "1e2", "c": [1e2]}')) == {"a": "1.50", "b": "1e2", "c": ["1e2"]}

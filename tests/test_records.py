@@ -34,6 +34,13 @@ def test_parse_keeps_text_and_nulls_only_bad_fields(spark):
     assert rows[2] is None and rows[3] is None and rows[4] is None
 
 
+def test_comments_do_not_split_a_value(spark):
+    text = "<Hit><CheckName>L<!-- <Score>2</Score> -->M</CheckName><Explanation><![CDATA[a<!--b-->c]]></Explanation></Hit>"
+    df = spark.createDataFrame([(0, text)], "i int, content string")
+    row = records.parse_records(df, "content", records.HIT_SCHEMA, ["i"], root="Hit").first()["parsed"]
+    assert (row["CheckName"], row["Explanation"], row["Score"]) == ("LM", "a<!--b-->c", None)
+
+
 def test_json_leaves_out_nulls_and_empty_objects(spark):
     df = parsed(spark).select("i", records.to_json_text(F.col("parsed"), records.HIT_SCHEMA).alias("json"))
     got = {r["i"]: r["json"] for r in df.collect()}

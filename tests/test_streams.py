@@ -3,10 +3,11 @@
 import collections
 import os
 
+import brute
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from msgshred.plans import batch
+from msgshred.plans import batch, jobs
 from msgshred.sinks import store
 from msgshred.sources.messages import ACK_LOG, QUEUE_ENVELOPE, TOPIC_ENVELOPE
 from msgshred.streaming import jobs as S
@@ -192,3 +193,48 @@ def test_durable_subscription_across_batches_with_copies(spark, sf001, scratch):
     )
     assert delivered.count() == expected.count() == delivered.select("messageId").distinct().count()
     assert len([n for n in os.listdir(args["output_store"]) if not n.startswith("_")]) == 3
+
+
+def test_shredding_streams_match_the_dom_over_two_files_and_a_restart(spark, sf001, scratch):
+    live, topic = os.path.join(scratch, "live"), "screening/eu/instant"
+    os.makedirs(live)
+    table = pq.read_table(os.path.join(sf001, "topic_messages.parquet"))
+    half = table.num_rows // 2
+    paths = ["ScreeningResult/Hit/ListId", "ScreeningResult/InputData/FilterRequest/FraudRequestSegment/UniqueId", "no/such"]
+    out, one, ck = (os.path.join(scratch, n) for n in ("out", "one", "ck"))
+    for name, part in (("topic_messages", table.slice(0, half)), ("topic_messages-0002", table.slice(half))):
+        pq.write_table(part, os.path.join(live, f"{name}.parquet"))
+        S.xml_shred(spark, live, topic, paths, out, ck)
+        S.single_xpath(spark, live, topic, paths[0], one, ck + "-one")
+    expected, single = collections.Counter(), collections.Counter()
+    for row in table.to_pylist():
+        if row["topic"] != topic:
+            continue
+        text = None if row["payload"] is None else row["payload"].decode("utf-8", "replace")
+        for path in paths:
+            texts = brute.texts_at(text, path)
+            expected[row["id"], path, str(texts)] += 1
+            single[row["id"], str(texts)] += path == paths[0]
+    assert sum(expected.values()) > 100 and any("[]" not in k[2] for k in expected)
+    assert collections.Counter((r["id"], r["path"], str(r["matches"])) for r in spark.read.parquet(out).collect()) == expected
+    assert collections.Counter((r["id"], str(r["matches"])) for r in spark.read.parquet(one).collect()) == +single
+
+
+def test_republished_messages_keep_their_payloads(spark, sf001):
+    source = batch.topics(spark, sf001).where("topic = 'screening/eu/instant'").select("payload")
+    sent = jobs.topic_stream_sink(spark, sf001, "screening/eu/instant", "archive/x")
+    assert sent.select("payload").exceptAll(source).count() == 0 and source.exceptAll(sent.select("payload")).count() == 0
+    assert [r[0] for r in sent.select("topic").distinct().collect()] == ["archive/x"]
+    assert sent.where("id not between 1 and 65535").count() == 0
+
+
+def test_a_subscriber_with_kept_state_gets_nothing_twice(spark, sf001, scratch):
+    state = os.path.join(scratch, "state")
+    assert jobs.durable_subscription_scan(spark, sf001, state=state).count() > 0
+    assert jobs.durable_subscription_scan(spark, sf001, state=state).count() == 0
+    assert jobs.durable_subscription_scan(spark, sf001).count() > 0
+
+
+def test_every_row_of_a_batch_is_printed(capsys):
+    S.print_rows(iter([(i, "x" * 30, None) for i in range(50)]), 20)
+    assert capsys.readouterr().out.splitlines() == [f"{i}|{'x' * 20}|NULL" for i in range(50)]
