@@ -49,7 +49,9 @@ RANKED = 2_000_000
 #: N-grams below this key are counted: the smallest three tenths of all keys.
 COUNTED_KEYS = np.uint64(3 * (1 << 64) // 10)
 #: N-grams that a task holds before it passes them on.
-HELD = 3_000_000
+HELD = 1_000_000
+#: Neighbouring n-grams of a tree whose later ones are counted together.
+STEP = 16
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -242,8 +244,10 @@ def tree_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     owner, which = owner[which >= 0], which[which >= 0]
     has = np.zeros((len(common), m), dtype=np.uint8)
     has[which, owner] = 1
-    after = np.zeros((len(common) + 1, m), dtype=np.int32)  # n-grams that a set has from a rank on
-    after[:-1] = np.cumsum(has[::-1], axis=0, dtype=np.int32)[::-1]
+    steps = np.arange(0, max(len(common), 1), STEP)
+    after = np.zeros((len(steps), m), dtype=np.int32)  # n-grams that a set has from a step of ranks on
+    if len(common):
+        np.cumsum(np.add.reduceat(has, steps, axis=0, dtype=np.int32)[::-1], axis=0, out=after[::-1])
     by = np.lexsort((which, owner))
     paths = np.split(which[by].astype(">u4"), np.cumsum(np.bincount(owner, minlength=m))[:-1])
     order = sorted(range(m), key=lambda i: paths[i].tobytes())
@@ -255,7 +259,7 @@ def tree_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     while todo:
         low, high, depth, others, overlap = todo.pop()
         if depth < length[low]:
-            rest = np.minimum(after[paths[low][depth], others], length[low:high].max() - depth)
+            rest = np.minimum(after[paths[low][depth] // STEP, others], length[low:high].max() - depth)
         else:
             rest = 0 if high == low + 1 else after[0, others]
         reach = similar(overlap + rest, sizes[order[low:high]].min(), sizes[others], percent)
@@ -283,7 +287,10 @@ def tree_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _exact_links(texts: DataFrame, chosen: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between similar sets; ``chosen`` has ``doc_id, set_key, component`` of a text for each set."""
+    """Links ``a, b`` between similar sets; ``chosen`` has ``doc_id, set_key, component`` of a text for each set.
+
+    The texts move to the tasks that join them and become sets there, as a text is smaller than its n-grams.
+    """
     buckets = bucket_count(texts.sparkSession)
     counted = chosen.groupBy("component").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
     chosen = chosen.join(counted, "component").withColumn("doc_id", F.coalesce("doc_id", F.lit(-1)))
@@ -292,18 +299,21 @@ def _exact_links(texts: DataFrame, chosen: DataFrame, n: int, percent: int) -> D
     marks[places.column("place").to_numpy()] = True
     marked = texts.sparkSession.sparkContext.broadcast(np.packbits(marks))
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        wanted = np.unpackbits(marked.value).view(bool)
+    def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, seen = np.unpackbits(marked.value).view(bool), set()
         for batch in batches:
-            for part in slices(batch.filter(pa.array(wanted[batch.column("doc_id").to_numpy() % MARKS]))):
-                keys, first, own = ngram_sets(part.column("text"), n)
-                grams = [keys[a:b].tobytes() for a, b in zip(first[:-1], first[1:], strict=True)]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(own), pa.array(grams, pa.binary())], names=["doc_id", "set_key", "grams"])
+            for part in slices(batch.filter(pa.array(places[batch.column("doc_id").to_numpy() % MARKS]))):
+                own = pa.array(ngram_sets(part.column("text"), n)[2])
+                new = []
+                for row in zip(part.column("doc_id").to_pylist(), own.to_pylist(), strict=True):
+                    new.append(row not in seen)
+                    seen.add(row)
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), own, part.column("text")], names=["doc_id", "set_key", "text"]).filter(pa.array(new, pa.bool_()))
 
     part = F.pmod("set_key", "parts").cast("int")
     turn = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
     dealt = (
-        texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1))).mapInArrow(sets, "doc_id long, set_key long, grams binary")
+        texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(-1))).mapInArrow(wanted, "doc_id long, set_key long, text string")
         .join(chosen, ["doc_id", "set_key"])
         .withColumn("own", part).withColumn("turn", turn)
         .withColumn("low", F.least("own", "turn")).withColumn("high", F.greatest("own", "turn"))
@@ -312,21 +322,25 @@ def _exact_links(texts: DataFrame, chosen: DataFrame, n: int, percent: int) -> D
 
     def join(rows: pa.Table) -> pa.Table:
         group = list(zip(*(rows.column(c).to_pylist() for c in ("component", "low", "high")), strict=True))
-        keys, packed = rows.column("set_key").to_pylist(), rows.column("grams")
+        keys, grams = rows.column("set_key").to_pylist(), []
+        for batch in rows.to_batches():
+            for part in slices(batch):
+                own, first, _ = ngram_sets(part.column("text"), n)
+                grams.extend(np.split(own, first[1:-1]))
         groups: dict[tuple, dict[int, int]] = {}
         for i, g in enumerate(group):
             groups.setdefault(g, {})[keys[i]] = i
         a, b = [], []
         for members in groups.values():
             own, at = list(members), list(members.values())
-            sets = [np.frombuffer(packed[i].as_buffer(), dtype="<u8") for i in at]
+            sets = [grams[i] for i in at]
             for near in link_groups(sets, percent):
                 for x, y in tree_links([sets[i] for i in near], percent):
                     a.append(own[near[x]])
                     b.append(own[near[y]])
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
-    columns = ["bundle", "component", "low", "high", "set_key", "grams"]
+    columns = ["bundle", "component", "low", "high", "set_key", "text"]
     return dealt.select(*columns).groupBy("bundle").applyInArrow(join, "a long, b long")
 
 
