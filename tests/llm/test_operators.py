@@ -167,6 +167,24 @@ def test_model_beats_word_counts_on_held_out_texts(spark, empty):
     assert pitman_yor.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_seating_has_as_many_tables_as_expected():
+    discount, opening = 0.5, 0.8
+    for customers in (2, 5):
+        ways = np.zeros((customers + 1, customers + 2))  # of seating i customers at t tables
+        ways[0, 0] = 1
+        for i in range(customers):
+            for t in range(i + 1):
+                ways[i + 1, t + 1] += ways[i, t]
+                ways[i + 1, t] += ways[i, t] * (i - discount * t)
+        t = np.arange(1, customers + 1)
+        chance = ways[customers, 1 : customers + 1] * opening**t
+        seating = pitman_yor.Seating(np.full(20_000, customers), discount, np.random.default_rng(1))
+        for _ in range(60):
+            seating.step(np.full(20_000, opening))
+        assert (np.bincount(seating.dish, weights=seating.size * seating.of_size) == customers).all()
+        assert abs(seating.tables.mean() - (chance * t).sum() / chance.sum()) < 0.03
+
+
 def test_quality_keeps_clean_texts_and_drops_failing_lines(spark, empty):
     clean = "\n".join(" ".join(f"{w}{i}" for w in "plain words that make up one whole line here".split()) + "." for i in range(8))
     rows = [(1, clean), (2, clean + "\nHome | News | About | Contact\nAll rights reserved."), (3, "spam spam " * 60), (4, "buy!! now!! " * 40), (5, None), (6, "")]
