@@ -277,3 +277,16 @@ def test_hit_states(spark, sf001, payloads):
     for r in batch.hit_states_by_day(spark, sf001).collect():
         got[r["state"]] += r["hits"]
     assert got == expected
+
+
+def test_payload_decode(spark, sf001, payloads):
+    got = collections.Counter((r["topic"], r["id"], r["payload"]) for r in batch.payload_decode(spark, sf001).collect())
+    assert got == collections.Counter(payloads)
+
+
+def test_message_envelope(spark, sf001, payloads):
+    rows = batch.message_envelope(spark, sf001).collect()
+    expected = collections.Counter((f"topic://{topic}", text) for topic, _, text in payloads)
+    assert collections.Counter((r["queue"], r["content"]) for r in rows) == expected
+    assert len({r["messageId"] for r in rows}) == len(rows)
+    assert all(r["correlationId"] is None and r["jmsType"] is None for r in rows)

@@ -238,3 +238,12 @@ def test_a_subscriber_with_kept_state_gets_nothing_twice(spark, sf001, scratch):
 def test_every_row_of_a_batch_is_printed(capsys):
     S.print_rows(iter([(i, "x" * 30, None) for i in range(50)]), 20)
     assert capsys.readouterr().out.splitlines() == [f"{i}|{'x' * 20}|NULL" for i in range(50)]
+
+
+def test_acknowledgements_reach_a_queue_as_texts(spark, sf001):
+    acks = pq.read_table(f"{sf001}/queue_acks.parquet").to_pylist()
+    shown = ["null" if v is None else v for r in acks for v in (r["client_id"], r["messageId"], r["queue"])]
+    expected = sorted(f"[{a},{b},{c}]" for a, b, c in zip(shown[::3], shown[1::3], shown[2::3], strict=True))
+    sent = jobs.queue_stream_sink(spark, sf001, "EXPORT.X").collect()
+    assert sorted(r["content"] for r in sent) == expected
+    assert {r["queue"] for r in sent} == {"queue://EXPORT.X"} and len({r["messageId"] for r in sent}) == len(sent)
