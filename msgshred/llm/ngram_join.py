@@ -188,11 +188,11 @@ def _candidate_links(texts: DataFrame, ranked: tuple[np.ndarray, np.ndarray], n:
         grams, sets = unpack(rows.column("grams"), "<u8"), unpack(rows.column("sets"), "<i8")
         if rows.column("bucket")[0].as_py() < 0:
             links = np.stack([grams.view(np.int64), sets], axis=1)
-        else:  # sets that share an n-gram, next to each other by size
+        else:  # sets that share an n-gram, next to each other by size; both may stand for others of their band
             sizes = unpack(rows.column("sizes"), "<u4")
             by = np.lexsort((sets, sizes, grams))
             grams, sets, sizes = grams[by], sets[by], sizes[by]
-            near = (grams[1:] == grams[:-1]) & (sizes[:-1] >= sizes[1:] * (BAND * percent / 100))
+            near = (grams[1:] == grams[:-1]) & (sizes[:-1] >= sizes[1:] * (BAND**2 * percent / 100))
             links = np.stack([sets[1:], sets[:-1]], axis=1)[near]
         links = np.unique(links, axis=0)
         return pa.table({"a": links[:, 0], "b": links[:, 1]})

@@ -124,6 +124,15 @@ def test_near_duplicates_are_the_components_of_all_links(docs, texts, n, percent
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), name[i]) for i, s in enumerate(sets)}
 
 
+def test_growing_texts_stay_one_class(spark):
+    rng = random.Random(11)
+    ladders = [[f"w{rng.getrandbits(40)}" for _ in range(92)] for _ in range(60)]
+    # texts of 68, 72, 84 and 89 shingles: each is at least 85 % like the next one only
+    rows = [(4 * i + j, " ".join(words[: size + 3])) for i, words in enumerate(ladders) for j, size in enumerate([68, 72, 84, 89])]
+    classes = ngram_join.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1), n=4, percent=85)
+    assert {r.doc_id: r.component_id for r in classes.collect()} == {i: i // 4 * 4 for i, _ in rows}
+
+
 def test_tree_links_connect_exactly_the_similar_sets():
     rng = np.random.default_rng(1)
     for _ in range(60):
