@@ -176,6 +176,16 @@ def test_model_beats_word_counts_on_held_out_texts(spark, empty):
     assert pitman_yor.score_texts(empty, F.lit(False)).count() == 0
 
 
+def test_model_tells_previous_words_with_one_ending_apart(spark):
+    rng = random.Random(3)
+    firsts = [f"w{i}ing" for i in range(40)]
+    rows = [(i, " ".join(f"{w} after{w}" for w in rng.choices(firsts, k=30))) for i in range(200)]
+    rows += [(1000, " ".join(f"{w} after{w}" for w in firsts)), (1001, " ".join(f"{w} after{v}" for w, v in zip(firsts, firsts[1:] + firsts[:1], strict=True)))]
+    scored = pitman_yor.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") >= 1000).where("held_out")
+    score = {r.doc_id: r.score for r in scored.collect()}
+    assert score[1000] > score[1001] + 40  # over one digit for each of 40 pairs
+
+
 def test_seating_has_as_many_tables_as_expected():
     discount, opening = 0.5, 0.8
     for customers in (2, 5):
