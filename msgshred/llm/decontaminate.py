@@ -201,6 +201,7 @@ def contamination_report(docs: DataFrame, items: DataFrame, size: int = 10, slop
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = 10) -> DataFrame:
-    """The documents that share no phrase with the benchmark; rows that share an id, null included, stay or go together."""
-    found = contamination_report(docs, items, size).where("n_hit > 0").select(F.col("doc_id").alias("_hit_id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["_hit_id"]), "left_anti")
+    """The documents that share no phrase with the benchmark; each text is judged by itself, whatever its id."""
+    key = F.xxhash64(F.col("text").cast("string"))
+    found = contamination_report(docs.withColumn("doc_id", key), items, size).where("n_hit > 0").select(F.col("doc_id").alias("_hit_key")).distinct()
+    return docs.withColumn("_text_key", key).join(found, F.col("_text_key") == F.col("_hit_key"), "left_anti").drop("_text_key")

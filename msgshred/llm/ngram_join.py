@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgshred.llm.components import connected_components
@@ -78,15 +78,15 @@ def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndar
 
 
 def _describe(texts: DataFrame, n: int) -> DataFrame:
-    """A row per text with its set's size and key."""
+    """A row per text with its set's size and key, and the ``text_key`` that came with it."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
                 _, first, sets = ngram_sets(part.column("text"), n)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(np.diff(first)), pa.array(sets)], names=["doc_id", "size", "set_key"])
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("text_key"), pa.array(np.diff(first)), pa.array(sets)], names=["doc_id", "text_key", "size", "set_key"])
 
-    return stored(texts.mapInArrow(describe, "doc_id long, size long, set_key long"), "ngram-sets")
+    return stored(texts.mapInArrow(describe, "doc_id long, text_key long, size long, set_key long"), "ngram-sets")
 
 
 def _shared_ngrams(texts: DataFrame, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -344,15 +344,24 @@ def _exact_links(texts: DataFrame, chosen: DataFrame, n: int, percent: int) -> D
     return dealt.select(*columns).groupBy("bundle").applyInArrow(join, "a long, b long")
 
 
-def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` for every text: its class at ``percent`` similarity of word ``n``-grams."""
+def _text_key() -> Column:
+    return F.xxhash64(F.col("text").cast("string"))
+
+
+def _classed(docs: DataFrame, n: int, percent: int) -> DataFrame:
+    """``doc_id, text_key, size, class`` for every text."""
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    rows = _describe(texts, n)
+    rows = _describe(texts.withColumn("text_key", _text_key()), n)
     candidates = connected_components(_candidate_links(texts, _shared_ngrams(texts, n), n, percent))
     one_each = rows.where("size > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
     chosen = stored(one_each.join(candidates.withColumnRenamed("node", "set_key"), "set_key"), "candidate-sets")
     linked = connected_components(_exact_links(texts, chosen, n, percent)).withColumnRenamed("node", "set_key")
-    classed = rows.join(linked, "set_key", "left").withColumn("class", F.coalesce("component", "set_key"))
+    return rows.join(linked, "set_key", "left").withColumn("class", F.coalesce("component", "set_key")).select("doc_id", "text_key", "size", "class")
+
+
+def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` for every text: its class at ``percent`` similarity of word ``n``-grams."""
+    classed = _classed(docs, n, percent)
     names = classed.where("size > 0").groupBy("class").agg(F.min("doc_id").alias("least"))
     return classed.join(names, "class", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.when(F.col("size") > 0, F.col("least")).otherwise(F.col("doc_id")).alias("component_id")
@@ -360,7 +369,17 @@ def near_duplicate_classes(docs: DataFrame, n: int = 5, percent: int = 80) -> Da
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each class: that with the smallest id; rows that share that id all stay."""
-    classes = near_duplicate_classes(docs, n, percent)
-    gone = classes.where("doc_id != component_id").select(F.col("doc_id").alias("_gone_id")).distinct()
-    return docs.join(gone, docs["doc_id"] == gone["_gone_id"], "left_anti")
+    """``docs`` with one document of each class: that with the smallest id, null last; texts without words all stay."""
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    copies = _classed(docs, n, percent).where("size > 0").groupBy("class", "doc_id", "text_key").agg(F.count("*").alias("copies"))
+    judged = copies.join(copies.groupBy("class").agg(F.min(place).alias("kept")), "class").withColumn("stays", place.eqNullSafe(F.col("kept")))
+    # ids may be null or shared, so a text is found again by its id and its own key
+    listed = stored(judged.where("not stays or copies > 1").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "stays"), "repeated-texts")
+    keyed = docs.withColumn("_text_key", _text_key())
+
+    def found(rows: DataFrame) -> Column:
+        return keyed["doc_id"].eqNullSafe(rows["_id"]) & (keyed["_text_key"] == rows["_key"])
+
+    repeated = listed.where("stays")
+    once = keyed.join(repeated, found(repeated), "left_semi").dropDuplicates(["doc_id", "_text_key"])
+    return keyed.join(listed, found(listed), "left_anti").unionByName(once).drop("_text_key")

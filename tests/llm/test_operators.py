@@ -133,6 +133,16 @@ def test_growing_texts_stay_one_class(spark):
     assert {r.doc_id: r.component_id for r in classes.collect()} == {i: i // 4 * 4 for i, _ in rows}
 
 
+def test_texts_are_dropped_by_themselves_when_ids_are_null_or_shared(spark):
+    one, two, three, four = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
+    schema = "doc_id long, text string"
+    docs = spark.createDataFrame([(None, one), (None, one), (None, two), (7, three), (7, four), (3, four), (None, None)], schema)
+    left = ngram_join.drop_near_duplicates(docs)
+    assert sorted(map(str, left.collect())) == sorted(map(str, spark.createDataFrame([(None, one), (None, two), (7, three), (3, four), (None, None)], schema).collect()))
+    benchmark = spark.createDataFrame([(1, one)], "item_id long, text string")
+    assert {r.text for r in decontaminate.drop_contaminated(docs, benchmark).collect()} == {two, three, four, None}
+
+
 def test_tree_links_connect_exactly_the_similar_sets():
     rng = np.random.default_rng(1)
     for _ in range(60):
