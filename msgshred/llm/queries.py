@@ -11,7 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from msgshred.llm import decontaminate, mixing, ngram_join, pitman_yor, quality, suffix_dedup, token_files, url_rules, warc
+from msgshred.llm import (
+    collocations, decontaminate, mixing, ngram_join, packing, pitman_yor, quality, suffix_dedup, token_files, url_rules, warc,
+)
 from msgshred.llm.tables import read_table
 from msgshred.session import run_folder
 
@@ -87,3 +89,14 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's log probability under a model of six sevenths of all documents."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return pitman_yor.score_texts(read_table(spark, folder, "documents"), held_out)
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two to four words that stand out most in each language."""
+    return collocations.find_collocations(read_table(spark, folder, "documents"))
+
+
+def packed_windows(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in windows of 4096 tokens, with its checksum."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.piece_checksums(packing.pack_documents(read_table(spark, folder, "documents"), tokenizer, end_id=2))
