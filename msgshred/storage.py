@@ -69,3 +69,9 @@ def rename(spark: SparkSession, source: str, target: str) -> bool:
     _, dst = _fs_and_path(spark, target)
     fs.mkdirs(dst.getParent())
     return bool(fs.rename(src, dst))
+
+
+def remove(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself; nothing happens when it is missing."""
+    fs, jpath = _fs_and_path(spark, path)
+    fs.delete(jpath, True)
