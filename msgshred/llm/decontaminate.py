@@ -204,4 +204,5 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, size: int = 10) -> Data
     """The documents that share no phrase with the benchmark; each text is judged by itself, whatever its id."""
     key = F.xxhash64(F.col("text").cast("string"))
     found = contamination_report(docs.withColumn("doc_id", key), items, size).where("n_hit > 0").select(F.col("doc_id").alias("_hit_key")).distinct()
+    found = stored(found, "contaminated-texts")  # Spark then knows its size, and shuffles the texts only if it is large
     return docs.withColumn("_text_key", key).join(found, F.col("_text_key") == F.col("_hit_key"), "left_anti").drop("_text_key")

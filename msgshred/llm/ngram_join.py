@@ -12,8 +12,8 @@ class is a connected component of the links, found without listing its pairs.
    stored in a prefix tree; walking down, all other sets' overlaps with the path
    so far are kept as one vector that the branches share, and a subtree is left
    as soon as the remaining lengths can't lift any overlap to the threshold.
-4. Groups of more than ``GROUP`` sets are dealt out in parts, and each pair of
-   parts is joined by a task of its own.
+4. Groups with more than ``GROUP_NGRAMS`` n-grams are dealt out in parts, and each
+   pair of parts is joined by a task of its own.
 
 The order is only a matter of speed: it is drawn from a bounded list of the most
 shared n-grams, and any order gives the same links.
@@ -38,8 +38,8 @@ from msgshred.llm.packed import bucket_count, pack, unpack
 from msgshred.llm.tables import stored
 from msgshred.llm.words import SPACED, find_words, mix, slices, window_keys
 
-#: Sets that one task joins at once.
-GROUP = 4000
+#: N-grams of a group that one task joins at once.
+GROUP_NGRAMS = 3_000_000
 #: Bits that mark the texts to fetch again, by id; texts marked by chance are dropped by the join that follows.
 MARKS = 1 << 24
 #: Sizes that differ by less than this factor are in one band.
@@ -50,8 +50,6 @@ RANKED = 2_000_000
 COUNTED_KEYS = np.uint64(3 * (1 << 64) // 10)
 #: N-grams that a task holds before it passes them on.
 HELD = 1_000_000
-#: Neighbouring n-grams of a tree whose later ones are counted together.
-STEP = 16
 
 
 def ngram_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -242,16 +240,24 @@ def tree_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     rank[common[np.argsort(-times[common], kind="stable")]] = np.arange(len(common))
     owner, which = np.repeat(np.arange(m), sizes), rank[which]
     owner, which = owner[which >= 0], which[which >= 0]
-    has = np.zeros((len(common), m), dtype=np.uint8)
-    has[which, owner] = 1
-    steps = np.arange(0, max(len(common), 1), STEP)
-    after = np.zeros((len(steps), m), dtype=np.int32)  # n-grams that a set has from a step of ranks on
-    if len(common):
-        np.cumsum(np.add.reduceat(has, steps, axis=0, dtype=np.int32)[::-1], axis=0, out=after[::-1])
     by = np.lexsort((which, owner))
-    paths = np.split(which[by].astype(">u4"), np.cumsum(np.bincount(owner, minlength=m))[:-1])
+    places = owner[by] * (len(common) + 1) + which[by]  # ascending, so a search counts the n-grams that a set has from a rank on
+    ends = np.cumsum(np.bincount(owner, minlength=m))
+    paths = np.split(which[by].astype(">u4"), ends[:-1])
+    having = owner[np.argsort(which, kind="stable")]  # for each n-gram the sets that have it
+    first = np.concatenate([[0], np.cumsum(np.bincount(which, minlength=len(common)))])
+
+    def rest_from(gram: int, others: np.ndarray) -> np.ndarray:
+        return ends[others] - np.searchsorted(places, others * (len(common) + 1) + gram)
+
+    def overlap_with(grams: np.ndarray, others: np.ndarray) -> np.ndarray:
+        count = np.zeros(m, dtype=np.int64)
+        for gram in grams.tolist():
+            count[having[first[gram] : first[gram + 1]]] += 1
+        return count[others]
+
     order = sorted(range(m), key=lambda i: paths[i].tobytes())
-    paths, length = [paths[i].astype(np.int64) for i in order], None
+    paths = [paths[i].astype(np.int64) for i in order]
     length = np.fromiter(map(len, paths), dtype=np.int64, count=m)
     order = np.asarray(order)
     label, links = np.arange(m), []
@@ -259,9 +265,9 @@ def tree_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     while todo:
         low, high, depth, others, overlap = todo.pop()
         if depth < length[low]:
-            rest = np.minimum(after[paths[low][depth] // STEP, others], length[low:high].max() - depth)
+            rest = np.minimum(rest_from(paths[low][depth], others), length[low:high].max() - depth)
         else:
-            rest = 0 if high == low + 1 else after[0, others]
+            rest = 0 if high == low + 1 else rest_from(0, others)
         reach = similar(overlap + rest, sizes[order[low:high]].min(), sizes[others], percent)
         others, overlap = others[reach], overlap[reach]
         if not len(others) or (label[others] == label[order[low]]).all() and (label[order[low:high]] == label[order[low]]).all():
@@ -271,7 +277,7 @@ def tree_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
         differs = np.flatnonzero(a[depth:least] != b[depth:least])
         to = depth + int(differs[0]) if len(differs) else least
         if to > depth:
-            overlap = overlap + has[np.ix_(a[depth:to], others)].sum(axis=0, dtype=np.int64)
+            overlap = overlap + overlap_with(a[depth:to], others)
         while low < high and length[low] == to:  # sets whose path ends here
             own = order[low]
             near = np.unique(label[others[similar(overlap, sizes[own], sizes[others], percent)]])
@@ -287,12 +293,15 @@ def tree_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
 
 
 def _exact_links(texts: DataFrame, chosen: DataFrame, n: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between similar sets; ``chosen`` has ``doc_id, set_key, component`` of a text for each set.
+    """Links ``a, b`` between similar sets; ``chosen`` has ``doc_id, set_key, size, component`` of a text for each set.
 
     The texts move to the tasks that join them and become sets there, as a text is smaller than its n-grams.
     """
     buckets = bucket_count(texts.sparkSession)
-    counted = chosen.groupBy("component").agg(F.ceil(F.count("*") / GROUP).cast("int").alias("parts"))
+    # any two of three or more parts are less than the whole
+    counted = chosen.groupBy("component").agg(F.sum("size").alias("ngrams")).select(
+        "component", F.when(F.col("ngrams") <= GROUP_NGRAMS, 1).otherwise(F.greatest(F.lit(3), F.ceil(2 * F.col("ngrams") / GROUP_NGRAMS))).cast("int").alias("parts")
+    )
     chosen = chosen.join(counted, "component").withColumn("doc_id", F.coalesce("doc_id", F.lit(-1)))
     places = chosen.select(F.pmod("doc_id", F.lit(MARKS)).cast("int").alias("place")).distinct().toArrow()
     marks = np.zeros(MARKS, dtype=bool)
@@ -353,7 +362,7 @@ def _classed(docs: DataFrame, n: int, percent: int) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     rows = _describe(texts.withColumn("text_key", _text_key()), n)
     candidates = connected_components(_candidate_links(texts, _shared_ngrams(texts, n), n, percent))
-    one_each = rows.where("size > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"))
+    one_each = rows.where("size > 0").groupBy("set_key").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"))
     chosen = stored(one_each.join(candidates.withColumnRenamed("node", "set_key"), "set_key"), "candidate-sets")
     linked = connected_components(_exact_links(texts, chosen, n, percent)).withColumnRenamed("node", "set_key")
     return rows.join(linked, "set_key", "left").withColumn("class", F.coalesce("component", "set_key")).select("doc_id", "text_key", "size", "class")

@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import shutil
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from msgshred import storage
 from msgshred.session import run_folder
 
 
 _shipped: set[str] = set()
+_records: list[list[str]] = []
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -34,5 +38,23 @@ def stored(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     executor costs one task and not the whole lineage.
     """
     folder = f"{run_folder(df.sparkSession, name)}/table"
+    for record in _records:
+        record.append(folder)
     df.write.option("compression", compression).parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def recorded(folders: list[str]) -> Iterator[None]:
+    """Add to ``folders`` every table that ``stored`` writes meanwhile."""
+    _records.append(folders)
+    try:
+        yield
+    finally:
+        _records[:] = [r for r in _records if r is not folders]
+
+
+def remove_stored(spark: SparkSession, folders: list[str]) -> None:
+    """Delete recorded tables, once everything that reads them has been written."""
+    while folders:
+        storage.remove(spark, folders.pop())
