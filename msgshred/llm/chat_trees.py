@@ -37,6 +37,23 @@ def restored(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
+def turns_as_trees(turns: DataFrame) -> DataFrame:
+    """Conversations (``conv_id, turn, role, text``) as reply trees in which each turn answers the one before it.
+
+    Turns that tie are ordered by role and text; null ones come first.
+    """
+    order = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    placed = turns.withColumn("place", F.row_number().over(order))
+
+    def name(place: Column) -> Column:
+        return F.concat_ws(":", F.coalesce(F.col("conv_id").cast("string"), F.lit("null")), place)
+
+    return placed.select(
+        F.col("conv_id").alias("tree_id"), name(F.col("place")).alias("message_id"),
+        F.when(F.col("place") > 1, name(F.col("place") - 1)).alias("parent_id"), "role", "text", F.lit(1.0).alias("score"),
+    )
+
+
 def leaf_paths(messages: DataFrame) -> DataFrame:
     """``leaf, message_id, above``: every message on the path from each leaf to its root, and how far above the leaf it is."""
     parents = messages.select(F.col("message_id").alias("node"), F.col("parent_id").alias("up"))
@@ -86,10 +103,13 @@ def format_branches(messages: DataFrame, branches: int = 1) -> DataFrame:
 def read_turns(text: Column) -> Column:
     """The turns of a formatted conversation, in order, as structs of ``role`` and ``text``."""
     parts = F.filter(F.split(text, r"\Q" + END + r"\E"), lambda p: p != "")
-    first_line = r"(?s)^\Q" + START + r"\E((?:[^\\\n]|\\.)*)\n(.*)$"
-    return F.transform(parts, lambda p: F.struct(
-        restored(F.regexp_extract(p, first_line, 1)).alias("role"), restored(F.regexp_extract(p, first_line, 2)).alias("text"),
-    ))
+
+    def turn(part: Column) -> Column:
+        head = F.instr(F.regexp_replace(part, r"(?s)\\.", "--"), "\n")  # the first line feed that isn't escaped
+        role = F.substring(part, F.lit(len(START) + 1), head - len(START) - 1)
+        return F.struct(restored(role).alias("role"), restored(F.substring(part, head + 1, F.length(part))).alias("text"))
+
+    return F.transform(parts, turn)
 
 
 def read_loss(text: Column, loss: Column) -> Column:

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from msgshred.llm.token_files import Encoder
-from msgshred.llm.words import slices
+from msgshred.llm.words import slices, text_buffer
 
 #: Partly filled windows that a task keeps open.
 OPEN_WINDOWS = 2048
@@ -45,17 +45,56 @@ WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
 
 def words_apart(tokenizer: dict) -> bool:
-    """Whether a tokenizer drops white space and encodes what stands between it piece by piece."""
+    """Whether a tokenizer ignores white space and case, and encodes words one by one."""
     steps = (tokenizer.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
-    return steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed" and steps[0].get("pattern", {}).get("Regex") == WORD_PATTERN
+    lower = {"type": "Lowercase"} in (tokenizer.get("normalizer") or {}).get("normalizers", [])
+    return lower and steps[0].get("type") == "Split" and steps[0].get("behavior") == "Removed" and steps[0].get("pattern", {}).get("Regex") == WORD_PATTERN
+
+
+def _kinds() -> np.ndarray:
+    """1 for ASCII letters, 2 for digits, 3 for other visible characters but the apostrophe, 0 for all else."""
+    kinds = np.zeros(256, dtype=np.uint8)
+    kinds[0x21:0x7F] = 3
+    kinds[[*range(0x41, 0x5B), *range(0x61, 0x7B)]] = 1
+    kinds[0x30:0x3A] = 2
+    kinds[ord("'")] = 0
+    return kinds
+
+
+_KINDS, _LOWER = _kinds(), np.arange(256, dtype=np.uint8)
+_LOWER[0x41:0x5B] += 0x20
+_LOWER[[0x09, 0x0A, 0x0D]] = 0x20
+
+
+def spelled_out(texts: pa.Array) -> pa.Array:
+    """Texts as a word-level tokenizer sees them: in lower case (A-Z), with a space wherever it parts letters, digits and marks.
+
+    Its ids stay the same, but more words look alike, and an encoder remembers those.
+    """
+    data, bounds = text_buffer(texts)
+    kind = _KINDS[data]
+    parted = np.flatnonzero((kind[1:] != kind[:-1]) & (kind[1:] > 0) & (kind[:-1] > 0)) + 1
+    parted = np.setdiff1d(parted, bounds, assume_unique=False)
+    data = np.insert(_LOWER[data], parted, 0x20)
+    bounds = bounds + np.searchsorted(parted, bounds)
+    return pa.Array.from_buffers(pa.large_string(), len(texts), [None, pa.py_buffer(bounds.astype(np.int64)), pa.py_buffer(data)])
+
+
+class WordEncoder(Encoder):
+    """Encodes texts with a word-level tokenizer, each distinct word once."""
+
+    def __init__(self, tokenizer: str, end_id: int):
+        super().__init__(tokenizer, end_id)
+        self.by_piece = True
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        return super().__call__(spelled_out(texts))
 
 
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str, end_id: int) -> Encoder:
     """One encoder per worker process, kept with what it remembers."""
-    encoder = Encoder(tokenizer, end_id)
-    encoder.by_piece |= words_apart(json.loads(tokenizer))
-    return encoder
+    return (WordEncoder if words_apart(json.loads(tokenizer)) else Encoder)(tokenizer, end_id)
 
 
 class Windows:

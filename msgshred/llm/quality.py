@@ -109,16 +109,15 @@ def judge(texts: pa.Array, rules: LineRules) -> tuple[dict[str, np.ndarray], np.
     runs, at = window_keys(words, 3)
     runs = mix(runs + words.text_of()[at].astype(np.uint64))
     _, which, times = np.unique(runs, return_inverse=True, return_counts=True)
-    repeated = np.zeros(len(words.key) + 2, dtype=bool)
-    repeated[at[times[which] > 1]] = True
-    repeated[2:] |= repeated[1:-1] | repeated[:-2]  # a run covers its first word and the two after it
+    repeated = np.zeros(len(words.key), dtype=bool)
+    repeated[at[times[which] > 1][:, None] + np.arange(3)] = True
     letters = _counted(SPACED[data] & ((data & 0xC0) != 0x80))
     measures = {
         "n_words": total,
         "word_chars": letters[bounds[1:]] - letters[bounds[:-1]],
         "n_symbols": symbols[bounds[1:]] - symbols[bounds[:-1]],
         "n_dup_lines": np.bincount(in_text[again], minlength=n),
-        "n_repeat_words": np.diff(_counted(repeated[: len(words.key)])[words.first]),
+        "n_repeat_words": np.diff(_counted(repeated)[words.first]),
     }
     lost = np.bincount(in_text, weights=n_words * fails, minlength=n)
     failed = (total < rules.min_words) | (measures["n_repeat_words"] > rules.repeated_runs * total)

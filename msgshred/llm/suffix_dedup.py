@@ -1,4 +1,4 @@
-"""Exact removal of long repeated strings, with a logarithmic family of suffix arrays.
+"""Exact removal of long repeated strings, with a logarithmic family of sorted arrays of sampled suffixes.
 
 Every byte that lies in a string of ``length`` bytes which also starts earlier,
 in a document with a smaller id or earlier in the same one, is removed.
@@ -6,13 +6,13 @@ in a document with a smaller id or earlier in the same one, is removed.
 A full suffix array holds every position. Here each string of ``length`` bytes
 names one position inside it, the place of its smallest ``SEED``-byte hash, so
 equal strings name equal places, and only the suffixes at those places, about one
-in 35, are kept. The strings that name one place are consecutive and form a run.
+in 35, are kept, in the order of a hash of their first bytes. The strings that name
+one place are consecutive and form a run.
 
-1. Each task sorts its documents' suffixes and deals them out by their first
-   bytes. Where the arrays of many tasks meet, each is scanned against the
-   levels that are there already and becomes a level itself; levels of like size
-   are merged, so n arrays leave about log(n) levels. A run that occurred earlier
-   in full is removed.
+1. Each task deals its documents' suffixes out by their first bytes. Where the
+   arrays of many tasks meet, each becomes a sorted level, and levels of like size
+   are merged, so n arrays leave about log(n) levels. All runs are then looked up
+   in them at once; a run that occurred earlier in full is removed.
 2. Suffixes that begin alike but belong to different runs are the edges of
    matches. Their text is fetched, and the same levels decide string by string.
 3. The removed runs of a document are united and cut out of its text.
@@ -206,6 +206,8 @@ def _identified(docs: DataFrame) -> DataFrame:
 
 def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """``doc, own`` (id and text hash) and the ``spans`` to remove, for each document that has any; spans may overlap."""
+    if not SEED < length < SEED + 256:
+        raise ValueError(f"strings must have {SEED + 1} to {SEED + 255} bytes")
     texts = _identified(docs).select("doc", "own", "text")
     matches = _matches(texts, length)
     whole = matches.where("removed").select("doc", "own", "start", (F.col("start") + F.col("count") + length - 1).alias("stop"))

@@ -42,12 +42,25 @@ def canonical_form(url: Column) -> Column:
     return F.regexp_replace(F.regexp_replace(plain, r"[?&]+$", ""), r"(?<=[^:/])/$", "")
 
 
+def absolute(target: Column, url: Column) -> Column:
+    """A link's target as a whole URL; ``url`` is that of the page that has the link."""
+    scheme, site = F.regexp_extract(url, "^([^:/?#]*:)//", 1), F.regexp_extract(url, "^([^:/?#]*://[^/?#]*)", 1)
+    folder = F.regexp_extract(url, "^[^:/?#]*://[^/?#]*((?:/[^/?#]*(?=/))*)", 1)
+    return (
+        F.when((target == "") | target.rlike("^[A-Za-z][A-Za-z0-9+.-]*:"), target)
+        .when(target.startswith("//"), F.concat(scheme, target))
+        .when(target.startswith("/"), F.concat(site, target))
+        .otherwise(F.concat(site, folder, F.lit("/"), target))
+    )
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """Links ``a, b`` between URLs of one page: its canonical form, canonical link tag and redirect tag."""
     tag = r"(?is)<link\b(?=[^>]*\brel\s*=\s*[\"']?canonical\b)[^>]*\bhref\s*=\s*[\"']?([^\"'\s>]+)"
     refresh = r"(?is)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b)[^>]*\burl\s*=\s*[\"']?([^\"'\s>]+)"
     html = F.coalesce("html", F.lit(""))
-    others = F.array(canonical_form(F.col("url")), F.regexp_extract(html, tag, 1), F.regexp_extract(html, refresh, 1))
+    tagged = [absolute(F.regexp_extract(html, pattern, 1), F.col("url")) for pattern in (tag, refresh)]
+    others = F.array(canonical_form(F.col("url")), *tagged)
     links = pages.select(F.col("url").alias("a"), F.explode(others).alias("b"))
     return links.where(F.col("a").contains("://") & F.col("b").contains("://") & (F.col("a") != F.col("b")))
 

@@ -131,7 +131,7 @@ def _records(stream: io.BufferedIOBase, keep_payload: bool) -> Iterator[dict]:
         kind = head["warc-type"]
         if kind in ("response", "revisit"):
             http, _, payload = block.partition(b"\r\n\r\n")
-            sent = dict(x.lower().split(b": ", 1) for x in http.split(b"\r\n")[1:])
+            sent = {name.strip().lower(): value.strip() for name, _, value in (x.partition(b":") for x in http.split(b"\r\n")[1:])}
             if kind == "response":
                 size, digest = len(payload), base32_digest(hashlib.sha1(payload).digest())
             else:  # the full payload is the one that was seen before
