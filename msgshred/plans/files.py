@@ -1,6 +1,6 @@
 """Jobs over folders of XML export files (root ``HitExport``, one ``Hit`` per line).
 
-Each takes the session and the folder to read. Loading keeps a versioned table
+Each takes the session and the folder to read. Loading keeps a table
 under the session's checkpoint root: a reloaded file replaces its earlier rows.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from msgshred.functions import xml as X
 from msgshred.operators.screening import number, whole_number
 from msgshred.session import run_folder
-from msgshred.sinks import merges, store
+from msgshred.sinks import merges, parts, store
 from msgshred.sources.files import read_documents, read_lines
 from msgshred.sources.messages import spread
 
@@ -82,10 +82,10 @@ def xml_rowtag_scan(spark: SparkSession, folder: str) -> DataFrame:
 def load_export_hits(spark: SparkSession, folder: str, table: str, quarantine: str) -> DataFrame:
     """Load the Hits of every file under ``folder`` into ``table``; broken files go to ``quarantine``.
 
-    A file is loaded only when its whole text is well-formed XML. The table is
-    versioned: the new version keeps the rows of files not in this load and
-    replaces the rows of files that are, so loading a folder again adds no
-    copies, nor does a file that is still broken enter the quarantine again.
+    A file is loaded only when its whole text is well-formed XML. Its rows replace
+    those of an earlier load, so loading a folder again adds no copies, nor does a
+    file that is still broken enter the quarantine again. Only the parts of the table
+    that hold files of this load are rewritten.
     Every file is read and parsed once, into a staged table of its Hits.
     """
     run = run_folder(spark, "export_hits_load_stage")
@@ -97,10 +97,15 @@ def load_export_hits(spark: SparkSession, folder: str, table: str, quarantine: s
     store.publish(
         broken.select("file_path", F.current_timestamp().alias("quarantined_at")), quarantine, "load", run.rsplit("/", 1)[-1]
     )
-    previous = merges.read_current(spark, table, LOADED_HITS)
-    kept = previous.join(files.select("file_path"), "file_path", "left_anti")
-    merges.commit(kept.unionByName(files.select("file_path", F.inline("hits"))), table)
-    return merges.read_current(spark, table, LOADED_HITS)
+    part = parts.bucket("file_path", buckets=merges.BUCKETS).alias(parts.PART)
+    touched = parts.part_names(files.select(part))
+
+    def with_files(base: parts.Version):
+        kept = parts.read(spark, table, LOADED_HITS, touched, base).join(files.select("file_path"), "file_path", "left_anti")
+        return kept.unionByName(files.select("file_path", F.inline("hits"))).withColumn(parts.PART, part), touched
+
+    parts.change(spark, table, with_files)
+    return parts.read(spark, table, LOADED_HITS)
 
 
 def export_hits_load(spark: SparkSession, folder: str) -> DataFrame:

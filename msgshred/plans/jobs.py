@@ -13,13 +13,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from msgshred import storage
 from msgshred.functions.text import utc_date
 from msgshred.functions import xml as X
 from msgshred.operators import queues, xml_paths
 from msgshred.operators.drift import field_types_by_day
 from msgshred.plans import batch as B
 from msgshred.session import run_folder
-from msgshred.sinks import merges, store
+from msgshred.sinks import merges, parts, purge, store
 from msgshred.sinks import queues as queue_sinks
 from msgshred.sources.messages import ACK_LOG, QUEUE_ENVELOPE, TOPIC_ENVELOPE, read_table, read_table_stream
 from msgshred.streaming import jobs as S
@@ -97,7 +98,7 @@ def json_snapshot_sink(spark: SparkSession, folder: str, topic: str | None = Non
     """The JSON snapshot left by the last non-empty micro-batch, one line per record."""
     run = run_folder(spark, "json_snapshot_sink")
     S.json_snapshot(spark, folder, topic, f"{run}/snapshot", f"{run}/checkpoint")
-    return spark.read.text(S.snapshot_folder(f"{run}/snapshot")).withColumnRenamed("value", "json")
+    return spark.read.text(S.snapshot_folder(spark, f"{run}/snapshot")).withColumnRenamed("value", "json")
 
 
 def stream_xml_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,23 +156,20 @@ def stream_hits_to_queue(spark: SparkSession, folder: str) -> DataFrame:
 def durable_subscription_scan(spark: SparkSession, folder: str, client_id: str = "review-desk-1", state: str | None = None) -> DataFrame:
     """A durable subscriber's unacknowledged messages, delivered once and then acknowledged.
 
-    With ``state``, a folder kept between calls, a later call delivers only what is new since.
+    With ``state``, a folder kept between calls, a later call returns only what no earlier
+    one has returned: also what a call that stopped before its end had delivered.
     """
     subscribers = read_table(spark, folder, "subscribers")
     queue = queues.client_queue(subscribers, client_id)
-    run = run_folder(spark, "durable_subscription_scan")
-    kept = state or run
-    S.durable_subscription(
-        spark,
-        folder,
-        client_id,
-        queue,
-        B.queue_acks(spark, folder),
-        f"{kept}/acks",
-        f"{run}/delivered",
-        f"{kept}/checkpoint",
-    )
-    return store.read_store(spark, f"{run}/delivered", QUEUE_ENVELOPE)
+    kept = (state or run_folder(spark, "durable_subscription_scan")).rstrip("/")
+    S.durable_subscription(spark, folder, client_id, queue, B.queue_acks(spark, folder), f"{kept}/delivered", f"{kept}/checkpoint")
+    returned = set(storage.list_names(spark, f"{kept}/returned"))
+    new = [n for n in storage.list_names(spark, f"{kept}/delivered") if n[0] != "_" and n not in returned]
+    for name in new:
+        storage.write_text(spark, f"{kept}/returned/{name}", "")
+    if not new:
+        return spark.createDataFrame([], QUEUE_ENVELOPE)
+    return spark.read.schema(QUEUE_ENVELOPE).parquet(*[f"{kept}/delivered/{n}" for n in new])
 
 
 # --- batch writes -------------------------------------------------------------------
@@ -225,8 +223,6 @@ def topic_xml_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     One write partitioned by the flag computes every row's reason once; the two
     partition folders are then moved to ``valid`` and ``quarantine``.
     """
-    from msgshred import storage
-
     run = run_folder(spark, "topic_xml_quarantine")
     flagged = B.topic_xml_quarantine_flags(spark, folder)
     flagged.write.partitionBy("valid").mode("overwrite").parquet(f"{run}/split")
@@ -257,6 +253,14 @@ def xml_pretty_export(spark: SparkSession, folder: str) -> DataFrame:
     return documents
 
 
+def queue_purge_consumed(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored queue messages that are left once those that every subscriber has acknowledged are purged."""
+    table = f"{run_folder(spark, 'queue_purge_consumed')}/messages"
+    purge.store_messages(B.queue_messages(spark, folder), table)
+    purge.purge_consumed(spark, table, B.queue_acks(spark, folder), read_table(spark, folder, "subscribers"))
+    return parts.read(spark, table, QUEUE_ENVELOPE)
+
+
 def ack_ledger_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
     """The acknowledgement log merged into the ledger in several batches (one re-merged)."""
     run = run_folder(spark, "ack_ledger_merge")
@@ -278,7 +282,7 @@ def path_catalog_merge(spark: SparkSession, folder: str) -> DataFrame:
     run = run_folder(spark, "path_catalog_merge")
     docs = B.topic_texts(spark, folder).withColumn("day", utc_date(F.col("timestamp")))
     day_contributions(docs).write.mode("overwrite").parquet(f"{run}/contributions")
-    contributions = spark.read.schema(merges.CATALOGUE_STATE).parquet(f"{run}/contributions")
+    contributions = spark.read.schema(merges.CONTRIBUTION).parquet(f"{run}/contributions")
     days = sorted(r["day"] for r in contributions.select("day").distinct().collect())
     for day in [*days, *days[:1]]:
         merges.merge_path_day(spark, f"{run}/catalogue", contributions.where(F.col("day") == F.lit(day)), [day])
@@ -295,9 +299,9 @@ def day_contributions(docs: DataFrame) -> DataFrame:
     )
 
 
-def merge_day(spark: SparkSession, catalogue: str, day_docs: DataFrame, days: list) -> int:
+def merge_day(spark: SparkSession, catalogue: str, day_docs: DataFrame, days: list) -> None:
     """Merge the path contribution of some days' messages (with a ``day`` column) into the catalogue."""
-    return merges.merge_path_day(spark, catalogue, day_contributions(day_docs), days)
+    merges.merge_path_day(spark, catalogue, day_contributions(day_docs), days)
 
 
 def schema_drift_by_day(spark: SparkSession, folder: str) -> DataFrame:

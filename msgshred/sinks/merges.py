@@ -1,144 +1,91 @@
 """Keyed tables that merge batches idempotently: the acknowledgement ledger and the path catalogue.
 
-Both are versioned Parquet folders: a merge reads the current version, combines
-it with the batch and stages the next version, which a rename puts in place.
-The highest version is the current one. Readers never see a half-written
-version, and a failed merge leaves the current version untouched.
+Both are stored in parts (``msgshred.sinks.parts``), so a merge rewrites only the
+parts that its batch touches, in one step:
 
-The merge functions are chosen so that merging is idempotent and order-free:
+* the ledger is kept in buckets of its key, next to the distinct acknowledgement
+  rows it is computed from, so merging a batch again adds nothing;
+* the catalogue has one row per path, in buckets of paths, next to what each day
+  contributes; a day that is merged again replaces its earlier contribution.
 
-* the ledger keeps the distinct acknowledgement rows and derives its keyed
-  table from them, so re-merging a batch adds nothing;
-* the catalogue keeps one contribution per (day, path) and a re-merged day
-  replaces its earlier contribution.
+A merge that stops between its two tables is finished by merging the batch again.
 """
 
 from __future__ import annotations
 
-import re
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from msgshred import storage
-
-VERSION = re.compile(r"v(\d{8,})")
-
-
-def current_version(spark: SparkSession, table: str) -> int | None:
-    """The highest version in place; None before the first merge."""
-    versions = [int(m[1]) for n in storage.list_names(spark, table) if (m := VERSION.fullmatch(n))]
-    return max(versions, default=None)
-
 
-def read_current(spark: SparkSession, table: str, schema: T.StructType) -> DataFrame:
-    """The current version of a versioned table; empty before the first merge."""
-    version = current_version(spark, table)
-    if version is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{table.rstrip('/')}/v{version:08d}")
+from msgshred.sinks import parts
+from msgshred.sources.messages import ACK_LOG
 
+#: Hash buckets of a merged table; each holds a like share of the keys.
+BUCKETS = 64
 
-def commit(df: DataFrame, table: str) -> int:
-    """Write ``df`` to a staging folder and rename it into place as the next, now current, version."""
-    spark = df.sparkSession
-    version = (current_version(spark, table) or 0) + 1
-    staged = f"{table.rstrip('/')}/_staging/{uuid.uuid4().hex}"
-    df.write.parquet(staged)
-    if not storage.rename(spark, staged, f"{table.rstrip('/')}/v{version:08d}"):
-        raise RuntimeError(f"version {version} of {table} could not be put in place")
-    return version
+LEDGER = "client_id string, messageId string, queue string, first_acked_at timestamp, last_acked_at timestamp, acks bigint"
+ACK_KEYS = ["client_id", "messageId"]
 
 
-ACK_ROWS = T.StructType(
-    [
-        T.StructField("client_id", T.StringType()),
-        T.StructField("messageId", T.StringType()),
-        T.StructField("queue", T.StringType()),
-        T.StructField("acked_at", T.TimestampType()),
-    ]
-)
-
-LEDGER = T.StructType(
-    [
-        T.StructField("client_id", T.StringType()),
-        T.StructField("messageId", T.StringType()),
-        T.StructField("queue", T.StringType()),
-        T.StructField("first_acked_at", T.TimestampType()),
-        T.StructField("last_acked_at", T.TimestampType()),
-        T.StructField("acks", T.LongType()),
-    ]
-)
-
-
-def merge_acks(spark: SparkSession, ledger: str, batch: DataFrame) -> int:
+def merge_acks(spark: SparkSession, ledger: str, batch: DataFrame, buckets: int = BUCKETS) -> None:
     """Upsert an acknowledgement log batch into the ledger keyed by (client_id, messageId).
 
-    Under ``ledger`` two versioned tables are kept: ``acks``, the distinct log
-    rows merged so far, and ``ledger``, one row per (client_id, messageId)
-    computed from them. Adding a row that is already there changes nothing, so
-    merging the same rows again, or in any order, leaves both tables as they
-    were. Every aggregate is a plain grouped aggregation over rows, so a
-    message acknowledged very many times is spread over tasks like any other.
+    Every aggregate is a plain grouped aggregation over rows, so a message that is
+    acknowledged very many times is spread over tasks like any other. ``buckets``
+    must stay the same for a ledger.
     """
-    root = ledger.rstrip("/")
-    keys = ["client_id", "messageId"]
-    known = read_current(spark, f"{root}/acks", ACK_ROWS)
-    rows = batch.select(*[f.name for f in ACK_ROWS.fields])
-    version = commit(known.unionByName(rows).distinct(), f"{root}/acks")
-    current = read_current(spark, f"{root}/acks", ACK_ROWS)
-    # Only the keys in this batch change: recompute them from their rows, keep the rest.
-    touched = rows.select(*keys).distinct()
-    recomputed = (
-        current.join(touched, keys, "left_semi")
-        .groupBy(*keys)
-        .agg(
-            F.max(F.struct("acked_at", "queue")).alias("_latest"),
+    root, part = ledger.rstrip("/"), parts.bucket(*ACK_KEYS, buckets=buckets).alias(parts.PART)
+    rows = batch.select(*ACK_LOG.names)
+    touched = parts.part_names(rows.select(part))
+
+    def with_batch(base: parts.Version):
+        known = parts.read(spark, f"{root}/acks", ACK_LOG, touched, base)
+        return known.unionByName(rows).distinct().withColumn(parts.PART, part), touched
+
+    def recomputed(_base: parts.Version):
+        current = parts.read(spark, f"{root}/acks", ACK_LOG, touched)
+        keyed = current.groupBy(*ACK_KEYS).agg(
+            F.max(F.struct("acked_at", "queue"))["queue"].alias("queue"),
             F.min("acked_at").alias("first_acked_at"),
             F.max("acked_at").alias("last_acked_at"),
             F.count_distinct("acked_at").alias("acks"),
         )
-        .select(*keys, F.col("_latest.queue").alias("queue"), "first_acked_at", "last_acked_at", "acks")
-    )
-    previous = read_current(spark, f"{root}/ledger", LEDGER)
-    commit(previous.join(touched, keys, "left_anti").unionByName(recomputed), f"{root}/ledger")
-    return version
+        return keyed.withColumn(parts.PART, part), touched
+
+    parts.change(spark, f"{root}/acks", with_batch)
+    parts.change(spark, f"{root}/ledger", recomputed)
 
 
 def ledger_view(spark: SparkSession, ledger: str) -> DataFrame:
     """The ledger: queue of the latest ack, first and last ack time and the number of distinct ack times."""
-    return read_current(spark, f"{ledger.rstrip('/')}/ledger", LEDGER)
+    return parts.read(spark, f"{ledger.rstrip('/')}/ledger", LEDGER)
 
 
-CATALOGUE_STATE = T.StructType(
-    [
-        T.StructField("day", T.DateType()),
-        T.StructField("path", T.StringType()),
-        T.StructField("first_seen", T.TimestampType()),
-        T.StructField("last_seen", T.TimestampType()),
-        T.StructField("documents", T.LongType()),
-    ]
-)
+CONTRIBUTION = "day date, path string, first_seen timestamp, last_seen timestamp, documents bigint"
+CATALOGUE = "path string, first_seen timestamp, last_seen timestamp, documents bigint"
 
 
-def merge_path_day(spark: SparkSession, catalogue: str, contribution: DataFrame, days: list) -> int:
+def merge_path_day(spark: SparkSession, catalogue: str, contribution: DataFrame, days: list, buckets: int = BUCKETS) -> None:
     """Replace the contribution of ``days`` in the catalogue with ``contribution``.
 
     ``contribution`` holds (day, path, first_seen, last_seen, documents) for
-    exactly those days; rows of other days are kept as they are.
+    exactly those days; other days' contributions are kept as they are.
     """
-    old = read_current(spark, catalogue, CATALOGUE_STATE)
-    kept = old.where(~F.col("day").isin(days)) if days else old
-    return commit(kept.unionByName(contribution.select(*[f.name for f in CATALOGUE_STATE.fields])), catalogue)
+    root, part = catalogue.rstrip("/"), parts.bucket("path", buckets=buckets).alias(parts.PART)
+    columns, names = ["day", "path", "first_seen", "last_seen", "documents"], [str(d) for d in days]
+    new = contribution.select(*columns)
+    # paths that a replaced day had and has no more change, too
+    touched = parts.part_names(parts.read(spark, f"{root}/days", CONTRIBUTION, names).unionByName(new).select(part))
+    parts.change(spark, f"{root}/days", lambda _base: (new.withColumn(parts.PART, F.col("day").cast("string")), names))
+
+    def recomputed(_base: parts.Version):
+        counted = parts.read(spark, f"{root}/days", CONTRIBUTION).where(part.isin(touched)).groupBy("path").agg(
+            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("documents").alias("documents")
+        )
+        return counted.withColumn(parts.PART, part), touched
+
+    parts.change(spark, f"{root}/paths", recomputed)
 
 
 def catalogue_view(spark: SparkSession, catalogue: str) -> DataFrame:
     """One row per path over every merged day."""
-    state = read_current(spark, catalogue, CATALOGUE_STATE)
-    return state.groupBy("path").agg(
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-        F.sum("documents").cast("bigint").alias("documents"),
-    )
+    return parts.read(spark, f"{catalogue.rstrip('/')}/paths", CATALOGUE)

@@ -3,7 +3,7 @@
 Layout::
 
     <store>/<publisher>-<batch>/part-*.parquet   published batches
-    <store>/_staging/<publisher>-<batch>/       batches being written
+    <store>/_staging/<run>/<publisher>-<batch>/  batches being written
 
 A batch is written to ``_staging`` and renamed into place once complete.
 Readers skip folders whose names start with ``_``, so they see a batch whole
@@ -16,6 +16,8 @@ row number, stored with the row and never recomputed on read.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,11 +52,9 @@ def publish(df: DataFrame, store: str, publisher: str, batch: int | str) -> bool
     final = batch_folder(store, publisher, batch)
     if storage.exists(spark, final):
         return False
-    staging = batch_folder(f"{store.rstrip('/')}/{STAGING}", publisher, batch)
-    df.write.mode("overwrite").parquet(staging)
-    if not storage.rename(spark, staging, final):
-        raise RuntimeError(f"could not publish {final}")
-    return True
+    staging = batch_folder(f"{store.rstrip('/')}/{STAGING}/{uuid.uuid4().hex}", publisher, batch)
+    df.write.parquet(staging)
+    return storage.rename(spark, staging, final)  # False: another run was faster
 
 
 def read_store(spark: SparkSession, store: str, schema: T.StructType) -> DataFrame:

@@ -11,6 +11,9 @@ batch.
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -64,11 +67,48 @@ def empty_files(spark: SparkSession, folder: str) -> list[str]:
 
 
 def rename(spark: SparkSession, source: str, target: str) -> bool:
-    """Move ``source`` to ``target``; the parent of ``target`` is created first."""
+    """Move ``source`` to ``target`` unless that exists; False if it does, and nothing is moved then.
+
+    The parent of ``target`` is created first. Of several jobs that move something
+    to one target, one succeeds.
+    """
     fs, src = _fs_and_path(spark, source)
     _, dst = _fs_and_path(spark, target)
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    sc = spark.sparkContext
+    options = sc._gateway.new_array(getattr(sc._jvm.org.apache.hadoop.fs, "Options$Rename"), 0)
+    context = sc._jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), sc._jsc.hadoopConfiguration())
+    try:
+        context.rename(fs.makeQualified(src), fs.makeQualified(dst), options)
+    except Py4JJavaError as error:
+        if "FileAlreadyExistsException" in error.java_exception.getClass().getName():
+            return False
+        raise
+    return True
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small file whole or not at all; False if there is one at ``path`` already."""
+    folder, _, name = path.rpartition("/")
+    staged = f"{folder}/_{name}-{uuid.uuid4().hex}"
+    fs, jpath = _fs_and_path(spark, staged)
+    out = fs.create(jpath, False)
+    out.write(bytearray(text, "utf-8"))
+    out.close()
+    if rename(spark, staged, path):
+        return True
+    remove(spark, staged)
+    return False
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    fs, jpath = _fs_and_path(spark, path)
+    stream = fs.open(jpath)
+    try:
+        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
 
 
 def remove(spark: SparkSession, path: str) -> None:

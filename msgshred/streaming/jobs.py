@@ -16,6 +16,7 @@ has consumed everything available and stops.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
@@ -24,13 +25,13 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from msgshred import storage
 from msgshred.functions import xml as X
 from msgshred.functions.text import row_text
 from msgshred.operators import quality, records, xml_paths
 from msgshred.operators.screening import UNIQUE_ID
 from msgshred.sinks import store
 from msgshred.sources.messages import (
-    ACK_LOG,
     QUEUE_COLUMNS,
     QUEUE_ENVELOPE,
     TOPIC_ENVELOPE,
@@ -166,13 +167,14 @@ def infer_flatten(
 ) -> StreamingQuery:
     """Per micro-batch: infer a schema, parse, overwrite the JSON snapshot and flatten.
 
-    Each batch may have its own schema. The snapshot (``snapshot_folder``) holds
+    Each batch may have its own schema. The snapshot (``snapshot_folder``) has
     only the last non-empty batch (rows ``{"parsed": ...}``, NULL fields left out). The
     flattened table of each batch is stored in long form (batch, message keys,
     column, value) so batches with different schemas share one table. ``max_files``
     bounds each micro-batch, the first one over a backlog too.
     """
     stream = decoded(topic_stream(spark, folder, topic, max_files))
+    written: list[str] = []
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         docs = spread(batch).where(X.xml_root_name(F.col("text")).isNotNull()).persist()
@@ -184,7 +186,7 @@ def infer_flatten(
             parsed = docs.select(
                 *ENVELOPE_KEYS, F.from_xml(F.col("text"), schema, records.XML_OPTIONS).alias("parsed")
             ).persist()
-            parsed.select("parsed").write.mode("overwrite").json(snapshot_folder(snapshot))
+            put_snapshot(parsed.select("parsed"), snapshot, batch_id, written)
             flat = records.flatten_structs(parsed)
             value_columns = [c for c in flat.columns if c not in ENVELOPE_KEYS]
             as_text = flat.select(
@@ -204,10 +206,25 @@ def infer_flatten(
     return drain(writer)
 
 
-def snapshot_folder(snapshot: str) -> str:
-    """Where the latest snapshot lives: a folder of its own that only these jobs write, so
-    replacing it never touches anything else under ``snapshot``."""
-    return f"{snapshot.rstrip('/')}/latest"
+def snapshot_folder(spark: SparkSession, snapshot: str) -> str:
+    """Where the latest snapshot under ``snapshot`` lies; the folder itself before the first one."""
+    names = [n for n in storage.list_names(spark, snapshot) if n.startswith("snapshot-")]
+    return "/".join([snapshot.rstrip("/"), *names[-1:]])
+
+
+def put_snapshot(parsed: DataFrame, snapshot: str, batch_id: int, earlier: list[str]) -> None:
+    """Write a micro-batch's records as the latest snapshot, in one step; a replayed batch changes nothing.
+
+    ``earlier`` names the snapshots that this run has written; they are deleted then, the
+    last one kept for those who still read it.
+    """
+    spark, final = parsed.sparkSession, f"{snapshot.rstrip('/')}/snapshot-{batch_id:012d}"
+    staged = f"{snapshot.rstrip('/')}/_staging/{uuid.uuid4().hex}"
+    parsed.write.json(staged)
+    if storage.rename(spark, staged, final):
+        earlier.append(final)
+    while len(earlier) > 2:
+        storage.remove(spark, earlier.pop(0))
 
 
 def json_snapshot(
@@ -217,6 +234,7 @@ def json_snapshot(
     records as JSON lines; an empty batch leaves the last snapshot in place.
     ``max_files`` bounds each micro-batch."""
     stream = decoded(topic_stream(spark, folder, topic, max_files))
+    written: list[str] = []
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
         docs = spread(batch).where(X.xml_root_name(F.col("text")).isNotNull()).persist()
@@ -225,7 +243,7 @@ def json_snapshot(
                 return
             schema = records.infer_schema(spark, docs)
             parsed = docs.select(F.from_xml(F.col("text"), schema, records.XML_OPTIONS).alias("parsed"))
-            parsed.write.mode("overwrite").json(snapshot_folder(snapshot))
+            put_snapshot(parsed, snapshot, batch_id, written)
         finally:
             docs.unpersist()
 
@@ -383,51 +401,48 @@ def hits_to_queue(spark: SparkSession, folder: str, queue_store: str, checkpoint
 # --- durable subscription -----------------------------------------------------------
 
 
+#: Delivered messages, each with its acknowledgement.
+DELIVERED = "content string, correlationId string, jmsType string, messageId string, queue string, client_id string, acked_at timestamp"
+
+
+def own_acks(spark: SparkSession, delivered: str) -> DataFrame:
+    """The acknowledgements that durable subscriptions left with what they delivered, as rows of an acknowledgement log."""
+    rows = store.read_store(spark, delivered, DELIVERED)
+    return rows.select("client_id", "messageId", F.replace("queue", F.lit("queue://"), F.lit("")).alias("queue"), "acked_at")
+
+
 def durable_subscription(
     spark: SparkSession,
     folder: str,
     client_id: str,
     queue: str,
     acks: DataFrame,
-    ack_store: str,
-    output_store: str,
+    delivered: str,
     checkpoint: str,
     max_files: int | None = 64,
     schema=None,
 ) -> StreamingQuery:
-    """Deliver ``client_id``'s unacknowledged messages on ``queue`` once each, then acknowledge.
-
-    ``acks`` is the acknowledgement log as it stands; this job's own
-    acknowledgements go to ``ack_store`` and are read back by every later batch,
-    so a redelivered copy, or a message seen again after a restart, is
-    filtered out. A batch is written first; its acknowledgements are derived
-    from what was written and appended after. Both steps are skipped when the
-    batch id was already done, so a restart neither loses nor repeats a
-    message. ``max_files`` bounds each micro-batch.
+    """Deliver ``client_id``'s unacknowledged messages on ``queue`` once each, and acknowledge them.
+
+    ``acks`` is the acknowledgement log as it stands. A micro-batch is published to the
+    store ``delivered`` in one step, and its rows are messages and acknowledgements in
+    one (``own_acks``). So a stop at any point leaves a message either delivered and
+    acknowledged or neither. Redelivered copies, and messages seen again after a
+    restart, even with a new checkpoint, are filtered out. ``max_files`` bounds each
+    micro-batch.
     """
     if schema is not None:
         raise ValueError("the queue envelope schema is fixed; a user schema is not accepted")
     if not client_id or not queue:
         raise ValueError("a client id and a queue are required")
     stream = read_table_stream(spark, folder, "queue_messages", QUEUE_ENVELOPE, max_files).where(on_queue(queue))
-    publisher = f"sub-{client_id}"
-
-    def known_acks() -> DataFrame:
-        own = store.read_store(spark, ack_store, ACK_LOG)
-        return acks.unionByName(own).where(F.col("client_id") == F.lit(client_id)).select("messageId")
+    publisher = f"sub-{client_id}-{uuid.uuid5(uuid.NAMESPACE_URL, checkpoint).hex[:12]}"
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        if not store.is_published(spark, output_store, publisher, batch_id):
-            fresh = batch.dropDuplicates(["messageId"]).join(known_acks(), "messageId", "left_anti")
-            store.publish(fresh.select(*QUEUE_COLUMNS), output_store, publisher, batch_id)
-        delivered = spark.read.schema(QUEUE_ENVELOPE).parquet(store.batch_folder(output_store, publisher, batch_id))
-        ack_rows = delivered.select(
-            F.lit(client_id).alias("client_id"),
-            "messageId",
-            F.lit(queue).alias("queue"),
-            F.current_timestamp().alias("acked_at"),
-        )
-        store.publish(ack_rows, ack_store, publisher, batch_id)
+        known = acks.unionByName(own_acks(spark, delivered)).where(F.col("client_id") == F.lit(client_id)).select("messageId")
+        fresh = batch.dropDuplicates(["messageId"]).join(known, "messageId", "left_anti")
+        rows = fresh.select(*QUEUE_COLUMNS, F.lit(client_id).alias("client_id"), F.current_timestamp().alias("acked_at"))
+        store.publish(rows, delivered, publisher, batch_id)
 
     writer = stream.writeStream.foreachBatch(per_batch).option("checkpointLocation", checkpoint)
     return drain(writer)

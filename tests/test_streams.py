@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from msgshred.plans import batch, jobs
 from msgshred.sinks import store
-from msgshred.sources.messages import ACK_LOG, QUEUE_ENVELOPE, TOPIC_ENVELOPE
+from msgshred.sources.messages import QUEUE_ENVELOPE, TOPIC_ENVELOPE
 from msgshred.streaming import jobs as S
 
 
@@ -61,9 +61,9 @@ def test_dedup_stream_passes_each_message_once_across_restarts(spark, sf001, scr
 
 def test_durable_subscription_delivers_once_and_acknowledges(spark, sf001, scratch):
     acks = batch.queue_acks(spark, sf001)
-    args = dict(acks=acks, ack_store=os.path.join(scratch, "acks"), output_store=os.path.join(scratch, "out"))
+    args = dict(acks=acks, delivered=os.path.join(scratch, "out"))
     S.durable_subscription(spark, sf001, "review-desk-2", "SCREENING.REVIEW", checkpoint=os.path.join(scratch, "ck"), **args)
-    delivered = store.read_store(spark, args["output_store"], QUEUE_ENVELOPE)
+    delivered = store.read_store(spark, args["delivered"], QUEUE_ENVELOPE)
     expected = (
         batch.queue_messages(spark, sf001)
         .where(F.col("queue") == "queue://SCREENING.REVIEW")
@@ -71,10 +71,10 @@ def test_durable_subscription_delivers_once_and_acknowledges(spark, sf001, scrat
         .join(acks.where(F.col("client_id") == "review-desk-2"), "messageId", "left_anti")
     )
     assert delivered.count() == expected.count() == delivered.select("messageId").distinct().count()
-    assert store.read_store(spark, args["ack_store"], ACK_LOG).count() == delivered.count()
+    assert S.own_acks(spark, args["delivered"]).where("client_id = 'review-desk-2' and queue = 'SCREENING.REVIEW'").count() == delivered.count()
     # A second subscription run with a new checkpoint re-reads everything but delivers nothing.
     S.durable_subscription(spark, sf001, "review-desk-2", "SCREENING.REVIEW", checkpoint=os.path.join(scratch, "ck2"), **args)
-    assert store.read_store(spark, args["output_store"], QUEUE_ENVELOPE).count() == delivered.count()
+    assert store.read_store(spark, args["delivered"], QUEUE_ENVELOPE).count() == delivered.count()
 
 
 def test_durable_subscription_refuses_a_schema(spark, sf001, scratch):
@@ -82,7 +82,7 @@ def test_durable_subscription_refuses_a_schema(spark, sf001, scratch):
 
     with pytest.raises(ValueError):
         S.durable_subscription(
-            spark, sf001, "c", "Q", batch.queue_acks(spark, sf001), scratch, scratch, scratch, schema=QUEUE_ENVELOPE
+            spark, sf001, "c", "Q", batch.queue_acks(spark, sf001), scratch, scratch, schema=QUEUE_ENVELOPE
         )
 
 
@@ -162,14 +162,14 @@ def test_json_snapshot_keeps_only_the_last_non_empty_batch(spark, sf001, scratch
     snapshot, ck = os.path.join(scratch, "snap"), os.path.join(scratch, "ck")
     pq.write_table(first, os.path.join(live, "topic_messages.parquet"))
     S.json_snapshot(spark, live, None, snapshot, ck)
-    assert spark.read.text(S.snapshot_folder(snapshot)).count() == first.num_rows
+    assert spark.read.text(S.snapshot_folder(spark, snapshot)).count() == first.num_rows
     pq.write_table(second, os.path.join(live, "topic_messages-0002.parquet"))
     S.json_snapshot(spark, live, None, snapshot, ck)
-    after_second = sorted(r[0] for r in spark.read.text(S.snapshot_folder(snapshot)).collect())
+    after_second = sorted(r[0] for r in spark.read.text(S.snapshot_folder(spark, snapshot)).collect())
     assert len(after_second) <= second.num_rows and all("_node" in line or line == '{"parsed":{}}' for line in after_second)
     pq.write_table(second.slice(0, 0), os.path.join(live, "topic_messages-0003.parquet"))
     S.json_snapshot(spark, live, None, snapshot, ck)
-    assert sorted(r[0] for r in spark.read.text(S.snapshot_folder(snapshot)).collect()) == after_second
+    assert sorted(r[0] for r in spark.read.text(S.snapshot_folder(spark, snapshot)).collect()) == after_second
 
 
 def test_durable_subscription_across_batches_with_copies(spark, sf001, scratch):
@@ -182,9 +182,9 @@ def test_durable_subscription_across_batches_with_copies(spark, sf001, scratch):
     pq.write_table(table.slice(third), os.path.join(live, "queue_messages-0002.parquet"))
     pq.write_table(table.slice(0, third), os.path.join(live, "queue_messages-0003.parquet"))
     acks = batch.queue_acks(spark, sf001)
-    args = dict(acks=acks, ack_store=os.path.join(scratch, "acks"), output_store=os.path.join(scratch, "out"))
+    args = dict(acks=acks, delivered=os.path.join(scratch, "out"))
     S.durable_subscription(spark, live, "archiver-01", "SCREENING.HITS", checkpoint=os.path.join(scratch, "ck"), max_files=1, **args)
-    delivered = store.read_store(spark, args["output_store"], QUEUE_ENVELOPE)
+    delivered = store.read_store(spark, args["delivered"], QUEUE_ENVELOPE)
     expected = (
         batch.queue_messages(spark, sf001)
         .where(F.col("queue") == "queue://SCREENING.HITS")
@@ -192,7 +192,7 @@ def test_durable_subscription_across_batches_with_copies(spark, sf001, scratch):
         .join(acks.where(F.col("client_id") == "archiver-01"), "messageId", "left_anti")
     )
     assert delivered.count() == expected.count() == delivered.select("messageId").distinct().count()
-    assert len([n for n in os.listdir(args["output_store"]) if not n.startswith("_")]) == 3
+    assert len([n for n in os.listdir(args["delivered"]) if not n.startswith("_")]) == 3
 
 
 def test_shredding_streams_match_the_dom_over_two_files_and_a_restart(spark, sf001, scratch):
