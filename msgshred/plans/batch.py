@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from msgshred.functions import text as TX
 from msgshred.functions import xml as X
 from msgshred.functions.topics import topic_filter
-from msgshred.operators import quality, queues, records, screening, xml_paths
+from msgshred.operators import cases, quality, queues, records, screening, xml_paths
 from msgshred.operators.json_paths import json_leaf_paths as _json_leaf_paths
 from msgshred.operators.json_paths import PAYMENT_METHOD_SCHEMA, extract_paths, parse_json_record
 from msgshred.operators.reshape import first_n_columns as _first_n_columns
@@ -284,6 +284,11 @@ def reply_chain_roots(spark: SparkSession, folder: str) -> DataFrame:
     return queues.reply_chain_roots(queue_messages(spark, folder))
 
 
+def review_case_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Every review case with its hit, its replies and the decisions that still stand."""
+    return cases.case_report(queue_messages(spark, folder))
+
+
 def topic_dedup_redelivered_table(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct topic messages with their earliest receipt time and copy count."""
     return queues.dedup_topic_messages(topics(spark, folder))
