@@ -9,13 +9,15 @@ parse payloads spread small inputs over the cluster's cores first (see
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgshred.functions import text as TX
 from msgshred.functions import xml as X
 from msgshred.functions.topics import topic_filter
-from msgshred.operators import cases, quality, queues, records, screening, xml_paths
+from msgshred.operators import cases, quality, queues, records, results, screening, xml_paths
 from msgshred.operators.json_paths import json_leaf_paths as _json_leaf_paths
 from msgshred.operators.json_paths import PAYMENT_METHOD_SCHEMA, extract_paths, parse_json_record
 from msgshred.operators.reshape import first_n_columns as _first_n_columns
@@ -259,6 +261,21 @@ def payment_volume_by_currency_day(spark: SparkSession, folder: str) -> DataFram
     )
 
 
+def threshold_backtest(spark: SparkSession, folder: str, thresholds: list[Decimal] | None = None) -> DataFrame:
+    """Hits and stopped messages that each score threshold would leave, per check; by default for 0.50 to 1.00."""
+    return results.threshold_counts(topics(spark, folder), thresholds or [Decimal(t) / 100 for t in range(50, 101, 5)])
+
+
+def missed_name_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Party names that passed although a close name was flagged in another message."""
+    return results.missed_names(topics(spark, folder))
+
+
+def payment_links(spark: SparkSession, folder: str) -> DataFrame:
+    """How many payments lie between each party and the names in the sample screening results."""
+    return results.payment_links(topics(spark, folder), read_table(spark, folder, "sample_documents"))
+
+
 # --- queues ------------------------------------------------------------------
 
 

@@ -20,7 +20,7 @@ from msgshred.operators import queues, xml_paths
 from msgshred.operators.drift import field_types_by_day
 from msgshred.plans import batch as B
 from msgshred.session import run_folder
-from msgshred.sinks import merges, parts, purge, store
+from msgshred.sinks import hits, merges, parts, purge, store
 from msgshred.sinks import queues as queue_sinks
 from msgshred.sources.messages import ACK_LOG, QUEUE_ENVELOPE, TOPIC_ENVELOPE, read_table, read_table_stream
 from msgshred.streaming import jobs as S
@@ -253,6 +253,13 @@ def xml_pretty_export(spark: SparkSession, folder: str) -> DataFrame:
     return documents
 
 
+def screening_hits_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of hits that loading all screening traffic gives."""
+    table = f"{run_folder(spark, 'screening_hits_table')}/hits"
+    hits.load_hits(B.topics(spark, folder), table)
+    return hits.read_hits(spark, table)
+
+
 def queue_purge_consumed(spark: SparkSession, folder: str) -> DataFrame:
     """The stored queue messages that are left once those that every subscriber has acknowledged are purged."""
     table = f"{run_folder(spark, 'queue_purge_consumed')}/messages"
