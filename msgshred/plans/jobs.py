@@ -24,6 +24,7 @@ from msgshred.sinks import hits, merges, parts, purge, store
 from msgshred.sinks import queues as queue_sinks
 from msgshred.sources.messages import ACK_LOG, QUEUE_ENVELOPE, TOPIC_ENVELOPE, read_table, read_table_stream
 from msgshred.streaming import jobs as S
+from msgshred.streaming import wide
 
 ENVELOPE_KEYS = B.ENVELOPE_KEYS
 
@@ -71,6 +72,25 @@ def stream_xml_shred(
     return spark.read.parquet(f"{run}/out")
 
 
+PAYMENT = "ScreeningResult/InputData/FilterRequest/Payment"
+#: Columns of the wide table that its report shows.
+SHOWN_PATHS = {"purpose": f"{PAYMENT}/Purpose", "address": f"{PAYMENT}/Bnf/AdrLine", "scores": "ScreeningResult/Hit/Score", "alerts": "Alert/Text"}
+
+
+def wide_path_table(spark: SparkSession, folder: str, shown: dict[str, str] | None = None, state: str | None = None) -> DataFrame:
+    """The topic stream as a table with a column per element path: how many each message fills, and some of them.
+
+    With ``state``, a folder kept between calls, a later call adds what is new since.
+    """
+    kept = state or run_folder(spark, "wide_path_table")
+    wide.shred_to_columns(spark, folder, f"{kept}/table", f"{kept}/checkpoint")
+    rows, columns = wide.read_wide(spark, f"{kept}/table")
+    filled = F.size(F.filter(F.array(*[F.size(c) for c in columns.values()]).cast("array<int>"), lambda n: n > 0))
+    none = F.array().cast("array<string>")
+    fields = [(F.col(columns[path]) if path in columns else none).alias(name) for name, path in (shown or SHOWN_PATHS).items()]
+    return rows.select(*ENVELOPE_KEYS, filled.alias("filled"), *fields)
+
+
 def stream_single_xpath(
     spark: SparkSession,
     folder: str,
