@@ -30,6 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ from msgshred.llm.words import SPACED, find_words, mix, slices, window_keys
 
 #: N-grams of a group that one task joins at once.
 GROUP_NGRAMS = 3_000_000
-#: Bits that mark the texts to fetch again, by id; texts marked by chance are dropped by the join that follows.
+#: Bits that mark the texts to fetch again, by id or key; texts marked by chance are dropped by the join that follows.
 MARKS = 1 << 24
 #: Sizes that differ by less than this factor are in one band.
 BAND = 0.93
@@ -292,6 +293,13 @@ def tree_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     return links
 
 
+def _marks(places: DataFrame) -> Broadcast:
+    """A bit for each of ``MARKS`` places, set for those in ``place``, packed and sent to all tasks."""
+    marks = np.zeros(MARKS, dtype=bool)
+    marks[places.distinct().toArrow().column("place").to_numpy()] = True
+    return places.sparkSession.sparkContext.broadcast(np.packbits(marks))
+
+
 def _exact_links(texts: DataFrame, chosen: DataFrame, n: int, percent: int) -> DataFrame:
     """Links ``a, b`` between similar sets; ``chosen`` has ``doc_id, set_key, size, component`` of a text for each set.
 
@@ -303,10 +311,7 @@ def _exact_links(texts: DataFrame, chosen: DataFrame, n: int, percent: int) -> D
         "component", F.when(F.col("ngrams") <= GROUP_NGRAMS, 1).otherwise(F.greatest(F.lit(3), F.ceil(2 * F.col("ngrams") / GROUP_NGRAMS))).cast("int").alias("parts")
     )
     chosen = chosen.join(counted, "component").withColumn("doc_id", F.coalesce("doc_id", F.lit(-1)))
-    places = chosen.select(F.pmod("doc_id", F.lit(MARKS)).cast("int").alias("place")).distinct().toArrow()
-    marks = np.zeros(MARKS, dtype=bool)
-    marks[places.column("place").to_numpy()] = True
-    marked = texts.sparkSession.sparkContext.broadcast(np.packbits(marks))
+    marked = _marks(chosen.select(F.pmod("doc_id", F.lit(MARKS)).cast("int").alias("place")))
 
     def wanted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places, seen = np.unpackbits(marked.value).view(bool), set()
@@ -385,10 +390,19 @@ def drop_near_duplicates(docs: DataFrame, n: int = 5, percent: int = 80) -> Data
     # ids may be null or shared, so a text is found again by its id and its own key
     listed = stored(judged.where("not stays or copies > 1").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"), "stays"), "repeated-texts")
     keyed = docs.withColumn("_text_key", _text_key())
+    # most texts are in no list: marks of a fixed size tell, so that only the others are shuffled
+    marked = _marks(listed.select(F.pmod("_key", F.lit(MARKS)).cast("int").alias("place")))
+
+    @F.arrow_udf("boolean")
+    def may_be_listed(keys: pa.Array) -> pa.Array:
+        return pa.array(np.unpackbits(marked.value).view(bool)[keys.to_numpy() % MARKS])
+
+    keyed = keyed.withColumn("_marked", may_be_listed("_text_key"))
+    alone, keyed = keyed.where("not _marked").drop("_text_key", "_marked"), keyed.where("_marked").drop("_marked")
 
     def found(rows: DataFrame) -> Column:
         return keyed["doc_id"].eqNullSafe(rows["_id"]) & (keyed["_text_key"] == rows["_key"])
 
     repeated = listed.where("stays")
     once = keyed.join(repeated, found(repeated), "left_semi").dropDuplicates(["doc_id", "_text_key"])
-    return keyed.join(listed, found(listed), "left_anti").unionByName(once).drop("_text_key")
+    return keyed.join(listed, found(listed), "left_anti").unionByName(once).drop("_text_key").unionByName(alone)
