@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from msgshred import storage
+from msgshred.functions.masking import xml_masked
 from msgshred.functions.text import utc_date
 from msgshred.functions import xml as X
 from msgshred.operators import queues, xml_paths
@@ -280,6 +281,19 @@ def screening_hits_table(spark: SparkSession, folder: str) -> DataFrame:
     return hits.read_hits(spark, table)
 
 
+#: Elements and attributes of screening messages that hold personal values.
+PERSONAL_ELEMENTS, PERSONAL_ATTRIBUTES = ["Nm", "AdrLine", "Id", "AccNb", "Field", "Explanation"], ["text", "user"]
+
+
+def masked_topic_copy(spark: SparkSession, folder: str, key: str = "") -> DataFrame:
+    """Screening messages with tokens in place of personal values, written as a message table; ``key`` makes the tokens."""
+    copy = f"{run_folder(spark, 'masked_topic_copy')}/topic_messages.parquet"
+    texts = B.topic_texts(spark, folder, F.col("topic").startswith("screening/"))
+    payload = xml_masked(F.col("text"), PERSONAL_ELEMENTS, PERSONAL_ATTRIBUTES, key).cast("binary")
+    texts.select("id", "topic", payload.alias("payload"), "timestamp").write.parquet(copy)
+    return spark.read.schema(TOPIC_ENVELOPE).parquet(copy).select(*ENVELOPE_KEYS, F.col("payload").cast("string").alias("payload"))
+
+
 def queue_purge_consumed(spark: SparkSession, folder: str) -> DataFrame:
     """The stored queue messages that are left once those that every subscriber has acknowledged are purged."""
     table = f"{run_folder(spark, 'queue_purge_consumed')}/messages"
