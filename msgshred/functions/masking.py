@@ -17,7 +17,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import types as T
 
-from msgshred.functions import xml as X
+from msgshred.functions.xml import XML_SPACE, Doctype, by_document, new_parser
 
 # Ship this module's helpers with the UDFs, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -25,7 +25,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def token(value: str, key: bytes) -> str:
     """A value's token: the same for values that differ only in the white space around them, and for nothing else."""
-    return "masked-" + hmac.new(key, value.strip(X.XML_SPACE).encode(), hashlib.sha256).hexdigest()[:40]
+    return "masked-" + hmac.new(key, value.strip(XML_SPACE).encode(), hashlib.sha256).hexdigest()[:40]
 
 
 def masked(document: str | None, elements: frozenset[str], attributes: frozenset[str], key: bytes) -> str | None:
@@ -35,7 +35,7 @@ def masked(document: str | None, elements: frozenset[str], attributes: frozenset
     """
     if not document:
         return None
-    parser = X._new_parser()
+    parser = new_parser()
     parser.ordered_attributes = True
     out: list[str] = []
     opened: list[bool] = []  # per open element, whether its texts are masked
@@ -45,7 +45,7 @@ def masked(document: str | None, elements: frozenset[str], attributes: frozenset
         if run:
             text = "".join(run)
             run.clear()
-            if opened[-1] and text.strip(X.XML_SPACE):
+            if opened[-1] and text.strip(XML_SPACE):
                 text = token(text, key)
             out.append(escape(text, {"\r": "&#13;"}))
 
@@ -53,7 +53,7 @@ def masked(document: str | None, elements: frozenset[str], attributes: frozenset
         put_text()
         out.append(f"<{tag}")
         for name, value in zip(attrs[::2], attrs[1::2], strict=True):
-            hidden = name.rpartition(":")[2] in attributes and not name.startswith("xmlns") and value.strip(X.XML_SPACE)
+            hidden = name.rpartition(":")[2] in attributes and not name.startswith("xmlns") and value.strip(XML_SPACE)
             out.append(f" {name}={quoteattr(token(value, key) if hidden else value, {'\r': '&#13;', '\n': '&#10;', '\t': '&#9;'})}")
         out.append(">")
         opened.append(tag.rpartition(":")[2] in elements)
@@ -70,7 +70,7 @@ def masked(document: str | None, elements: frozenset[str], attributes: frozenset
     parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, chars
     try:
         parser.Parse(document, True)
-    except (expat.ExpatError, X._Doctype):
+    except (expat.ExpatError, Doctype):
         return None
     return "".join(out)
 
@@ -82,4 +82,4 @@ def xml_masked(document: Column, elements: list[str], attributes: list[str], key
     token stands for a certain value. Use the same key for tokens that must agree.
     """
     names, secret = (frozenset(elements), frozenset(attributes)), key.encode()
-    return X._arrow(lambda d: masked(d, *names, secret), T.StringType())(document)
+    return by_document(lambda d: masked(d, *names, secret), T.StringType())(document)

@@ -65,15 +65,15 @@ TREE_TYPE = T.StructType(
 )
 
 
-class _Doctype(Exception):
+class Doctype(Exception):
     pass
 
 
 def _reject_doctype(*_args):
-    raise _Doctype()
+    raise Doctype()
 
 
-def _new_parser(encoding: str | None = None):
+def new_parser(encoding: str | None = None):
     parser = expat.ParserCreate(encoding)
     parser.buffer_text = True
     parser.StartDoctypeDeclHandler = _reject_doctype
@@ -85,8 +85,8 @@ def well_formed(text: str | None) -> bool:
     if not text:
         return False
     try:
-        _new_parser().Parse(text, True)
-    except (expat.ExpatError, _Doctype):
+        new_parser().Parse(text, True)
+    except (expat.ExpatError, Doctype):
         return False
     return True
 
@@ -99,7 +99,7 @@ def _exact_tree(text: str | None, with_content: bool = False) -> dict | None:
     """
     if not text:
         return None
-    parser = _new_parser()
+    parser = new_parser()
     elements: list[list] = []
     stack: list[int] = []
     run: list[str] = []
@@ -179,7 +179,7 @@ def _exact_tree(text: str | None, with_content: bool = False) -> dict | None:
     parser.EndCdataSectionHandler = cdata_end
     try:
         parser.Parse(text, True)
-    except (expat.ExpatError, _Doctype):
+    except (expat.ExpatError, Doctype):
         return None
     if with_content:
         # Runs are in document order, so an element's content is the runs seen
@@ -211,7 +211,7 @@ def text_paths(text: str | None) -> list[str] | None:
     """Sorted distinct paths of elements holding a direct text node that isn't blank."""
     if not text:
         return None
-    parser = _new_parser()
+    parser = new_parser()
     stack: list[str] = []
     found: set[str] = set()
 
@@ -231,48 +231,11 @@ def text_paths(text: str | None) -> list[str] | None:
     parser.CharacterDataHandler = chars
     try:
         parser.Parse(text, True)
-    except (expat.ExpatError, _Doctype):
+    except (expat.ExpatError, Doctype):
         return None
     return sorted(found)
 
 
-def first_texts(text: str | None) -> list[tuple[str, str]] | None:
-    """For every path: the text of the first element there (its direct text nodes joined)."""
-    if not text:
-        return None
-    parser = _new_parser()
-    stack: list[str] = []
-    first: dict[str, list[str]] = {}
-    current: list[list[str] | None] = []
-
-    def start(name, _attrs):
-        local = name.rpartition(":")[2]
-        path = stack[-1] + "/" + local if stack else local
-        stack.append(path)
-        if path in first:
-            current.append(None)
-        else:
-            first[path] = []
-            current.append(first[path])
-
-    def end(_name):
-        stack.pop()
-        current.pop()
-
-    def chars(data):
-        if current and current[-1] is not None:
-            current[-1].append(data)
-
-    parser.StartElementHandler = start
-    parser.EndElementHandler = end
-    parser.CharacterDataHandler = chars
-    try:
-        parser.Parse(text, True)
-    except (expat.ExpatError, _Doctype):
-        return None
-    return [(path, "".join(pieces)) for path, pieces in first.items()]
-
-
 # --- element records through ElementTree --------------------------------------
 # For full element records the tree is built in C by ElementTree (comments and
 # processing instructions kept, so they still split text runs) and walked once
@@ -281,7 +244,7 @@ def first_texts(text: str | None) -> list[tuple[str, str]] | None:
 # with a DOCTYPE or a CDATA section (root child nodes count CDATA on its own),
 # or one with a prefixed attribute goes through the expat walk above instead;
 # both give the same answer wherever both apply. The lighter helpers (paths,
-# texts per path, first texts) stay on expat events, which is faster for them.
+# texts per path) stay on expat events, which is faster for them.
 
 _COMMENT = ET.Comment
 _PI = ET.ProcessingInstruction
@@ -418,7 +381,7 @@ def path_texts(text: str | None) -> list[tuple[str, list[str]]] | None:
     """For every path with at least one direct text node: its texts in document order."""
     if not text:
         return None
-    parser = _new_parser()
+    parser = new_parser()
     paths: list[str] = []
     grouped: dict[str, list[str]] = {}
     run: list[str] = []
@@ -454,7 +417,7 @@ def path_texts(text: str | None) -> list[tuple[str, list[str]]] | None:
     parser.ProcessingInstructionHandler = marker
     try:
         parser.Parse(text, True)
-    except (expat.ExpatError, _Doctype):
+    except (expat.ExpatError, Doctype):
         return None
     return [(path, texts) for path, texts in grouped.items() if texts]
 
@@ -483,7 +446,7 @@ def child_records(text: str | None, name: str, fields: tuple[str, ...], anywhere
     """
     if not text:
         return [] if cut else None
-    parser = _new_parser()
+    parser = new_parser()
     if cut:
         parser.StartDoctypeDeclHandler = None
     wanted = set(fields)
@@ -519,7 +482,7 @@ def child_records(text: str | None, name: str, fields: tuple[str, ...], anywhere
     parser.CharacterDataHandler = chars
     try:
         parser.Parse(text, True)
-    except (expat.ExpatError, _Doctype):
+    except (expat.ExpatError, Doctype):
         if not cut:
             return None
     complete = [(texts, attrs) for texts, attrs, ended in records if ended]
@@ -528,104 +491,16 @@ def child_records(text: str | None, name: str, fields: tuple[str, ...], anywhere
     ]
 
 
-RECORDS_AT_TYPE = T.StructType(
-    [
-        T.StructField("key", T.StringType()),  # direct text of the first element at the key path
-        T.StructField(
-            "records",
-            T.ArrayType(
-                T.StructType(
-                    [
-                        T.StructField("position", T.IntegerType()),  # 1-based among elements at the path
-                        T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
-                        T.StructField(
-                            "children",  # every child with the requested name, in order
-                            T.ArrayType(
-                                T.StructType(
-                                    [
-                                        T.StructField("attrs", T.MapType(T.StringType(), T.StringType())),
-                                        T.StructField("text", T.StringType()),
-                                    ]
-                                )
-                            ),
-                        ),
-                    ]
-                )
-            ),
-        ),
-    ]
-)
-
-
 def _declared(attrs: dict) -> list[tuple[str, str]]:
     return [(k, v) for k, v in attrs.items() if k != "xmlns" and not k.startswith("xmlns:")]
 
 
-def records_at(text: str | None, path: str, child: str, key_path: str | None = None):
-    """Elements at ``path`` with their attributes and their ``child`` children (attributes
-    and direct text), plus the direct text of the first element at ``key_path``.
-
-    A lighter walk than ``parse_tree`` for record-and-field shapes. None for a
-    bad document.
-    """
-    if not text:
-        return None
-    parser = _new_parser()
-    paths: list[str] = []
-    records: list[tuple] = []
-    state = {"record": None, "depth": 0, "field": None, "key": None, "key_depth": 0, "key_done": False}
-
-    def start(tag, attrs):
-        local = tag.rpartition(":")[2]
-        paths.append(paths[-1] + "/" + local if paths else local)
-        depth = len(paths)
-        if paths[-1] == path and state["record"] is None:
-            state["record"] = []
-            state["depth"] = depth
-            records.append((len(records) + 1, _declared(attrs), state["record"]))
-        elif state["record"] is not None and depth == state["depth"] + 1 and local == child:
-            state["field"] = [_declared(attrs), []]
-            state["record"].append(state["field"])
-        if key_path is not None and not state["key_done"] and state["key"] is None and paths[-1] == key_path:
-            state["key"] = []
-            state["key_depth"] = depth
-
-    def end(_tag):
-        depth = len(paths)
-        if state["field"] is not None and depth == state["depth"] + 1:
-            state["field"][1] = "".join(state["field"][1])
-            state["field"] = None
-        if state["record"] is not None and depth == state["depth"]:
-            state["record"] = None
-        if state["key"] is not None and depth == state["key_depth"]:
-            state["key"] = "".join(state["key"])
-            state["key_done"] = True
-        paths.pop()
-
-    def chars(data):
-        depth = len(paths)
-        if state["field"] is not None and depth == state["depth"] + 1:
-            state["field"][1].append(data)
-        if state["key"] is not None and not state["key_done"] and depth == state["key_depth"]:
-            state["key"].append(data)
-
-    parser.StartElementHandler = start
-    parser.EndElementHandler = end
-    parser.CharacterDataHandler = chars
-    try:
-        parser.Parse(text, True)
-    except (expat.ExpatError, _Doctype):
-        return None
-    key = state["key"] if state["key_done"] else None
-    return key, [(pos, attrs, [tuple(f) for f in fields]) for pos, attrs, fields in records]
-
-
 def root_child_counts(text: str | None) -> tuple[int, int] | None:
     """(child nodes, child elements) of the root, counted as in ``parse_tree``; None when
     the document isn't well-formed."""
     if not text:
         return None
-    parser = _new_parser()
+    parser = new_parser()
     state = {"depth": 0, "nodes": 0, "elements": 0, "in_cdata": False, "text_open": False}
 
     def start(_name, _attrs):
@@ -667,7 +542,7 @@ def root_child_counts(text: str | None) -> tuple[int, int] | None:
     parser.EndCdataSectionHandler = cdata_end
     try:
         parser.Parse(text, True)
-    except (expat.ExpatError, _Doctype):
+    except (expat.ExpatError, Doctype):
         return None
     return state["nodes"], state["elements"]
 
@@ -676,7 +551,7 @@ def root_name(text: str | None) -> str | None:
     """Local name of the root element of a well-formed document; None otherwise."""
     if not text:
         return None
-    parser = _new_parser()
+    parser = new_parser()
     names: list[str] = []
 
     def start(name, _attrs):
@@ -686,7 +561,7 @@ def root_name(text: str | None) -> str | None:
     parser.StartElementHandler = start
     try:
         parser.Parse(text, True)
-    except (expat.ExpatError, _Doctype):
+    except (expat.ExpatError, Doctype):
         return None
     return names[0] if names else None
 
@@ -702,7 +577,7 @@ def child_fragments(text: str | None, name: str, key_path: str | None = None):
     if not text:
         return None
     data = text.encode("utf-8")
-    parser = _new_parser("UTF-8")
+    parser = new_parser("UTF-8")
     paths: list[str] = []
     starts: list[int] = []
     spans: list[tuple[int, int]] = []
@@ -750,7 +625,7 @@ def child_fragments(text: str | None, name: str, key_path: str | None = None):
     parser.ProcessingInstructionHandler = other
     try:
         parser.Parse(data, True)
-    except (expat.ExpatError, _Doctype):
+    except (expat.ExpatError, Doctype):
         return None
     fragments = [data[a:b].decode("utf-8") for a, b in spans]
     if key_path is None:
@@ -759,7 +634,8 @@ def child_fragments(text: str | None, name: str, key_path: str | None = None):
     return fragments, None if found is None else "".join(found)
 
 
-def _arrow(fn, spark_type: T.DataType):
+def by_document(fn, spark_type: T.DataType):
+    """A function of a column of texts that applies ``fn`` to each, in Arrow batches."""
     arrow_type = _to_arrow_type(spark_type)
 
     @arrow_udf(spark_type)
@@ -789,18 +665,16 @@ def _to_arrow_type(dt: T.DataType) -> pa.DataType:
     raise TypeError(f"no Arrow type for {dt}")
 
 
-_well_formed_udf = _arrow(well_formed, T.BooleanType())
-_tree_udf = _arrow(_tree_tuple, TREE_TYPE)
-_tree_content_udf = _arrow(lambda t: _tree_tuple(t, with_content=True), TREE_TYPE)
-_text_paths_udf = _arrow(text_paths, T.ArrayType(T.StringType()))
-_path_texts_udf = _arrow(path_texts, T.MapType(T.StringType(), T.ArrayType(T.StringType())))
-_root_name_udf = _arrow(root_name, T.StringType())
-_root_counts_udf = _arrow(
+_well_formed_udf = by_document(well_formed, T.BooleanType())
+_tree_udf = by_document(_tree_tuple, TREE_TYPE)
+_tree_content_udf = by_document(lambda t: _tree_tuple(t, with_content=True), TREE_TYPE)
+_text_paths_udf = by_document(text_paths, T.ArrayType(T.StringType()))
+_path_texts_udf = by_document(path_texts, T.MapType(T.StringType(), T.ArrayType(T.StringType())))
+_root_name_udf = by_document(root_name, T.StringType())
+_root_counts_udf = by_document(
     root_child_counts,
     T.StructType([T.StructField("nodes", T.IntegerType()), T.StructField("elements", T.IntegerType())]),
 )
-_first_texts_udf = _arrow(first_texts, T.MapType(T.StringType(), T.StringType()))
-
 
 def decode_utf8(payload: Column) -> Column:
     """Binary to text; each ill-formed UTF-8 subsequence becomes U+FFFD."""
@@ -834,7 +708,7 @@ def xml_path_texts(text: Column) -> Column:
 
 def xml_child_fragments(text: Column, name: str) -> Column:
     """array<string>: source text of the root's children named ``name``; NULL for bad documents."""
-    return _arrow(lambda t: child_fragments(t, name), T.ArrayType(T.StringType()))(text)
+    return by_document(lambda t: child_fragments(t, name), T.ArrayType(T.StringType()))(text)
 
 
 def xml_child_fragments_with_key(text: Column, name: str, key_path: str) -> Column:
@@ -843,7 +717,7 @@ def xml_child_fragments_with_key(text: Column, name: str, key_path: str) -> Colu
     result = T.StructType(
         [T.StructField("fragments", T.ArrayType(T.StringType())), T.StructField("key", T.StringType())]
     )
-    return _arrow(lambda t: child_fragments(t, name, key_path), result)(text)
+    return by_document(lambda t: child_fragments(t, name, key_path), result)(text)
 
 
 def xml_root_counts(text: Column) -> Column:
@@ -855,13 +729,7 @@ def xml_child_records(text: Column, name: str, fields: list[str], anywhere: bool
     """array of (position, texts, attrs) for the root's children named ``name``, or all elements
     of that name; see ``child_records``. NULL for bad documents, unless ``cut``."""
     wanted = tuple(fields)
-    return _arrow(lambda t: child_records(t, name, wanted, anywhere, cut), CHILD_RECORDS_TYPE)(text)
-
-
-def xml_records_at(text: Column, path: str, child: str, key_path: str | None = None) -> Column:
-    """struct<key, records>: elements at ``path`` with their ``child`` children; see
-    ``records_at``. NULL for bad documents."""
-    return _arrow(lambda t: records_at(t, path, child, key_path), RECORDS_AT_TYPE)(text)
+    return by_document(lambda t: child_records(t, name, wanted, anywhere, cut), CHILD_RECORDS_TYPE)(text)
 
 
 def xml_root_name(text: Column) -> Column:
@@ -869,19 +737,6 @@ def xml_root_name(text: Column) -> Column:
     return _root_name_udf(text)
 
 
-def xml_first_texts(text: Column) -> Column:
-    """map<path, string>: the text of the first element at each path; NULL for bad documents."""
-    return _first_texts_udf(text)
-
-
-def root_is(first_texts_map: Column, name: str) -> Column:
-    """True when the document behind an ``xml_first_texts`` map has root ``name``.
-
-    The root is the only element whose path has no '/'.
-    """
-    return F.array_contains(F.map_keys(first_texts_map), F.lit(name))
-
-
 def quarantine_reason(payload: Column) -> Column:
     """First reason a binary payload isn't usable XML, or NULL when it is.
 

@@ -24,7 +24,7 @@ from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import types as T
 
-from msgshred.functions import xml as X
+from msgshred.functions.xml import Doctype, by_document, new_parser
 
 # Ship this module's helpers with the UDFs, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -97,7 +97,7 @@ def read_fields(document: str | None, root: str | None, top: _Place, size: int)
     """The record of a document's root; None if it isn't well-formed, or has another root than ``root``."""
     if not document:
         return None
-    parser = X._new_parser()
+    parser = new_parser()
     opened: list[tuple[list, list] | None] = []  # per open element: wanted places with their records, and texts to add to
     found: list[list] = []
 
@@ -148,7 +148,7 @@ def read_fields(document: str | None, root: str | None, top: _Place, size: int)
     parser.StartElementHandler, parser.EndElementHandler, parser.CharacterDataHandler = start, end, chars
     try:
         parser.Parse(document, True)
-    except (expat.ExpatError, X._Doctype):
+    except (expat.ExpatError, Doctype):
         return None
     return _settled(found[0], top) if found else None
 
@@ -174,7 +174,12 @@ def _settled(record: list, top: _Place) -> tuple:
     return tuple(out)
 
 
+def document_fields(document: str | None, shape: dict[str, Field], root: str | None = None) -> tuple | None:
+    """The fields of one document; see ``xml_fields``."""
+    return read_fields(document, root, _tree(shape), len(shape))
+
+
 def xml_fields(document: Column, shape: dict[str, Field], root: str | None = None) -> Column:
     """A struct of a document's fields; NULL if it isn't well-formed or has another root than ``root``."""
     top, size = _tree(shape), len(shape)
-    return X._arrow(lambda d: read_fields(d, root, top, size), shape_type(shape))(document)
+    return by_document(lambda d: read_fields(d, root, top, size), shape_type(shape))(document)

@@ -1,13 +1,10 @@
 """Typed records from XML: schema inference, parsing, flattening and export.
 
-These use Spark's own XML support (``from_xml``, ``to_xml`` and the XML
-reader's schema inference) with the naming rules of Spark's XML data source:
-attributes get the prefix ``_``, text beside attributes is ``_VALUE``, an
-element repeated anywhere at a path becomes an array, and fields sort by name.
-
-Parsing goes through an all-text copy of the schema and then casts each leaf
-with ``try_cast``, so one bad number makes that field NULL instead of cutting
-the rest of the record short.
+These keep to the naming rules of Spark's XML data source, whose schema inference and
+``to_xml`` they use: attributes get the prefix ``_``, text beside attributes is
+``_VALUE``, an element repeated anywhere at a path becomes an array, and fields sort by
+name. Records are parsed by the fields of their schema (``msgshred.functions.xml_fields``),
+because names must match exactly, and one bad number must not cost the rest of a record.
 """
 
 from __future__ import annotations
@@ -18,6 +15,8 @@ from pyspark.sql import types as T
 
 from msgshred.functions import xml as X
 from msgshred.functions.numbers import to_type
+from msgshred.functions.xml_fields import Field, attribute, text, texts, xml_fields
+from msgshred.functions.xml_fields import records as found_records
 
 # Parsed form of a queue Hit document: the fields a Hit's consumers read.
 HIT_SCHEMA = T.StructType(
@@ -59,61 +58,63 @@ XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "attributePrefix": "_", "valu
 DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 
 
-def as_text_schema(dt: T.DataType) -> T.DataType:
-    """The same shape with every leaf a string."""
-    if isinstance(dt, T.StructType):
-        return T.StructType([T.StructField(f.name, as_text_schema(f.dataType), True) for f in dt.fields])
-    if isinstance(dt, T.ArrayType):
-        return T.ArrayType(as_text_schema(dt.elementType), True)
-    return T.StringType()
+def schema_shape(schema: T.StructType) -> dict[str, Field]:
+    """Where the fields of a record's schema are found in its element; prefixes of names play no part."""
+
+    def field(name: str, dt: T.DataType) -> Field:
+        if name == XML_OPTIONS["valueTag"]:
+            return text("")
+        if name.startswith("_"):
+            return attribute("", name[1:])
+        path, many = name.rpartition(":")[2], isinstance(dt, T.ArrayType)
+        item = dt.elementType if many else dt
+        if isinstance(item, T.StructType):
+            return found_records(path, schema_shape(item))
+        return texts(path) if many else text(path)
+
+    return {f.name: field(f.name, f.dataType) for f in schema.fields}
 
 
 def cast_like(col: Column, dt: T.DataType) -> Column:
-    """Cast an all-text value to ``dt``; leaves that don't convert become NULL.
+    """The fields that a schema's shape gives as values of its types; leaves that don't convert become NULL.
 
-    Numbers ignore surrounding XML white space; strings are kept as they are.
+    Numbers ignore surrounding XML white space; strings are kept as they are, but a blank text
+    beside attributes is NULL.
     """
     if isinstance(dt, T.StructType):
-        fields = [cast_like(col[f.name], f.dataType).alias(f.name) for f in dt.fields]
+        fields = []
+        for f in dt.fields:
+            value = col[f.name]
+            if isinstance(f.dataType, T.StructType):
+                value = F.try_element_at(value, F.lit(1))  # of repeated elements the first
+            elif f.name == XML_OPTIONS["valueTag"]:
+                value = F.when(~X.is_blank(value), value)
+            fields.append(cast_like(value, f.dataType).alias(f.name))
         return F.when(col.isNotNull(), F.struct(*fields))
     if isinstance(dt, T.ArrayType):
         return F.transform(col, lambda e: cast_like(e, dt.elementType))
-    if isinstance(dt, T.StringType):
-        return col
-    return to_type(col, dt.simpleString())
-
-
-def without_comments(text: Column) -> Column:
-    """XML text without its comments, so that those inside an element don't split its value; CDATA stays."""
-    return F.regexp_replace(text, r"(?s)(<!\[CDATA\[.*?\]\]>)|<!--.*?-->", "$1")
+    return col if isinstance(dt, T.StringType) else to_type(col, dt.simpleString())
 
 
 def parse_records(
     df: DataFrame,
-    text: str,
+    document: str,
     schema: T.StructType,
     keys: list[str],
     root: str | None = None,
     name: str = "parsed",
     only_parsed: bool = False,
 ) -> DataFrame:
-    """``keys`` and the typed record ``name`` of the XML in column ``text``.
+    """``keys`` and the typed record ``name`` of the XML in column ``document``.
 
-    The record is NULL when the text isn't a well-formed document (or has a
-    root other than ``root``); ``only_parsed`` drops those rows instead, by the
-    document check alone. The text is parsed once into an all-text record in
-    its own projection; the typed fields are then cast from that record, so the
-    parse is not repeated for every field.
+    The record is NULL when the text isn't a well-formed document (or has a root other
+    than ``root``); ``only_parsed`` drops those rows instead. Names match exactly, case
+    included. The fields are read by one walk in its own projection and then cast.
     """
-    staged = df.select(
-        *keys,
-        F.from_xml(without_comments(F.col(text)), as_text_schema(schema), XML_OPTIONS).alias("_raw"),
-        X.xml_root_name(F.col(text)).alias("_root"),
-    )
-    ok = F.col("_root").isNotNull() if root is None else F.col("_root") == F.lit(root)
+    staged = df.select(*keys, xml_fields(F.col(document), schema_shape(schema), root).alias("_fields"))
     if only_parsed:
-        return staged.where(ok).select(*keys, cast_like(F.col("_raw"), schema).alias(name))
-    return staged.select(*keys, F.when(ok, cast_like(F.col("_raw"), schema)).alias(name))
+        staged = staged.where("_fields is not null")
+    return staged.select(*keys, cast_like(F.col("_fields"), schema).alias(name))
 
 
 def infer_schema(spark: SparkSession, docs: DataFrame, text: str = "text", keep_text: bool = True) -> T.StructType:

@@ -3,9 +3,7 @@
 A screening result is an XML document with root ``ScreeningResult``: the
 filter request (payment, fraud-request segment), matched entities under
 ``FilterData`` and zero or more ``Hit`` children. Each document is parsed once,
-into the narrowest shape the job needs: first texts per path, Hit records,
-entity records with their fields, or full element records. Records are then
-picked apart with Spark's array functions, which work inside the row, so
+for just the fields that the job needs. Records are then picked apart with Spark's array functions, which work inside the row, so
 pulling a Hit's children needs no join or shuffle. Counting and quantiles are
 ordinary aggregations with partial (map-side) aggregation.
 """
@@ -18,103 +16,80 @@ from pyspark.sql import functions as F
 from msgshred.functions import xml as X
 from msgshred.functions.numbers import to_double, to_long
 from msgshred.functions.text import utc_date
+from msgshred.functions.xml_fields import attribute, records, text, xml_fields
 
 ROOT = "ScreeningResult"
-PAYMENT = "ScreeningResult/InputData/FilterRequest/Payment"
-UNIQUE_ID = "ScreeningResult/InputData/FilterRequest/FraudRequestSegment/UniqueId"
-ENTITY = "ScreeningResult/FilterData/Entity"
-
-
-def number(text) -> F.Column:
+REQUEST = "InputData/FilterRequest"
+UNIQUE_ID = f"{ROOT}/{REQUEST}/FraudRequestSegment/UniqueId"
+
+PAYMENT = {
+    "unique_id": text(f"{REQUEST}/FraudRequestSegment/UniqueId"),
+    "currency": text(f"{REQUEST}/Payment/InstructedAmount/Currency"),
+    "amount": text(f"{REQUEST}/Payment/InstructedAmount/Amount"),
+    "value_date": text(f"{REQUEST}/Payment/ValueDate"),
+    "sender_bic": text(f"{REQUEST}/Payment/SenderBank/BankId"),
+    "receiver_bic": text(f"{REQUEST}/Payment/ReceiverBank/BankId"),
+}
+ENTITY_FIELD = {"id": attribute("", "id"), "path": attribute("", "path"), "type": attribute("", "type"), "text": text("")}
+ENTITIES = {
+    "unique_id": PAYMENT["unique_id"],
+    "entities": records("FilterData/Entity", {"id": attribute("", "id"), "extraction": attribute("", "extraction"), "fields": records("Field", ENTITY_FIELD)}),
+}
+HIT = {"list_id": text("ListId"), "check_name": text("CheckName"), "score_text": text("Score"), "state": attribute("State", "state")}
+
+
+def number(value) -> F.Column:
     """A text as a double, ignoring surrounding XML white space; NULL when not a number."""
-    return to_double(text)
+    return to_double(value)
 
 
-def whole_number(text) -> F.Column:
+def whole_number(value) -> F.Column:
     """A text as a bigint, ignoring surrounding XML white space; NULL when not an integer."""
-    return to_long(text)
+    return to_long(value)
 
 
-def payment_fields(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
+def payment_fields(docs: DataFrame, keys: list[str], document: str = "text") -> DataFrame:
     """One row per screening result: request id, currency, amount, value date and bank ids."""
-    parsed = docs.select(*keys, X.xml_first_texts(F.col(text)).alias("_first"))
-    first = F.col("_first")
-
-    def at(path: str) -> F.Column:
-        return F.try_element_at(first, F.lit(path))
-
-    return parsed.where(X.root_is(first, ROOT)).select(
-        *keys,
-        at(UNIQUE_ID).alias("unique_id"),
-        at(f"{PAYMENT}/InstructedAmount/Currency").alias("currency"),
-        number(at(f"{PAYMENT}/InstructedAmount/Amount")).alias("amount"),
-        at(f"{PAYMENT}/ValueDate").alias("value_date"),
-        at(f"{PAYMENT}/SenderBank/BankId").alias("sender_bic"),
-        at(f"{PAYMENT}/ReceiverBank/BankId").alias("receiver_bic"),
-    )
+    parsed = docs.select(*keys, xml_fields(F.col(document), PAYMENT, ROOT).alias("_payment")).where("_payment is not null")
+    return parsed.select(*keys, "_payment.*").withColumn("amount", number(F.col("amount")))
 
 
-def entity_fields(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
+def entity_fields(docs: DataFrame, keys: list[str], document: str = "text") -> DataFrame:
     """One row per matched entity field, with its entity, positions and the request id.
 
-    One walk per document returns the entities with their Field children and
-    the request id; the field rows are built inside each row with array
-    functions and only then turned into rows, so no row carries more than its
-    own field.
+    The field rows are built inside each row with array functions and only then turned
+    into rows, so no row carries more than its own field.
     """
-    parsed = docs.select(*keys, X.xml_records_at(F.col(text), ENTITY, "Field", UNIQUE_ID).alias("_doc"))
+    parsed = docs.select(*keys, xml_fields(F.col(document), ENTITIES, ROOT).alias("_doc"))
 
-    def attr(attrs, name):
-        return F.try_element_at(attrs, F.lit(name))
-
-    def field_record(entity, field, field_index):
+    def field_record(entity, entity_index, field, field_index):
         return F.struct(
-            entity["position"].alias("entity_pos"),
+            (entity_index + 1).cast("int").alias("entity_pos"),
             (field_index + 1).cast("int").alias("field_pos"),
-            whole_number(attr(entity["attrs"], "id")).alias("entity_id"),
-            attr(entity["attrs"], "extraction").alias("extraction"),
-            whole_number(attr(field["attrs"], "id")).alias("field_id"),
-            attr(field["attrs"], "path").alias("field_path"),
-            whole_number(attr(field["attrs"], "type")).alias("field_type"),
+            whole_number(entity["id"]).alias("entity_id"),
+            entity["extraction"].alias("extraction"),
+            whole_number(field["id"]).alias("field_id"),
+            field["path"].alias("field_path"),
+            whole_number(field["type"]).alias("field_type"),
             field["text"].alias("text"),
         )
 
-    per_entity = F.transform(
-        F.col("_doc.records"), lambda e: F.transform(e["children"], lambda f, j: field_record(e, f, j))
-    )
-    with_fields = parsed.select(*keys, F.col("_doc.key").alias("unique_id"), F.flatten(per_entity).alias("_fields"))
+    per_entity = F.transform(F.col("_doc.entities"), lambda e, i: F.transform(e["fields"], lambda f, j: field_record(e, i, f, j)))
+    with_fields = parsed.select(*keys, F.col("_doc.unique_id").alias("unique_id"), F.flatten(per_entity).alias("_fields"))
     return with_fields.select(*keys, "unique_id", F.inline("_fields"))
 
 
-def hit_records(text) -> F.Column:
-    """Records of the root's ``Hit`` children: position, and the texts and attributes of
-    their first ListId, CheckName, Score and State children."""
-    return X.xml_child_records(text, "Hit", ["ListId", "CheckName", "Score", "State"])
-
+def hit_records(document) -> F.Column:
+    """Records of the root's ``Hit`` children: the texts of their first ListId, CheckName and Score, and their state."""
+    return xml_fields(document, {"hits": records("Hit", HIT)})["hits"]
 
-def child_text(record, name: str) -> F.Column:
-    """Direct text of a Hit record's first child ``name``; '' when empty, NULL when missing."""
-    return F.try_element_at(record["texts"], F.lit(name))
 
-
-def child_attr(record, name: str, attribute: str) -> F.Column:
-    """An attribute of a Hit record's first child ``name``; NULL when either is missing."""
-    return F.try_element_at(F.try_element_at(record["attrs"], F.lit(name)), F.lit(attribute))
-
-
-def hits(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
+def hits(docs: DataFrame, keys: list[str], document: str = "text") -> DataFrame:
     """One row per ``Hit`` child of a document's root, with the texts of its first
     ``ListId``, ``CheckName`` and ``Score`` children (NULL when missing)."""
-    parsed = docs.select(*keys, hit_records(F.col(text)).alias("_hits"))
-    exploded = parsed.select(*keys, F.inline("_hits"))
-    record = F.struct("texts", "attrs")
-    return exploded.select(
-        *keys,
-        "position",
-        child_text(record, "ListId").alias("list_id"),
-        child_text(record, "CheckName").alias("check_name"),
-        child_text(record, "Score").alias("score_text"),
-    )
+    parsed = docs.select(*keys, hit_records(F.col(document)).alias("_hits"))
+    found = parsed.select(*keys, F.posexplode("_hits").alias("_at", "_hit"))
+    return found.select(*keys, (F.col("_at") + 1).alias("position"), "_hit.list_id", "_hit.check_name", "_hit.score_text")
 
 
 def _hits_by_day(messages: DataFrame, value_of_hit, column: str) -> DataFrame:
@@ -137,12 +112,12 @@ def _hits_by_day(messages: DataFrame, value_of_hit, column: str) -> DataFrame:
 
 def hit_counts_by_list_day(messages: DataFrame) -> DataFrame:
     """Hits per watch list (text of the Hit's first ListId) and UTC day, and the messages carrying them."""
-    return _hits_by_day(messages, lambda h: child_text(h, "ListId"), "list_id")
+    return _hits_by_day(messages, lambda h: h["list_id"], "list_id")
 
 
 def hit_states_by_day(messages: DataFrame) -> DataFrame:
     """Hits per review state (attribute state of the Hit's first State child) and UTC day."""
-    return _hits_by_day(messages, lambda h: child_attr(h, "State", "state"), "state")
+    return _hits_by_day(messages, lambda h: h["state"], "state")
 
 
 def payment_volume_by_currency_day(docs: DataFrame) -> DataFrame:
@@ -186,29 +161,25 @@ def hit_score_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFram
 
 def unique_ids_by_topic_day(messages: DataFrame, relative_sd: float = 0.01) -> DataFrame:
     """Messages and an estimate of distinct request ids per topic and UTC day (HyperLogLog++)."""
-    parsed = messages.select(
-        "topic", utc_date(F.col("timestamp")).alias("day"), X.xml_first_texts(F.col("text")).alias("_first")
-    )
-    first = F.col("_first")
+    wanted = xml_fields(F.col("text"), {"unique_id": PAYMENT["unique_id"]}, ROOT)
+    parsed = messages.select("topic", utc_date(F.col("timestamp")).alias("day"), wanted.alias("_doc"))
     return (
-        parsed.where(X.root_is(first, ROOT))
+        parsed.where("_doc is not null")
         .groupBy("topic", "day")
         .agg(
             F.count(F.lit(1)).alias("messages"),
-            F.approx_count_distinct(F.try_element_at(first, F.lit(UNIQUE_ID)), relative_sd)
-            .cast("double")
-            .alias("unique_ids_est"),
+            F.approx_count_distinct("_doc.unique_id", relative_sd).cast("double").alias("unique_ids_est"),
         )
     )
 
 
-def tag_lookup(docs: DataFrame, name_part: str, tags: dict[str, str], keys: list[str], text: str = "text") -> DataFrame:
+def tag_lookup(docs: DataFrame, name_part: str, tags: dict[str, str], keys: list[str], document: str = "text") -> DataFrame:
     """One row per root child whose local name contains ``name_part``, in document order.
 
     For each output column in ``tags`` (column -> tag), the full text content of
     the child's first descendant with that local name, or '' when there is none.
     """
-    parsed = docs.select(*keys, X.xml_tree(F.col(text), with_content=True).alias("_tree"))
+    parsed = docs.select(*keys, X.xml_tree(F.col(document), with_content=True).alias("_tree"))
     tree = F.col("_tree")
     kids = F.filter(tree["elements"], lambda e: (e["parent"] == 0) & F.contains(e["name"], F.lit(name_part)))
 
@@ -226,7 +197,7 @@ def tag_lookup(docs: DataFrame, name_part: str, tags: dict[str, str], keys: list
     return parsed.select(*keys, records.alias("_rows")).select(*keys, F.inline("_rows"))
 
 
-def child_counts(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
+def child_counts(docs: DataFrame, keys: list[str], document: str = "text") -> DataFrame:
     """Child nodes and child elements of each document's root; NULL for bad documents."""
-    parsed = docs.select(*keys, X.xml_root_counts(F.col(text)).alias("_counts"))
+    parsed = docs.select(*keys, X.xml_root_counts(F.col(document)).alias("_counts"))
     return parsed.select(*keys, F.col("_counts.nodes").alias("nodes"), F.col("_counts.elements").alias("elements"))

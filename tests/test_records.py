@@ -41,6 +41,13 @@ def test_comments_do_not_split_a_value(spark):
     assert (row["CheckName"], row["Explanation"], row["Score"]) == ("LM", "a<!--b-->c", None)
 
 
+def test_names_match_exactly_and_first_elements_count(spark):
+    text = '<Hit ID="7"><score>9</score><Score>1</Score><Score>2</Score><state state="x"/><State date="1"> </State><ListId/></Hit>'
+    row = records.parse_records(spark.createDataFrame([(text,)], "content string"), "content", records.HIT_SCHEMA, [], root="Hit").first()["parsed"]
+    assert (row["Score"], row["_id"], row["State"]["_date"], row["State"]["_state"]) == (1.0, None, 1, None)
+    assert row["ListId"]["_VALUE"] is None and row["ListId"]["_type"] is None
+
+
 def test_json_leaves_out_nulls_and_empty_objects(spark):
     df = parsed(spark).select("i", records.to_json_text(F.col("parsed"), records.HIT_SCHEMA).alias("json"))
     got = {r["i"]: r["json"] for r in df.collect()}

@@ -5,6 +5,7 @@ from hypothesis import strategies as st
 
 import brute
 from msgshred.functions import xml as X
+from msgshred.functions import xml_fields as XF
 
 SCREENING = (
     '<?xml version="1.0"?>\n<ScreeningResult><InputData id="1"><ns2:FilterRequest xmlns:ns2="urn:r">'
@@ -47,9 +48,11 @@ def test_path_texts_keep_order_space_entities_and_cdata():
     assert dict(X.path_texts("<a>x<!--c-->y<![CDATA[z]]>w</a>"))["a"] == ["x", "yzw"]
 
 
-def test_first_texts_take_the_first_element_even_when_empty():
-    first = dict(X.first_texts("<a><b/><b>x</b><c>1<d>2</d>3</c></a>"))
-    assert first == {"a": "", "a/b": "", "a/c": "13", "a/c/d": "2"}
+def test_fields_take_the_first_element_even_when_empty():
+    shape = {p: XF.text(p) for p in ("", "b", "c", "c/d", "d")} | {"all": XF.texts("b"), "k": XF.attribute("b", "k"), "ks": XF.attributes("b", "k")}
+    document = "<p:a><b/><b k='1'>x</b><c>1<d>2</d>3</c></p:a>"
+    assert XF.document_fields(document, shape, "a") == ("", "", "13", "2", None, ["", "x"], None, ["1"])
+    assert XF.document_fields(document, shape, "b") is None is XF.document_fields("<a>", shape)
 
 
 def test_tree_records_positions_and_root_child_nodes():
@@ -129,7 +132,8 @@ def test_fast_and_exact_walks_agree(body):
         grouped.setdefault(e["path"], []).extend(e["texts"])
         first.setdefault(e["path"], "".join(e["texts"]))
     assert X.path_texts(doc) == [(p, t) for p, t in grouped.items() if t]
-    assert X.first_texts(doc) == list(first.items())
+    paths = {p: XF.text(p.partition("/")[2]) for p in first}
+    assert XF.document_fields(doc, paths) == tuple(first.values())
 
 
 @settings(max_examples=150, deadline=None)
@@ -158,12 +162,12 @@ def test_child_records_match_the_tree(body):
     assert got == [(p, sorted(t), sorted(a)) for p, t, a in expected]
 
 
-def test_records_at_collect_fields_and_key():
+def test_records_collect_their_own_fields():
     doc = (
         '<S><I><F><U>u1<b>x</b>2</U></F></I><D><E id="1" xmlns="z"><F id="7">a<!--c-->b</F><G/><F/>'
         "<E><F>inner</F></E></E><E/></D><I><F><U>u2</U></F></I></S>"
     )
-    key, records = X.records_at(doc, "S/D/E", "F", "S/I/F/U")
-    assert key == "u12"
-    assert records == [(1, [("id", "1")], [([("id", "7")], "ab"), ([], "")]), (2, [], [])]
-    assert X.records_at("<S><D>", "S/D/E", "F") is None
+    own = {"id": XF.attribute("", "id"), "texts": XF.texts("F"), "fields": XF.records("F", {"id": XF.attribute("", "id"), "text": XF.text("")})}
+    shape = {"key": XF.text("I/F/U"), "entities": XF.records("D/E", own), "texts": XF.texts("D/E/F")}
+    entities = [("1", ["ab", ""], [("7", "ab"), (None, "")]), (None, [], [])]
+    assert XF.document_fields(doc, shape) == ("u12", entities, ["ab", ""])
