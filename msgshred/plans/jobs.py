@@ -302,23 +302,26 @@ def queue_purge_consumed(spark: SparkSession, folder: str) -> DataFrame:
     return parts.read(spark, table, QUEUE_ENVELOPE)
 
 
-def ack_ledger_merge(spark: SparkSession, folder: str, batches: int = 4) -> DataFrame:
-    """The acknowledgement log merged into the ledger in several batches (one re-merged)."""
+def ack_ledger_merge(spark: SparkSession, folder: str, batches: int = 4, buckets: int = 8) -> DataFrame:
+    """The acknowledgement log merged into the ledger in several batches (one re-merged).
+
+    Take as many ``buckets`` as make each a few hundred megabytes.
+    """
     run = run_folder(spark, "ack_ledger_merge")
     log = B.queue_acks(spark, folder)
     part = F.pmod(F.xxhash64("client_id", "messageId", "acked_at"), F.lit(batches))
     for b in [*range(batches), 0]:
-        merges.merge_acks(spark, f"{run}/ledger", log.where(part == b))
+        merges.merge_acks(spark, f"{run}/ledger", log.where(part == b), buckets)
     return merges.ledger_view(spark, f"{run}/ledger")
 
 
-def path_catalog_merge(spark: SparkSession, folder: str) -> DataFrame:
+def path_catalog_merge(spark: SparkSession, folder: str, buckets: int = 1) -> DataFrame:
     """The path catalogue built by merging topic traffic one UTC day at a time, one day twice.
 
     The topic table is parsed once into per-(day, path) contributions, written
     to the run folder; each day's contribution is then merged on its own, in
     day order, and the first day is merged again to show a re-merge replaces
-    rather than adds.
+    rather than adds. A catalogue has few rows, so one of the ``buckets`` will do.
     """
     run = run_folder(spark, "path_catalog_merge")
     docs = B.topic_texts(spark, folder).withColumn("day", utc_date(F.col("timestamp")))
@@ -326,7 +329,7 @@ def path_catalog_merge(spark: SparkSession, folder: str) -> DataFrame:
     contributions = spark.read.schema(merges.CONTRIBUTION).parquet(f"{run}/contributions")
     days = sorted(r["day"] for r in contributions.select("day").distinct().collect())
     for day in [*days, *days[:1]]:
-        merges.merge_path_day(spark, f"{run}/catalogue", contributions.where(F.col("day") == F.lit(day)), [day])
+        merges.merge_path_day(spark, f"{run}/catalogue", contributions.where(F.col("day") == F.lit(day)), [day], buckets)
     return merges.catalogue_view(spark, f"{run}/catalogue")
 
 

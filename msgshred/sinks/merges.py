@@ -5,10 +5,8 @@ parts that its batch touches, in one step:
 
 * the ledger is kept in buckets of its key, next to the distinct acknowledgement
   rows it is computed from, so merging a batch again adds nothing;
-* the catalogue has one row per path, in buckets of paths, next to what each day
-  contributes; a day that is merged again replaces its earlier contribution.
-
-A merge that stops between its two tables is finished by merging the batch again.
+* the catalogue has one row per path, which keeps what each day contributes; a day
+  that is merged again replaces its earlier contribution.
 """
 
 from __future__ import annotations
@@ -33,59 +31,61 @@ def merge_acks(spark: SparkSession, ledger: str, batch: DataFrame, buckets: int
     acknowledged very many times is spread over tasks like any other. ``buckets``
     must stay the same for a ledger.
     """
-    root, part = ledger.rstrip("/"), parts.bucket(*ACK_KEYS, buckets=buckets).alias(parts.PART)
+    bucket = parts.bucket(*ACK_KEYS, buckets=buckets)
     rows = batch.select(*ACK_LOG.names)
-    touched = parts.part_names(rows.select(part))
+    touched = parts.part_names(rows.select(bucket.alias(parts.PART)))
 
     def with_batch(base: parts.Version):
-        known = parts.read(spark, f"{root}/acks", ACK_LOG, touched, base)
-        return known.unionByName(rows).distinct().withColumn(parts.PART, part), touched
-
-    def recomputed(_base: parts.Version):
-        current = parts.read(spark, f"{root}/acks", ACK_LOG, touched)
-        keyed = current.groupBy(*ACK_KEYS).agg(
+        acks = parts.read(spark, ledger, ACK_LOG, [f"acks-{b}" for b in touched], base).unionByName(rows).distinct()
+        keyed = acks.groupBy(*ACK_KEYS).agg(
             F.max(F.struct("acked_at", "queue"))["queue"].alias("queue"),
             F.min("acked_at").alias("first_acked_at"),
             F.max("acked_at").alias("last_acked_at"),
             F.count_distinct("acked_at").alias("acks"),
         )
-        return keyed.withColumn(parts.PART, part), touched
+        both = [df.withColumn(parts.PART, F.concat(F.lit(f"{kind}-"), bucket)) for kind, df in (("acks", acks), ("ledger", keyed))]
+        return both[0].unionByName(both[1], allowMissingColumns=True), [f"{kind}-{b}" for kind in ("acks", "ledger") for b in touched]
 
-    parts.change(spark, f"{root}/acks", with_batch)
-    parts.change(spark, f"{root}/ledger", recomputed)
+    parts.change(spark, ledger, with_batch)
 
 
 def ledger_view(spark: SparkSession, ledger: str) -> DataFrame:
     """The ledger: queue of the latest ack, first and last ack time and the number of distinct ack times."""
-    return parts.read(spark, f"{ledger.rstrip('/')}/ledger", LEDGER)
+    version = parts.current(spark, ledger)
+    return parts.read(spark, ledger, LEDGER, [p for p in version.parts if p.startswith("ledger-")], version)
 
 
 CONTRIBUTION = "day date, path string, first_seen timestamp, last_seen timestamp, documents bigint"
-CATALOGUE = "path string, first_seen timestamp, last_seen timestamp, documents bigint"
+CATALOGUE = "path string, days array<struct<day:date,first_seen:timestamp,last_seen:timestamp,documents:bigint>>"
 
 
-def merge_path_day(spark: SparkSession, catalogue: str, contribution: DataFrame, days: list, buckets: int = BUCKETS) -> None:
+def merge_path_day(spark: SparkSession, catalogue: str, contribution: DataFrame, days: list, buckets: int = 1) -> None:
     """Replace the contribution of ``days`` in the catalogue with ``contribution``.
 
     ``contribution`` holds (day, path, first_seen, last_seen, documents) for
-    exactly those days; other days' contributions are kept as they are.
+    exactly those days; other days' contributions are kept as they are. ``buckets``
+    must stay the same for a catalogue; its rows are few, so one will mostly do.
     """
-    root, part = catalogue.rstrip("/"), parts.bucket("path", buckets=buckets).alias(parts.PART)
-    columns, names = ["day", "path", "first_seen", "last_seen", "documents"], [str(d) for d in days]
-    new = contribution.select(*columns)
-    # paths that a replaced day had and has no more change, too
-    touched = parts.part_names(parts.read(spark, f"{root}/days", CONTRIBUTION, names).unionByName(new).select(part))
-    parts.change(spark, f"{root}/days", lambda _base: (new.withColumn(parts.PART, F.col("day").cast("string")), names))
-
-    def recomputed(_base: parts.Version):
-        counted = parts.read(spark, f"{root}/days", CONTRIBUTION).where(part.isin(touched)).groupBy("path").agg(
-            F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"), F.sum("documents").alias("documents")
-        )
-        return counted.withColumn(parts.PART, part), touched
+    part = parts.bucket("path", buckets=buckets).alias(parts.PART)
+    replaced = F.array(*[F.lit(d) for d in days]).cast("array<date>")
+    new = contribution.groupBy("path").agg(F.collect_list(F.struct("day", "first_seen", "last_seen", "documents")).alias("new_days"))
+
+    def with_days(base: parts.Version):
+        old = parts.read(spark, catalogue, CATALOGUE, version=base)
+        # a path that a replaced day had and has no more changes, too
+        had = old.where(F.exists("days", lambda d: F.array_contains(replaced, d["day"])))
+        touched = parts.part_names(had.select(part).union(new.select(part))) if buckets > 1 else ["0"]
+        kept = F.filter(F.coalesce("days", F.array()), lambda d: ~F.array_contains(replaced, d["day"]))
+        rows = parts.read(spark, catalogue, CATALOGUE, touched, base).join(new, "path", "full")
+        every = F.concat(kept, F.coalesce("new_days", F.array()))
+        return rows.select("path", every.alias("days"), part).where(F.size("days") > 0), touched
 
-    parts.change(spark, f"{root}/paths", recomputed)
+    parts.change(spark, catalogue, with_days)
 
 
 def catalogue_view(spark: SparkSession, catalogue: str) -> DataFrame:
     """One row per path over every merged day."""
-    return parts.read(spark, f"{catalogue.rstrip('/')}/paths", CATALOGUE)
+    return parts.read(spark, catalogue, CATALOGUE).select(
+        "path", F.array_min("days.first_seen").alias("first_seen"), F.array_max("days.last_seen").alias("last_seen"),
+        F.aggregate("days.documents", F.lit(0).cast("bigint"), lambda total, n: total + n).alias("documents"),
+    )

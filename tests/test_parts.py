@@ -70,7 +70,7 @@ def test_a_merge_of_one_key_writes_one_bucket(spark, sf001, scratch):
     before = files(scratch)
     merges.merge_acks(spark, scratch, log.limit(1).withColumn("queue", F.lit("NEW")))
     new = files(scratch) - before
-    assert len({f.rpartition("part=")[2].split("/")[0] for f in new}) == 1 and len(new) == 2
+    assert len({f.rpartition("part=")[2].split("/")[0].partition("-")[2] for f in new}) == 1 and len(new) == 2
     assert merges.ledger_view(spark, scratch).count() == log.select("client_id", "messageId").distinct().count()
 
 

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from msgshred import storage
-from msgshred.plans import jobs
+from msgshred.plans import batch, jobs
 from msgshred.streaming import wide
 
 
@@ -85,3 +85,14 @@ def test_paths_appear_and_a_stopped_stream_resumes(spark, sf001, scratch, monkey
     rows = [*first.to_pylist(), *second.to_pylist(), *table.to_pylist()]
     assert got(jobs.wide_path_table(spark, live, state=state)) == expected(rows)
     assert {"Alert/Text", "Alert/text"} <= wide.read_catalogue(spark, f"{state}/table").keys()
+
+
+def test_sample_gaps_count_the_messages_with_each_path(spark, sf001):
+    def filled(payload):
+        return {p for p, texts in (texts_by_path(payload) or {}).items() if any(t.strip(" \t\r\n") for t in texts)}
+
+    messages = pq.read_table(f"{sf001}/topic_messages.parquet").to_pylist()
+    counts = Counter(p for r in messages if r["topic"].startswith("screening/") for p in filled(r["payload"]))
+    (sample,) = (filled(r["document"].encode()) for r in pq.read_table(f"{sf001}/sample_documents.parquet").to_pylist() if r["name"] == "full_result.xml")
+    got = {r.path: (r.in_sample, r.documents) for r in batch.sample_path_gaps(spark, sf001).collect()}
+    assert got == {p: (p in sample, counts[p]) for p in counts.keys() | sample}
