@@ -2,7 +2,6 @@
 
 import collections
 import datetime
-import xml.dom.minidom
 
 import pyarrow.parquet as pq
 import pytest

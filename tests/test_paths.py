@@ -1,6 +1,5 @@
 """Path discovery and shredding on small topic tables, against a DOM walk."""
 
-from pyspark.sql import functions as F
 
 import brute
 from helpers import topic_frame

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from helpers import topic_frame
 from msgshred.operators import quality, screening
