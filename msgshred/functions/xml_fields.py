@@ -93,8 +93,11 @@ def _tree(shape: dict[str, Field]) -> _Place:
 _MISSING = object()  # an attribute that the first element at its path doesn't have
 
 
-def read_fields(document: str | None, root: str | None, top: _Place, size: int) -> tuple | None:
-    """The record of a document's root; None if it isn't well-formed, or has another root than ``root``."""
+def read_fields(document: str | None, root: str | None, top: _Place, size: int, prefixes: bool = False) -> tuple | None:
+    """The record of a document's root; None if it isn't well-formed, or has another root than ``root``.
+
+    With ``prefixes``, the names of a shape's paths have prefixes that must match too.
+    """
     if not document:
         return None
     parser = new_parser()
@@ -132,7 +135,7 @@ def read_fields(document: str | None, root: str | None, top: _Place, size: int)
                 enter(top, found[0], attrs, places, adding)
         elif opened[-1] is not None:
             for place, record in opened[-1][0]:
-                below = place.below.get(local)
+                below = place.below.get(tag if prefixes else local)
                 if below is not None:
                     enter(below, record, attrs, places, adding)
         opened.append((places, adding) if places else None)
@@ -179,7 +182,10 @@ def document_fields(document: str | None, shape: dict[str, Field], root: str | N
     return read_fields(document, root, _tree(shape), len(shape))
 
 
-def xml_fields(document: Column, shape: dict[str, Field], root: str | None = None) -> Column:
-    """A struct of a document's fields; NULL if it isn't well-formed or has another root than ``root``."""
+def xml_fields(document: Column, shape: dict[str, Field], root: str | None = None, prefixes: bool = False) -> Column:
+    """A struct of a document's fields; NULL if it isn't well-formed or has another root than ``root``.
+
+    Paths are of local names, with ``prefixes`` of names as the documents write them.
+    """
     top, size = _tree(shape), len(shape)
-    return by_document(lambda d: read_fields(d, root, top, size), shape_type(shape))(document)
+    return by_document(lambda d: read_fields(d, root, top, size, prefixes), shape_type(shape))(document)

@@ -1,15 +1,14 @@
 """Typed records from XML: schema inference, parsing, flattening and export.
 
-These keep to the naming rules of Spark's XML data source, whose schema inference and
-``to_xml`` they use: attributes get the prefix ``_``, text beside attributes is
-``_VALUE``, an element repeated anywhere at a path becomes an array, and fields sort by
-name. Records are parsed by the fields of their schema (``msgshred.functions.xml_fields``),
+These keep to the naming rules of Spark's XML data source: attributes get the prefix
+``_``, text beside attributes is ``_VALUE``, an element repeated anywhere at a path
+becomes an array, and fields sort by name. Records are parsed by the fields of their schema (``msgshred.functions.xml_fields``),
 because names must match exactly, and one bad number must not cost the rest of a record.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -17,6 +16,7 @@ from msgshred.functions import xml as X
 from msgshred.functions.numbers import to_type
 from msgshred.functions.xml_fields import Field, attribute, text, texts, xml_fields
 from msgshred.functions.xml_fields import records as found_records
+from msgshred.operators.record_types import TEXT, forms, schema_of, summarize
 
 # Parsed form of a queue Hit document: the fields a Hit's consumers read.
 HIT_SCHEMA = T.StructType(
@@ -51,35 +51,38 @@ HIT_SCHEMA = T.StructType(
     ]
 )
 
-# Options shared by parsing and inference: keep text exactly as written (a
-# value's surrounding white space is data) and use the data source's naming.
-XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "attributePrefix": "_", "valueTag": "_VALUE"}
-
 DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 
 
 def schema_shape(schema: T.StructType) -> dict[str, Field]:
-    """Where the fields of a record's schema are found in its element; prefixes of names play no part."""
+    """Where the fields of a record's schema are found in its element.
+
+    An inferred schema says so in its fields' metadata, with the prefixes of names; for
+    others the naming rules above tell.
+    """
 
-    def field(name: str, dt: T.DataType) -> Field:
-        if name == XML_OPTIONS["valueTag"]:
+    def field(f: T.StructField) -> Field:
+        path = f.metadata.get("xml")
+        if path is None:
+            path = TEXT if f.name == "_VALUE" else "@" + f.name[1:] if f.name.startswith("_") else f.name
+        if path == TEXT:
             return text("")
-        if name.startswith("_"):
-            return attribute("", name[1:])
-        path, many = name.rpartition(":")[2], isinstance(dt, T.ArrayType)
-        item = dt.elementType if many else dt
+        if path.startswith("@"):
+            return attribute("", path[1:])
+        many = isinstance(f.dataType, T.ArrayType)
+        item = f.dataType.elementType if many else f.dataType
         if isinstance(item, T.StructType):
             return found_records(path, schema_shape(item))
         return texts(path) if many else text(path)
 
-    return {f.name: field(f.name, f.dataType) for f in schema.fields}
+    return {f.name: field(f) for f in schema.fields}
 
 
 def cast_like(col: Column, dt: T.DataType) -> Column:
     """The fields that a schema's shape gives as values of its types; leaves that don't convert become NULL.
 
     Numbers ignore surrounding XML white space; strings are kept as they are, but a blank text
-    beside attributes is NULL.
+    beside attributes is NULL, and so is an array without elements.
     """
     if isinstance(dt, T.StructType):
         fields = []
@@ -87,12 +90,12 @@ def cast_like(col: Column, dt: T.DataType) -> Column:
             value = col[f.name]
             if isinstance(f.dataType, T.StructType):
                 value = F.try_element_at(value, F.lit(1))  # of repeated elements the first
-            elif f.name == XML_OPTIONS["valueTag"]:
+            elif f.name == "_VALUE":
                 value = F.when(~X.is_blank(value), value)
             fields.append(cast_like(value, f.dataType).alias(f.name))
         return F.when(col.isNotNull(), F.struct(*fields))
     if isinstance(dt, T.ArrayType):
-        return F.transform(col, lambda e: cast_like(e, dt.elementType))
+        return F.when(F.size(col) > 0, F.transform(col, lambda e: cast_like(e, dt.elementType)))
     return col if isinstance(dt, T.StringType) else to_type(col, dt.simpleString())
 
 
@@ -104,32 +107,26 @@ def parse_records(
     root: str | None = None,
     name: str = "parsed",
     only_parsed: bool = False,
+    prefixes: bool = False,
 ) -> DataFrame:
     """``keys`` and the typed record ``name`` of the XML in column ``document``.
 
     The record is NULL when the text isn't a well-formed document (or has a root other
     than ``root``); ``only_parsed`` drops those rows instead. Names match exactly, case
-    included. The fields are read by one walk in its own projection and then cast.
+    included, and with ``prefixes`` (for inferred schemas) their prefixes too. The fields are read by one walk in its own projection and then cast.
     """
-    staged = df.select(*keys, xml_fields(F.col(document), schema_shape(schema), root).alias("_fields"))
+    staged = df.select(*keys, xml_fields(F.col(document), schema_shape(schema), root, prefixes).alias("_fields"))
     if only_parsed:
         staged = staged.where("_fields is not null")
     return staged.select(*keys, cast_like(F.col("_fields"), schema).alias(name))
 
 
-def infer_schema(spark: SparkSession, docs: DataFrame, text: str = "text", keep_text: bool = True) -> T.StructType:
-    """One merged schema over every document of a column (Spark's XML inference).
+def infer_schema(docs: DataFrame, text: str = "text") -> T.StructType:
+    """One merged schema over every well-formed document of a column.
 
-    The documents stay distributed: each task infers over its rows and the
-    partial schemas are merged. Only the schema reaches the driver. With
-    ``keep_text`` the text keeps its surrounding white space, as parsing does.
+    The documents are summed up by an ordinary aggregation; one row per field reaches the driver.
     """
-    options = dict(XML_OPTIONS) if keep_text else {"attributePrefix": "_", "valueTag": "_VALUE"}
-    documents = docs.where(F.col(text).isNotNull() & (F.col(text) != "")).select(text)
-    rdd = documents.rdd.map(lambda row: row[0])
-    if rdd.isEmpty():
-        return T.StructType([])
-    return spark.read.options(**options).xml(rdd).schema
+    return schema_of(forms(summarize(docs, text).collect()))
 
 
 def schema_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]]:

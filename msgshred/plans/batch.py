@@ -386,7 +386,5 @@ def xml_pretty_export_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def xml_infer_schema(spark: SparkSession, folder: str) -> DataFrame:
     """The merged schema of all well-formed topic payloads, one row per leaf path and type."""
-    docs = topic_texts(spark, folder)
-    docs = docs.where(X.xml_root_name(F.col("text")).isNotNull())
-    schema = records.infer_schema(spark, docs)
+    schema = records.infer_schema(topic_texts(spark, folder))
     return spark.createDataFrame(records.schema_paths(schema), "path string, type string")

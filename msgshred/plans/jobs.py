@@ -21,7 +21,7 @@ from msgshred.operators import queues, xml_paths
 from msgshred.operators.drift import field_types_by_day
 from msgshred.plans import batch as B
 from msgshred.session import run_folder
-from msgshred.sinks import hits, merges, parts, purge, store
+from msgshred.sinks import hits, merges, parts, purge, record_table, store
 from msgshred.sinks import queues as queue_sinks
 from msgshred.sources.messages import ACK_LOG, QUEUE_ENVELOPE, TOPIC_ENVELOPE, read_table, read_table_stream
 from msgshred.streaming import jobs as S
@@ -92,6 +92,25 @@ def wide_path_table(spark: SparkSession, folder: str, shown: dict[str, str] | No
     return rows.select(*ENVELOPE_KEYS, filled.alias("filled"), *fields)
 
 
+REQUEST_FIELDS = "parsed||InputData||ns2:FilterRequest||Payment"
+#: Columns of the record table that its report shows.
+SHOWN_FIELDS = {"value_date": f"{REQUEST_FIELDS}||ValueDate", "purpose": f"{REQUEST_FIELDS}||Purpose"}
+
+
+def wide_record_table(spark: SparkSession, folder: str, root: str = "ScreeningResult", shown: dict[str, str] | None = None) -> DataFrame:
+    """Screening results stored a UTC day at a time in one flat typed table: how many fields each row fills, and some of them."""
+    table = f"{run_folder(spark, 'wide_record_table')}/records"
+    screening = F.col("topic").startswith("screening/")
+    days = B.topics(spark, folder).where(screening).select(utc_date(F.col("timestamp")).cast("string").alias("day")).distinct()
+    for day in sorted(r["day"] for r in days.collect()):
+        record_table.store_day(B.topic_texts(spark, folder, screening), table, day, root)
+    rows = record_table.read_records(spark, table)
+    parsed = [c for c in rows.columns if c not in ENVELOPE_KEYS]
+    filled = sum((F.col(f"`{c}`").isNotNull().cast("int") for c in parsed), F.lit(0))
+    fields = [(F.col(f"`{c}`") if c in parsed else F.lit(None)).cast("string").alias(name) for name, c in (shown or SHOWN_FIELDS).items()]
+    return rows.select(*ENVELOPE_KEYS, filled.alias("filled"), *fields)
+
+
 def stream_single_xpath(
     spark: SparkSession,
     folder: str,

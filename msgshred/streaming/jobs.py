@@ -181,11 +181,9 @@ def infer_flatten(
         try:
             if docs.isEmpty():
                 return
-            schema = records.infer_schema(spark, docs)
+            schema = records.infer_schema(docs)
             # Parsed once and kept: the snapshot and the flattened rows both read it.
-            parsed = docs.select(
-                *ENVELOPE_KEYS, F.from_xml(F.col("text"), schema, records.XML_OPTIONS).alias("parsed")
-            ).persist()
+            parsed = records.parse_records(docs, "text", schema, ENVELOPE_KEYS, prefixes=True).persist()
             put_snapshot(parsed.select("parsed"), snapshot, batch_id, written)
             flat = records.flatten_structs(parsed)
             value_columns = [c for c in flat.columns if c not in ENVELOPE_KEYS]
@@ -241,8 +239,7 @@ def json_snapshot(
         try:
             if docs.isEmpty():
                 return
-            schema = records.infer_schema(spark, docs)
-            parsed = docs.select(F.from_xml(F.col("text"), schema, records.XML_OPTIONS).alias("parsed"))
+            parsed = records.parse_records(docs, "text", records.infer_schema(docs), [], prefixes=True)
             put_snapshot(parsed, snapshot, batch_id, written)
         finally:
             docs.unpersist()

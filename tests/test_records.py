@@ -81,5 +81,5 @@ def test_flatten_and_expand(spark):
 
 def test_schema_inference_merges_all_rows(spark):
     df = spark.createDataFrame([("<r><a>1</a></r>",), ("<r><a>x</a><b>2</b><b>3</b></r>",), ("bad",)], "text string")
-    paths = dict(records.schema_paths(records.infer_schema(spark, df.where("text like '<%'"))))
+    paths = dict(records.schema_paths(records.infer_schema(df)))
     assert paths["a"] == "string" and paths["b[]"] == "bigint"
