@@ -1,87 +1,46 @@
-"""Schema drift: the field paths and value types of XML payloads, per day.
+"""Schema drift: the fields of XML payloads and their types, per day.
 
-Each payload is parsed once into element records; every element text and
-attribute value is classified with built-in expressions (integer, decimal
-number, boolean, ISO date or text) and the classes are widened per (day, path)
-in one aggregation, as Spark's XML inference widens types across rows. An
-element that occurs more than once under one parent makes its path repeated
-(an array in an inferred schema). Comparing each day with the previous day
-that had the path shows where the schema drifts.
+Each payload gives a summary of its fields (``msgshred.operators.record_types``), and one
+aggregation adds the summaries up per day. An element that occurs more than once under
+one parent makes its field repeated, an array in an inferred schema. Comparing each day
+with the previous day that had the field shows where the schema drifts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from msgshred.functions import xml as X
-from msgshred.functions.numbers import DECIMAL, INTEGER
+from msgshred.operators.record_types import all_kinds, found_places
 
-def value_class(value) -> F.Column:
-    """Type class of one text value; NULL for a blank value (it says nothing about the type)."""
-    v = F.trim(value, F.lit(" \t\r\n"))
-    return (
-        F.when(v == "", F.lit(None).cast("string"))
-        .when(v.rlike(INTEGER) & v.try_cast("bigint").isNotNull(), F.lit("bigint"))
-        .when(v.rlike(DECIMAL), F.lit("double"))
-        .when(v.isin("true", "false"), F.lit("boolean"))
-        .when(v.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & v.try_cast("date").isNotNull(), F.lit("date"))
-        .otherwise(F.lit("string"))
-    )
 
+def widest(kinds: Column) -> Column:
+    """The type that holds every kind of value in the set: a record stays a record, numbers widen
+    to double and dates to timestamp, any other mix is text; blank values say nothing."""
+    found = F.array_remove(kinds, "")
+
+    def only(*types: str) -> Column:
+        return F.forall(found, lambda kind: kind.isin(*types))
 
-def widest(classes) -> F.Column:
-    """The type that holds every class in the set: a record stays a record, numbers widen
-    to double, any other mix is text."""
-    distinct = F.array_compact(classes)
-    numeric_only = F.forall(distinct, lambda c: c.isin("bigint", "double"))
     return (
-        F.when(F.size(distinct) == 0, F.lit("string"))
-        .when(F.array_contains(distinct, F.lit("struct")), F.lit("struct"))
-        .when(F.size(distinct) == 1, F.element_at(distinct, 1))
-        .when(numeric_only, F.lit("double"))
-        .otherwise(F.lit("string"))
+        F.when(F.size(found) == 0, "string")
+        .when(F.array_contains(found, "struct"), "struct")
+        .when(F.size(found) == 1, F.try_element_at(found, F.lit(1)))
+        .when(only("bigint", "double"), "double")
+        .when(only("date", "timestamp"), "timestamp")
+        .otherwise("string")
     )
 
 
 def field_types_by_day(docs: DataFrame, text: str = "text") -> DataFrame:
-    """One row per (day, path): type, repeated, documents, and whether it drifted from the prior day."""
-    parsed = docs.select("day", F.monotonically_increasing_id().alias("_doc"), X.xml_tree(F.col(text)).alias("_tree"))
-    elements = parsed.select("day", "_doc", F.explode("_tree.elements").alias("e"))
-    e = F.col("e")
-    element_values = elements.select(
-        "day",
-        "_doc",
-        e["path"].alias("path"),
-        # An element with children (or attributes) is a record; a leaf's text decides its type.
-        F.when((e["last"] > e["pos"]) | (F.size(e["attrs"]) > 0), F.lit("struct"))
-        .otherwise(value_class(F.array_join(e["texts"], "")))
-        .alias("cls"),
-        (e["nth"] > 1).alias("rep"),
-    )
-    attribute_values = elements.select(
-        "day", "_doc", e["path"].alias("_p"), F.explode(e["attrs"]).alias("_name", "_value")
-    ).select(
-        "day",
-        "_doc",
-        F.concat("_p", F.lit("/@"), "_name").alias("path"),
-        value_class(F.col("_value")).alias("cls"),
-        F.lit(False).alias("rep"),
-    )
-    values = element_values.unionByName(attribute_values)
-    per_day = values.groupBy("day", "path").agg(
-        widest(F.collect_set("cls")).alias("type"),
-        F.max("rep").alias("repeated"),
-        F.count_distinct("_doc").alias("documents"),
-    )
-    previous = Window.partitionBy("path").orderBy("day")
-    prior_type = F.lag("type").over(previous)
-    prior_repeated = F.lag("repeated").over(previous)
-    return per_day.select(
-        "day",
-        "path",
-        "type",
-        "repeated",
-        "documents",
-        (prior_type.isNull() | (prior_type != F.col("type")) | (prior_repeated != F.col("repeated"))).alias("drift"),
+    """One row per (day, path): type, repeated, documents, and whether it drifted from the prior day.
+
+    Paths lead from the root's element; ``@name`` is an attribute and ``#text`` text beside attributes or children.
+    """
+    found = found_places(docs, text, "day").where("place != ''")
+    per_day = found.groupBy("day", F.substring("place", 2, 1 << 30).alias("path")).agg(
+        all_kinds(), F.max("repeated").alias("repeated"), F.count(F.lit(1)).alias("documents")
     )
+    typed = per_day.select("day", "path", widest(F.col("kinds")).alias("type"), "repeated", "documents")
+    prior = F.lag(F.struct("type", "repeated")).over(Window.partitionBy("path").orderBy("day"))
+    return typed.select("*", (~prior.eqNullSafe(F.struct("type", "repeated"))).alias("drift"))

@@ -53,9 +53,24 @@ def parsed(text: str):
         raise ValueError("nested too deeply") from None
 
 
+#: Stands before a number that is kept as a string, and in strings before ``.``, for itself.
+MARK = "\ue000"
+_MARK_IN_STRING = re.compile(rf"(?<!\\)((?:\\\\)*)(?:{MARK}|\\u[eE]000)")
+
+
 def quoted_numbers(text: str) -> str:
-    """The JSON text with every number as a string, so that its digits stay as they are written."""
-    return _STRING_OR_NUMBER.sub(lambda m: m[0] if m[0][0] == '"' else f'"{m[0]}"', text)
+    """The JSON text with every number as a marked string, so that its digits stay as they are written."""
+
+    def marked(m: re.Match) -> str:
+        return _MARK_IN_STRING.sub(rf"\g<1>{MARK}.", m[0]) if m[0][0] == '"' else f'"{MARK}{m[0]}"'
+
+    return _STRING_OR_NUMBER.sub(marked, text)
+
+
+def as_written(value: Column) -> Column:
+    """A value taken from a text with marked numbers: a number alone, or numbers inside an object or array, as they were."""
+    inside = F.regexp_replace(value, f'"{MARK}([-0-9][^"]*)"', "$1")
+    return F.replace(F.regexp_replace(inside, f"^{MARK}(?=[-0-9])", ""), F.lit(f"{MARK}."), F.lit(MARK))
 
 
 def leaf_paths(text: str | None) -> list[str] | None:
@@ -143,15 +158,10 @@ def json_leaf_paths(docs: DataFrame, text: str = "text") -> DataFrame:
 
 def extract_paths(df: DataFrame, content: str, paths: dict[str, str], keys: list[str]) -> DataFrame:
     """``keys`` and one column per JSON path (``get_json_object``); all NULL unless the
-    content is exactly one valid JSON value. The check runs in its own projection."""
-    checked = df.select(*keys, content, json_with_quoted_numbers(F.col(content)).alias("_quoted"))
-
-    def value(path: str) -> Column:
-        leaf = F.get_json_object("_quoted", path)
-        whole = F.when(F.col("_quoted").isNotNull(), F.get_json_object(F.col(content), path))
-        return F.when(F.substring(leaf, 1, 1).isin("{", "["), whole).otherwise(leaf)  # only a leaf number needs its source text
-
-    return checked.select(*keys, *[value(path).alias(name) for name, path in paths.items()])
+    content is exactly one valid JSON value. The check runs in its own projection.
+    Numbers keep their spelling, also inside objects and arrays."""
+    checked = df.select(*keys, json_with_quoted_numbers(F.col(content)).alias("_quoted"))
+    return checked.select(*keys, *[as_written(F.get_json_object("_quoted", path)).alias(name) for name, path in paths.items()])
 
 
 def only_text(kind: T.DataType) -> bool:
@@ -161,11 +171,24 @@ def only_text(kind: T.DataType) -> bool:
     return only_text(kind.elementType) if isinstance(kind, T.ArrayType) else isinstance(kind, T.StringType)
 
 
+def texts_as_written(value: Column, kind: T.DataType) -> Column:
+    """``as_written`` for every leaf of a record."""
+    if isinstance(kind, T.StructType):
+        fields = [texts_as_written(value[f.name], f.dataType).alias(f.name) for f in kind.fields]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(kind, T.ArrayType):
+        return F.transform(value, lambda v: texts_as_written(v, kind.elementType))
+    return as_written(value)
+
+
 def parse_json_record(content: Column, schema: T.StructType) -> Column:
     """``from_json`` into ``schema``; NULL unless the text is exactly one JSON object.
 
     Keys match case-sensitively and unknown keys are ignored; a string field
-    given a number or boolean holds its JSON text.
+    given a number, a boolean, an object or an array holds its JSON text.
     """
-    text = json_with_quoted_numbers(content) if only_text(schema) else content
-    return F.when(json_is_object(content), F.from_json(text, schema))
+    if only_text(schema):
+        parsed_text = texts_as_written(F.from_json(json_with_quoted_numbers(content), schema), schema)
+    else:
+        parsed_text = F.from_json(content, schema)
+    return F.when(json_is_object(content), parsed_text)

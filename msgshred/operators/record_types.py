@@ -104,16 +104,25 @@ _summary_type = T.ArrayType(
 )
 
 
-def summarize(docs: DataFrame, document: str | Column = "text") -> DataFrame:
-    """The summary of all well-formed documents of a column."""
-    column = F.col(document) if isinstance(document, str) else document
-    return merge_summaries(docs.select(by_document(document_summary, _summary_type)(column).alias("found")).select(F.inline("found")))
+def found_places(docs: DataFrame, text: str, *keys: str) -> DataFrame:
+    """The summary of each well-formed document of a column, with the document's ``keys``."""
+    found = docs.select(*keys, by_document(document_summary, _summary_type)(F.col(text)).alias("_found"))
+    return found.select(*keys, F.inline("_found"))
+
+
+def all_kinds() -> Column:
+    """Aggregates the kinds of many rows; documents have few different sets of them."""
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_set("kinds")))).alias("kinds")
 
 
 def merge_summaries(rows: DataFrame) -> DataFrame:
     """One summary out of the rows of several."""
-    each = rows.select("place", F.explode("kinds").alias("kind"), "repeated")
-    return each.groupBy("place").agg(F.sort_array(F.collect_set("kind")).alias("kinds"), F.max("repeated").alias("repeated"))
+    return rows.groupBy("place").agg(all_kinds(), F.max("repeated").alias("repeated"))
+
+
+def summarize(docs: DataFrame, text: str = "text") -> DataFrame:
+    """The summary of all well-formed documents of a column."""
+    return merge_summaries(found_places(docs, text))
 
 
 class Form(NamedTuple):

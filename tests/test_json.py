@@ -63,4 +63,14 @@ def test_odd_json_neither_fails_nor_vanishes():
     assert json_paths.is_json("[" * 100_000 + "]" * 100_000) in (True, False)
     for path in json_paths.leaf_paths('{"\\ud800": 1}'):
         path.encode("utf-8")
-    assert json.loads(json_paths.quoted_numbers('{"a": 1.50, "b": "1e2", "c": [1e2]}')) == {"a": "1.50", "b": "1e2", "c": ["1e2"]}
+
+
+def test_numbers_keep_their_spelling(spark):
+    # made up: numbers alone, inside an object, in texts, and the character that marks numbers
+    text = '{"PmtMethod": {"Mop": 1.50, "MsgType": {"a": [1.50, "2.0", true], "b": -1e2}, "ProdCode": "3.0"}, "owner": {"name": "\ue0007 \\ue0008", "country": null}}'
+    df = spark.createDataFrame([(text,)], "c string")
+    p = df.select(json_paths.parse_json_record(F.col("c"), json_paths.PAYMENT_METHOD_SCHEMA).alias("p")).first()["p"]
+    assert (p["PmtMethod"]["Mop"], p["PmtMethod"]["ProdCode"], p["owner"]["country"]) == ("1.50", "3.0", None)
+    assert p["PmtMethod"]["MsgType"] == '{"a":[1.50,"2.0",true],"b":-1e2}' and p["owner"]["name"] == "\ue0007 \ue0008"
+    paths = {"m": "$.PmtMethod.Mop", "t": "$.PmtMethod.MsgType", "b": "$.PmtMethod.MsgType.b", "n": "$.owner.name", "x": "$.x"}
+    assert tuple(json_paths.extract_paths(df, "c", paths, []).first()) == ("1.50", '{"a":[1.50,"2.0",true],"b":-1e2}', "-1e2", "\ue0007 \ue0008", None)
