@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from msgshred.functions import xml as X
-from msgshred.session import checkpoint_root
+from msgshred.session import run_folder
 
 
 def leaf_paths(docs: DataFrame, text: str = "text", by: list[str] | None = None) -> DataFrame:
@@ -78,15 +78,17 @@ def extract_path(docs: DataFrame, path: str, keys: list[str], text: str = "text"
 def shred_by_discovered_paths(docs: DataFrame, keys: list[str], text: str = "text") -> DataFrame:
     """Shred by every path that holds non-blank text somewhere in ``docs``.
 
-    One row per input row and path with at least one text node there. The path
-    set comes from ``leaf_paths`` over the same rows, checkpointed once (it is
-    one row per distinct path). Spark picks the semi-join by the set's bytes and
+    One row per input row and path with at least one text node there. The documents
+    are parsed once, into a stored table of these rows; the paths with non-blank
+    text are found in it. Spark picks the semi-join by the bytes of that set and
     splits a path that a large share of documents contain.
     """
-    checkpoint_root(docs.sparkSession)
-    found = leaf_paths(docs, text).select("path").checkpoint()
+    spark, stored = docs.sparkSession, run_folder(docs.sparkSession, "path-texts")
     pairs = docs.select(*keys, F.explode(X.xml_path_texts(F.col(text))).alias("path", "matches"))
-    return pairs.join(found, "path", "left_semi").select(*keys, "path", "matches")
+    pairs.write.parquet(stored)
+    kept = spark.read.schema(pairs.schema).parquet(stored)
+    found = kept.where(F.exists("matches", lambda t: ~X.is_blank(t))).select("path").distinct()
+    return kept.join(found, "path", "left_semi").select(*keys, "path", "matches")
 
 
 _ATTRIBUTE_TEST = re.compile(r"^(.*)\.@([^=\[\]]+)=\[(.*)\]$", re.DOTALL)

@@ -2,8 +2,11 @@
 
 import collections
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import brute
+import helpers
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -172,6 +175,35 @@ def test_json_snapshot_keeps_only_the_last_non_empty_batch(spark, sf001, scratch
     assert sorted(r[0] for r in spark.read.text(S.snapshot_folder(spark, snapshot)).collect()) == after_second
 
 
+def test_each_batch_is_flattened_by_its_own_schema(spark, scratch):
+    live, snapshot, flat, ck = (os.path.join(scratch, n) for n in ("live", "snapshot", "flat", "ck"))
+    os.makedirs(live)
+    # made-up messages: numbers in one batch, text and an array in the next; one isn't XML
+    batches = [["<r k='v'><a>1.50</a><b><c>7</c></b></r>", "<r><a>2</a></r>", "{}"], ["<r><a>high</a><b><c>8</c></b><b/></r>"]]
+    for n, texts in enumerate(batches):
+        rows = [{"id": i, "topic": "t", "payload": t.encode(), "timestamp": helpers.T0} for i, t in enumerate(texts)]
+        schema = pa.schema({"id": pa.int32(), "topic": pa.string(), "payload": pa.binary(), "timestamp": pa.timestamp("us", "UTC")})
+        pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(live, f"topic_messages{'-2' * n}.parquet"))
+        S.infer_flatten(spark, live, None, snapshot, flat, ck)
+    rows = store.read_store(spark, flat, "topic string, id int, column string, value string, batch_id bigint").collect()
+    assert sorted((r.batch_id, r.id, r.column, r.value) for r in rows) == [
+        (0, 0, "parsed||_k", "v"), (0, 0, "parsed||a", "1.5"), (0, 0, "parsed||b||c", "7"), (0, 1, "parsed||a", "2.0"),
+        (1, 0, "parsed||a", "high"), (1, 0, "parsed||b", '[{"c":8},{}]'),
+    ]
+    assert [r[0] for r in spark.read.text(S.snapshot_folder(spark, snapshot)).collect()] == ['{"parsed":{"a":"high","b":[{"c":8},{}]}}']
+
+
+def test_two_statements_over_one_stream_at_once(spark, sf001, scratch):
+    messages = pq.read_table(os.path.join(sf001, "topic_messages.parquet")).to_pylist()
+    wanted = {"alerts": ("SELECT id, payload FROM messages WHERE topic LIKE 'alerts/%'", "alerts/"), "beats": ("SELECT id, payload FROM messages WHERE topic LIKE 'heartbeat/%'", "heartbeat/")}
+    with ThreadPoolExecutor(2) as pool:
+        list(pool.map(lambda n: S.sql_over_stream(spark, sf001, wanted[n][0], f"{scratch}/{n}", f"{scratch}/{n}-ck"), wanted))
+    for name, (_, start) in wanted.items():
+        got = collections.Counter((r.id, r.payload) for r in spark.read.parquet(f"{scratch}/{name}").collect())
+        texts = ((r["id"], None if r["payload"] is None else r["payload"].decode("utf-8", "replace")) for r in messages if r["topic"].startswith(start))
+        assert got == collections.Counter(texts)
+
+
 def test_durable_subscription_across_batches_with_copies(spark, sf001, scratch):
     # The queue table arrives as three files, the last repeating rows of the first.
     live = os.path.join(scratch, "live")
