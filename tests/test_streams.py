@@ -279,3 +279,18 @@ def test_acknowledgements_reach_a_queue_as_texts(spark, sf001):
     sent = jobs.queue_stream_sink(spark, sf001, "EXPORT.X").collect()
     assert sorted(r["content"] for r in sent) == expected
     assert {r["queue"] for r in sent} == {"queue://EXPORT.X"} and len({r["messageId"] for r in sent}) == len(sent)
+
+
+def table_in_parts(scratch):
+    """A topic table that is a folder of two part files."""
+    live = os.path.join(scratch, "live")
+    os.makedirs(os.path.join(live, "topic_messages.parquet"))
+    schema = pa.schema({"id": pa.int32(), "topic": pa.string(), "payload": pa.binary(), "timestamp": pa.timestamp("us", "UTC")})
+    for part in (1, 2):
+        rows = [{"id": 10 * part + i, "topic": topic, "payload": f"<a><b>{part}</b></a>".encode(), "timestamp": i} for i, topic in enumerate(["alerts/x", "news"])]
+        pq.write_table(pa.Table.from_pylist(rows, schema), os.path.join(live, "topic_messages.parquet", f"part-{part}.parquet"))
+    return live
+
+
+def test_json_snapshot_of_a_table_in_parts(spark, scratch):
+    assert sorted(r["json"] for r in jobs.json_snapshot_sink(spark, table_in_parts(scratch)).collect()) == ['{"parsed":{"b":1}}'] * 2 + ['{"parsed":{"b":2}}'] * 2
