@@ -294,3 +294,7 @@ def table_in_parts(scratch):
 
 def test_json_snapshot_of_a_table_in_parts(spark, scratch):
     assert sorted(r["json"] for r in jobs.json_snapshot_sink(spark, table_in_parts(scratch)).collect()) == ['{"parsed":{"b":1}}'] * 2 + ['{"parsed":{"b":2}}'] * 2
+
+
+def test_a_statement_over_a_table_in_parts(spark, scratch):
+    assert sorted(r["id"] for r in jobs.sql_over_stream(spark, table_in_parts(scratch)).collect()) == [10, 20]
