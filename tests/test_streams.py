@@ -298,3 +298,8 @@ def test_json_snapshot_of_a_table_in_parts(spark, scratch):
 
 def test_a_statement_over_a_table_in_parts(spark, scratch):
     assert sorted(r["id"] for r in jobs.sql_over_stream(spark, table_in_parts(scratch)).collect()) == [10, 20]
+
+
+def test_one_path_of_a_table_in_parts(spark, scratch):
+    found = jobs.stream_single_xpath(spark, table_in_parts(scratch), "news", "a/b").collect()
+    assert sorted((r["id"], r["matches"]) for r in found) == [(11, ["1"]), (21, ["2"])]
