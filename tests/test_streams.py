@@ -303,3 +303,10 @@ def test_a_statement_over_a_table_in_parts(spark, scratch):
 def test_one_path_of_a_table_in_parts(spark, scratch):
     found = jobs.stream_single_xpath(spark, table_in_parts(scratch), "news", "a/b").collect()
     assert sorted((r["id"], r["matches"]) for r in found) == [(11, ["1"]), (21, ["2"])]
+
+
+def test_shredding_a_table_in_parts(spark, scratch):
+    live = table_in_parts(scratch)
+    pq.write_table(pa.table({"name": ["s"], "document": ["<a><b>x</b><c>y</c></a>"]}), os.path.join(live, "sample_documents.parquet"))
+    found = jobs.stream_xml_shred(spark, live, "news", "s").collect()
+    assert sorted((r["id"], r["path"], r["matches"]) for r in found) == [(11, "a/b", ["1"]), (11, "a/c", []), (21, "a/b", ["2"]), (21, "a/c", [])]
