@@ -133,6 +133,41 @@ def test_growing_texts_stay_one_class(spark):
     assert {r.doc_id: r.component_id for r in classes.collect()} == {i: i // 4 * 4 for i, _ in rows}
 
 
+def test_texts_that_share_passages_by_chance_are_not_compared(spark, monkeypatch):
+    rng = random.Random(5)
+    passages = [" ".join(f"w{rng.getrandbits(40)}" for _ in range(6)) for _ in range(300)]
+    texts = [" ".join(rng.sample(passages, 25)) for _ in range(150)]
+    rows = [*enumerate(texts), (150, f"{texts[0]} more")]
+    compared, exact = [], ngram_join._exact_links
+    monkeypatch.setattr(ngram_join, "RANKED", 0)  # as if there were too many shared n-grams to list
+    monkeypatch.setattr(ngram_join, "_exact_links", lambda texts, chosen, *a: compared.extend(chosen.collect()) or exact(texts, chosen, *a))
+    for most in (16, 2):
+        monkeypatch.setattr(ngram_join, "COMPARED", most)
+        classes = ngram_join.near_duplicate_classes(spark.createDataFrame(rows, "doc_id long, text string"), n=4, percent=85)
+        assert {r.doc_id: r.component_id for r in classes.collect()} == {i: i % 150 for i, _ in rows}
+        assert sorted(r.doc_id for r in compared) == [0, 150]
+        compared.clear()
+
+
+def test_sketches_connect_all_similar_sets():
+    rng = np.random.default_rng(3)
+    for _ in range(40):
+        base = rng.integers(0, 1 << 63, 300, dtype=np.uint64)
+        sets = [np.unique(base[: rng.integers(50, 300)]) for _ in range(25)] + [np.unique(rng.integers(0, 1 << 63, 120, dtype=np.uint64)) for _ in range(25)]
+        sizes = np.array([len(s) for s in sets])
+        found = ngram_join.sketches(np.concatenate(sets), np.append(0, np.cumsum(sizes)))
+        links = ngram_join.sketch_links(found, sizes, 85)
+        name = list(range(50))
+        for a, b in links:
+            assert name[a] != name[b] and ngram_join.may_be_similar(found[a], found[b], int(sizes[a] + sizes[b]), 85)
+            name = [name[a] if x == name[b] else x for x in name]
+        for a in range(25):
+            for b in range(a):
+                if 100 * min(sizes[a], sizes[b]) >= 85 * max(sizes[a], sizes[b]):  # one holds the other
+                    assert name[a] == name[b] and ngram_join.may_be_similar(found[a], found[b], int(sizes[a] + sizes[b]), 85)
+        assert len(set(name[25:])) == 25
+
+
 def test_texts_are_dropped_by_themselves_when_ids_are_null_or_shared(spark):
     one, two, three, four = (" ".join(f"{name}{i}" for i in range(30)) for name in "abcd")
     schema = "doc_id long, text string"
