@@ -179,22 +179,13 @@ def tag_lookup(docs: DataFrame, name_part: str, tags: dict[str, str], keys: list
     For each output column in ``tags`` (column -> tag), the full text content of
     the child's first descendant with that local name, or '' when there is none.
     """
-    parsed = docs.select(*keys, X.xml_tree(F.col(document), with_content=True).alias("_tree"))
-    tree = F.col("_tree")
-    kids = F.filter(tree["elements"], lambda e: (e["parent"] == 0) & F.contains(e["name"], F.lit(name_part)))
-
-    def first_content(child, tag: str) -> F.Column:
-        found = F.try_element_at(F.filter(X.descendants(tree, child), lambda d: d["name"] == F.lit(tag)), F.lit(1))
-        return F.coalesce(found["content"], F.lit(""))
-
+    # Only the texts asked for leave the parse: whole trees of a batch of documents take many times their size.
+    found = docs.select(*keys, X.xml_child_contents(F.col(document), name_part, list(tags.values())).alias("_found"))
     records = F.transform(
-        kids,
-        lambda c, i: F.struct(
-            (i + 1).cast("int").alias("position"),
-            *[first_content(c, tag).alias(column) for column, tag in tags.items()],
-        ),
+        "_found",
+        lambda texts, i: F.struct((i + 1).cast("int").alias("position"), *[texts[n].alias(column) for n, column in enumerate(tags)]),
     )
-    return parsed.select(*keys, records.alias("_rows")).select(*keys, F.inline("_rows"))
+    return found.select(*keys, records.alias("_rows")).select(*keys, F.inline("_rows"))
 
 
 def child_counts(docs: DataFrame, keys: list[str], document: str = "text") -> DataFrame:

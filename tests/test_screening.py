@@ -2,8 +2,10 @@
 
 import datetime as dt
 
-
 from helpers import topic_frame
+from pyspark.sql import functions as F
+
+from msgshred.functions import xml as X
 from msgshred.operators import quality, screening
 from msgshred.sources.messages import decoded
 
@@ -75,6 +77,13 @@ def test_tag_lookup_takes_full_text_of_first_descendant(spark):
     assert [(r["position"], r["list_id"], r["score"]) for r in rows] == [(1, "L2", ""), (2, "", "")]
 
 
+def test_only_the_texts_asked_for_leave_the_parse(spark):
+    text = "<r><x:Hit xmlns:x='u'><a><b>1<c>2</c></b></a><b>3</b></x:Hit><Other><b>4</b></Other><HitList/></r>"
+    docs = spark.createDataFrame([(1, text), (2, "<r>"), (3, None)], "id int, text string")
+    found = docs.select("id", X.xml_child_contents(F.col("text"), "Hit", ["b", "c", "d"]).alias("found"))
+    assert {r["id"]: r["found"] for r in found.collect()} == {1: [["12", "2", ""], ["", "", ""]], 2: None, 3: None}
+
+
 def test_quarantine_reasons_in_order(spark):
     rows = [
         (1, "t", None, None),
