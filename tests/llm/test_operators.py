@@ -149,6 +149,18 @@ def test_texts_that_share_passages_by_chance_are_not_compared(spark, monkeypatch
         compared.clear()
 
 
+def test_dropping_copies_gathers_no_texts_that_meet_by_chance(spark, monkeypatch):
+    rng = random.Random(6)
+    passages = [" ".join(f"w{rng.getrandbits(40)}" for _ in range(8)) for _ in range(200)]
+    texts = [" ".join(rng.sample(passages, 25)) for _ in range(100)]
+    compared, exact = [], ngram_join._exact_links
+    monkeypatch.setattr(ngram_join, "RANKED", 0)  # as if there were too many shared n-grams to list
+    monkeypatch.setattr(ngram_join, "_exact_links", lambda texts, chosen, *a: compared.extend(chosen.collect()) or exact(texts, chosen, *a))
+    left = ngram_join.drop_near_duplicates(spark.createDataFrame([*enumerate(texts), (100, f"{texts[7]} more")], "doc_id long, text string"))
+    assert sorted(r.doc_id for r in left.collect()) == list(range(100))
+    assert sorted(r.doc_id for r in compared) == [7, 100]
+
+
 def test_sketches_connect_all_similar_sets():
     rng = np.random.default_rng(3)
     for _ in range(40):
