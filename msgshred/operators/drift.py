@@ -39,7 +39,7 @@ def field_types_by_day(docs: DataFrame, text: str = "text") -> DataFrame:
     """
     found = found_places(docs, text, "day").where("place != ''")
     per_day = found.groupBy("day", F.substring("place", 2, 1 << 30).alias("path")).agg(
-        all_kinds(), F.max("repeated").alias("repeated"), F.count(F.lit(1)).alias("documents")
+        all_kinds(), F.max("repeated").alias("repeated"), F.sum("documents").alias("documents")
     )
     typed = per_day.select("day", "path", widest(F.col("kinds")).alias("type"), "repeated", "documents")
     prior = F.lag(F.struct("type", "repeated")).over(Window.partitionBy("path").orderBy("day"))

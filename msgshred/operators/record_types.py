@@ -16,22 +16,28 @@ import datetime as dt
 import re
 import sys
 import xml.parsers.expat as expat
-from collections.abc import Iterable
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import repeat
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from msgshred.functions.numbers import DECIMAL, INTEGER, XML_SPACE
-from msgshred.functions.xml import Doctype, by_document, new_parser
+from msgshred.functions.xml import Doctype, new_parser
 
 # Ship this module's helpers with the UDF, so executors need no install of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SUMMARY = "place string, kinds array<string>, repeated boolean"
 TEXT = "#text"
+#: Different rows of summaries that a task counts before it passes them on.
+COUNTED = 50_000
 VALUE_TYPES = {t.simpleString(): t for t in (T.LongType(), T.DoubleType(), T.BooleanType(), T.DateType(), T.TimestampType(), T.StringType())}
 
 _DATE = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}")
@@ -60,6 +66,16 @@ def value_kind(text: str) -> str:
     return "string"
 
 
+@lru_cache(maxsize=1 << 14)
+def _short_value_kind(text: str) -> str:
+    return value_kind(text)
+
+
+def _kind(text: str) -> str:
+    """``value_kind``, remembered for short values, which come again and again."""
+    return _short_value_kind(text) if len(text) < 40 else value_kind(text)
+
+
 def document_summary(document: str | None) -> list[tuple[str, list[str], bool]] | None:
     """The summary of one document; None if it isn't well-formed."""
     if not document:
@@ -77,12 +93,12 @@ def document_summary(document: str | None) -> list[tuple[str, list[str], bool]]
                 repeated.add(place)
             opened[-1][1].add(tag)
         for name, value in attrs.items():
-            kinds.setdefault(f"{place}/@{name}", set()).add(value_kind(value))
+            kinds.setdefault(f"{place}/@{name}", set()).add(_kind(value))
         opened.append((place, set(), [], bool(attrs)))
 
     def end(_tag: str) -> None:
         place, children, pieces, has_attributes = opened.pop()
-        kind = value_kind("".join(pieces))
+        kind = _kind("".join(pieces))
         if not (children or has_attributes or not opened):
             kinds.setdefault(place, set()).add(kind)
             return
@@ -99,15 +115,36 @@ def document_summary(document: str | None) -> list[tuple[str, list[str], bool]]
     return [(place, sorted(found), place in repeated) for place, found in kinds.items()]
 
 
-_summary_type = T.ArrayType(
-    T.StructType([T.StructField("place", T.StringType()), T.StructField("kinds", T.ArrayType(T.StringType())), T.StructField("repeated", T.BooleanType())])
-)
-
-
 def found_places(docs: DataFrame, text: str, *keys: str) -> DataFrame:
-    """The summary of each well-formed document of a column, with the document's ``keys``."""
-    found = docs.select(*keys, by_document(document_summary, _summary_type)(F.col(text)).alias("_found"))
-    return found.select(*keys, F.inline("_found"))
+    """The summaries of all well-formed documents of a column, with the documents' ``keys``.
+
+    Documents have few different rows, so each task counts equal ones: ``documents`` have that row.
+    """
+    schema = T.StructType([*docs.select(*keys).schema.fields, *T.StructType.fromDDL(SUMMARY).fields, T.StructField("documents", T.LongType())])
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter[tuple] = Counter()
+
+        def rows(kinds: list[pa.DataType]) -> pa.RecordBatch:
+            names = [f.name for f in schema.fields]
+            columns = zip(*((*own, place, list(found), repeated, n) for (own, place, found, repeated), n in counts.items()), strict=True)
+            types = [*kinds, pa.string(), pa.list_(pa.string()), pa.bool_(), pa.int64()]
+            return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=names)
+
+        types: list[pa.DataType] = []
+        for batch in batches:
+            types = [batch.column(k).type for k in keys]
+            owners = zip(*(batch.column(k).to_pylist() for k in keys), strict=True) if keys else repeat(())
+            for own, document in zip(owners, batch.column(text)):
+                for place, found, repeated in document_summary(document.as_py()) or ():
+                    counts[own, place, tuple(found), repeated] += 1
+                if len(counts) > COUNTED:
+                    yield rows(types)
+                    counts.clear()
+        if counts:
+            yield rows(types)
+
+    return docs.select(*keys, text).mapInArrow(count, schema)
 
 
 def all_kinds() -> Column:

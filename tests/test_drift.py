@@ -1,5 +1,6 @@
 """Field types per day, and where they drift."""
 
+from msgshred.operators import record_types
 from msgshred.operators.drift import field_types_by_day
 
 # made-up payloads of three days
@@ -21,3 +22,9 @@ def test_types_and_drift(spark):
         (2, "a"): ("double", True, 1, True), (2, "b"): ("struct", False, 2, False), (2, "b/@x"): ("timestamp", False, 2, True), (2, "b/#text"): ("string", False, 1, True),
         (3, "a"): ("string", True, 1, True), (3, "c"): ("string", False, 1, False),
     }
+
+
+def test_equal_rows_of_documents_are_counted_in_their_task(spark):
+    docs = spark.createDataFrame([("d", f"<a><b>{i}</b></a>") for i in range(50)] + [("d", "<a>")], "day string, text string").coalesce(1)
+    rows = [tuple(r) for r in record_types.found_places(docs, "text", "day").collect()]
+    assert sorted(rows) == [("d", "", ["struct"], False, 50), ("d", "/b", ["bigint"], False, 50)]
