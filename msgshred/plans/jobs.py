@@ -60,7 +60,7 @@ def sql_over_stream(
     """A SQL statement over the decoded topic stream, registered under a unique view name."""
     run = run_folder(spark, "sql_over_stream")
     S.sql_over_stream(spark, folder, statement, f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    return _parquet(spark, f"{run}/out", S.statement_rows(spark, folder, statement).schema)
 
 
 def stream_xml_shred(

@@ -120,6 +120,18 @@ def console(
     return drain(writer)
 
 
+def statement_rows(spark: SparkSession, folder: str, statement: str) -> DataFrame:
+    """The stream of a ``statement``'s rows over the decoded topic stream, which it reads as ``messages``.
+
+    Each call registers that view in a session of its own, so two queries running at
+    once never share it.
+    """
+    own = spark.newSession()
+    stream = decoded(topic_stream(own, folder)).select(*ENVELOPE_KEYS, F.col("text").alias("payload"))
+    stream.createOrReplaceTempView("messages")
+    return own.sql(statement)
+
+
 def sql_over_stream(
     spark: SparkSession,
     folder: str,
@@ -127,15 +139,8 @@ def sql_over_stream(
     output: str,
     checkpoint: str,
 ) -> StreamingQuery:
-    """Run ``statement`` over the decoded topic stream, appending its rows to ``output``.
-
-    The statement reads the stream as ``messages``. Each query registers that view
-    in a session of its own, so two queries running at once never share it.
-    """
-    own = spark.newSession()
-    stream = decoded(topic_stream(own, folder)).select(*ENVELOPE_KEYS, F.col("text").alias("payload"))
-    stream.createOrReplaceTempView("messages")
-    return append_to_files(own.sql(statement), output, checkpoint)
+    """Run ``statement`` over the decoded topic stream (``statement_rows``), appending its rows to ``output``."""
+    return append_to_files(statement_rows(spark, folder, statement), output, checkpoint)
 
 
 # --- XML shredding ------------------------------------------------------------

@@ -310,3 +310,14 @@ def test_shredding_a_table_in_parts(spark, scratch):
     pq.write_table(pa.table({"name": ["s"], "document": ["<a><b>x</b><c>y</c></a>"]}), os.path.join(live, "sample_documents.parquet"))
     found = jobs.stream_xml_shred(spark, live, "news", "s").collect()
     assert sorted((r["id"], r["path"], r["matches"]) for r in found) == [(11, "a/b", ["1"]), (11, "a/c", []), (21, "a/b", ["2"]), (21, "a/c", [])]
+
+
+def empty_table(scratch):
+    live = os.path.join(scratch, "empty")
+    os.makedirs(os.path.join(live, "topic_messages.parquet"))
+    return live
+
+
+def test_a_statement_over_a_table_without_messages(spark, scratch):
+    found = jobs.sql_over_stream(spark, empty_table(scratch), "SELECT id, length(payload) AS n FROM messages")
+    assert (found.dtypes, found.count()) == ([("id", "int"), ("n", "int")], 0)
