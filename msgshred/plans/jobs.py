@@ -120,7 +120,7 @@ def stream_single_xpath(
     """One topic streamed, with the texts at one element path per message."""
     run = run_folder(spark, "stream_single_xpath")
     S.single_xpath(spark, folder, topic, path, f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    return _parquet(spark, f"{run}/out", "topic string, id int, timestamp timestamp, matches array<string>")
 
 
 def stream_infer_flatten(spark: SparkSession, folder: str, topic: str | None = None) -> DataFrame:

@@ -321,3 +321,8 @@ def empty_table(scratch):
 def test_a_statement_over_a_table_without_messages(spark, scratch):
     found = jobs.sql_over_stream(spark, empty_table(scratch), "SELECT id, length(payload) AS n FROM messages")
     assert (found.dtypes, found.count()) == ([("id", "int"), ("n", "int")], 0)
+
+
+def test_one_path_of_a_table_without_messages(spark, scratch):
+    found = jobs.stream_single_xpath(spark, empty_table(scratch))
+    assert (found.columns, found.count()) == (["topic", "id", "timestamp", "matches"], 0)
