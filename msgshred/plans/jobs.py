@@ -70,7 +70,7 @@ def stream_xml_shred(
     paths = xml_paths.document_paths(B.sample_document(spark, folder, sample))
     run = run_folder(spark, "stream_xml_shred")
     S.xml_shred(spark, folder, topic, paths, f"{run}/out", f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/out")
+    return _parquet(spark, f"{run}/out", "topic string, id int, timestamp timestamp, path string, matches array<string>")
 
 
 PAYMENT = "ScreeningResult/InputData/FilterRequest/Payment"

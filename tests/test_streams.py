@@ -326,3 +326,10 @@ def test_a_statement_over_a_table_without_messages(spark, scratch):
 def test_one_path_of_a_table_without_messages(spark, scratch):
     found = jobs.stream_single_xpath(spark, empty_table(scratch))
     assert (found.columns, found.count()) == (["topic", "id", "timestamp", "matches"], 0)
+
+
+def test_shredding_a_table_without_messages(spark, scratch):
+    live = empty_table(scratch)
+    pq.write_table(pa.table({"name": ["s"], "document": ["<a><b>x</b></a>"]}), os.path.join(live, "sample_documents.parquet"))
+    found = jobs.stream_xml_shred(spark, live, "news", "s")
+    assert (found.columns, found.count()) == (["topic", "id", "timestamp", "path", "matches"], 0)
