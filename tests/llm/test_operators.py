@@ -261,6 +261,21 @@ def test_seating_has_as_many_tables_as_expected():
         assert abs(seating.tables.mean() - (chance * t).sum() / chance.sum()) < 0.03
 
 
+def test_seats_of_frequent_dishes_settle_as_soon_as_those_of_rare_ones():
+    customers, discount, opening = 400, 0.8, 5.0
+    chance = np.zeros(customers + 2)  # of each number of tables, for the customers seated so far
+    chance[0], t = 1, np.arange(customers + 2)
+    for i in range(customers):
+        chance = np.append(0, chance[:-1]) * opening + chance * np.maximum(i - discount * t, 0)
+        chance /= chance.sum()
+    seating = pitman_yor.Seating(np.full(1000, customers), discount, np.random.default_rng(1))
+    for _ in range(16):
+        seating.step(np.full(1000, opening))
+    assert (np.bincount(seating.dish, weights=seating.size * seating.of_size) == customers).all()
+    assert (np.bincount(seating.dish, weights=seating.of_size) == seating.tables).all()
+    assert seating.tables.mean() == pytest.approx((chance * t).sum(), rel=0.25)
+
+
 def test_quality_keeps_clean_texts_and_drops_failing_lines(spark, empty):
     clean = "\n".join(" ".join(f"{w}{i}" for w in "plain words that make up one whole line here".split()) + "." for i in range(8))
     rows = [(1, clean), (2, clean + "\nHome | News | About | Contact\nAll rights reserved."), (3, "spam spam " * 60), (4, "buy!! now!! " * 40), (5, None), (6, "")]
