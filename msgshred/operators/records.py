@@ -145,8 +145,8 @@ def schema_paths(schema: T.StructType, prefix: str = "") -> list[tuple[str, str]
     return out
 
 
-def flatten_structs(df: DataFrame, separator: str = "||") -> DataFrame:
-    """Lift every nested struct field to a top-level column named ``a||b||c``.
+def flat_columns(schema: T.StructType, separator: str = "||") -> list[Column]:
+    """Every nested struct field of a table's ``schema`` as a column named ``a||b||c``.
 
     Arrays are leaves and are not exploded, so the row count is unchanged. A
     name produced twice raises instead of silently shadowing a column.
@@ -164,9 +164,14 @@ def flatten_structs(df: DataFrame, separator: str = "||") -> DataFrame:
         seen.add(name)
         columns.append(col.alias(name))
 
-    for f in df.schema.fields:
+    for f in schema.fields:
         walk(F.col(f"`{f.name}`"), f.dataType, f.name)
-    return df.select(*columns)
+    return columns
+
+
+def flatten_structs(df: DataFrame, separator: str = "||") -> DataFrame:
+    """Lift every nested struct field to a top-level column (``flat_columns``)."""
+    return df.select(*flat_columns(df.schema, separator))
 
 
 def struct_expand(df: DataFrame, column: str = "parsed") -> DataFrame:

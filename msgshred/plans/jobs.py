@@ -100,10 +100,9 @@ SHOWN_FIELDS = {"value_date": f"{REQUEST_FIELDS}||ValueDate", "purpose": f"{REQU
 def wide_record_table(spark: SparkSession, folder: str, root: str = "ScreeningResult", shown: dict[str, str] | None = None) -> DataFrame:
     """Screening results stored a UTC day at a time in one flat typed table: how many fields each row fills, and some of them."""
     table = f"{run_folder(spark, 'wide_record_table')}/records"
-    screening = F.col("topic").startswith("screening/")
-    days = B.topics(spark, folder).where(screening).select(utc_date(F.col("timestamp")).cast("string").alias("day")).distinct()
-    for day in sorted(r["day"] for r in days.collect()):
-        record_table.store_day(B.topic_texts(spark, folder, screening), table, day, root)
+    texts = B.topic_texts(spark, folder, F.col("topic").startswith("screening/"))
+    for day, learned in sorted(record_table.learn_days(texts, table, root).items()):
+        record_table.store_day(texts, table, day, root, learned)
     rows = record_table.read_records(spark, table)
     parsed = [c for c in rows.columns if c not in ENVELOPE_KEYS]
     filled = sum((F.col(f"`{c}`").isNotNull().cast("int") for c in parsed), F.lit(0))

@@ -11,7 +11,7 @@ import pytest
 from msgshred.operators import records
 from msgshred.operators.record_types import value_kind
 from msgshred.plans import jobs
-from msgshred.sinks import record_table
+from msgshred.sinks import parts, record_table
 
 
 def values_by_place(payload):
@@ -119,5 +119,21 @@ def test_a_day_stored_again_is_replaced_with_its_schema(spark, scratch):
     assert dict(record_table.read_records(spark, table).dtypes)["parsed||n"] == "double"
 
 
+def test_days_learned_first_are_written_once(spark, scratch):
+    table, messages = os.path.join(scratch, "records"), day_frame(spark, DAYS)
+    learned = record_table.learn_days(messages, table, "R")
+    assert learned == dict.fromkeys(DAYS, True)
+    written = []
+    for day in DAYS:
+        assert record_table.store_day(messages, table, day, "R", learned[day])
+        written.append(parts.current(spark, table).parts)
+    assert all(later[p] == folder for now, later in zip(written, written[1:]) for p, folder in now.items())
+    one_by_one = os.path.join(scratch, "one-by-one")
+    for day in DAYS:
+        record_table.store_day(messages, one_by_one, day, "R")
+    assert contents(spark, table) == contents(spark, one_by_one)
+    assert record_table.learn_days(messages, table, "R") == dict.fromkeys(DAYS, False)
+
+
 def test_inferred_schema_of_no_documents(spark):
     assert records.infer_schema(spark.createDataFrame([(None,), ("<r>",)], "text string")).fields == []
