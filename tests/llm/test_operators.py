@@ -77,6 +77,33 @@ def test_token_files_round_trip(spark, docs, texts, empty, tmp_path_factory):
     assert token_files.read_token_files(token_files.write_token_files(empty, none, path, 2), none).count() == 0
 
 
+def test_encoder_hands_many_new_words_over_at_once(texts, monkeypatch):
+    import os
+
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokenizer, handed = Tokenizer.from_file(path), []
+
+    class Counted:
+        def __getattr__(self, name):
+            return lambda some, **options: handed.extend(some) or getattr(tokenizer, name)(some, **options)
+
+    with open(path, encoding="utf-8") as f:
+        encode = token_files.Encoder(f.read(), 2)
+    encode.encoder = Counted()
+    monkeypatch.setattr(token_files, "REMEMBERED", 1500)
+    # made up for the test: numbered words, with texts that end in white space or begin without it
+    rare = [" ".join(f"w{n}é{n * 7}" for n in range(at, at + 1000)) + end for at, end in ((0, " "), (500, "\n"), (3000, ""), (0, "x"), (500, " y"))]
+    for some in [[t] for t in rare] + [[*texts, None, "", *rare]]:
+        before = len(handed)
+        ids, sizes = encode(pa.array(some, pa.string()))
+        want = [tokenizer.encode(t or "", add_special_tokens=False).ids + [2] for t in some]
+        assert ids.tolist() == [i for w in want for i in w] and sizes.tolist() == [len(w) for w in want]
+        assert len(some) > 1 or len(handed) - before < 10
+
+
 def test_contamination_matches_every_window(spark, docs, texts, empty):
     items = [(1, texts[4]), (2, "a b"), (3, None), (4, " ".join((texts[65] or "").split()[5:30])), (5, "")]
     bench = spark.createDataFrame(items, "item_id long, text string")
