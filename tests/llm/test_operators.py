@@ -104,6 +104,19 @@ def test_encoder_hands_many_new_words_over_at_once(texts, monkeypatch):
         assert len(some) > 1 or len(handed) - before < 10
 
 
+def test_language_model_keeps_only_tables_that_are_still_read(docs):
+    from pathlib import Path
+
+    from msgshred.llm.tables import recorded
+
+    folders = []
+    with recorded(folders):
+        scored = pitman_yor.score_texts(docs, F.col("doc_id") % 7 == 2)
+    left = [f for f in folders if Path(f.removeprefix("file:")).exists()]
+    assert [Path(f).parts[-3] for f in left] == ["word-counts", "restaurants"]
+    assert scored.count() == docs.count()
+
+
 def test_contamination_matches_every_window(spark, docs, texts, empty):
     items = [(1, texts[4]), (2, "a b"), (3, None), (4, " ".join((texts[65] or "").split()[5:30])), (5, "")]
     bench = spark.createDataFrame(items, "item_id long, text string")
