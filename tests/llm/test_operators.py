@@ -117,6 +117,27 @@ def test_language_model_keeps_only_tables_that_are_still_read(docs):
     assert scored.count() == docs.count()
 
 
+def test_language_model_leaves_neither_dealt_counts_nor_what_tasks_exchanged(spark, docs):
+    import time
+    from pathlib import Path
+
+    from msgshred.llm.tables import recorded
+
+    def exchanged():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles().mkString("\n")
+        return set(re.findall(r"shuffle_\d+_\d+_\d+\.data", files))
+
+    folders, before = [], exchanged()
+    with recorded(folders):
+        pitman_yor.score_texts(docs, F.col("doc_id") % 7 == 2)
+    assert [p.name for p in Path(folders[0].removeprefix("file:")).iterdir() if p.is_dir()] == ["part=texts"]
+    for _ in range(50):  # Spark deletes them in the background
+        if not exchanged() - before:
+            break
+        time.sleep(0.2)
+    assert not exchanged() - before
+
+
 def test_contamination_matches_every_window(spark, docs, texts, empty):
     items = [(1, texts[4]), (2, "a b"), (3, None), (4, " ".join((texts[65] or "").split()[5:30])), (5, "")]
     bench = spark.createDataFrame(items, "item_id long, text string")
@@ -301,6 +322,22 @@ def test_seating_has_as_many_tables_as_expected():
         assert abs(seating.tables.mean() - (chance * t).sum() / chance.sum()) < 0.03
 
 
+@pytest.mark.parametrize("customers", [2, 3, 5, 7])
+def test_seats_looked_up_are_taken_as_often_as_expected(customers):
+    discount, opening = 0.5, 0.8
+    ways = np.zeros((customers + 1, customers + 2))  # of seating i customers at t tables
+    ways[0, 0] = 1
+    for i in range(customers):
+        for t in range(i + 1):
+            ways[i + 1, t + 1] += ways[i, t]
+            ways[i + 1, t] += ways[i, t] * (i - discount * t)
+    chance = ways[customers, 1 : customers + 1] * opening ** np.arange(1, customers + 1)
+    seating = pitman_yor.FewSeating(np.full(20_000, customers), discount, np.random.default_rng(1))
+    for _ in range(100):
+        seating.step(np.full(20_000, opening))
+    assert np.bincount(seating.tables, minlength=customers + 1)[1:] / 20_000 == pytest.approx(chance / chance.sum(), abs=0.015)
+
+
 def test_seats_of_frequent_dishes_settle_as_soon_as_those_of_rare_ones():
     customers, discount, opening = 400, 0.8, 5.0
     chance = np.zeros(customers + 2)  # of each number of tables, for the customers seated so far
