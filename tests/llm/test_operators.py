@@ -282,6 +282,16 @@ def test_repeated_strings_go_byte_by_byte(docs, texts, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_repeated_strings_of_repeated_rows_and_null_ids(spark):
+    text = "".join(chr(33 + i) for i in range(60))
+    rows = [(1, text), (1, text), (1, None), (2, ""), (3, text + text), (4, text[:39]), (None, text), (None, None)]
+    left = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string"), 40).collect()
+    # rows that are the same don't remove each other, and spans that touch count as one
+    assert sorted((r.doc_id or 9, r.n_bytes, r.n_removed, r.n_spans, len(r.kept)) for r in left) == [
+        (1, 0, 0, 0, 0), (1, 60, 0, 0, 60), (1, 60, 0, 0, 60), (2, 0, 0, 0, 0), (3, 120, 120, 1, 0), (4, 39, 0, 0, 39), (9, 0, 0, 0, 0), (9, 60, 60, 1, 0),
+    ]
+
+
 def test_model_beats_word_counts_on_held_out_texts(spark, empty):
     rng = random.Random(2)
     rows = [(i, " ".join(rng.choice([f"re{rng.randint(0, 9)}x", f"u{rng.randint(0, 9)}q"]) for _ in range(60))) for i in range(120)] + [(None, None), (500, "")]
