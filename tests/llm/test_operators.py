@@ -282,6 +282,17 @@ def test_repeated_strings_go_byte_by_byte(docs, texts, empty):
     assert suffix_dedup.remove_repeats(empty).count() == 0
 
 
+def test_repeated_strings_deal_the_texts_out_once(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/docs")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables that are too large for it
+    try:
+        left = suffix_dedup.remove_repeats(spark.read.parquet(f"{tmp_path}/docs"), 40)
+        left.collect()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "ReusedExchange" in left._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_strings_of_repeated_rows_and_null_ids(spark):
     text = "".join(chr(33 + i) for i in range(60))
     rows = [(1, text), (1, text), (1, None), (2, ""), (3, text + text), (4, text[:39]), (None, text), (None, None)]
