XML trees: collect element texts in the same walk

Symptom: looking tags up in XML messages took far more Python time than parsing them.
Evidence: the text of every element was put together by a walk of its own, so each text was visited once for every element around it; parsing itself was about a seventh of the time.
Fix: one walk lists the text runs of a document in order, and an element's text is a slice of that list; records are built once instead of being copied at the end.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1010 -> 585 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 86 -> 48 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4911 -> 2908 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 2.59 -> 2.59 GB, longest task 152 -> 99 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 954 -> 631 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 82 -> 53 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -273,17 +273,6 @@ def _direct_texts(element) -> list[str]:
     return texts
 
 
-def _content(element):
-    """All descendant text in document order; comments and processing instructions add none."""
-    if element.text and element.tag is not _COMMENT and element.tag is not _PI:
-        yield element.text
-    for child in element:
-        if child.tag is not _COMMENT and child.tag is not _PI:
-            yield from _content(child)
-        if child.tail:
-            yield child.tail
-
-
 class _NotForElementTree(Exception):
     pass
 
@@ -295,34 +284,34 @@ def _fast_tree(text: str, with_content: bool):
     root = _et_root(text)
     if root is None:
         return None
-    rows: list[list] = []
-    append = rows.append
+    rows: list[tuple | None] = []
+    runs: list[str] = []  # every text run in document order, for element content
 
     def visit(element, parent, depth, path, nth, local):
-        pos = len(rows)
-        attrs = element.attrib
-        if attrs:
-            if any(name[0] == "{" for name in attrs):
+        pos, first = len(rows), len(runs)
+        attrs = element.items()
+        for name, _ in attrs:
+            if name[0] == "{":
                 raise _NotForElementTree()
-            attr_items = list(attrs.items())
-        else:
-            attr_items = []
         texts = [element.text] if element.text else []
-        row = [pos, parent, pos, depth, nth, local, path, attr_items, texts, None]
-        append(row)
-        seen: dict[str, int] = {}
-        for child in element:
-            tag = child.tag
-            if tag is not _COMMENT and tag is not _PI:
-                name = tag.rpartition("}")[2]
-                count = seen.get(name, 0) + 1
-                seen[name] = count
-                visit(child, pos, depth + 1, path + "/" + name, count, name)
-            if child.tail:
-                texts.append(child.tail)
-        row[2] = len(rows) - 1
-        if with_content:
-            row[9] = "".join(_content(element))
+        rows.append(None)
+        if len(element):
+            runs.extend(texts)
+            seen: dict[str, int] = {}
+            for child in element:
+                tag = child.tag
+                if tag is not _COMMENT and tag is not _PI:
+                    name = tag.rpartition("}")[2]
+                    seen[name] = count = seen.get(name, 0) + 1
+                    visit(child, pos, depth + 1, path + "/" + name, count, name)
+                if child.tail:
+                    texts.append(child.tail)
+                    runs.append(child.tail)
+            content = "".join(runs[first:]) if with_content else None
+        else:
+            runs.extend(texts)
+            content = (element.text or "") if with_content else None
+        rows[pos] = (pos, parent, len(rows) - 1, depth, nth, local, path, attrs, texts, content)
 
     local = _local(root.tag)
     try:
@@ -335,7 +324,7 @@ def _fast_tree(text: str, with_content: bool):
         nodes += 1 + (1 if child.tail else 0)
         if child.tag is not _COMMENT and child.tag is not _PI:
             elements += 1
-    return nodes, elements, [tuple(row) for row in rows]
+    return nodes, elements, rows
 
 
 _ELEMENT_FIELDS = [f.name for f in ELEMENT_TYPE.fields]
@@ -387,9 +376,7 @@ def child_contents(text: str | None, name_part: str, tags: tuple[str, ...]) -> l
     rows, found = tree[2], []
     for pos, child in enumerate(rows):
         if child[parent] == 0 and name_part in child[name]:
-            first: dict[str, str] = {}
-            for row in rows[pos + 1 : child[last] + 1]:
-                first.setdefault(row[name], row[content])
+            first = {row[name]: row[content] for row in reversed(rows[pos + 1 : child[last] + 1])}
             found.append([first.get(tag) or "" for tag in tags])
     return found
 

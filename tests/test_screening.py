@@ -84,6 +84,16 @@ def test_only_the_texts_asked_for_leave_the_parse(spark):
     assert {r["id"]: r["found"] for r in found.collect()} == {1: [["12", "2", ""], ["", "", ""]], 2: None, 3: None}
 
 
+def test_tag_lookup_of_repeated_and_odd_rows(spark):
+    hit = "<r><Hit>a<!--k--><b>1<?pi v?>2<![CDATA[]]></b> <b>3</b></Hit>\n<Hit><b/></Hit></r>"
+    plain = "<r><Hit>a<!--k--><b>1<?pi v?>2<c>&amp;</c><b>4</b>5</b> <b>3</b></Hit></r>"
+    docs = spark.createDataFrame([(1, hit), (1, hit), (None, plain), (2, None), (3, ""), (4, "<r/>"), (5, plain + "x")], "id int, text string")
+    rows = screening.tag_lookup(docs, "Hit", {"b": "b", "hit": "Hit"}, ["id"]).collect()
+    assert sorted((r["id"] or 0, r["position"], r["b"], r["hit"]) for r in rows) == [
+        (0, 1, "12&45", ""), (1, 1, "12", ""), (1, 1, "12", ""), (1, 2, "", ""), (1, 2, "", ""),
+    ]
+
+
 def test_quarantine_reasons_in_order(spark):
     rows = [
         (1, "t", None, None),
